@@ -73,8 +73,15 @@ def daily_table(spark: SparkSession, out_root: str) -> DataFrame:
     counts = partials.groupBy("day", "content_type").agg(
         F.sum("sessions").cast("bigint").alias("sessions"), F.sum("total_watch_minutes").alias("total_watch_minutes")
     )
-    distinct_viewers = viewers.distinct().groupBy("day", "content_type").agg(F.count(F.lit(1)).alias("viewers"))
-    joined = counts.join(distinct_viewers, ["day", "content_type"], "left")
+    distinct_viewers = (
+        viewers.distinct()
+        .groupBy("day", "content_type")
+        .agg(F.count(F.lit(1)).alias("viewers"))
+        .withColumnsRenamed({"day": "_day", "content_type": "_ct"})
+    )
+    # NULL content type is a group of its own, so the keys are matched null-safely.
+    same_key = (counts["day"] == distinct_viewers["_day"]) & counts["content_type"].eqNullSafe(distinct_viewers["_ct"])
+    joined = counts.join(distinct_viewers, same_key, "left")
     return joined.select(
         "day", "content_type", "sessions", F.coalesce("viewers", F.lit(0)).cast("bigint").alias("viewers"), "total_watch_minutes"
     )
