@@ -64,7 +64,8 @@ def test_session_dedup_append_restart(spark, tiny, scratch):
     sessions.coalesce(1).write.mode("append").parquet(src)
     table = engagement.run_dedup_append(spark, src, f"{scratch}/out", files_per_batch=1)
     assert table.count() == sessions.select("session_id").distinct().count()
-    assert _same(table, batch_engagement.dedup_sessions(sessions))
+    want = sorted(tuple(r) for r in batch_engagement.dedup_sessions(sessions).collect())
+    assert sorted(tuple(r) for r in table.collect()) == want
 
 
 def test_payment_monitor_matches_batch_report(spark, tiny, scratch):
