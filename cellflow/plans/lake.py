@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,19 @@ from cellflow.sources.tables import FEED_COLUMNS, ReferenceTables, read_feed
 _LOCK = threading.Lock()
 _SHARED: dict[tuple[str, str], "Lakehouse"] = {}
 
+# Independent tables of one layer are written as concurrent Spark jobs, so
+# small tables do not leave the cluster idle while each waits its turn.
+PARALLEL_WRITES = 6
+
+
+def run_concurrently(tasks: dict[str, callable], workers: int = PARALLEL_WRITES) -> dict:
+    """Run independent table builds as concurrent Spark jobs; re-raise the first failure."""
+    if len(tasks) == 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 
 class Lakehouse:
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, run_ts: datetime | None = None):
@@ -72,23 +86,44 @@ class Lakehouse:
         return self._store(category_vocabulary(bronze, self.refs.category_rules), "work", "category_map")
 
     def build_silver(self, bronze: DataFrame) -> Silver:
-        """Write the eight silver tables (and two helper tables) in dependency order."""
+        """Write the eight silver tables (and two helper tables) in dependency order.
+
+        Tables whose inputs are already stored are written concurrently:
+        staging; then locations, devices, services and payments; then
+        customers and the per-customer service sets; then the numbered sets;
+        then the group members and the customer map.
+        """
         ts = self.run_ts
         cmap = self.category_map(bronze)
         staging = self._store(
             build_staging(bronze, self.refs.category_rules, self.refs.status_synonyms, self.refs.city_countries, ts, cmap),
             "silver", "silver_staging_mobile_customers",
         )
-        locations = self._store(silver.locations(staging, ts), "silver", "silver_locations")
-        devices = self._store(silver.devices(staging, ts), "silver", "silver_devices")
-        customers = self._store(silver.customers(staging, locations, devices), "silver", "silver_customers")
-        services = self._store(silver.services(staging, ts), "silver", "silver_services")
-        customer_sets = self._store(silver.customer_service_sets(staging, services), "work", "customer_service_sets")
-        sets = self._store(silver.service_sets(customer_sets), "work", "service_sets")
-        groups = self._store(silver.service_groups(sets, services, ts), "silver", "silver_service_groups")
-        cmap_table = self._store(silver.customer_service_map(customer_sets, sets, ts), "silver", "silver_map_customer_services")
-        payments = self._store(silver.payment_history(staging, ts), "silver", "silver_payment_history")
-        self._silver = Silver(staging, locations, devices, customers, services, groups, cmap_table, payments)
+        first = run_concurrently({
+            "locations": lambda: self._store(silver.locations(staging, ts), "silver", "silver_locations"),
+            "devices": lambda: self._store(silver.devices(staging, ts), "silver", "silver_devices"),
+            "services": lambda: self._store(silver.services(staging, ts), "silver", "silver_services"),
+            "payments": lambda: self._store(silver.payment_history(staging, ts), "silver", "silver_payment_history"),
+        })
+        second = run_concurrently({
+            "customers": lambda: self._store(
+                silver.customers(staging, first["locations"], first["devices"]), "silver", "silver_customers"
+            ),
+            "customer_sets": lambda: self._store(
+                silver.customer_service_sets(staging, first["services"]), "work", "customer_service_sets"
+            ),
+        })
+        sets = self._store(silver.service_sets(second["customer_sets"]), "work", "service_sets")
+        third = run_concurrently({
+            "groups": lambda: self._store(silver.service_groups(sets, first["services"], ts), "silver", "silver_service_groups"),
+            "map": lambda: self._store(
+                silver.customer_service_map(second["customer_sets"], sets, ts), "silver", "silver_map_customer_services"
+            ),
+        })
+        self._silver = Silver(
+            staging, first["locations"], first["devices"], second["customers"], first["services"],
+            third["groups"], third["map"], first["payments"],
+        )
         return self._silver
 
     def silver(self) -> Silver:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellflow.plans import gold
-from cellflow.plans.lake import Lakehouse, count_rows
+from cellflow.plans.lake import Lakehouse, count_rows, run_concurrently
 from cellflow.plans.tables import SILVER_TABLES, Silver
 from cellflow.sources.store import read_stored
 
@@ -33,8 +33,10 @@ def refresh(lake: Lakehouse, layers=LAYERS, bronze: DataFrame | None = None, sil
     if "gold" in layers:
         if silver is None:
             silver = lake.stored_silver()
-        for name in gold.GOLD_REPORTS:
-            written.append(("gold", name, count_rows(lake.build_report(name, silver))))
+        counts = run_concurrently(
+            {name: (lambda n=name: count_rows(lake.build_report(n, silver))) for name in gold.GOLD_REPORTS}
+        )
+        written += [("gold", name, counts[name]) for name in gold.GOLD_REPORTS]
     return written
 
 
