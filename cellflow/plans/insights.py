@@ -61,7 +61,10 @@ def revenue_by_service(s: Silver) -> DataFrame:
         _group_totals(s)
         .join(members, "service_group_id")
         .groupBy("service")
-        .agg(F.sum("n_customers").cast("bigint").alias("n_customers"), F.sum("revenue").alias("total_revenue"))
+        .agg(
+            F.sum("n_customers").cast("bigint").alias("n_customers"),
+            F.sum("revenue").cast("decimal(28,6)").alias("total_revenue"),
+        )
     )
 
 
