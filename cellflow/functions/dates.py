@@ -56,6 +56,14 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp_ntz, computed without any time zone."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60 + F.second(ts).cast("long")
+    micros = F.date_format(ts, "SSSSSS").cast("long")
+    return days * F.lit(86_400_000_000) + seconds * F.lit(1_000_000) + micros
+
+
 def month_start(d: Column) -> Column:
     """First day of the date's month."""
     return F.trunc(d, "month")

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FAR_FUTURE = "9999-12-31 00:00:00"
+from cellflow.functions.dates import ntz_micros
 
 
 def latest_first(ts: Column) -> Column:
-    """An ascending key that puts later timestamp_ntz values first."""
-    return F.timestamp_diff("MICROSECOND", ts, F.lit(_FAR_FUTURE).cast("timestamp_ntz"))
+    """An ascending key that puts later timestamp_ntz values first (independent of the session time zone)."""
+    return -ntz_micros(ts)
 
 
 def keep_latest(

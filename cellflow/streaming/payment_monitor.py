@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cellflow.functions.dates import ntz_micros
 from cellflow.functions.payments import entry_struct, history_elements, is_issue_status
 from cellflow.sources.tables import FEED_SCHEMA
 from cellflow.streaming.sinks import batch_writer, file_stream, read_batches, run_until_caught_up
@@ -48,7 +49,7 @@ def record_issue_flag(history: F.Column) -> F.Column:
 def flagged_records(feed_stream: DataFrame) -> DataFrame:
     return feed_stream.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
-        F.unix_micros(F.to_utc_timestamp(F.col("ingestion_timestamp").cast("timestamp"), "UTC")).alias("ts_micros"),
+        ntz_micros(F.col("ingestion_timestamp")).alias("ts_micros"),
         "record_uuid",
         record_issue_flag(F.col("payment_history")).alias("has_issue"),
     )

@@ -115,3 +115,20 @@ def test_country_from_city(spark, tiny):
 def test_drop_null_keys(spark):
     df = feed_rows(spark, [{"customer_id": 1}, {"customer_id": None}, {"customer_id": 2}])
     assert cleaning.drop_null_keys(df).count() == 2
+
+
+def test_latest_first_ignores_session_time_zone(spark):
+    from datetime import datetime
+
+    from cellflow.operators.dedup import keep_latest
+
+    # Two loads an hour apart across a daylight-saving gap in the session zone.
+    rows = [(1, "b", datetime(2024, 3, 10, 2, 30)), (1, "a", datetime(2024, 3, 10, 3, 10))]
+    df = spark.createDataFrame(rows, "customer_id bigint, record_uuid string, ingestion_timestamp timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = keep_latest(df, columns=["record_uuid", "ingestion_timestamp"]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got.record_uuid == "a"
