@@ -1,0 +1,32 @@
+"""Reference SQL for jobs whose result plain SQL can state exactly.
+
+Each file beside this module states one job's result over the input tables
+(registered under their table names); the tests run it with DuckDB and compare.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+# job name -> SQL file that states its result
+REFERENCE_SQL_FILES = {
+    "check_customer_key_not_null": "records_without_customer_id.sql",
+    "clean_null_keys": "records_with_customer_id.sql",
+    "check_customer_key_unique": "repeated_customer_ids.sql",
+    "check_watch_time_range": "video_watch_time_outside_range.sql",
+    "duplicate_customer_versions": "customer_version_counts.sql",
+    "dedup_latest_customer": "latest_record_per_customer.sql",
+    "late_session_report": "late_sessions_per_day.sql",
+    "clean_contact_fields": "contact_fields_normalized.sql",
+    "clean_status": "status_normalized.sql",
+    "clean_last_payment_date": "last_payment_date_parsed.sql",
+    "clean_registration_date": "registration_date_parsed.sql",
+    "clean_age": "age_in_range.sql",
+    "engagement_session_dedup": "sessions_once.sql",
+}
+
+
+def reference_sql() -> dict[str, str]:
+    return {name: (_HERE / file).read_text() for name, file in REFERENCE_SQL_FILES.items()}

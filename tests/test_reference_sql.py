@@ -1,0 +1,55 @@
+"""Jobs compared with their reference SQL run by DuckDB over the same tables."""
+
+import math
+import os
+from collections import Counter
+from datetime import datetime, timezone
+
+import duckdb
+import pytest
+
+from cellflow.jobs import cleaning, engagement, quality
+from cellflow.jobs.reference_sql import reference_sql
+
+JOBS = {
+    "check_customer_key_not_null": cleaning.check_customer_key_not_null,
+    "clean_null_keys": cleaning.clean_null_keys,
+    "check_customer_key_unique": cleaning.check_customer_key_unique,
+    "check_watch_time_range": cleaning.check_watch_time_range,
+    "duplicate_customer_versions": quality.duplicate_customer_versions,
+    "dedup_latest_customer": cleaning.dedup_latest_customer,
+    "late_session_report": engagement.late_session_report,
+    "clean_contact_fields": cleaning.clean_contact_fields,
+    "clean_status": cleaning.clean_status,
+    "clean_last_payment_date": cleaning.clean_last_payment_date,
+    "clean_registration_date": cleaning.clean_registration_date,
+    "clean_age": cleaning.clean_age,
+    "engagement_session_dedup": engagement.engagement_session_dedup,
+}
+TABLES = ["customer_records", "engagement_sessions", "status_synonyms"]
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return None if math.isnan(value) else round(value, 9)
+    if isinstance(value, datetime) and value.tzinfo is not None:
+        return value.astimezone(timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def _bag(rows):
+    return Counter(tuple(_norm(v) for v in row) for row in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    src = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{src}/{t}.parquet')")
+    want = con.execute(reference_sql()[name]).fetchall()
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got = [tuple(r) for r in JOBS[name](spark, src).collect()]
+    assert _bag(got) == _bag(want)
