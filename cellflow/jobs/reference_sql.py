@@ -25,8 +25,54 @@ REFERENCE_SQL_FILES = {
     "clean_registration_date": "registration_date_parsed.sql",
     "clean_age": "age_in_range.sql",
     "engagement_session_dedup": "sessions_once.sql",
+    "clean_names": "names_title_cased.sql",
+    "clean_numeric_types": "numeric_fields_typed.sql",
 }
 
 
+# job name -> (category field, raw column name, canonical column name)
+FUZZY_JOBS = {
+    "fuzzy_country": ("country", "country_raw", "country"),
+    "fuzzy_city": ("city", "city_raw", "city"),
+    "fuzzy_operator": ("operator", "operator_raw", "operator"),
+    "fuzzy_plan_type": ("plan_type", "plan_raw", "plan_type"),
+    "fuzzy_device_brand": ("device_brand", "brand_raw", "device_brand"),
+}
+
+
+def _canonical_values() -> str:
+    return (_HERE / "category_canonical_values.sql").read_text()
+
+
+def _fuzzy_sql(field: str, raw_name: str, out_name: str) -> str:
+    """Each record's raw value of ``field`` with its canonical value."""
+    return (
+        f"WITH mapping AS ({_canonical_values()})\n"
+        f"SELECT r.record_uuid, r.{field} AS {raw_name}, m.canonical AS {out_name}\n"
+        f"FROM customer_records AS r\n"
+        f"LEFT JOIN mapping AS m ON m.field = '{field}' AND m.raw_value = r.{field}"
+    )
+
+
+def _country_from_city_sql() -> str:
+    """Cleaned city, and the country a known city decides (cleared by a missing city)."""
+    return (
+        f"WITH mapping AS ({_canonical_values()})\n"
+        "SELECT r.record_uuid, mc.canonical AS city,\n"
+        "       CASE WHEN k.country IS NOT NULL THEN k.country\n"
+        "            WHEN mc.canonical IS NULL OR mc.canonical = '' THEN NULL\n"
+        "            ELSE mk.canonical END AS country\n"
+        "FROM customer_records AS r\n"
+        "LEFT JOIN mapping AS mc ON mc.field = 'city' AND mc.raw_value = r.city\n"
+        "LEFT JOIN mapping AS mk ON mk.field = 'country' AND mk.raw_value = r.country\n"
+        "LEFT JOIN city_countries AS k ON k.city = mc.canonical"
+    )
+
+
 def reference_sql() -> dict[str, str]:
-    return {name: (_HERE / file).read_text() for name, file in REFERENCE_SQL_FILES.items()}
+    out = {name: (_HERE / file).read_text() for name, file in REFERENCE_SQL_FILES.items()}
+    out["category_mapping_audit"] = _canonical_values()
+    for name, (field, raw_name, out_name) in FUZZY_JOBS.items():
+        out[name] = _fuzzy_sql(field, raw_name, out_name)
+    out["clean_country_from_city"] = _country_from_city_sql()
+    return out

@@ -25,8 +25,17 @@ JOBS = {
     "clean_registration_date": cleaning.clean_registration_date,
     "clean_age": cleaning.clean_age,
     "engagement_session_dedup": engagement.engagement_session_dedup,
+    "category_mapping_audit": cleaning.category_mapping_audit,
+    "fuzzy_country": cleaning.fuzzy_country,
+    "fuzzy_city": cleaning.fuzzy_city,
+    "fuzzy_operator": cleaning.fuzzy_operator,
+    "fuzzy_plan_type": cleaning.fuzzy_plan_type,
+    "fuzzy_device_brand": cleaning.fuzzy_device_brand,
+    "clean_country_from_city": cleaning.clean_country_from_city,
+    "clean_names": cleaning.clean_names,
+    "clean_numeric_types": cleaning.clean_numeric_types,
 }
-TABLES = ["customer_records", "engagement_sessions", "status_synonyms"]
+TABLES = ["customer_records", "engagement_sessions", "status_synonyms", "category_rules", "city_countries"]
 
 
 def _norm(value):
