@@ -22,6 +22,7 @@ from cellflow.functions.dates import month_start
 from cellflow.functions.numbers import percent
 from cellflow.functions.payments import is_failed_untrimmed, is_issue_status
 from cellflow.operators.lookups import band_label
+from cellflow.operators.quantiles import exact_median
 from cellflow.plans.tables import Silver
 
 GOLD_REPORTS = (
@@ -289,13 +290,22 @@ def highest_revenue_service_combination(s: Silver, bands: DataFrame, run_ts: dat
 
 
 def mean_median_revenue_comparison(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
-    """Mean and exact median bill per (plan, carrier), with all the group's customers counted."""
-    bill = F.col("monthly_bill_usd")
-    out = s.customers.groupBy("plan_type", "operator").agg(
-        exact_mean("monthly_bill_usd").alias("mean_revenue"),
-        F.percentile(bill.cast("double"), F.lit(0.5)).alias("median_revenue"),
-        F.count(F.lit(1)).alias("user_count"),
+    """Mean and exact median bill per (plan, carrier), with all the group's customers counted.
+
+    The median is computed without gathering a group's bills in one task (see
+    ``operators.quantiles``), since one plan and carrier can hold a large share
+    of all customers.
+    """
+    keys = ["plan_type", "operator"]
+    means = s.customers.groupBy(*keys).agg(
+        exact_mean("monthly_bill_usd").alias("mean_revenue"), F.count(F.lit(1)).alias("user_count")
+    )
+    medians = exact_median(s.customers, keys, "monthly_bill_usd", "median_revenue")
+    joined = means.join(
+        medians.withColumnsRenamed({"plan_type": "_p", "operator": "_o"}),
+        means["plan_type"].eqNullSafe(F.col("_p")) & means["operator"].eqNullSafe(F.col("_o")),
     )
+    out = joined.select("plan_type", "operator", "mean_revenue", "median_revenue", "user_count")
     return _stamp(out, run_ts)
 
 

@@ -131,3 +131,22 @@ def test_frequent_sets_match_brute_force(spark):
             if n >= 0.2 * len(holdings):
                 expected[",".join(map(str, sub))] = n
     assert got == expected
+
+
+def test_exact_median_matches_numpy(spark):
+    import random
+
+    import numpy as np
+
+    from cellflow.operators.quantiles import exact_median
+
+    rng = random.Random(11)
+    rows = []
+    for g, n in [("a", 1), ("b", 2), ("c", 7), ("d", 5000), (None, 30)]:
+        rows += [(g, float(rng.randint(0, 300)) if rng.random() > 0.1 else None) for _ in range(n)]
+    rows += [("e", None), ("e", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "x", accuracy=100).collect()}
+    for g in {r[0] for r in rows}:
+        vals = [x for k, x in rows if k == g and x is not None]
+        assert got[g] == (float(np.median(vals)) if vals else None), g
