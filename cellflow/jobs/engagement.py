@@ -54,3 +54,8 @@ def approx_heavy_viewers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers behind at least one percent of all distinct sessions."""
     sessions = engagement.dedup_sessions(read_sessions(spark, source_dir).select("session_id", "customer_id"))
     return heavy_hitters(sessions, "customer_id", 0.01).select("customer_id", F.col("est_count").alias("est_sessions"))
+
+
+def engagement_by_network(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, viewers and watch minutes per network and content type."""
+    return engagement.engagement_by_network(read_sessions(spark, source_dir))

@@ -70,3 +70,13 @@ def approx_bill_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.groupBy("plan_type", "operator").agg(F.count(F.lit(1)).alias("n_bills"), q.alias("q")).select(
         "plan_type", "operator", "n_bills", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
+
+
+def service_bundle_churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of inactive or suspended customers per service combination."""
+    return insights.service_bundle_churn_rate(_s(spark, source_dir)).orderBy(F.col("churn_rate").desc_nulls_last())
+
+
+def payment_recovery_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose failed or declined payments are followed by a successful one, with days to recovery."""
+    return insights.payment_recovery(_s(spark, source_dir).payments)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellflow.operators.models import train_churn, train_payment_failure
 from cellflow.operators.segments import kmeans_fixed_point, standardize
+from cellflow.plans import insights
 from cellflow.plans.lake import Lakehouse
 
 
@@ -37,3 +38,10 @@ def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     segmented = kmeans_fixed_point(standardize(points, features), features, k=4)
     return segmented.select("customer_id", "segment")
+
+
+def revenue_at_risk_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly billing per plan and carrier weighted by each customer's churn probability."""
+    s = Lakehouse.shared(spark, source_dir).silver()
+    _, scored = train_churn(s.customers, s.payments)
+    return insights.revenue_at_risk(s.customers, scored).orderBy(F.col("revenue_at_risk").desc_nulls_last())

@@ -27,6 +27,7 @@ REFERENCE_SQL_FILES = {
     "engagement_session_dedup": "sessions_once.sql",
     "clean_names": "names_title_cased.sql",
     "clean_numeric_types": "numeric_fields_typed.sql",
+    "engagement_by_network": "engagement_per_network.sql",
 }
 
 

@@ -65,3 +65,17 @@ def daily_engagement(sessions: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("viewers"),
         F.sum("watch_time_minutes").alias("total_watch_minutes"),
     )
+
+
+def engagement_by_network(sessions: DataFrame) -> DataFrame:
+    """Per (network, content type): sessions, distinct viewers, total and mean watch minutes.
+
+    Network and content type are lower-cased and trimmed; NULL forms its own group.
+    """
+    deduped = dedup_sessions(sessions)
+    return deduped.groupBy(norm(F.col("network")).alias("network"), norm(F.col("content_type")).alias("content_type")).agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.count_distinct("customer_id").alias("n_viewers"),
+        F.sum("watch_time_minutes").alias("total_watch_minutes"),
+        F.avg("watch_time_minutes").alias("avg_watch_minutes"),
+    )

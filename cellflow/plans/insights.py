@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellflow.functions.dates import month_start
 from cellflow.functions.numbers import percent
 from cellflow.functions.payments import is_issue_status, is_ok_status
-from cellflow.plans.gold import customer_failure_rates
+from cellflow.plans.gold import customer_failure_rates, group_labels
 from cellflow.plans.tables import Silver
 
 
@@ -184,3 +184,73 @@ def customer_profile_wide(s: Silver, sessions: DataFrame) -> DataFrame:
         F.coalesce("n_sessions", F.lit(0)).cast("bigint").alias("n_sessions"),
         "total_watch_minutes",
     )
+
+
+CHURNED_STATUSES = ("inactive", "suspended")
+KNOWN_STATUSES = ("active", "inactive", "suspended")
+
+
+def revenue_at_risk(customers: DataFrame, churn_scores: DataFrame) -> DataFrame:
+    """Per (plan, carrier): customers, billing, expected churned customers and billing weighted by churn probability."""
+    scored = customers.select("customer_id", "plan_type", "operator", F.col("monthly_bill_usd").cast("double").alias("bill")).join(
+        churn_scores.select("customer_id", "churn_probability"), "customer_id"
+    )
+    return scored.groupBy("plan_type", "operator").agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.sum("bill").alias("total_bill"),
+        F.sum("churn_probability").alias("expected_churned_customers"),
+        F.sum(F.col("bill") * F.col("churn_probability")).alias("revenue_at_risk"),
+    )
+
+
+def service_bundle_churn_rate(s: Silver) -> DataFrame:
+    """Per service combination: customers, customers with a known status, churned ones and the churn rate.
+
+    Counts are taken per group on the bridge joined to the customer status, then labelled.
+    """
+    status = F.lower(F.col("status"))
+    per_group = (
+        s.customer_map.select("customer_id", "service_group_id")
+        .join(s.customers.select("customer_id", "status"), "customer_id")
+        .groupBy("service_group_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_customers"),
+            F.count_if(status.isin(*KNOWN_STATUSES)).alias("n_with_status"),
+            F.count_if(status.isin(*CHURNED_STATUSES)).alias("n_churned"),
+        )
+    )
+    return per_group.join(group_labels(s), "service_group_id").select(
+        "service_group_id",
+        "service_combination",
+        "n_customers",
+        "n_with_status",
+        "n_churned",
+        F.when(F.col("n_with_status") > 0, F.col("n_churned") / F.col("n_with_status")).alias("churn_rate"),
+    )
+
+
+RECOVERY_FAILURES = ("failed", "declined")
+
+
+def payment_recovery(payments: DataFrame) -> DataFrame:
+    """Per customer with a failed or declined dated payment: failures, recovered failures and days to recover.
+
+    A failure is recovered by the customer's first successful payment dated
+    after it. The window is per customer over their own history, so its size
+    is bounded by one customer's payments.
+    """
+    status = F.lower(F.trim(F.col("status")))
+    dated = payments.where(F.col("date").isNotNull()).select(
+        "customer_id", "date", F.unix_date("date").alias("day"), status.isin(*RECOVERY_FAILURES).alias("failed"), status.isin("paid", "completed", "success").alias("ok")
+    )
+    later = Window.partitionBy("customer_id").orderBy("day").rangeBetween(1, Window.unboundedFollowing)
+    with_next = dated.withColumn(
+        "next_ok", F.min(F.when(F.col("ok"), F.col("date"))).over(later)
+    ).where(F.col("failed"))
+    days = F.datediff(F.col("next_ok"), F.col("date"))
+    return with_next.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_failures"),
+        F.count("next_ok").alias("n_recovered"),
+        F.avg(days).alias("avg_days_to_recover"),
+        F.max(days).alias("max_days_to_recover"),
+    )

@@ -34,6 +34,7 @@ JOBS = {
     "clean_country_from_city": cleaning.clean_country_from_city,
     "clean_names": cleaning.clean_names,
     "clean_numeric_types": cleaning.clean_numeric_types,
+    "engagement_by_network": engagement.engagement_by_network,
 }
 TABLES = ["customer_records", "engagement_sessions", "status_synonyms", "category_rules", "city_countries"]
 

@@ -150,3 +150,17 @@ def test_exact_median_matches_numpy(spark):
     for g in {r[0] for r in rows}:
         vals = [x for k, x in rows if k == g and x is not None]
         assert got[g] == (float(np.median(vals)) if vals else None), g
+
+
+def test_payment_recovery(spark):
+    from datetime import date as d
+
+    from cellflow.plans.insights import payment_recovery
+
+    rows = [
+        (1, d(2024, 1, 1), "failed"), (1, d(2024, 1, 1), "paid"), (1, d(2024, 1, 5), " PAID "),
+        (1, d(2024, 2, 1), "declined"), (2, d(2024, 1, 1), "failed"), (2, None, "paid"), (3, d(2024, 1, 1), "paid"),
+    ]
+    df = spark.createDataFrame(rows, "customer_id bigint, date date, status string")
+    got = {r.customer_id: (r.n_failures, r.n_recovered, r.avg_days_to_recover, r.max_days_to_recover) for r in payment_recovery(df).collect()}
+    assert got == {1: (2, 1, 4.0, 4), 2: (1, 0, None, None)}
