@@ -1,15 +1,19 @@
 """Keeping one row per key.
 
-The winner per key is found with a grouped ``min`` over a struct whose leading
-fields encode the ordering. Unlike a window over the key, this aggregates
-partially on the map side, so a key that holds a large share of all rows (a
-shared account re-sent in every load) is reduced to one row per input
-partition before the shuffle.
+Batch: ``row_number() = 1`` over a window partitioned by the key. Spark plans
+this as a partial per-task top-1 (``WindowGroupLimit``) before the shuffle and
+a final top-1 after it, so a key that holds a large share of all rows (an
+account re-sent in every load) is reduced to one row per input task before
+anything moves.
+
+Streaming: windows are not available on streams, so the same choice is a
+grouped ``min`` over a struct whose leading fields encode the order
+(``latest_first``), which the state store merges batch by batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow.functions.dates import ntz_micros
@@ -29,18 +33,16 @@ def keep_latest(
 ) -> DataFrame:
     """One row per non-NULL ``key``: latest ``order_ts``, then smallest ``tiebreak`` (NULL last).
 
-    Rows still tied compare on the remaining columns, so the choice is
-    deterministic and tied rows that are equal in the output columns give the
-    same result whichever is kept.
+    Rows still tied compare on the remaining columns (NULL first), so the
+    choice is deterministic, and tied rows that are equal in the output
+    columns give the same result whichever is kept.
     """
     columns = columns or [c for c in df.columns if c != key]
     rest = [c for c in columns if c not in (order_ts, tiebreak)]
-    ordered = F.struct(
-        latest_first(F.col(order_ts)).alias("_k1"),
-        F.col(tiebreak).isNull().alias("_k2"),
-        F.col(tiebreak).alias(tiebreak),
-        F.col(order_ts).alias(order_ts),
-        *[F.col(c) for c in rest],
-    )
-    winners = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(ordered).alias("_w"))
-    return winners.select(key, *[F.col(f"_w.{c}").alias(c) for c in columns])
+    order = [
+        F.col(order_ts).desc_nulls_last(),
+        F.col(tiebreak).asc_nulls_last(),
+        *[F.col(c).asc_nulls_first() for c in rest],
+    ]
+    first = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.where(F.col(key).isNotNull()).withColumn("_rank", first).where(F.col("_rank") == 1).select(key, *columns)
