@@ -14,7 +14,7 @@ from cellflow.plans import incremental
 from cellflow.plans.lake import Lakehouse
 from cellflow.plans.refresh import refresh, stored_silver_at, written_tables
 from cellflow.session import apply_job_conf, new_run_folder
-from cellflow.sources.json_feed import read_json_loads, serialize_nested, split_parsed
+from cellflow.sources.json_feed import read_json_array_lines, read_json_loads, serialize_nested, split_parsed
 from cellflow.sources.store import read_stored, write_table
 from cellflow.sources.tables import FEED_COLUMNS, read_feed
 
@@ -30,13 +30,19 @@ def ingest_json_lines_from(spark: SparkSession, landing_dir: str, bronze_path: s
     return read_stored(spark, bronze_path)
 
 
-def ingest_json_arrays_from(spark: SparkSession, landing_dir: str, bronze_path: str) -> DataFrame:
-    """Read one multi-line JSON array document per load and overwrite bronze.
+def ingest_json_arrays_from(spark: SparkSession, landing_dir: str, bronze_path: str, one_element_per_line: bool = True) -> DataFrame:
+    """Read one JSON array document per load and overwrite bronze.
 
-    Documents are spread over tasks file by file; Spark's multi-line JSON
-    reader parses each document within one task.
+    Documents written one element per line are read as text split across
+    tasks, so no document has to fit one task. Other layouts
+    (``one_element_per_line=False``) use Spark's multi-line JSON reader, which
+    parses each document within one task.
     """
-    good, bad = split_parsed(read_json_loads(spark, landing_dir, multi_line=True))
+    if one_element_per_line:
+        parsed = read_json_array_lines(spark, landing_dir)
+    else:
+        parsed = read_json_loads(spark, landing_dir, multi_line=True)
+    good, bad = split_parsed(parsed)
     write_table(good, bronze_path)
     write_table(bad, bronze_path + "_rejects")
     return read_stored(spark, bronze_path)

@@ -60,6 +60,34 @@ def read_json_loads(spark: SparkSession, landing_dir: str, multi_line: bool = Fa
     return df.withColumn("ingestion_timestamp", load_time_from_path(F.col("_metadata.file_path")))
 
 
+# Array punctuation around one element on its own line: an opening '[', a
+# trailing ',' or a closing ']', with any indentation.
+_ARRAY_LINE_EDGES = r"^\s*\[?\s*|\s*,?\s*\]?\s*$"
+
+
+def read_json_array_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """JSON array documents written one element per line, read as splittable text.
+
+    Text files split across tasks at line boundaries, so a document of any size
+    is parsed by many tasks and never has to fit one task's memory. Each line
+    loses its array punctuation and is parsed with the declared feed schema;
+    lines holding only '[' or ']' are skipped, and a line that does not parse
+    keeps its text in ``_corrupt_record``.
+    """
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(landing_dir)
+        .select(F.col("value"), F.col("_metadata.file_path").alias("_path"))
+    )
+    element = F.regexp_replace(F.col("value"), _ARRAY_LINE_EDGES, "")
+    schema = _read_schema(nested_as_variant=False)
+    parsed = lines.where(element != "").select(
+        F.from_json(element, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("r"),
+        load_time_from_path(F.col("_path")).alias("ingestion_timestamp"),
+    )
+    return parsed.select("r.*", "ingestion_timestamp")
+
+
 def split_parsed(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records in feed column order, unparsable lines with their load time)."""
     good = df.where(F.col(CORRUPT).isNull()).select(*FEED_COLUMNS)

@@ -35,8 +35,9 @@ def test_json_array_round_trip(spark, tiny, scratch):
         F.concat(F.lit("[\n  "), F.array_join(F.collect_list("o"), ",\n  "), F.lit("\n]")).alias("value")
     )
     docs.write.partitionBy("load_ts").text(f"{scratch}/landing")
-    bronze = ingest.ingest_json_arrays_from(spark, f"{scratch}/landing", f"{scratch}/bronze")
-    assert _same_multiset(bronze, feed)
+    for per_line in (True, False):
+        bronze = ingest.ingest_json_arrays_from(spark, f"{scratch}/landing", f"{scratch}/bronze", one_element_per_line=per_line)
+        assert _same_multiset(bronze, feed)
 
 
 def test_nested_fields_stored_as_text(spark, scratch):
