@@ -15,23 +15,30 @@ from cellflow.plans.lake import Lakehouse
 from cellflow.plans.refresh import refresh, stored_silver_at, written_tables
 from cellflow.session import apply_job_conf, new_run_folder
 from cellflow.sources.json_feed import read_json_array_lines, read_json_loads, serialize_nested, split_parsed
-from cellflow.sources.store import read_stored, write_table
+from cellflow.sources.store import publish, read_stored
 from cellflow.sources.tables import FEED_COLUMNS, read_feed
 
 
-def ingest_json_lines_from(spark: SparkSession, landing_dir: str, bronze_path: str) -> DataFrame:
-    """Read JSON Lines load folders with the declared feed schema and overwrite bronze.
+def _publish_bronze(spark: SparkSession, good: DataFrame, bad: DataFrame, bronze_root: str) -> DataFrame:
+    """Publish the parsed records as the new bronze version and the unparsable lines beside it."""
+    path = publish(good, bronze_root)
+    publish(bad, bronze_root.rstrip("/") + "_rejects")
+    return read_stored(spark, path)
 
-    Unparsable lines are kept, with their load time, in ``<bronze_path>_rejects``.
+
+def ingest_json_lines_from(spark: SparkSession, landing_dir: str, bronze_root: str) -> DataFrame:
+    """Read JSON Lines load folders with the declared feed schema and replace bronze.
+
+    The new bronze version replaces the previous one for readers
+    (``read_published``); unparsable lines are kept, with their load time,
+    under ``<bronze_root>_rejects``.
     """
     good, bad = split_parsed(read_json_loads(spark, landing_dir))
-    write_table(good, bronze_path)
-    write_table(bad, bronze_path + "_rejects")
-    return read_stored(spark, bronze_path)
+    return _publish_bronze(spark, good, bad, bronze_root)
 
 
-def ingest_json_arrays_from(spark: SparkSession, landing_dir: str, bronze_path: str, one_element_per_line: bool = True) -> DataFrame:
-    """Read one JSON array document per load and overwrite bronze.
+def ingest_json_arrays_from(spark: SparkSession, landing_dir: str, bronze_root: str, one_element_per_line: bool = True) -> DataFrame:
+    """Read one JSON array document per load and replace bronze.
 
     Documents written one element per line are read as text split across
     tasks, so no document has to fit one task. Other layouts
@@ -43,16 +50,13 @@ def ingest_json_arrays_from(spark: SparkSession, landing_dir: str, bronze_path:
     else:
         parsed = read_json_loads(spark, landing_dir, multi_line=True)
     good, bad = split_parsed(parsed)
-    write_table(good, bronze_path)
-    write_table(bad, bronze_path + "_rejects")
-    return read_stored(spark, bronze_path)
+    return _publish_bronze(spark, good, bad, bronze_root)
 
 
-def ingest_nested_json_from(spark: SparkSession, landing_dir: str, bronze_path: str) -> DataFrame:
+def ingest_nested_json_from(spark: SparkSession, landing_dir: str, bronze_root: str) -> DataFrame:
     """Read JSON Lines whose service lists and payment histories may be nested, store them as text."""
     good, bad = split_parsed(read_json_loads(spark, landing_dir, nested_as_variant=True))
-    write_table(serialize_nested(good).select(*FEED_COLUMNS), bronze_path)
-    return read_stored(spark, bronze_path)
+    return _publish_bronze(spark, serialize_nested(good).select(*FEED_COLUMNS), bad, bronze_root)
 
 
 def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Incremental loading with a commit log.
 
 The feed arrives as loads (rows sharing one ingestion time). Each commit
-writes whole loads with dynamic partition overwrite -- a retried load replaces
-its own partition instead of adding rows -- and then appends one row per load
-to the commit log. A restart reads the log, skips committed loads and redoes
-the rest, so no load is lost, repeated or left half-written in the result.
+writes whole loads into a new ``commit=<id>`` folder and then appends one row
+per load to the commit log. Readers see only folders named in the log, so a
+stop between the two steps leaves an unrecorded folder that no reader sees,
+and the restart writes those loads again into a fresh folder. No load is lost,
+repeated or half-visible, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -13,23 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.operators.dedup import keep_latest
-from cellflow.sources.store import read_stored
-from cellflow.sources.tables import FEED_COLUMNS
+from cellflow.sources.store import read_stored, unique_name
+from cellflow.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 
-LOAD_KEY = "load_key"
-
-
-def _load_key(ts) -> F.Column:
-    return F.date_format(ts, "yyyyMMddHHmmss")
+LOG_SCHEMA = "load_time timestamp_ntz, row_count bigint, commit_no bigint, folder string"
 
 
 def committed_loads(spark: SparkSession, log_path: str) -> DataFrame:
-    """The commit log: (load_time, row_count, commit_no); empty when nothing is committed yet."""
+    """The commit log: (load_time, row_count, commit_no, folder); empty when nothing is committed yet."""
     try:
         return read_stored(spark, log_path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], "load_time timestamp_ntz, row_count bigint, commit_no bigint")
+            return spark.createDataFrame([], LOG_SCHEMA)
         raise
 
 
@@ -43,16 +40,21 @@ def pending_load_times(feed: DataFrame, log: DataFrame) -> list:
     return [r["load_time"] for r in pending.orderBy("load_time").collect()]
 
 
+def _log_commit(counts: DataFrame, commit_no: int, folder: str, log_path: str) -> None:
+    counts.select(
+        "load_time", "row_count", F.lit(commit_no).cast("bigint").alias("commit_no"), F.lit(folder).alias("folder")
+    ).coalesce(1).write.mode("append").parquet(log_path)
+
+
 def append_loads(
     feed: DataFrame,
-    bronze_path: str,
+    bronze_root: str,
     log_path: str,
     loads_per_commit: int = 32,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Append pending loads to the bronze table, whole loads per commit; return the commit log."""
     spark = feed.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     log = committed_loads(spark, log_path)
     next_commit = (log.select(F.max("commit_no")).first()[0] or 0) + 1
     pending = pending_load_times(feed, log)
@@ -61,26 +63,24 @@ def append_loads(
         if max_commits is not None and commits >= max_commits:
             break
         batch_times = pending[start : start + loads_per_commit]
-        batch = feed.where(F.col("ingestion_timestamp").isin(batch_times))
-        (
-            batch.select(*FEED_COLUMNS)
-            .withColumn(LOAD_KEY, _load_key(F.col("ingestion_timestamp")))
-            .write.mode("overwrite")
-            .partitionBy(LOAD_KEY)
-            .parquet(bronze_path)
+        folder = unique_name("commit")
+        path = f"{bronze_root}/{folder}"
+        feed.where(F.col("ingestion_timestamp").isin(batch_times)).select(*FEED_COLUMNS).write.mode("errorifexists").parquet(path)
+        counts = read_stored(spark, path).groupBy(F.col("ingestion_timestamp").alias("load_time")).agg(
+            F.count(F.lit(1)).alias("row_count")
         )
-        written = read_stored(spark, bronze_path).where(F.col(LOAD_KEY).isin([t.strftime("%Y%m%d%H%M%S") for t in batch_times]))
-        counts = written.groupBy(F.col("ingestion_timestamp").alias("load_time")).agg(F.count(F.lit(1)).alias("row_count"))
-        counts.withColumn("commit_no", F.lit(next_commit).cast("bigint")).write.mode("append").parquet(log_path)
+        _log_commit(counts, next_commit, folder, log_path)
         next_commit += 1
         commits += 1
     return committed_loads(spark, log_path)
 
 
-def read_bronze(spark: SparkSession, bronze_path: str, log_path: str) -> DataFrame:
-    """The committed bronze rows (loads absent from the log are not visible)."""
-    log = committed_loads(spark, log_path).select(_load_key(F.col("load_time")).alias(LOAD_KEY))
-    return read_stored(spark, bronze_path).join(log, LOAD_KEY, "left_semi").select(*FEED_COLUMNS)
+def read_bronze(spark: SparkSession, bronze_root: str, log_path: str) -> DataFrame:
+    """The committed bronze rows: only commit folders named in the log are read."""
+    folders = [r["folder"] for r in committed_loads(spark, log_path).select("folder").distinct().collect()]
+    if not folders:
+        return spark.createDataFrame([], FEED_SCHEMA)
+    return spark.read.parquet(*[f"{bronze_root}/{f}" for f in sorted(folders)]).select(*FEED_COLUMNS)
 
 
 def upsert_loads(
@@ -91,16 +91,17 @@ def upsert_loads(
 ) -> DataFrame:
     """Merge pending loads into the customer state table, in ascending load order.
 
-    Each commit writes a new state version, the previous version merged with a
-    batch of whole loads, and then logs the loads. The merge keeps, per
-    customer, the latest ingestion time, then the smallest record id -- an
-    order-independent choice, so merging a batch of loads at once equals
-    merging them one at a time. Returns the latest committed state.
+    Each commit writes a new state version -- the previous version merged with
+    a batch of whole loads -- and then logs the loads with that version. The
+    merge keeps, per customer, the latest ingestion time, then the smallest
+    record id: an order-independent choice, so merging a batch of loads at
+    once equals merging them one at a time. Returns the latest committed state.
     """
     spark = feed.sparkSession
     log_path = f"{state_root}/_commits"
     log = committed_loads(spark, log_path)
-    version = log.select(F.max("commit_no")).first()[0] or 0
+    last = log.orderBy(F.col("commit_no").desc()).select("commit_no", "folder").first()
+    version, current = (last["commit_no"], last["folder"]) if last else (0, None)
     pending = pending_load_times(feed, log)
     commits = 0
     cols = ["record_uuid", "ingestion_timestamp"]
@@ -108,17 +109,17 @@ def upsert_loads(
         if max_commits is not None and commits >= max_commits:
             break
         batch_times = pending[start : start + loads_per_commit]
-        incoming = feed.where(F.col("ingestion_timestamp").isin(batch_times)).select("customer_id", *cols)
-        if version:
-            incoming = incoming.unionByName(read_stored(spark, f"{state_root}/v={version}"))
-        merged = keep_latest(incoming, columns=cols)
-        merged.write.mode("overwrite").parquet(f"{state_root}/v={version + 1}")
-        counts = feed.where(F.col("ingestion_timestamp").isin(batch_times)).groupBy(
-            F.col("ingestion_timestamp").alias("load_time")
-        ).agg(F.count(F.lit(1)).alias("row_count"))
-        counts.withColumn("commit_no", F.lit(version + 1).cast("bigint")).write.mode("append").parquet(log_path)
+        loads = feed.where(F.col("ingestion_timestamp").isin(batch_times))
+        incoming = loads.select("customer_id", *cols)
+        if current:
+            incoming = incoming.unionByName(read_stored(spark, f"{state_root}/{current}"))
+        folder = unique_name("v")
+        keep_latest(incoming, columns=cols).write.mode("errorifexists").parquet(f"{state_root}/{folder}")
+        counts = loads.groupBy(F.col("ingestion_timestamp").alias("load_time")).agg(F.count(F.lit(1)).alias("row_count"))
         version += 1
+        _log_commit(counts, version, folder, log_path)
+        current = folder
         commits += 1
-    if not version:
+    if not current:
         return spark.createDataFrame([], "customer_id bigint, record_uuid string, ingestion_timestamp timestamp_ntz")
-    return read_stored(spark, f"{state_root}/v={version}")
+    return read_stored(spark, f"{state_root}/{current}")

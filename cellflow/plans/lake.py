@@ -43,11 +43,12 @@ def run_concurrently(tasks: dict[str, callable], workers: int = PARALLEL_WRITES)
 
 
 class Lakehouse:
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, run_ts: datetime | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, run_ts: datetime | None = None, kind: str = "lake"):
         apply_job_conf(spark)
         self.spark = spark
         self.source_dir = source_dir
-        self.root = (root or new_run_folder(spark, "lake")).rstrip("/")
+        # Always a fresh folder of this run: tables below it are overwritten only by this run.
+        self.root = new_run_folder(spark, kind).rstrip("/")
         self.run_ts = run_ts or datetime.now(timezone.utc).replace(microsecond=0)
         self.refs = ReferenceTables(spark, source_dir)
         self._silver: Silver | None = None
@@ -61,7 +62,7 @@ class Lakehouse:
             lake = _SHARED.get(key)
             if lake is None:
                 tag = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
-                lake = cls(spark, source_dir, root=new_run_folder(spark, f"lake-{tag}"))
+                lake = cls(spark, source_dir, kind=f"lake-{tag}")
                 _SHARED[key] = lake
             return lake
 
@@ -161,10 +162,5 @@ class Lakehouse:
         return self._store(df, layer, name)
 
 
-def row_counts(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small result table of (names, counts) gathered from written tables."""
-    return spark.createDataFrame(rows, schema)
-
-
 def count_rows(df: DataFrame) -> int:
     return df.select(F.count(F.lit(1))).first()[0]

@@ -92,23 +92,10 @@ def run(
     spark: SparkSession, feed_folder: str, out_root: str, files_per_batch: int | None = None, file_glob: str | None = None
 ) -> DataFrame:
     stream = issue_changes(file_stream(spark, feed_folder, FEED_SCHEMA, files_per_batch, file_glob))
-    run_until_caught_up_append(stream, f"{out_root}/checkpoint", batch_writer({f"{out_root}/changes": lambda b: b}))
+    run_until_caught_up(stream, f"{out_root}/checkpoint", batch_writer({f"{out_root}/changes": lambda b: b}), "append")
     return monitor_table(spark, out_root)
 
 
-def run_until_caught_up_append(stream: DataFrame, checkpoint: str, on_batch) -> None:
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def monitor_table(spark: SparkSession, out_root: str) -> DataFrame:
     changes = read_batches(spark, f"{out_root}/changes", DELTA_SCHEMA)
     totals = changes.agg(

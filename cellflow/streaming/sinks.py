@@ -1,37 +1,61 @@
-"""Idempotent per-batch sink and stream helpers."""
+"""Exactly-once per-batch sinks and stream helpers.
+
+Each micro-batch writes its outputs into a new ``batch_id=N/attempt=<id>``
+folder and then appends a commit record (batch id, attempt) to the output's
+``_commits`` log. Readers take, for every batch id, the latest committed
+attempt. A batch replayed after a failure writes a new attempt and supersedes
+the old one, so nothing is counted twice and nothing is ever deleted.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellflow.sources.store import append_rows
+
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
+COMMIT_SCHEMA = "batch_id long, attempt string, committed_at timestamp"
 
 
 def batch_writer(targets: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing ``fn(batch)`` to ``path/batch_id=N`` for each (path, fn).
-
-    Overwriting the batch's own partition makes a replayed batch idempotent.
-    """
+    """A foreachBatch function writing ``fn(batch)`` under each ``path`` and committing it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         for path, fn in targets.items():
-            fn(batch).write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+            fn(batch).write.mode("errorifexists").parquet(f"{path}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}")
+        now = datetime.now(timezone.utc)
+        for path in targets:
+            append_rows(batch.sparkSession, [(batch_id, attempt, now)], COMMIT_SCHEMA, f"{path}/_commits")
 
     return write
 
 
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Everything a batch writer stored at ``path`` (empty with ``schema`` before the first batch)."""
+    """Rows of the latest committed attempt of every batch stored at ``path`` (empty before the first)."""
     try:
-        return spark.read.schema(schema).parquet(path).drop(BATCH_COL)
+        commits = spark.read.parquet(f"{path}/_commits")
+        full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.StringType())])
+        data = spark.read.schema(full).option("basePath", path).parquet(path)
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if _missing(exc):
             return spark.createDataFrame([], schema)
         raise
+    latest = Window.partitionBy(BATCH_COL).orderBy(F.col("committed_at").desc(), F.col(ATTEMPT_COL).desc())
+    current = commits.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).select(BATCH_COL, ATTEMPT_COL)
+    return data.join(current, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(BATCH_COL, ATTEMPT_COL)
 
 
 def file_stream(
@@ -53,12 +77,12 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch) -> None:
+def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "update") -> None:
     """Process everything available now in bounded micro-batches, then stop."""
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
-        .outputMode("update")
+        .outputMode(output_mode)
         .trigger(availableNow=True)
         .start()
     )

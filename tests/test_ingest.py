@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from cellflow.jobs import ingest
 from cellflow.operators.dedup import keep_latest
 from cellflow.plans import incremental
+from cellflow.sources.store import read_published
 from cellflow.sources.tables import FEED_COLUMNS, read_feed
 
 
@@ -25,7 +26,7 @@ def test_json_lines_round_trip(spark, data_root, scratch):
         fh.write("{not json\n")  # made-up broken line for the test
     bronze = ingest.ingest_json_lines_from(spark, f"{scratch}/landing", f"{scratch}/bronze")
     assert _same_multiset(bronze, feed)
-    rejects = spark.read.parquet(f"{scratch}/bronze_rejects").collect()
+    rejects = read_published(spark, f"{scratch}/bronze_rejects").collect()
     assert [r.raw_line for r in rejects] == ["{not json"]
 
 
@@ -65,14 +66,11 @@ def test_incremental_append_resumes(spark, tiny, scratch):
     incremental.append_loads(feed, bronze, log, loads_per_commit=20, max_commits=2)
     partial = incremental.read_bronze(spark, bronze, log)
     assert 0 < partial.count() < feed.count()
-    # A stop after writing data but before logging it: the load stays invisible and is redone once.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    # A stop after writing data but before logging it: the folder stays invisible and the load is redone once.
     done = {r.load_time for r in incremental.committed_loads(spark, log).collect()}
     pending = feed.where(~F.col("ingestion_timestamp").isin(list(done)))
     first = pending.select(F.min("ingestion_timestamp")).first()[0]
-    (pending.where(F.col("ingestion_timestamp") == first).select(*FEED_COLUMNS)
-     .withColumn("load_key", F.date_format("ingestion_timestamp", "yyyyMMddHHmmss"))
-     .write.mode("overwrite").partitionBy("load_key").parquet(bronze))
+    pending.where(F.col("ingestion_timestamp") == first).select(*FEED_COLUMNS).write.parquet(f"{bronze}/commit=unlogged")
     assert incremental.read_bronze(spark, bronze, log).count() == partial.count()
     final_log = incremental.append_loads(feed, bronze, log, loads_per_commit=20)
     assert _same_multiset(incremental.read_bronze(spark, bronze, log), feed)
@@ -85,6 +83,8 @@ def test_incremental_append_resumes(spark, tiny, scratch):
 def test_upsert_equals_dedup(spark, data_root, scratch):
     feed = read_feed(spark, os.path.join(data_root, "odd")).select("customer_id", "record_uuid", "ingestion_timestamp")
     incremental.upsert_loads(feed, scratch, loads_per_commit=50, max_commits=2)
+    # A version written but never logged must not be picked up on restart.
+    feed.limit(3).write.parquet(f"{scratch}/v=unlogged")
     state = incremental.upsert_loads(feed, scratch, loads_per_commit=50)
     expected = keep_latest(feed, columns=["record_uuid", "ingestion_timestamp"])
     assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
