@@ -13,7 +13,7 @@ from cellflow.operators import cleaning
 from cellflow.operators.categories import category_vocabulary, compile_rules, map_category, vocabulary
 from cellflow.operators.checks import check_not_null, check_range, check_unique
 from cellflow.operators.dedup import keep_latest
-from cellflow.sources.tables import ReferenceTables, read_feed, read_sessions
+from cellflow.sources.tables import RuleTables, read_feed, read_sessions
 
 
 def clean_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,13 +68,13 @@ def clean_last_payment_date(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account statuses mapped to active, inactive or suspended."""
     feed = read_feed(spark, source_dir).select("record_uuid", F.col("status").alias("status_raw"))
-    refs = ReferenceTables(spark, source_dir)
+    refs = RuleTables(spark, source_dir)
     return cleaning.clean_status(feed, refs.status_synonyms, column="status_raw", out_col="status")
 
 
 def _fuzzy(spark: SparkSession, source_dir: str, field: str, raw_name: str) -> DataFrame:
     feed = read_feed(spark, source_dir).select("record_uuid", F.col(field).alias(raw_name))
-    refs = ReferenceTables(spark, source_dir)
+    refs = RuleTables(spark, source_dir)
     compiled = compile_rules(refs.category_rules)
     mapping = vocabulary(feed.withColumnRenamed(raw_name, field), field, compiled)
     return map_category(feed, raw_name, mapping, out_col=field).select("record_uuid", raw_name, field)
@@ -108,7 +108,7 @@ def fuzzy_device_brand(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_country_from_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """The country decided by a known city, cleared by a missing city."""
     feed = read_feed(spark, source_dir).select("record_uuid", "city", "country")
-    refs = ReferenceTables(spark, source_dir)
+    refs = RuleTables(spark, source_dir)
     cmap = category_vocabulary(feed, refs.category_rules, fields=("country", "city"))
     df = map_category(feed, "city", cmap.where(F.col("field") == "city"))
     df = map_category(df, "country", cmap.where(F.col("field") == "country"))
@@ -123,7 +123,7 @@ def dedup_latest_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_mapping_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct raw category value with its canonical value and frequency."""
-    refs = ReferenceTables(spark, source_dir)
+    refs = RuleTables(spark, source_dir)
     return category_vocabulary(read_feed(spark, source_dir), refs.category_rules)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for jobs whose result plain SQL can state exactly.
+"""SQL statements of jobs whose result plain SQL can state exactly.
 
 Each file beside this module states one job's result over the input tables
 (registered under their table names); the tests run it with DuckDB and compare.
@@ -11,7 +11,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # job name -> SQL file that states its result
-REFERENCE_SQL_FILES = {
+SQL_STATEMENT_FILES = {
     "check_customer_key_not_null": "records_without_customer_id.sql",
     "clean_null_keys": "records_with_customer_id.sql",
     "check_customer_key_unique": "repeated_customer_ids.sql",
@@ -70,8 +70,8 @@ def _country_from_city_sql() -> str:
     )
 
 
-def reference_sql() -> dict[str, str]:
-    out = {name: (_HERE / file).read_text() for name, file in REFERENCE_SQL_FILES.items()}
+def sql_statements() -> dict[str, str]:
+    out = {name: (_HERE / file).read_text() for name, file in SQL_STATEMENT_FILES.items()}
     out["category_mapping_audit"] = _canonical_values()
     for name, (field, raw_name, out_name) in FUZZY_JOBS.items():
         out[name] = _fuzzy_sql(field, raw_name, out_name)

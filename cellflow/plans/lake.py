@@ -23,7 +23,7 @@ from cellflow.plans.staging import build_staging
 from cellflow.plans.tables import SILVER_TABLES, Silver
 from cellflow.session import apply_job_conf, new_run_folder
 from cellflow.sources.store import read_stored, write_table
-from cellflow.sources.tables import FEED_COLUMNS, ReferenceTables, read_feed
+from cellflow.sources.tables import FEED_COLUMNS, RuleTables, read_feed
 
 _LOCK = threading.Lock()
 _SHARED: dict[tuple[str, str], "Lakehouse"] = {}
@@ -50,7 +50,7 @@ class Lakehouse:
         # Always a fresh folder of this run: tables below it are overwritten only by this run.
         self.root = new_run_folder(spark, kind).rstrip("/")
         self.run_ts = run_ts or datetime.now(timezone.utc).replace(microsecond=0)
-        self.refs = ReferenceTables(spark, source_dir)
+        self.refs = RuleTables(spark, source_dir)
         self._silver: Silver | None = None
         self._gold: dict[str, str] = {}
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the silver dimensions and the gold reports that SQL states exactly.
+"""SQL statements of the silver dimensions and the gold reports that SQL states exactly.
 
 Run-time columns (processed_at, report_generated_at) are left out: they hold the
 time of the run. Each statement reads a relation named ``staging`` holding the

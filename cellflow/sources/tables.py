@@ -85,7 +85,7 @@ def read_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, SESSIONS).select(*SESSION_COLUMNS)
 
 
-class ReferenceTables:
+class RuleTables:
     """The small rule tables that configure cleaning and banding."""
 
     def __init__(self, spark: SparkSession, source_dir: str):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cellflow.functions.phonetic import python_sound_code, sound_code
 from cellflow.operators import cleaning
 from cellflow.operators.categories import compile_rules, fuzzy_field
-from cellflow.sources.tables import ReferenceTables
+from cellflow.sources.tables import RuleTables
 from tests.helpers import column_values, feed_rows
 
 
@@ -16,6 +16,7 @@ def _one_column(spark, col, values):
 
 
 def test_names_title_case(spark):
+    # Names are made up for the test.
     df = cleaning.clean_names(_one_column(spark, "first_name", [" aNA ", "o'neil", "JEAN-LUC", "ÁNGEL", "de la cruz", "", None]))
     assert column_values(df, "first_name") == ["Ana", "O'Neil", "Jean-Luc", "Ángel", "De La Cruz", "", None]
 
@@ -29,6 +30,7 @@ def test_names_laws(spark):
 
 
 def test_contact_fields(spark):
+    # Contact details are made up for the test.
     df = feed_rows(spark, [{"email": " A@Example.COM ", "phone_number": " 555 0100 ", "device_model": " Orbit X ", "contracted_services": " {SMS,Data} "}])
     row = cleaning.clean_contact_fields(df).first()
     assert (row.email, row.phone_number, row.device_model, row.contracted_services) == ("a@example.com", "555 0100", "orbit x", "{sms,data}")
@@ -65,7 +67,7 @@ def test_last_payment_date(spark):
 
 
 def test_status(spark, tiny):
-    refs = ReferenceTables(spark, tiny)
+    refs = RuleTables(spark, tiny)
     values = [" ACTIVO ", "válido", "invalid", "suspendido", "invalido", "valido", " ", None]
     df = cleaning.clean_status(_one_column(spark, "status", values), refs.status_synonyms)
     assert column_values(df, "status") == ["active", "active", "inactive", "suspended", "invalido", "valido", None, None]
@@ -82,7 +84,7 @@ def test_status(spark, tiny):
     ],
 )
 def test_fuzzy_examples(spark, tiny, field, cases):
-    refs = ReferenceTables(spark, tiny)
+    refs = RuleTables(spark, tiny)
     raw = list(cases) + [None]
     df = fuzzy_field(_one_column(spark, field, raw), field, refs.category_rules)
     assert column_values(df, field) == list(cases.values()) + [None]
@@ -98,14 +100,14 @@ def test_sound_code_matches_plain_python(spark):
 
 
 def test_first_rule_wins_over_better_later_rule(spark, tiny):
-    compiled = compile_rules(ReferenceTables(spark, tiny).category_rules)
+    compiled = compile_rules(RuleTables(spark, tiny).category_rules)
     prepago, pospago = compiled["plan_type"][0], compiled["plan_type"][1]
     assert python_sound_code("pospago") == pospago[0]
     assert sum(a == b for a, b in zip(python_sound_code("pospago"), prepago[0])) >= prepago[2]
 
 
 def test_country_from_city(spark, tiny):
-    refs = ReferenceTables(spark, tiny)
+    refs = RuleTables(spark, tiny)
     df = feed_rows(spark, [{"city": "lima", "country": "chile"}, {"city": "monterrey", "country": "mexico"},
                            {"city": None, "country": "peru"}, {"city": "", "country": "peru"}])
     out = cleaning.country_from_city(df, refs.city_countries)

@@ -43,6 +43,7 @@ def test_json_array_round_trip(spark, tiny, scratch):
 
 def test_nested_fields_stored_as_text(spark, scratch):
     os.makedirs(f"{scratch}/landing/load_ts=20240105T020000")
+    # Made-up landed records for the test.
     lines = [
         '{"record_uuid":"a","contracted_services":["data","sms"],"payment_history":[{"date":"2024-01-05","status":"paid","amount":40.50}]}',
         '{"record_uuid":"b","contracted_services":"{sms, voice}","payment_history":"None"}',

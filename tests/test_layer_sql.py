@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from cellflow.jobs.reference_sql import reference_sql
+from cellflow.jobs.sql_statements import sql_statements
 from cellflow.plans import report_queries as rq
 from cellflow.plans.lake import Lakehouse
 
@@ -36,7 +36,7 @@ def setup(request, spark, data_root):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{src}/{t}.parquet')")
-    con.execute(f"CREATE TABLE staging AS {rq.staging_sql(reference_sql()['category_mapping_audit'])}")
+    con.execute(f"CREATE TABLE staging AS {rq.staging_sql(sql_statements()['category_mapping_audit'])}")
     return Lakehouse(spark, src), con
 
 

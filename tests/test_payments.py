@@ -18,6 +18,7 @@ def _payments(spark, histories):
 
 
 def test_payment_entries(spark):
+    # Payment histories are made up for the test, one deliberately broken variant per case.
     one = (date(2024, 1, 5), "paid", Decimal("40.500000"))
     cases = [
         (BASE, [one]),

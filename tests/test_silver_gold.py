@@ -41,6 +41,7 @@ def test_service_golden_ids(spark):
 
 
 def test_service_lists(spark):
+    # Made-up service lists, some deliberately malformed.
     rows = [(1, "{voice,sms,sms}"), (2, "{sms, voice}"), (3, "data"), (4, "{data,,sms}"), (5, "{}"), (6, ""), (7, None)]
     services, sets, groups, cmap = _service_tables(spark, rows)
     assert [r.service for r in services.orderBy("service_id").collect()] == ["", "data", "sms", "voice"]
@@ -60,6 +61,7 @@ def test_dense_ids_are_dense_and_ordered(spark):
 
 @pytest.fixture(scope="module")
 def four_customers(spark, tiny):
+    # Four made-up customers and their made-up payments.
     cust = spark.createDataFrame(
         [
             (1, 24, Decimal("10"), 399, "active"),
@@ -153,6 +155,7 @@ def test_exact_median_matches_numpy(spark):
 
 
 def test_payment_recovery(spark):
+    # Made-up payment histories.
     from datetime import date as d
 
     from cellflow.plans.insights import payment_recovery

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with their SQL statements run by DuckDB over the same tables."""
 
 import math
 import os
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from cellflow.jobs import cleaning, engagement, quality
-from cellflow.jobs.reference_sql import reference_sql
+from cellflow.jobs.sql_statements import sql_statements
 
 JOBS = {
     "check_customer_key_not_null": cleaning.check_customer_key_not_null,
@@ -53,13 +53,13 @@ def _bag(rows):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_sql_statements(spark, data_root, folder, name):
     src = os.path.join(data_root, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{src}/{t}.parquet')")
-    want = con.execute(reference_sql()[name]).fetchall()
+    want = con.execute(sql_statements()[name]).fetchall()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = [tuple(r) for r in JOBS[name](spark, src).collect()]
     assert _bag(got) == _bag(want)
