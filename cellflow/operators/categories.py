@@ -37,11 +37,30 @@ def compile_rules(rules: DataFrame) -> dict[str, list[tuple[str | None, str, int
     }
 
 
-def canonical_expr(normalized: Column, code: Column, field_rules: list[tuple[str | None, str, int]]) -> Column:
-    """First rule reaching its min_score gives the target; otherwise the normalized text."""
+def canonical_expr(
+    normalized: Column, code: Column, field_rules: list[tuple[str | None, str, int]], match: str = "first"
+) -> Column:
+    """The target of the matching rule, or the normalized text when no rule reaches its min_score.
+
+    ``match="first"`` takes the first rule (in rule order) that reaches its
+    min_score, even when a later rule scores higher; ``match="best"`` takes the
+    highest-scoring qualifying rule, the earlier one on a tie.
+    """
+    if match not in ("first", "best"):
+        raise ValueError("match must be 'first' or 'best'")
+    rules = list(field_rules)
+    if match == "best":
+        # Try qualifying rules from the highest possible score down; within a score, in rule order.
+        expanded = []
+        for score in range(4, -1, -1):
+            expanded += [(code_agreement(code, p) == F.lit(score)) & (F.lit(score) >= F.lit(m)) for p, _, m in rules]
+        targets = [t for _ in range(4, -1, -1) for _, t, _ in rules]
+        conditions = expanded
+    else:
+        conditions = [code_agreement(code, p) >= F.lit(m) for p, _, m in rules]
+        targets = [t for _, t, _ in rules]
     expr = None
-    for probe_code, target, min_score in field_rules:
-        cond = code_agreement(code, probe_code) >= F.lit(min_score)
+    for cond, target in zip(conditions, targets):
         expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
     matched = normalized if expr is None else expr.otherwise(normalized)
     return F.when(normalized.isNotNull(), matched)

@@ -66,14 +66,16 @@ def services(staging: DataFrame, run_ts: datetime) -> DataFrame:
     return _stamp(dense_ids(tokens, ["service"], "service_id"), run_ts).select("service_id", "service", "processed_at")
 
 
-def customer_service_sets(staging: DataFrame, services_df: DataFrame) -> DataFrame:
+def customer_service_sets(staging: DataFrame, services_df: DataFrame, strip_whitespace: bool = False) -> DataFrame:
     """Per customer, the sorted distinct ids of the services named in their list.
 
-    Tokens here strip only braces and a backslash followed by s's, so a token
-    that keeps a space (' voice' from '{sms, voice}') matches no service.
-    Customers with no matching token have no row.
+    By default tokens strip only braces and a backslash followed by s's, so a
+    token that keeps a space (' voice' from '{sms, voice}') matches no service;
+    ``strip_whitespace=True`` removes all white space first, as the service
+    dimension does. Customers with no matching token have no row.
     """
-    cleaned = F.regexp_replace(F.col("contracted_services"), r"[{}]|\\s+", "")
+    pattern = r"[{}\s]" if strip_whitespace else r"[{}]|\\s+"
+    cleaned = F.regexp_replace(F.col("contracted_services"), pattern, "")
     tokens = staging.select(
         "customer_id", F.explode(F.split(F.nullif(cleaned, F.lit("")), ",")).alias("service")
     )

@@ -29,6 +29,11 @@ def load_time_from_path(path: Column) -> Column:
     return F.to_timestamp_ntz(F.regexp_extract(path, LOAD_TAG, 1), F.lit("yyyyMMdd'T'HHmmss"))
 
 
+def stamp_load_time(df: DataFrame, load_time) -> DataFrame:
+    """Set ``ingestion_timestamp`` to one value for a whole load (a load landed without a dated folder)."""
+    return df.withColumn("ingestion_timestamp", F.lit(load_time).cast("timestamp_ntz"))
+
+
 def _read_schema(nested_as_variant: bool) -> T.StructType:
     fields = []
     for f in FEED_SCHEMA.fields:

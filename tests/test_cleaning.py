@@ -134,3 +134,27 @@ def test_latest_first_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got.record_uuid == "a"
+
+
+def test_best_match_option(spark, tiny):
+    from cellflow.functions.text import norm
+    from cellflow.operators.categories import canonical_expr
+
+    compiled = compile_rules(RuleTables(spark, tiny).category_rules)
+    df = spark.createDataFrame([("pospago",), ("pre",), ("VIP",)], "v string")
+    v = norm(F.col("v"))
+    first = canonical_expr(v, sound_code(v), compiled["plan_type"])
+    best = canonical_expr(v, sound_code(v), compiled["plan_type"], match="best")
+    rows = df.select(first.alias("first"), best.alias("best")).collect()
+    assert [(r.first, r.best) for r in rows] == [("prepago", "pospago"), ("prepago", "prepago"), ("vip", "vip")]
+
+
+def test_service_sets_can_strip_whitespace(spark):
+    from datetime import datetime
+
+    from cellflow.plans import silver
+
+    staging = spark.createDataFrame([(1, "{sms, voice}")], "customer_id bigint, contracted_services string")
+    services = silver.services(staging, datetime(2024, 1, 1))
+    assert silver.customer_service_sets(staging, services).first().service_ids_str == "1"
+    assert silver.customer_service_sets(staging, services, strip_whitespace=True).first().service_ids_str == "1,2"
