@@ -70,10 +70,44 @@ def _country_from_city_sql() -> str:
     )
 
 
+def payment_entries_sql() -> str:
+    """Usable payment entries (customer_id, date, status, amount) of each customer's latest record."""
+    return (_HERE.parent / "plans" / "payment_entries.sql").read_text()
+
+
+def _payment_summary_sql() -> str:
+    """Per customer: entries by outcome, exact total amount, first and last payment date."""
+    return (
+        f"WITH payments AS ({payment_entries_sql()})\n"
+        "SELECT customer_id, count(*) AS n_payments,\n"
+        "       count(*) FILTER (WHERE lower(trim(status)) IN ('paid', 'completed', 'success')) AS n_ok,\n"
+        "       count(*) FILTER (WHERE lower(trim(status)) = 'pending') AS n_pending,\n"
+        "       count(*) FILTER (WHERE status IS NULL) AS n_null_status,\n"
+        "       CAST(sum(amount) AS DECIMAL(28, 6)) AS total_amount,\n"
+        "       min(date) AS first_payment, max(date) AS last_payment\n"
+        "FROM payments GROUP BY customer_id"
+    )
+
+
+def _monthly_payments_sql() -> str:
+    """Entries and exact amount per payment month and outcome."""
+    return (
+        f"WITH payments AS ({payment_entries_sql()})\n"
+        "SELECT CAST(date_trunc('month', date) AS DATE) AS month,\n"
+        "       CASE WHEN status IS NULL THEN 'unknown'\n"
+        "            WHEN lower(trim(status)) IN ('paid', 'completed', 'success') THEN 'ok'\n"
+        "            ELSE 'issue' END AS outcome,\n"
+        "       count(*) AS n_payments, CAST(sum(amount) AS DECIMAL(28, 6)) AS total_amount\n"
+        "FROM payments WHERE date IS NOT NULL GROUP BY 1, 2"
+    )
+
+
 def sql_statements() -> dict[str, str]:
     out = {name: (_HERE / file).read_text() for name, file in SQL_STATEMENT_FILES.items()}
     out["category_mapping_audit"] = _canonical_values()
     for name, (field, raw_name, out_name) in FUZZY_JOBS.items():
         out[name] = _fuzzy_sql(field, raw_name, out_name)
     out["clean_country_from_city"] = _country_from_city_sql()
+    out["customer_payment_summary"] = _payment_summary_sql()
+    out["monthly_payment_totals"] = _monthly_payments_sql()
     return out

@@ -57,6 +57,13 @@ def test_silver_tables(setup, name, sql):
     assert _bag(_spark_rows(getattr(lake.silver(), name))) == _bag(con.execute(sql).fetchall())
 
 
+def test_payment_entries(setup):
+    from cellflow.jobs.sql_statements import payment_entries_sql
+
+    lake, con = setup
+    assert _bag(_spark_rows(lake.silver().payments)) == _bag(con.execute(payment_entries_sql()).fetchall())
+
+
 @pytest.mark.parametrize("name", sorted(rq.GOLD))
 def test_gold_reports(setup, name):
     lake, con = setup

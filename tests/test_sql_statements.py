@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from cellflow.jobs import cleaning, engagement, quality
+from cellflow.jobs import cleaning, engagement, insights, quality
 from cellflow.jobs.sql_statements import sql_statements
 
 JOBS = {
@@ -35,6 +35,8 @@ JOBS = {
     "clean_names": cleaning.clean_names,
     "clean_numeric_types": cleaning.clean_numeric_types,
     "engagement_by_network": engagement.engagement_by_network,
+    "customer_payment_summary": insights.customer_payment_summary,
+    "monthly_payment_totals": insights.monthly_payment_totals,
 }
 TABLES = ["customer_records", "engagement_sessions", "status_synonyms", "category_rules", "city_countries"]
 
