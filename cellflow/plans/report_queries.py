@@ -2,7 +2,8 @@
 
 Run-time columns (processed_at, report_generated_at) are left out: they hold the
 time of the run. Each statement reads a relation named ``staging`` holding the
-staging table.
+staging table; the payment reports also read ``payments`` (the usable payment
+entries) and the band reports ``score_bands``.
 """
 
 from __future__ import annotations
@@ -65,6 +66,18 @@ SELECT c.customer_id, g.service_group_id, array_to_string(c.ids, ',') AS service
 FROM ({CUSTOMER_SETS}) AS c JOIN ({SERVICE_SETS}) AS g ON g.ids = c.ids
 """
 
+def _band(column: str, band_set: str, table: str = "c") -> str:
+    """Label of the first band (by band_order) whose upper bound exceeds the value; the NULL bound takes the rest."""
+    return (
+        f"(SELECT b.label FROM score_bands AS b WHERE b.band_set = '{band_set}' "
+        f"AND (b.upper_bound > {table}.{column} OR b.upper_bound IS NULL) ORDER BY b.band_order LIMIT 1)"
+    )
+
+
+GROUP_LABEL = f"""(SELECT string_agg(DISTINCT v.service, ', ' ORDER BY v.service)
+    FROM ({SERVICE_SETS}) AS g JOIN ({SERVICES}) AS v ON list_contains(g.ids, v.service_id)
+    WHERE g.service_group_id = m.service_group_id)"""
+
 # Gold reports (without report_generated_at) over the tables above.
 GOLD = {
     "arpu_by_plan_type": f"""
@@ -106,4 +119,54 @@ GOLD = {
                quantile_cont(CAST(monthly_bill_usd AS DOUBLE), 0.5) AS median_revenue,
                count(*) AS user_count
         FROM ({CUSTOMERS}) AS c GROUP BY plan_type, operator""",
+    "highest_revenue_segment": f"""
+        SELECT {_band('age', 'age_segment')} AS age_segment, count(*) AS customer_count,
+               sum(monthly_bill_usd) AS total_revenue,
+               CAST(sum(monthly_bill_usd) AS DOUBLE) / count(monthly_bill_usd) AS avg_revenue_per_user
+        FROM ({CUSTOMERS}) AS c WHERE age IS NOT NULL AND monthly_bill_usd IS NOT NULL GROUP BY 1""",
+    "age_distribution_by_country_operator": f"""
+        SELECT c.age, l.country, c.operator, count(*) AS customer_count
+        FROM ({CUSTOMERS}) AS c JOIN ({LOCATIONS}) AS l ON l.location_id = c.location_id
+        GROUP BY c.age, l.country, c.operator""",
+    "credit_score_segmentation": f"""
+        SELECT {_band('credit_score', 'credit_segment')} AS credit_segment, count(*) AS customer_count
+        FROM ({CUSTOMERS}) AS c GROUP BY 1""",
+    "device_brand_preference_by_country_operator": f"""
+        SELECT d.device_brand, l.country, c.operator, count(*) AS device_count
+        FROM ({CUSTOMERS}) AS c JOIN ({DEVICES}) AS d ON d.device_id = c.device_id
+        JOIN ({LOCATIONS}) AS l ON l.location_id = c.location_id
+        GROUP BY d.device_brand, l.country, c.operator""",
+    "customer_acquisition_by_operator": f"""
+        SELECT CAST(date_trunc('month', registration_date) AS DATE) AS month, operator, count(*) AS new_customers
+        FROM ({CUSTOMERS}) AS c WHERE registration_date IS NOT NULL GROUP BY 1, 2""",
+    "popular_service_combinations": f"""
+        SELECT m.service_group_id, {GROUP_LABEL} AS service_combination, count(DISTINCT m.customer_id) AS total_customers
+        FROM ({CUSTOMER_MAP}) AS m GROUP BY m.service_group_id""",
+    "highest_revenue_service_combination": f"""
+        SELECT m.service_group_id, {GROUP_LABEL} AS service_combination, count(*) AS customer_count,
+               CAST(round(sum(c.monthly_bill_usd), 2) AS DECIMAL(38, 2)) AS total_revenue,
+               CAST(round(sum(c.monthly_bill_usd) / count(c.monthly_bill_usd), 2) AS DECIMAL(38, 2)) AS avg_revenue_per_user
+        FROM ({CUSTOMER_MAP}) AS m JOIN ({CUSTOMERS}) AS c ON c.customer_id = m.customer_id
+        WHERE c.monthly_bill_usd IS NOT NULL GROUP BY m.service_group_id""",
+    "payment_issues_percentage": """
+        SELECT t.n AS total_customers, i.n AS customers_with_issues,
+               CASE WHEN t.n > 0 THEN 100.0 * CAST(i.n AS DOUBLE) / t.n END AS percentage_with_issues
+        FROM (SELECT count(DISTINCT customer_id) AS n FROM staging) AS t,
+             (SELECT count(DISTINCT customer_id) AS n FROM payments
+              WHERE status IS NOT NULL AND lower(trim(status)) NOT IN ('paid', 'completed', 'success')) AS i""",
+    "customers_with_pending_payments": """
+        SELECT DISTINCT customer_id FROM payments WHERE lower(trim(status)) = 'pending'""",
+    "credit_score_payments_correlation": f"""
+        WITH rates AS (
+            SELECT p.customer_id, s.credit_score AS credit_score,
+                   (20000 * count(*) FILTER (WHERE p.status IS NOT NULL
+                                             AND lower(p.status) NOT IN ('paid', 'completed', 'success'))
+                    + count(*)) // (2 * count(*)) AS rate_cents
+            FROM payments AS p JOIN staging AS s ON s.customer_id = p.customer_id
+            WHERE s.credit_score IS NOT NULL
+            GROUP BY p.customer_id, s.credit_score
+        )
+        SELECT {_band('credit_score', 'failure_segment', 'rates')} AS credit_segment,
+               CAST(sum(rate_cents) AS DOUBLE) / 100 / count(*) AS avg_failure_rate, count(*) AS customer_count
+        FROM rates GROUP BY 1""",
 }

@@ -8,11 +8,11 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from cellflow.jobs.sql_statements import sql_statements
+from cellflow.jobs.sql_statements import payment_entries_sql, sql_statements
 from cellflow.plans import report_queries as rq
 from cellflow.plans.lake import Lakehouse
 
-TABLES = ["customer_records", "status_synonyms", "category_rules", "city_countries"]
+TABLES = ["customer_records", "status_synonyms", "category_rules", "city_countries", "score_bands"]
 RUN_COLUMNS = {"processed_at", "report_generated_at"}
 
 
@@ -37,6 +37,7 @@ def setup(request, spark, data_root):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{src}/{t}.parquet')")
     con.execute(f"CREATE TABLE staging AS {rq.staging_sql(sql_statements()['category_mapping_audit'])}")
+    con.execute(f"CREATE TABLE payments AS {payment_entries_sql()}")
     return Lakehouse(spark, src), con
 
 
@@ -58,8 +59,6 @@ def test_silver_tables(setup, name, sql):
 
 
 def test_payment_entries(setup):
-    from cellflow.jobs.sql_statements import payment_entries_sql
-
     lake, con = setup
     assert _bag(_spark_rows(lake.silver().payments)) == _bag(con.execute(payment_entries_sql()).fetchall())
 
