@@ -102,6 +102,110 @@ def _monthly_payments_sql() -> str:
     )
 
 
+def _over_silver(body: str) -> str:
+    """``body`` with ``staging`` and ``payments`` defined from the raw tables."""
+    from cellflow.plans.report_queries import staging_sql
+
+    return (
+        f"WITH staging AS ({staging_sql(_canonical_values())}),\n"
+        f"payments AS ({payment_entries_sql()})\n"
+        f"{body}"
+    )
+
+
+def _silver_statements() -> dict[str, str]:
+    """Statements of analyses over the silver tables (none has a run-time column)."""
+    from cellflow.plans import report_queries as rq
+
+    issue = "status IS NOT NULL AND lower(trim(status)) NOT IN ('paid', 'completed', 'success')"
+    bodies = {
+        "operator_share_by_country": f"""
+            SELECT l.country, c.operator, count(*) AS customer_count,
+                   CAST(round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY l.country), 2) AS DECIMAL(38, 2)) AS share_pct
+            FROM ({rq.CUSTOMERS}) AS c JOIN ({rq.LOCATIONS}) AS l ON l.location_id = c.location_id
+            GROUP BY l.country, c.operator""",
+        "revenue_by_service": f"""
+            SELECT v.service, count(DISTINCT m.customer_id) AS n_customers,
+                   CAST(sum(c.monthly_bill_usd) AS DECIMAL(28, 6)) AS total_revenue
+            FROM ({rq.CUSTOMER_MAP}) AS m
+            JOIN ({rq.SERVICE_SETS}) AS g ON g.service_group_id = m.service_group_id
+            JOIN ({rq.SERVICES}) AS v ON list_contains(g.ids, v.service_id)
+            JOIN staging AS c ON c.customer_id = m.customer_id
+            GROUP BY v.service""",
+        "service_pair_cooccurrence": f"""
+            SELECT a.service AS service_a, b.service AS service_b, count(DISTINCT m.customer_id) AS n_customers
+            FROM ({rq.CUSTOMER_MAP}) AS m
+            JOIN ({rq.SERVICE_SETS}) AS g ON g.service_group_id = m.service_group_id
+            JOIN ({rq.SERVICES}) AS a ON list_contains(g.ids, a.service_id)
+            JOIN ({rq.SERVICES}) AS b ON list_contains(g.ids, b.service_id) AND a.service_id < b.service_id
+            GROUP BY a.service, b.service""",
+        "cumulative_customer_growth": f"""
+            SELECT month, new_customers,
+                   CAST(sum(new_customers) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+                       AS cumulative_customers
+            FROM ({rq.GOLD["new_customers_over_time"]}) AS monthly""",
+        "customer_profile_wide": f"""
+            SELECT c.customer_id, c.plan_type, c.operator, c.monthly_bill_usd, l.country, l.city, d.device_brand, d.device_model,
+                   m.service_ids_str,
+                   coalesce(p.n_payments, 0) AS n_payments, coalesce(p.n_issue_payments, 0) AS n_issue_payments,
+                   coalesce(e.n_sessions, 0) AS n_sessions, e.total_watch_minutes
+            FROM ({rq.CUSTOMERS}) AS c
+            LEFT JOIN ({rq.LOCATIONS}) AS l ON l.location_id = c.location_id
+            LEFT JOIN ({rq.DEVICES}) AS d ON d.device_id = c.device_id
+            LEFT JOIN ({rq.CUSTOMER_MAP}) AS m ON m.customer_id = c.customer_id
+            LEFT JOIN (SELECT customer_id, count(*) AS n_payments, count(*) FILTER (WHERE {issue}) AS n_issue_payments
+                       FROM payments GROUP BY customer_id) AS p ON p.customer_id = c.customer_id
+            LEFT JOIN (SELECT customer_id, count(*) AS n_sessions, sum(watch_time_minutes) AS total_watch_minutes
+                       FROM (SELECT DISTINCT session_id, customer_id, watch_time_minutes FROM engagement_sessions) AS u
+                       WHERE customer_id IS NOT NULL GROUP BY customer_id) AS e ON e.customer_id = c.customer_id""",
+        "engagement_watch_time_by_plan": """
+            SELECT c.plan_type, lower(trim(u.content_type)) AS content_type, count(*) AS n_sessions,
+                   count(DISTINCT u.customer_id) AS n_customers, sum(u.watch_time_minutes) AS total_watch_minutes,
+                   avg(u.watch_time_minutes) AS avg_watch_minutes
+            FROM (SELECT DISTINCT session_id, customer_id, content_type, watch_time_minutes FROM engagement_sessions) AS u
+            JOIN staging AS c ON c.customer_id = u.customer_id
+            GROUP BY c.plan_type, lower(trim(u.content_type))""",
+        "payment_history_rejects": """
+            SELECT customer_id,
+                   CASE WHEN NOT regexp_matches(payment_history, '^\\[.*\\]$', 's') THEN 'not_a_list' ELSE 'invalid_json' END AS reason,
+                   payment_history
+            FROM staging
+            WHERE payment_history IS NOT NULL
+              AND (NOT regexp_matches(payment_history, '^\\[.*\\]$', 's')
+                   OR NOT json_valid(replace(payment_history, chr(39), '"')))""",
+        "service_bundle_churn_rate": f"""
+            SELECT m.service_group_id, {rq.GROUP_LABEL} AS service_combination, count(*) AS n_customers,
+                   count(*) FILTER (WHERE lower(c.status) IN ('active', 'inactive', 'suspended')) AS n_with_status,
+                   count(*) FILTER (WHERE lower(c.status) IN ('inactive', 'suspended')) AS n_churned,
+                   CASE WHEN count(*) FILTER (WHERE lower(c.status) IN ('active', 'inactive', 'suspended')) > 0
+                        THEN CAST(count(*) FILTER (WHERE lower(c.status) IN ('inactive', 'suspended')) AS DOUBLE)
+                             / count(*) FILTER (WHERE lower(c.status) IN ('active', 'inactive', 'suspended')) END AS churn_rate
+            FROM ({rq.CUSTOMER_MAP}) AS m JOIN staging AS c ON c.customer_id = m.customer_id
+            GROUP BY m.service_group_id""",
+        "silver_key_checks": f"""
+            SELECT table_name, column_name, test, failures FROM (
+                SELECT 'silver_customers' AS table_name, 'customer_id' AS column_name, 'not_null' AS test,
+                       count(*) FILTER (WHERE customer_id IS NULL) AS failures FROM ({rq.CUSTOMERS}) AS t
+                UNION ALL SELECT 'silver_customers', 'customer_id', 'unique',
+                       (SELECT count(*) FROM (SELECT customer_id FROM ({rq.CUSTOMERS}) AS t WHERE customer_id IS NOT NULL
+                                              GROUP BY customer_id HAVING count(*) > 1) AS d)
+                UNION ALL SELECT 'silver_devices', 'device_id', 'not_null', count(*) FILTER (WHERE device_id IS NULL) FROM ({rq.DEVICES}) AS t
+                UNION ALL SELECT 'silver_devices', 'device_id', 'unique',
+                       (SELECT count(*) FROM (SELECT device_id FROM ({rq.DEVICES}) AS t WHERE device_id IS NOT NULL
+                                              GROUP BY device_id HAVING count(*) > 1) AS d)
+                UNION ALL SELECT 'silver_locations', 'location_id', 'not_null', count(*) FILTER (WHERE location_id IS NULL) FROM ({rq.LOCATIONS}) AS t
+                UNION ALL SELECT 'silver_locations', 'location_id', 'unique',
+                       (SELECT count(*) FROM (SELECT location_id FROM ({rq.LOCATIONS}) AS t WHERE location_id IS NOT NULL
+                                              GROUP BY location_id HAVING count(*) > 1) AS d)
+                UNION ALL SELECT 'silver_services', 'service_id', 'not_null', count(*) FILTER (WHERE service_id IS NULL) FROM ({rq.SERVICES}) AS t
+                UNION ALL SELECT 'silver_services', 'service_id', 'unique',
+                       (SELECT count(*) FROM (SELECT service_id FROM ({rq.SERVICES}) AS t WHERE service_id IS NOT NULL
+                                              GROUP BY service_id HAVING count(*) > 1) AS d)
+            ) AS checks""",
+    }
+    return {name: _over_silver(body) for name, body in bodies.items()}
+
+
 def sql_statements() -> dict[str, str]:
     out = {name: (_HERE / file).read_text() for name, file in SQL_STATEMENT_FILES.items()}
     out["category_mapping_audit"] = _canonical_values()
@@ -110,4 +214,5 @@ def sql_statements() -> dict[str, str]:
     out["clean_country_from_city"] = _country_from_city_sql()
     out["customer_payment_summary"] = _payment_summary_sql()
     out["monthly_payment_totals"] = _monthly_payments_sql()
+    out.update(_silver_statements())
     return out

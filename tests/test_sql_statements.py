@@ -37,8 +37,17 @@ JOBS = {
     "engagement_by_network": engagement.engagement_by_network,
     "customer_payment_summary": insights.customer_payment_summary,
     "monthly_payment_totals": insights.monthly_payment_totals,
+    "operator_share_by_country": insights.operator_share_by_country,
+    "revenue_by_service": insights.revenue_by_service,
+    "service_pair_cooccurrence": insights.service_pair_cooccurrence,
+    "cumulative_customer_growth": insights.cumulative_customer_growth,
+    "customer_profile_wide": insights.customer_profile_wide,
+    "engagement_watch_time_by_plan": engagement.engagement_watch_time_by_plan,
+    "payment_history_rejects": quality.payment_history_rejects,
+    "service_bundle_churn_rate": insights.service_bundle_churn_rate,
+    "silver_key_checks": quality.silver_key_checks,
 }
-TABLES = ["customer_records", "engagement_sessions", "status_synonyms", "category_rules", "city_countries"]
+TABLES = ["customer_records", "engagement_sessions", "status_synonyms", "category_rules", "city_countries", "score_bands"]
 
 
 def _norm(value):
