@@ -28,6 +28,12 @@ SQL_STATEMENT_FILES = {
     "clean_names": "names_title_cased.sql",
     "clean_numeric_types": "numeric_fields_typed.sql",
     "engagement_by_network": "engagement_per_network.sql",
+    "streaming_engagement_daily": "daily_engagement.sql",
+    "streaming_session_dedup_append": "sessions_once.sql",
+    "streaming_customer_latest_state": "latest_record_per_customer.sql",
+    "customer_state_upsert": "latest_record_per_customer.sql",
+    "incremental_bronze_append": "rows_per_load.sql",
+    "quarantine_invalid_records": "quarantine_reasons.sql",
 }
 
 
@@ -102,6 +108,41 @@ def _monthly_payments_sql() -> str:
     )
 
 
+def _issue_share_sql() -> str:
+    """Customers, customers with a non-successful payment in their latest record, and their share."""
+    return (
+        f"WITH payments AS ({payment_entries_sql()})\n"
+        "SELECT t.n AS total_customers, i.n AS customers_with_issues,\n"
+        "       CASE WHEN t.n > 0 THEN 100.0 * CAST(i.n AS DOUBLE) / t.n END AS percentage_with_issues\n"
+        "FROM (SELECT count(DISTINCT customer_id) AS n FROM customer_records) AS t,\n"
+        "     (SELECT count(DISTINCT customer_id) AS n FROM payments\n"
+        "      WHERE status IS NOT NULL AND lower(trim(status)) NOT IN ('paid', 'completed', 'success')) AS i"
+    )
+
+
+# The raw feed's columns and whether each is text, for the per-field profile.
+PROFILED_COLUMNS = [
+    ("customer_id", False), ("first_name", True), ("last_name", True), ("email", True), ("phone_number", True),
+    ("age", True), ("country", True), ("city", True), ("operator", True), ("plan_type", True),
+    ("monthly_data_gb", True), ("monthly_bill_usd", True), ("registration_date", True), ("status", True),
+    ("device_brand", True), ("device_model", True), ("contracted_services", True), ("record_uuid", True),
+    ("last_payment_date", True), ("credit_limit", True), ("data_usage_current_month", True), ("latitude", False),
+    ("longitude", False), ("credit_score", False), ("payment_history", True), ("ingestion_timestamp", False),
+]
+
+
+def _profile_sql() -> str:
+    """Rows, NULLs, blanks (text only) and exact distinct values of every raw field."""
+    parts = []
+    for column, is_text in PROFILED_COLUMNS:
+        blank = f"count(*) FILTER (WHERE trim({column}) = '')" if is_text else "CAST(0 AS BIGINT)"
+        parts.append(
+            f"SELECT '{column}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {column} IS NULL) AS n_null, "
+            f"{blank} AS n_blank, count(DISTINCT {column}) AS n_distinct FROM customer_records"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
 def _over_silver(body: str) -> str:
     """``body`` with ``staging`` and ``payments`` defined from the raw tables."""
     from cellflow.plans.report_queries import staging_sql
@@ -215,4 +256,6 @@ def sql_statements() -> dict[str, str]:
     out["customer_payment_summary"] = _payment_summary_sql()
     out["monthly_payment_totals"] = _monthly_payments_sql()
     out.update(_silver_statements())
+    out["streaming_payment_issue_monitor"] = _issue_share_sql()
+    out["data_quality_profile"] = _profile_sql()
     return out

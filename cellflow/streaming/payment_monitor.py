@@ -3,7 +3,8 @@
 Each record's issue flag is computed with Spark expressions (its payment
 history parsed as in the silver payment table). A custom stateful operator,
 keyed by customer, keeps the customer's winning record -- latest load time,
-then smallest record id -- and emits a change only when a newer record wins:
+then smallest record id, then the remaining fields as the staging table
+orders them -- and emits a change only when a newer record wins:
 +1 customer the first time, and the difference between the new and the old
 issue flag, so an old record's payments stop counting when it is replaced.
 The changes are additive; the monitor table sums them.
@@ -33,7 +34,14 @@ DELTA_SCHEMA = T.StructType(
         T.StructField("d_issues", T.LongType()),
     ]
 )
-STATE_DDL = "ts_micros long, uuid string, has_issue boolean"
+
+# Columns after the load time and record id that break remaining ties, in the
+# same order (NULL first) as the batch staging table uses.
+TIE_COLUMNS = [f.name for f in FEED_SCHEMA.fields if f.name not in ("customer_id", "record_uuid", "ingestion_timestamp")]
+_TIE_TYPES = {f.name: f.dataType.simpleString() for f in FEED_SCHEMA.fields}
+STATE_DDL = ", ".join(
+    ["ts_micros long", "uuid string", "has_issue boolean"] + [f"t_{c} {_TIE_TYPES[c]}" for c in TIE_COLUMNS]
+)
 
 # The state function runs in Python workers; shipping this module with it by
 # value means workers need not have the package installed.
@@ -52,33 +60,46 @@ def flagged_records(feed_stream: DataFrame) -> DataFrame:
         ntz_micros(F.col("ingestion_timestamp")).alias("ts_micros"),
         "record_uuid",
         record_issue_flag(F.col("payment_history")).alias("has_issue"),
+        *TIE_COLUMNS,
     )
 
 
-def _better(ts: int, uuid, than_ts: int, than_uuid) -> bool:
-    if ts != than_ts:
-        return ts > than_ts
-    if uuid is None:
-        return False
-    return than_uuid is None or uuid < than_uuid
+def _order_key(ts: int, uuid, ties: list) -> tuple:
+    """Ascending key of a record: later load first, smaller record id (NULL last), then ties NULL first."""
+    return (-ts, uuid is None, uuid or "", *[(v is not None, v if v is not None else "") for v in ties])
+
+
+def _clean(v):
+    if v is None or (isinstance(v, float) and v != v):
+        return None
+    return v.item() if hasattr(v, "item") else v
+
+
+def _winner(frame: pd.DataFrame) -> pd.Series:
+    """The batch's best record for one customer, by one vectorized sort."""
+    keys, ascending = ["ts_micros", "_uuid_null", "_uuid"], [False, True, True]
+    extra = {"_uuid_null": frame["record_uuid"].isna(), "_uuid": frame["record_uuid"].fillna("")}
+    for c in TIE_COLUMNS:
+        extra[f"_has_{c}"] = frame[c].notna()
+        extra[f"_val_{c}"] = frame[c].fillna("" if frame[c].dtype == object else 0.0)
+        keys += [f"_has_{c}", f"_val_{c}"]
+        ascending += [True, True]
+    return frame.assign(**extra).sort_values(keys, ascending=ascending, kind="mergesort").iloc[0]
 
 
 def follow_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the customer's winning record; emit a change when a newer record wins."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.assign(_null=frame["record_uuid"].isna(), _uuid=frame["record_uuid"].fillna(""))
-    frame = frame.sort_values(["ts_micros", "_null", "_uuid", "has_issue"], ascending=[False, True, True, True])
-    best = frame.iloc[0]
-    uuid = None if best["_null"] else best["record_uuid"]
-    new_issue = bool(best["has_issue"])
+    best = _winner(pd.concat(list(batches), ignore_index=True))
+    ts, uuid, new_issue = int(best["ts_micros"]), _clean(best["record_uuid"]), bool(best["has_issue"])
+    ties = [_clean(best[c]) for c in TIE_COLUMNS]
     if state.exists:
-        old_ts, old_uuid, old_issue = state.get
-        if not _better(int(best["ts_micros"]), uuid, old_ts, old_uuid):
+        old = state.get
+        if not _order_key(ts, uuid, ties) < _order_key(old[0], old[1], list(old[3:])):
             return
-        d_customers, d_issues = 0, int(new_issue) - int(old_issue)
+        d_customers, d_issues = 0, int(new_issue) - int(old[2])
     else:
         d_customers, d_issues = 1, int(new_issue)
-    state.update((int(best["ts_micros"]), uuid, new_issue))
+    state.update((ts, uuid, new_issue, *ties))
     yield pd.DataFrame({"customer_id": [key[0]], "d_customers": [d_customers], "d_issues": [d_issues]})
 
 

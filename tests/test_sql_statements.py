@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from cellflow.jobs import cleaning, engagement, insights, quality
+from cellflow.jobs import cleaning, engagement, ingest, insights, quality, streams
 from cellflow.jobs.sql_statements import sql_statements
 
 JOBS = {
@@ -46,11 +46,21 @@ JOBS = {
     "payment_history_rejects": quality.payment_history_rejects,
     "service_bundle_churn_rate": insights.service_bundle_churn_rate,
     "silver_key_checks": quality.silver_key_checks,
+    "streaming_engagement_daily": streams.streaming_engagement_daily,
+    "streaming_session_dedup_append": streams.streaming_session_dedup_append,
+    "streaming_customer_latest_state": streams.streaming_customer_latest_state,
+    "streaming_payment_issue_monitor": streams.streaming_payment_issue_monitor,
+    "customer_state_upsert": ingest.customer_state_upsert,
+    "incremental_bronze_append": ingest.incremental_bronze_append,
+    "quarantine_invalid_records": quality.quarantine_invalid_records,
+    "data_quality_profile": quality.data_quality_profile,
 }
 TABLES = ["customer_records", "engagement_sessions", "status_synonyms", "category_rules", "city_countries", "score_bands"]
 
 
 def _norm(value):
+    if isinstance(value, list):
+        return tuple(value)
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
     if isinstance(value, datetime) and value.tzinfo is not None:
