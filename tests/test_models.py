@@ -30,3 +30,37 @@ def test_models_score_every_customer(spark, tiny):
     for df, col in [(churn, "churn_probability"), (failure, "failure_probability")]:
         stats = df.agg(F.count(col).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
         assert stats.n == n and 0.0 <= stats.lo and stats.hi <= 1.0
+
+
+def test_models_reach_holdout_auc(spark, data_root):
+    from cellflow.operators.models import holdout, roc_auc
+
+    s = Lakehouse.shared(spark, f"{data_root}/sf0.01").silver()
+    _, churn = train_churn(s.customers, s.payments)
+    labelled = churn.where(F.col("label").isNotNull() & holdout(F.col("customer_id")))
+    assert labelled.count() >= 500
+    assert roc_auc(labelled, "churn_probability", "label") >= 0.68
+    _, _, entries = train_payment_failure(s.customers, s.payments)
+    held = entries.where(holdout(F.col("customer_id")))
+    assert held.count() >= 2000
+    assert roc_auc(held, "failure_probability", "label") >= 0.64
+
+
+def test_kmeans_job_reaches_fixed_point(spark, tiny):
+    import pandas as pd
+
+    from cellflow.jobs.models import customer_kmeans_segments
+
+    seg = customer_kmeans_segments(spark, tiny).toPandas()
+    customers = Lakehouse.shared(spark, tiny).silver().customers.select(
+        "customer_id", F.col("monthly_bill_usd").cast("double").alias("a"), F.col("monthly_data_gb").cast("double").alias("b")
+    ).dropna().toPandas()
+    for c in ("a", "b"):
+        customers[c] = (customers[c] - customers[c].mean()) / customers[c].std(ddof=0)
+    df = customers.merge(seg, on="customer_id")
+    assert len(df) == len(customers) == len(seg)
+    assert set(df["segment"]) == {0, 1, 2, 3}
+    centres = df.groupby("segment")[["a", "b"]].mean()
+    for row in df.itertuples():
+        d = {j: math.dist((row.a, row.b), (c.a, c.b)) for j, c in centres.iterrows()}
+        assert d[row.segment] <= min(d.values()) * (1 + 1e-9) + 1e-12
