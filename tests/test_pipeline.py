@@ -100,3 +100,22 @@ def test_quarantine_splits_every_row(spark, data_root):
     clean = spark.read.parquet(lake.path("quality", "clean_records")).count()
     assert quarantined + clean == read_feed(spark, src).count()
     assert quarantined > 0
+
+
+def test_refresh_stops_before_later_layers(spark, tiny):
+    lake = Lakehouse(spark, tiny)
+    broken_bronze = read_feed(spark, tiny).drop("payment_history")
+    with pytest.raises(Exception):
+        refresh(lake, layers=("silver", "gold"), bronze=broken_bronze)
+    assert not os.path.exists(lake.path("gold", "arpu_by_plan_type").removeprefix("file:"))
+
+
+def test_gold_only_refresh_reads_stored_silver(spark, tiny):
+    silver_lake = Lakehouse(spark, tiny)
+    refresh(silver_lake, layers=("silver",), bronze=read_feed(spark, tiny))
+    from cellflow.plans.refresh import stored_silver_at
+
+    gold_lake = Lakehouse(spark, tiny)
+    written = refresh(gold_lake, layers=("gold",), silver=stored_silver_at(spark, f"{silver_lake.root}/silver"))
+    assert [w[0] for w in written] == ["gold"] * 21
+    assert not os.path.exists(gold_lake.path("silver", "silver_customers").removeprefix("file:"))
