@@ -8,7 +8,6 @@ folder of the warehouse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellflow.plans import incremental
 from cellflow.plans.lake import Lakehouse

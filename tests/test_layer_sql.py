@@ -1,6 +1,5 @@
 """Silver tables and gold reports compared with their SQL statement, run by DuckDB."""
 
-import math
 import os
 from collections import Counter
 from decimal import Decimal

@@ -47,8 +47,6 @@ def test_models_reach_holdout_auc(spark, data_root):
 
 
 def test_kmeans_job_reaches_fixed_point(spark, tiny):
-    import pandas as pd
-
     from cellflow.jobs.models import customer_kmeans_segments
 
     seg = customer_kmeans_segments(spark, tiny).toPandas()
