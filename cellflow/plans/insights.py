@@ -88,37 +88,50 @@ def service_pair_cooccurrence(s: Silver) -> DataFrame:
 def frequent_service_sets(s: Silver, min_support: float = 0.05) -> DataFrame:
     """Service-id sets contained in the groups of at least ``min_support`` of mapped customers.
 
-    Support is anti-monotone, so only frequent single services can appear in a
-    frequent set: each distinct group is first restricted to its frequent
-    members, then all non-empty subsets of that restriction are counted,
-    weighted by the group's customers.
+    Level-wise (Apriori): a set can only be frequent if the set without its
+    largest member is, so level k extends each frequent (k-1)-set contained in
+    a group by a larger member of that group (an equi-join on the group), then
+    keeps the extensions whose weighted support reaches the threshold. Work is
+    bounded by the frequent sets themselves, not by all subsets of a group.
+    Groups are weighted by their customers; the bridge has one row per customer.
     """
-    spark = s.customer_map.sparkSession
     n_total = s.customer_map.select(F.count(F.lit(1))).scalar()
+    threshold = F.lit(min_support) * n_total
     counts = s.customer_map.groupBy("service_group_id").agg(F.count(F.lit(1)).alias("n"))
-    members = s.service_groups.select("service_group_id", "service_id").join(counts, "service_group_id")
-    single = members.groupBy("service_id").agg(F.sum("n").alias("n_item"))
-    frequent_items = single.where(F.col("n_item") >= F.lit(min_support) * n_total).select("service_id")
-    restricted = (
-        members.join(frequent_items, "service_id")
-        .groupBy("service_group_id", "n")
-        .agg(F.sort_array(F.collect_list("service_id")).alias("items"))
-    )
-    subsets = restricted.select(
-        "n",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 1),
-                lambda mask: F.filter("items", lambda x, i: mask.bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0),
+    members = s.service_groups.select("service_group_id", F.col("service_id").alias("item")).join(counts, "service_group_id")
+    # Level 1: frequent single services, and per group the frequent sets it contains.
+    contained = members.select("service_group_id", "n", F.array("item").alias("itemset"), F.col("item").alias("last"))
+    level = contained.groupBy("itemset").agg(F.sum("n").alias("n_customers")).where(F.col("n_customers") >= threshold)
+    # Each level is checkpointed to the shared folder, so a level never recomputes the ones before it.
+    level = level.checkpoint()
+    found = [level]
+    max_level = s.service_groups.groupBy("service_group_id").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(1, max_level):
+        contained = contained.join(level.select("itemset"), "itemset", "left_semi")
+        extended = (
+            contained.alias("c")
+            .join(members.select("service_group_id", "item").alias("m"), "service_group_id")
+            .where(F.col("m.item") > F.col("c.last"))
+            .select(
+                "service_group_id", "n",
+                F.concat(F.col("c.itemset"), F.array(F.col("m.item"))).alias("itemset"),
+                F.col("m.item").alias("last"),
             )
-        ).alias("subset"),
-    )
-    supported = subsets.groupBy("subset").agg(F.sum("n").cast("bigint").alias("n_customers"))
-    return supported.where(F.col("n_customers") >= F.lit(min_support) * n_total).select(
-        F.array_join(F.col("subset").cast("array<string>"), ",").alias("service_ids_str"),
-        "n_customers",
+        )
+        level = extended.groupBy("itemset").agg(F.sum("n").alias("n_customers")).where(F.col("n_customers") >= threshold)
+        level = level.checkpoint()
+        if level.limit(1).count() == 0:
+            break
+        contained = extended.checkpoint()
+        found.append(level)
+    frequent = found[0]
+    for lv in found[1:]:
+        frequent = frequent.unionByName(lv)
+    return frequent.select(
+        F.array_join(F.col("itemset").cast("array<string>"), ",").alias("service_ids_str"),
+        F.col("n_customers").cast("bigint").alias("n_customers"),
         (F.col("n_customers") / n_total).cast("double").alias("support"),
-    ).where(n_total > 0)
+    )
 
 
 def operator_share_by_country(s: Silver) -> DataFrame:
