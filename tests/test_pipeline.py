@@ -118,3 +118,11 @@ def test_gold_only_refresh_reads_stored_silver(spark, tiny):
     written = refresh(gold_lake, layers=("gold",), silver=stored_silver_at(spark, f"{silver_lake.root}/silver"))
     assert [w[0] for w in written] == ["gold"] * 21
     assert not os.path.exists(gold_lake.path("silver", "silver_customers").removeprefix("file:"))
+
+
+def test_command_line_lists_and_runs_jobs(capsys):
+    from cellflow.__main__ import job_table, main
+
+    assert {"arpu_by_plan_type", "medallion_refresh", "streaming_engagement_daily"} <= set(job_table())
+    assert main(["--list"]) == 0
+    assert "silver_customers" in capsys.readouterr().out.split()
