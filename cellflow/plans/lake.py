@@ -43,6 +43,8 @@ def run_concurrently(tasks: dict[str, callable], workers: int = PARALLEL_WRITES)
 
 
 class Lakehouse:
+    """One run over one input folder: stores bronze, silver and gold below a fresh run folder."""
+
     def __init__(self, spark: SparkSession, source_dir: str, run_ts: datetime | None = None, kind: str = "lake"):
         apply_job_conf(spark)
         self.spark = spark
@@ -53,6 +55,7 @@ class Lakehouse:
         self.refs = RuleTables(spark, source_dir)
         self._silver: Silver | None = None
         self._gold: dict[str, str] = {}
+        self._build_lock = threading.Lock()
 
     @classmethod
     def shared(cls, spark: SparkSession, source_dir: str) -> "Lakehouse":
@@ -129,8 +132,9 @@ class Lakehouse:
 
     def silver(self) -> Silver:
         """The silver tables of this run, built from the input feed on first use."""
-        if self._silver is None:
-            self.build_silver(self.feed())
+        with self._build_lock:
+            if self._silver is None:
+                self.build_silver(self.feed())
         return self._silver
 
     def stored_silver(self) -> Silver:
