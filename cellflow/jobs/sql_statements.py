@@ -247,6 +247,25 @@ def _silver_statements() -> dict[str, str]:
     return {name: _over_silver(body) for name, body in bodies.items()}
 
 
+def refresh_counts_sql(layers: tuple[str, ...], with_layer: bool) -> str:
+    """Row counts of every table a refresh writes, in the refresh's order."""
+    from cellflow.plans import report_queries as rq
+    from cellflow.plans.gold import GOLD_REPORTS
+
+    tables = []
+    if "bronze" in layers:
+        tables.append(("bronze", "bronze_mobile_customers", "SELECT * FROM customer_records"))
+    if "silver" in layers:
+        tables += [("silver", name, sql) for name, sql in rq.SILVER.items()]
+    if "gold" in layers:
+        tables += [("gold", name, rq.GOLD[name]) for name in GOLD_REPORTS]
+    parts = []
+    for layer, name, sql in tables:
+        head = f"'{layer}' AS layer, " if with_layer else ""
+        parts.append(f"SELECT {head}'{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) AS t")
+    return _over_silver("\nUNION ALL\n".join(parts))
+
+
 def sql_statements() -> dict[str, str]:
     out = {name: (_HERE / file).read_text() for name, file in SQL_STATEMENT_FILES.items()}
     out["category_mapping_audit"] = _canonical_values()
@@ -258,4 +277,6 @@ def sql_statements() -> dict[str, str]:
     out.update(_silver_statements())
     out["streaming_payment_issue_monitor"] = _issue_share_sql()
     out["data_quality_profile"] = _profile_sql()
+    out["medallion_refresh"] = refresh_counts_sql(("bronze", "silver", "gold"), with_layer=True)
+    out["silver_refresh"] = refresh_counts_sql(("silver",), with_layer=False)
     return out

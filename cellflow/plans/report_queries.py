@@ -61,6 +61,11 @@ SELECT ids, row_number() OVER (ORDER BY ids) AS service_group_id
 FROM (SELECT DISTINCT ids FROM ({CUSTOMER_SETS}) AS c) AS d
 """
 
+SERVICE_GROUPS = f"""
+SELECT g.service_group_id, v.service_id, v.service
+FROM ({SERVICE_SETS}) AS g JOIN ({SERVICES}) AS v ON list_contains(g.ids, v.service_id)
+"""
+
 CUSTOMER_MAP = f"""
 SELECT c.customer_id, g.service_group_id, array_to_string(c.ids, ',') AS service_ids_str
 FROM ({CUSTOMER_SETS}) AS c JOIN ({SERVICE_SETS}) AS g ON g.ids = c.ids
@@ -170,3 +175,16 @@ GOLD = {
                CAST(sum(rate_cents) AS DOUBLE) / 100 / count(*) AS avg_failure_rate, count(*) AS customer_count
         FROM rates GROUP BY 1""",
 }
+
+
+# Silver tables by name, for row counts of a refresh.
+SILVER = {
+    "silver_staging_mobile_customers": "SELECT * FROM staging",
+    "silver_locations": LOCATIONS,
+    "silver_devices": DEVICES,
+    "silver_customers": CUSTOMERS,
+    "silver_services": SERVICES,
+    "silver_service_groups": SERVICE_GROUPS,
+    "silver_map_customer_services": CUSTOMER_MAP,
+    "silver_payment_history": "SELECT * FROM payments",
+}

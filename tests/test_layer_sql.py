@@ -51,7 +51,8 @@ def test_staging(setup):
 
 
 @pytest.mark.parametrize("name,sql", [("locations", rq.LOCATIONS), ("devices", rq.DEVICES), ("customers", rq.CUSTOMERS),
-                                      ("services", rq.SERVICES), ("customer_map", rq.CUSTOMER_MAP)])
+                                      ("services", rq.SERVICES), ("service_groups", rq.SERVICE_GROUPS),
+                                      ("customer_map", rq.CUSTOMER_MAP)])
 def test_silver_tables(setup, name, sql):
     lake, con = setup
     assert _bag(_spark_rows(getattr(lake.silver(), name))) == _bag(con.execute(sql).fetchall())
