@@ -247,6 +247,46 @@ def _silver_statements() -> dict[str, str]:
     return {name: _over_silver(body) for name, body in bodies.items()}
 
 
+def credit_failure_correlation_sql() -> str:
+    """Pearson correlation of credit score and rounded failure rate (equal to the job up to float rounding)."""
+    return _over_silver(
+        """, rates AS (
+    SELECT p.customer_id, s.credit_score,
+           CAST((20000 * count(*) FILTER (WHERE p.status IS NOT NULL
+                                         AND lower(p.status) NOT IN ('paid', 'completed', 'success'))
+                 + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS rate
+    FROM payments AS p JOIN staging AS s ON s.customer_id = p.customer_id
+    WHERE s.credit_score IS NOT NULL
+    GROUP BY p.customer_id, s.credit_score
+)
+SELECT count(*) AS n_customers,
+       CASE WHEN count(*) >= 2 AND var_pop(credit_score) > 0 AND var_pop(rate) > 0 THEN corr(credit_score, rate) END AS pearson_r
+FROM rates"""
+    )
+
+
+def _payment_recovery_sql() -> str:
+    """Failed or declined dated payments per customer, how many a later success follows, and days to it."""
+    return (
+        f"WITH payments AS ({payment_entries_sql()}),\n"
+        "dated AS (\n"
+        "    SELECT customer_id, date,\n"
+        "           lower(trim(status)) IN ('failed', 'declined') AS failed,\n"
+        "           lower(trim(status)) IN ('paid', 'completed', 'success') AS ok\n"
+        "    FROM payments WHERE date IS NOT NULL\n"
+        "),\n"
+        "failures AS (\n"
+        "    SELECT d.customer_id, d.date,\n"
+        "           (SELECT min(o.date) FROM dated AS o WHERE o.customer_id = d.customer_id AND o.ok AND o.date > d.date) AS next_ok\n"
+        "    FROM dated AS d WHERE d.failed\n"
+        ")\n"
+        "SELECT customer_id, count(*) AS n_failures, count(next_ok) AS n_recovered,\n"
+        "       avg(date_diff('day', date, next_ok)) AS avg_days_to_recover,\n"
+        "       CAST(max(date_diff('day', date, next_ok)) AS INTEGER) AS max_days_to_recover\n"
+        "FROM failures GROUP BY customer_id"
+    )
+
+
 def refresh_counts_sql(layers: tuple[str, ...], with_layer: bool) -> str:
     """Row counts of every table a refresh writes, in the refresh's order."""
     from cellflow.plans import report_queries as rq
@@ -279,4 +319,5 @@ def sql_statements() -> dict[str, str]:
     out["data_quality_profile"] = _profile_sql()
     out["medallion_refresh"] = refresh_counts_sql(("bronze", "silver", "gold"), with_layer=True)
     out["silver_refresh"] = refresh_counts_sql(("silver",), with_layer=False)
+    out["payment_recovery_after_failure"] = _payment_recovery_sql()
     return out

@@ -56,6 +56,7 @@ JOBS = {
     "data_quality_profile": quality.data_quality_profile,
     "medallion_refresh": ingest.medallion_refresh,
     "silver_refresh": ingest.silver_refresh,
+    "payment_recovery_after_failure": insights.payment_recovery_after_failure,
 }
 TABLES = ["customer_records", "engagement_sessions", "status_synonyms", "category_rules", "city_countries", "score_bands"]
 
@@ -86,3 +87,19 @@ def test_job_matches_sql_statements(spark, data_root, folder, name):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = [tuple(r) for r in JOBS[name](spark, src).collect()]
     assert _bag(got) == _bag(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_pearson_matches_sql_within_float_rounding(spark, data_root, folder):
+    from cellflow.jobs.sql_statements import credit_failure_correlation_sql
+
+    src = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{src}/{t}.parquet')")
+    (want_n, want_r), = con.execute(credit_failure_correlation_sql()).fetchall()
+    got = insights.credit_score_failure_pearson(spark, src).first()
+    assert got.n_customers == want_n
+    assert (got.pearson_r is None) == (want_r is None)
+    if want_r is not None:
+        assert abs(got.pearson_r - want_r) < 1e-9
