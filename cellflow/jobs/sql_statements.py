@@ -34,6 +34,7 @@ SQL_STATEMENT_FILES = {
     "customer_state_upsert": "latest_record_per_customer.sql",
     "incremental_bronze_append": "rows_per_load.sql",
     "quarantine_invalid_records": "quarantine_reasons.sql",
+    "approx_heavy_viewers": "heavy_viewers.sql",
 }
 
 
