@@ -76,3 +76,30 @@ def test_payment_monitor_matches_batch_report(spark, tiny, scratch):
     want = Lakehouse.shared(spark, tiny).report("payment_issues_percentage").first()
     assert (got.total_customers, got.customers_with_issues) == (want.total_customers, want.customers_with_issues)
     assert abs(got.percentage_with_issues - want.percentage_with_issues) < 1e-9
+
+
+def test_batch_lost_after_writing_is_replayed_once(spark, tiny, scratch):
+    import pytest
+
+    from cellflow.sources.tables import SESSION_COLUMNS, SESSION_SCHEMA
+    from cellflow.streaming.sinks import batch_writer, file_stream, run_until_caught_up
+
+    sessions = read_sessions(spark, tiny)
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    _write_in_arrival_order(sessions, src, 3)
+    table = f"{out}/sessions"
+    normal = batch_writer({table: lambda b: b.select(*SESSION_COLUMNS)})
+
+    def lost_after_writing(batch, batch_id):
+        if batch_id == 1:
+            # Made-up failure for the test: the output is written, then the batch dies before its commit.
+            batch.select(*SESSION_COLUMNS).write.parquet(f"{table}/batch_id=1/attempt=orphan")
+            raise RuntimeError("executor lost")
+        normal(batch, batch_id)
+
+    stream = engagement.unique_sessions(file_stream(spark, src, SESSION_SCHEMA, files_per_batch=1))
+    with pytest.raises(Exception):
+        run_until_caught_up(stream, f"{out}/checkpoint", lost_after_writing)
+    restarted = engagement.run_dedup_append(spark, src, out, files_per_batch=1)
+    want = sorted(tuple(r) for r in batch_engagement.dedup_sessions(sessions).collect())
+    assert sorted(tuple(r) for r in restarted.collect()) == want
