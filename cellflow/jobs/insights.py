@@ -80,3 +80,13 @@ def service_bundle_churn_rate(spark: SparkSession, source_dir: str) -> DataFrame
 def payment_recovery_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose failed or declined payments are followed by a successful one, with days to recovery."""
     return insights.payment_recovery(_s(spark, source_dir).payments)
+
+
+def churn_by_registration_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of inactive or suspended customers per registration month."""
+    return insights.churn_by_registration_cohort(_s(spark, source_dir)).orderBy("cohort_month")
+
+
+def arpu_by_city_and_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean monthly bill per city and plan type."""
+    return insights.arpu_by_city_and_plan(_s(spark, source_dir)).orderBy("country", "city", "plan_type")

@@ -224,6 +224,19 @@ def _silver_statements() -> dict[str, str]:
                              / count(*) FILTER (WHERE lower(c.status) IN ('active', 'inactive', 'suspended')) END AS churn_rate
             FROM ({rq.CUSTOMER_MAP}) AS m JOIN staging AS c ON c.customer_id = m.customer_id
             GROUP BY m.service_group_id""",
+        "churn_by_registration_cohort": f"""
+            SELECT CAST(date_trunc('month', registration_date) AS DATE) AS cohort_month, count(*) AS n_customers,
+                   count(*) FILTER (WHERE lower(status) IN ('active', 'inactive', 'suspended')) AS n_with_status,
+                   count(*) FILTER (WHERE lower(status) IN ('inactive', 'suspended')) AS n_churned,
+                   CASE WHEN count(*) FILTER (WHERE lower(status) IN ('active', 'inactive', 'suspended')) > 0
+                        THEN CAST(count(*) FILTER (WHERE lower(status) IN ('inactive', 'suspended')) AS DOUBLE)
+                             / count(*) FILTER (WHERE lower(status) IN ('active', 'inactive', 'suspended')) END AS churn_rate
+            FROM ({rq.CUSTOMERS}) AS c WHERE registration_date IS NOT NULL GROUP BY 1""",
+        "arpu_by_city_and_plan": f"""
+            SELECT l.country, l.city, c.plan_type, count(*) AS n_customers,
+                   CAST(sum(c.monthly_bill_usd) AS DOUBLE) / count(c.monthly_bill_usd) AS arpu
+            FROM ({rq.CUSTOMERS}) AS c JOIN ({rq.LOCATIONS}) AS l ON l.location_id = c.location_id
+            WHERE c.monthly_bill_usd IS NOT NULL GROUP BY l.country, l.city, c.plan_type""",
         "silver_key_checks": f"""
             SELECT table_name, column_name, test, failures FROM (
                 SELECT 'silver_customers' AS table_name, 'customer_id' AS column_name, 'not_null' AS test,

@@ -267,3 +267,28 @@ def payment_recovery(payments: DataFrame) -> DataFrame:
         F.avg(days).alias("avg_days_to_recover"),
         F.max(days).alias("max_days_to_recover"),
     )
+
+
+def churn_by_registration_cohort(s: Silver) -> DataFrame:
+    """Per registration month: customers, those with a known status, churned ones and the churn rate."""
+    status = F.lower(F.col("status"))
+    registered = s.customers.where(F.col("registration_date").isNotNull())
+    counts = registered.groupBy(month_start(F.col("registration_date")).alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.count_if(status.isin(*KNOWN_STATUSES)).alias("n_with_status"),
+        F.count_if(status.isin(*CHURNED_STATUSES)).alias("n_churned"),
+    )
+    return counts.withColumn(
+        "churn_rate", F.when(F.col("n_with_status") > 0, F.col("n_churned") / F.col("n_with_status"))
+    )
+
+
+def arpu_by_city_and_plan(s: Silver) -> DataFrame:
+    """Mean monthly bill and billed customers per (country, city, plan type) of located customers."""
+    billed = s.customers.where(F.col("monthly_bill_usd").isNotNull()).join(
+        s.locations.select("location_id", "country", "city"), "location_id"
+    )
+    return billed.groupBy("country", "city", "plan_type").agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        (F.sum("monthly_bill_usd").cast("double") / F.count("monthly_bill_usd")).alias("arpu"),
+    )

@@ -58,6 +58,8 @@ JOBS = {
     "silver_refresh": ingest.silver_refresh,
     "payment_recovery_after_failure": insights.payment_recovery_after_failure,
     "approx_heavy_viewers": engagement.approx_heavy_viewers,
+    "churn_by_registration_cohort": insights.churn_by_registration_cohort,
+    "arpu_by_city_and_plan": insights.arpu_by_city_and_plan,
 }
 TABLES = ["customer_records", "engagement_sessions", "status_synonyms", "category_rules", "city_countries", "score_bands"]
 
