@@ -90,3 +90,10 @@ def churn_by_registration_cohort(spark: SparkSession, source_dir: str) -> DataFr
 def arpu_by_city_and_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean monthly bill per city and plan type."""
     return insights.arpu_by_city_and_plan(_s(spark, source_dir)).orderBy("country", "city", "plan_type")
+
+
+def device_model_popularity_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per device model within each plan type, with the model's share of the plan."""
+    return insights.device_model_popularity_by_plan(_s(spark, source_dir)).orderBy(
+        F.col("plan_type").asc_nulls_last(), F.col("n_customers").desc()
+    )

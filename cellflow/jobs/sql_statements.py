@@ -237,6 +237,11 @@ def _silver_statements() -> dict[str, str]:
                    CAST(sum(c.monthly_bill_usd) AS DOUBLE) / count(c.monthly_bill_usd) AS arpu
             FROM ({rq.CUSTOMERS}) AS c JOIN ({rq.LOCATIONS}) AS l ON l.location_id = c.location_id
             WHERE c.monthly_bill_usd IS NOT NULL GROUP BY l.country, l.city, c.plan_type""",
+        "device_model_popularity_by_plan": f"""
+            SELECT c.plan_type, d.device_brand, d.device_model, count(*) AS n_customers,
+                   CAST(round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY c.plan_type), 2) AS DECIMAL(38, 2)) AS share_pct
+            FROM ({rq.CUSTOMERS}) AS c JOIN ({rq.DEVICES}) AS d ON d.device_id = c.device_id
+            GROUP BY c.plan_type, d.device_brand, d.device_model""",
         "silver_key_checks": f"""
             SELECT table_name, column_name, test, failures FROM (
                 SELECT 'silver_customers' AS table_name, 'customer_id' AS column_name, 'not_null' AS test,

@@ -292,3 +292,11 @@ def arpu_by_city_and_plan(s: Silver) -> DataFrame:
         F.count(F.lit(1)).alias("n_customers"),
         (F.sum("monthly_bill_usd").cast("double") / F.count("monthly_bill_usd")).alias("arpu"),
     )
+
+
+def device_model_popularity_by_plan(s: Silver) -> DataFrame:
+    """Customers per (plan type, device brand, device model), and each model's share within its plan."""
+    with_device = s.customers.join(s.devices.select("device_id", "device_brand", "device_model"), "device_id")
+    counts = with_device.groupBy("plan_type", "device_brand", "device_model").agg(F.count(F.lit(1)).alias("n_customers"))
+    plan_total = F.sum("n_customers").over(Window.partitionBy("plan_type"))
+    return counts.withColumn("share_pct", percent(F.col("n_customers"), plan_total))

@@ -60,6 +60,7 @@ JOBS = {
     "approx_heavy_viewers": engagement.approx_heavy_viewers,
     "churn_by_registration_cohort": insights.churn_by_registration_cohort,
     "arpu_by_city_and_plan": insights.arpu_by_city_and_plan,
+    "device_model_popularity_by_plan": insights.device_model_popularity_by_plan,
 }
 TABLES = ["customer_records", "engagement_sessions", "status_synonyms", "category_rules", "city_countries", "score_bands"]
 
