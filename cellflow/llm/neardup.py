@@ -7,8 +7,9 @@ left out therefore brings every such pair together in at least one bucket. Candi
 then confirmed on their full shingle sets.
 
 Large buckets are never expanded into all pairs. Each set is first compared with the
-nearest of a few bucket centres. Sets that are linked by then need no further check, so
-only candidates that lie in different components are compared afterwards, nearest first.
+nearest of its bucket centres. Sets that are linked by then need no further check. In
+buckets that still hold several components, the sets outside the largest one are compared
+with all others inside the task, and only the links that join components come out.
 """
 
 from __future__ import annotations
@@ -27,8 +28,7 @@ from cellflow.llm.store import stored
 
 CHUNK = 5  # symbols per chunk
 MISSED = 5e-5  # accepted chance that a pair exactly at the threshold shares no bucket
-BLOCK = 4096  # bucket members compared in one go; larger buckets are compared block by block
-NEAREST = (1, 16, None)  # candidates tried per set and bucket in each round; None: all that are left
+BLOCK = 2048  # bucket members compared in one go; larger buckets are compared block by block
 
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _OFFSETS = np.random.default_rng(5).integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -114,64 +114,95 @@ def _full_sets(width: int):
     return run
 
 
-def _bucket_pairs(nearest: int | None, farthest: int):
-    """Candidate pairs of each bucket block; rows arrive sorted by bucket and block."""
+def _by_bucket(compare, names: list[str]):
+    """Apply ``compare`` to each bucket block of two sets or more; rows arrive sorted by key and block."""
 
-    def pairs(ids, comps, signs):
-        found = []
-        for at in range(0, len(ids), 256):
-            rows = slice(at, at + 256)
-            far = np.zeros((len(ids[rows]), len(ids)), np.uint8)
-            for k in range(signs.shape[1]):
-                far += signs[rows, k, None] != signs[None, :, k]
-            far[comps[rows, None] == comps[None, :]] = 255
-            if nearest is None or nearest >= len(ids):
-                i, j = np.nonzero(far <= farthest)
-            else:
-                j = np.argpartition(far, nearest - 1, axis=1)[:, :nearest]
-                i = np.repeat(np.arange(len(j)), nearest)
-                j = j.ravel()
-                near = far[i, j] <= farthest
-                i, j = i[near], j[near]
-            found.append((ids[rows][i], ids[j], far[i, j]))
-        return [np.concatenate(x) for x in zip(*found)]
-
-    def stars(ids, comps, signs):
-        far = (signs != signs[0]).sum(axis=1)
-        near = (far <= farthest) & (comps != comps[0])
-        return [ids[near], np.full(near.sum(), ids[0]), far[near]]
+    def bounds(table: pa.Table) -> np.ndarray:
+        keys = np.stack([table.column(c).to_numpy() for c in ("key", "block")])
+        return np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+
+    def whole_groups(batches):
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            rest = table if rest is None else pa.concat_tables([rest, table])
+            if len(cuts := bounds(rest)):
+                yield rest.slice(0, cuts[-1]), np.append(0, cuts)
+                rest = rest.slice(cuts[-1])
+        if rest is not None and rest.num_rows:
+            yield rest, np.append(0, [*bounds(rest), rest.num_rows])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def whole_groups():
-            rest = None
-            for batch in batches:
-                table = pa.Table.from_batches([batch])
-                rest = table if rest is None else pa.concat_tables([rest, table])
-                keys = np.stack([rest.column(c).to_numpy() for c in ("key", "block")])
-                cut = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0))
-                if len(cut):
-                    yield rest.slice(0, cut[-1] + 1), keys[:, : cut[-1] + 1]
-                    rest = rest.slice(cut[-1] + 1)
-            if rest is not None and rest.num_rows:
-                yield rest, np.stack([rest.column(c).to_numpy() for c in ("key", "block")])
-
-        for table, keys in whole_groups():
-            ids, comps = table.column("set_id").to_numpy(), table.column("component").to_numpy()
-            signs = np.frombuffer(b"".join(table.column("sign").to_pylist()), np.uint8).reshape(len(ids), -1)
-            ends = np.append(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, len(ids))
-            found, start = [], 0
-            for end in ends:
-                if end - start > 1:
-                    group = slice(start, end)
-                    found.append((stars if nearest == 1 else pairs)(ids[group], comps[group], signs[group]))
-                start = end
+        for table, cuts in whole_groups(batches):
+            found = [compare(table.slice(a, b - a)) for a, b in zip(cuts.tolist(), cuts[1:].tolist()) if b - a > 1]
             if found:
-                a, b, far = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(far.astype(np.int32))], names=["a", "b", "distance"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=names)
 
     return run
 
 
+def _columns(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    signs = np.frombuffer(b"".join(group.column("sign").to_pylist()), np.uint8)
+    return group.column("set_id").to_numpy(), group.column("component").to_numpy(), signs.reshape(group.num_rows, -1)
+
+
+def _near_centre(farthest: int):
+    """Pair the sets of a bucket with its first one."""
+
+    def compare(group: pa.Table):
+        ids, _, signs = _columns(group)
+        far = (signs != signs[0]).sum(axis=1)
+        near = (far <= farthest) & (ids != ids[0])
+        return ids[near], np.full(near.sum(), ids[0]), far[near]
+
+    return compare
+
+
+def _near_others(farthest: int):
+    """The sets of a bucket whose signature is near that of a set of another component."""
+
+    def compare(group: pa.Table):
+        ids, parts, signs = _columns(group)
+        near = np.zeros(len(ids), bool)
+        for at in range(0, len(ids), 256):
+            rows = slice(at, at + 256)
+            far = np.zeros((len(ids[rows]), len(ids)), np.uint8)
+            for k in range(signs.shape[1]):
+                far += signs[rows, k, None] != signs[None, :, k]
+            near[rows] = ((far <= farthest) & (parts[rows, None] != parts[None, :])).any(axis=1)
+        return tuple(group.column(c).to_numpy()[near] for c in ("key", "block", "set_id", "component"))
+
+    return compare
+
+
+def _joining_links(percent: int):
+    """Links on full sets that join the components of a bucket, at most one for each joined."""
+
+    def compare(group: pa.Table):
+        ids, parts = group.column("set_id").to_numpy(), group.column("component").to_numpy().copy()
+        shingles = group.column("shingles").combine_chunks()
+        sizes = np.diff(shingles.offsets.to_numpy())
+        values, owners = shingles.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes)
+        order = np.argsort(values, kind="stable")
+        sorted_values, owners = values[order], owners[order]
+        names, counts = np.unique(parts, return_counts=True)
+        links, ends = [], np.cumsum(sizes)
+        for x in np.flatnonzero(parts != names[counts.argmax()]):
+            own = values[ends[x] - sizes[x] : ends[x]]
+            low, high = np.searchsorted(sorted_values, own), np.searchsorted(sorted_values, own, "right")
+            lengths = high - low
+            at = np.repeat(low - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            shared = np.bincount(owners[at], minlength=len(ids))
+            alike = shared * 100 >= (sizes[x] + sizes - shared) * percent
+            while len(other := np.flatnonzero(alike & (parts != parts[x]))):
+                links.append((ids[x], ids[other[0]]))
+                parts[parts == parts[other[0]]] = parts[x]
+        links = np.array(links, np.int64).reshape(-1, 2)
+        return links[:, 0], links[:, 1]
+
+    return compare
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard similarity of at least ``similarity``.
 
@@ -224,55 +255,56 @@ def _linked_sets(docs: DataFrame, marks: DataFrame, width: int, percent: int, fa
     full = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(members.join(full, "key").join(sets.select("set_id", "sign"), "set_id"), "buckets")
 
-    spark = docs.sparkSession
-    linked = spark.createDataFrame([], "node long, component long")
-    checked = spark.createDataFrame([], "a long, b long, same boolean")
-    for nearest in NEAREST:
-        found = stored(_candidates(buckets, linked, nearest, farthest).join(checked, ["a", "b"], "left_anti"), "candidates")
-        if found.isEmpty():
-            if nearest == 1:
-                continue
-            break
-        judged = stored(_confirmed(found, docs, sets, width, percent), "judged")
-        checked = checked.union(judged)
-        linked = components(
-            judged.where("same").select("a", "b").union(linked.select(F.col("component").alias("a"), F.col("node").alias("b")))
-        )
-    return linked
+    alone = F.col("set_id").alias("component")
+    centred = _grouped(buckets.withColumn("block", _own_block()).select("key", "block", "set_id", alone, "sign"))
+    pairs = centred.mapInArrow(_by_bucket(_near_centre(farthest), ["a", "b", "distance"]), "a long, b long, distance long")
+    linked = components(_confirmed(pairs.groupBy("a").agg(F.min_by("b", "distance").alias("b")), docs, sets, width, percent))
+
+    found = stored(_unsettled(buckets, linked, farthest), "unsettled")
+    full = _shingles_of(found.select("set_id").distinct(), docs, sets, width)
+    joined = _grouped(found.join(full, "set_id").withColumn("shingles", F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int"))))
+    links = joined.mapInArrow(_by_bucket(_joining_links(percent), ["a", "b"]), "a long, b long").distinct()
+    links = _confirmed(links, docs, sets, width, percent)
+    return components(links.union(linked.select("component", "node")))
 
 
-def _candidates(buckets: DataFrame, linked: DataFrame, nearest: int | None, farthest: int) -> DataFrame:
-    """Distinct pairs (a < b) of sets that share a bucket but no component yet."""
+def _grouped(rows: DataFrame) -> DataFrame:
+    return rows.repartition("key", "block").sortWithinPartitions("key", "block", "set_id")
+
+
+def _own_block():
+    return F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / BLOCK))
+
+
+def _unsettled(buckets: DataFrame, linked: DataFrame, farthest: int) -> DataFrame:
+    """Sets that share a bucket with a similar one of another component; every pair of a bucket's blocks meets."""
     rows = buckets.join(linked, F.col("set_id") == F.col("node"), "left").select(
         "key", "set_id", "sign", "n", F.coalesce("component", "set_id").alias("component")
     )
-    blocks, own = F.ceil(F.col("n") / BLOCK), F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / BLOCK))
-    if nearest == 1:
-        rows = rows.withColumn("block", own)
-    else:
-        mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rows = rows.join(mixed.select("key"), "key", "left_semi")
-        rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        rows = rows.withColumn("block", F.least("own", "other") * blocks + F.greatest("own", "other"))
-    rows = rows.select("key", "block", "set_id", "component", "sign")
-    pairs = (
-        rows.repartition("key", "block")
-        .sortWithinPartitions("key", "block", "set_id")
-        .mapInArrow(_bucket_pairs(nearest, farthest), "a long, b long, distance int")
+    mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rows = rows.join(mixed.select("key"), "key", "left_semi")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    rows = rows.withColumn("own", _own_block()).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    rows = rows.withColumn("block", F.least("own", "other") * blocks + F.greatest("own", "other"))
+    return _grouped(rows.select("key", "block", "set_id", "component", "sign")).mapInArrow(
+        _by_bucket(_near_others(farthest), ["key", "block", "set_id", "component"]), "key long, block long, set_id long, component long"
     )
-    if nearest == 1:  # the nearest of a set's bucket centres is enough at first
-        pairs = pairs.groupBy("a").agg(F.min_by("b", "distance").alias("b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Compare the full shingle sets of each pair: (a, b, same)."""
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct().join(sets.select("set_id", "wanted"), "set_id")
+def _shingles_of(ids: DataFrame, docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """(set_id, shingles) of the given sets, from one of the documents that has each."""
+    wanted = ids.join(sets.select("set_id", "wanted"), "set_id")
     texts = docs.join(wanted.select("wanted").distinct(), F.col("doc_id") == F.col("wanted"), "left_semi")
     full = texts.mapInArrow(_full_sets(width), "wanted long, set_id long, shingles array<long>")
-    full = stored(full.join(wanted, ["wanted", "set_id"], "left_semi").dropDuplicates(["set_id"]).select("set_id", "shingles"), "shingles")
+    return stored(full.join(wanted, ["wanted", "set_id"], "left_semi").dropDuplicates(["set_id"]).select("set_id", "shingles"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    full = _shingles_of(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), docs, sets, width)
     both = pairs.join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b").join(
         full.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a"
     )
     shared = F.size(F.array_intersect("left", "right"))
-    return both.select("a", "b", (shared * 100 >= (F.size("left") + F.size("right") - shared) * percent).alias("same"))
+    return both.where(shared * 100 >= (F.size("left") + F.size("right") - shared) * percent).select("a", "b")
