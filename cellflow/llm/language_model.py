@@ -104,7 +104,7 @@ def _count_words(classes: dict[bytes, int]):
             for text, held_out in zip(batch.column(1).cast(pa.binary()), batch.column(2)):
                 words = _words(text.as_py())
                 if held_out.as_py():
-                    for word in set(words).difference(*counts):
+                    for word in set(words).difference(counts[CLASSES]):
                         counts[CLASSES][word] = 0
                     continue
                 contexts = _contexts(np.fromiter(map(classes.get, words, repeat(-1)), np.int64, len(words)))
