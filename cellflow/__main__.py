@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing source_dir; see --list")
     from cellflow.session import build_session
 
-    spark = build_session(args.master or "local[*]", app_name=f"cellflow-{args.job}")
+    spark = build_session(args.master, app_name=f"cellflow-{args.job}")
     result = jobs[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

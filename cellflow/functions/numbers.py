@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 MONEY_TYPE = "decimal(18,6)"
-_WIDE = "decimal(38,10)"
+AGE_TYPE = "decimal(38,35)"  # keeps 35 places, so that the range test sees the value before rounding
 
 
-def parse_number(c: Column) -> Column:
-    """Exact decimal value of number text, NULL for anything else ('n/a', '12,50', '1.2.3', '$45')."""
-    return F.when(c.rlike(NUMBER_TEXT), c.try_cast(_WIDE))
+def parse_number(c: Column, kind: str) -> Column:
+    """Number text as a decimal, rounded once; NULL for anything else ('n/a', '12,50', '1.2.3', '$45')."""
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast(kind))
 
 
 def to_money(c: Column) -> Column:
     """Number text as decimal(18,6), rounded half away from zero; NULL when not a number or too large."""
-    return parse_number(c).try_cast(MONEY_TYPE)
+    return parse_number(c, MONEY_TYPE)
 
 
 def age_in_range(c: Column, lo: int = 18, hi: int = 110) -> Column:
     """Integer age: the number, tested inclusively against [lo, hi] before rounding half away from zero."""
-    value = parse_number(c)
+    value = parse_number(c, AGE_TYPE)
     return F.when(value.between(lo, hi), F.round(value, 0).try_cast("int"))
 
 

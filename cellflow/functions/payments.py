@@ -28,7 +28,12 @@ def is_bracketed(text: Column) -> Column:
 
 def parsed_history(text: Column) -> Column:
     """The history as a variant, or NULL when it is not a bracketed valid JSON text."""
-    return F.when(is_bracketed(text), F.try_parse_json(F.replace(text, F.lit("'"), F.lit('"'))))
+    json = F.replace(text, F.lit("'"), F.lit('"'))
+    # The parser stops after the first value; only a single whole value parses inside both an array and an object.
+    whole = F.try_parse_json(F.concat(F.lit("["), json, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), json, F.lit("}"))
+    ).isNotNull()
+    return F.when(is_bracketed(text) & whole, F.try_parse_json(json))
 
 
 def history_problem(text: Column) -> Column:
@@ -56,13 +61,13 @@ def entry_struct(e: Column) -> Column:
     kind = F.schema_of_variant(amount_v)
     amount_text = F.try_variant_get(e, "$.amount", "string")
     is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
-    number_value = F.try_variant_get(e, "$.amount", "decimal(38,10)")
+    number_value = F.try_variant_get(e, "$.amount", "decimal(18,6)")
     double_value = F.try_variant_get(e, "$.amount", "double")
     amount_ok = F.when(is_number, double_value >= 0).when(
         kind == "STRING", amount_text.rlike(_DIGITS_AND_DOTS)
     ).otherwise(F.lit(False))
-    amount = F.when(is_number, number_value.try_cast("decimal(18,6)")).otherwise(
-        amount_text.try_cast("decimal(38,10)").try_cast("decimal(18,6)")
+    amount = F.when(is_number, number_value).otherwise(
+        amount_text.try_cast("decimal(18,6)")
     )
     return F.struct(
         F.coalesce(has_keys & amount_ok, F.lit(False)).alias("keep"),

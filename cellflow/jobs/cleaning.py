@@ -13,6 +13,8 @@ from cellflow.operators import cleaning
 from cellflow.operators.categories import category_vocabulary, compile_rules, map_category, vocabulary
 from cellflow.operators.checks import check_not_null, check_range, check_unique
 from cellflow.operators.dedup import keep_latest
+from cellflow.session import new_run_folder
+from cellflow.sources.store import write_and_read
 from cellflow.sources.tables import RuleTables, read_feed, read_sessions
 
 
@@ -76,7 +78,8 @@ def _fuzzy(spark: SparkSession, source_dir: str, field: str, raw_name: str) -> D
     feed = read_feed(spark, source_dir).select("record_uuid", F.col(field).alias(raw_name))
     refs = RuleTables(spark, source_dir)
     compiled = compile_rules(refs.category_rules)
-    mapping = vocabulary(feed.withColumnRenamed(raw_name, field), field, compiled)
+    # Stored first, so that the join sees how small the mapping is and leaves the feed where it is.
+    mapping = write_and_read(vocabulary(feed.withColumnRenamed(raw_name, field), field, compiled), new_run_folder(spark, "categories"))
     return map_category(feed, raw_name, mapping, out_col=field).select("record_uuid", raw_name, field)
 
 
@@ -110,6 +113,7 @@ def clean_country_from_city(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = read_feed(spark, source_dir).select("record_uuid", "city", "country")
     refs = RuleTables(spark, source_dir)
     cmap = category_vocabulary(feed, refs.category_rules, fields=("country", "city"))
+    cmap = write_and_read(cmap, new_run_folder(spark, "categories"))
     df = map_category(feed, "city", cmap.where(F.col("field") == "city"))
     df = map_category(df, "country", cmap.where(F.col("field") == "country"))
     return cleaning.country_from_city(df, refs.city_countries).select("record_uuid", "city", "country")

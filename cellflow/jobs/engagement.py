@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellflow.functions.dates import utc_day
 from cellflow.functions.text import norm
-from cellflow.operators.sketches import approx_quantiles, distinct_count_bounded, heavy_hitters
+from cellflow.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from cellflow.plans import engagement
 from cellflow.plans.lake import Lakehouse
 from cellflow.sources.tables import read_sessions
@@ -31,14 +31,14 @@ def late_session_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_viewers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct viewers per day and content type within 5%: sketch estimates, exact for small groups.
+    """Distinct viewers per day and content type within 5%, from mergeable sketches.
 
     Resends repeat the viewer and change no distinct count, so no dedup shuffle is needed.
     """
     sessions = read_sessions(spark, source_dir).select(
         utc_day(F.col("started_at")).alias("day"), norm(F.col("content_type")).alias("content_type"), "customer_id"
     )
-    return distinct_count_bounded(sessions, ["day", "content_type"], "customer_id", "est_viewers")
+    return sessions.groupBy("day", "content_type").agg(approx_distinct(F.col("customer_id")).alias("est_viewers"))
 
 
 def approx_watch_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from cellflow.plans import incremental
 from cellflow.plans.lake import Lakehouse
 from cellflow.plans.refresh import refresh, stored_silver_at, written_tables
 from cellflow.session import apply_job_conf, new_run_folder
-from cellflow.sources.json_feed import read_json_array_lines, read_json_loads, serialize_nested, split_parsed
+from cellflow.sources.json_feed import read_json_arrays, read_json_loads, serialize_nested, split_parsed
 from cellflow.sources.store import publish, read_stored
 from cellflow.sources.tables import FEED_COLUMNS, read_feed
 
@@ -37,20 +37,15 @@ def ingest_json_lines_from(spark: SparkSession, landing_dir: str, bronze_root: s
     return _publish_bronze(spark, good, bad, bronze_root)
 
 
-def ingest_json_arrays_from(spark: SparkSession, landing_dir: str, bronze_root: str, one_element_per_line: bool = True) -> DataFrame:
+def ingest_json_arrays_from(spark: SparkSession, landing_dir: str, bronze_root: str) -> DataFrame:
     """Read one JSON array document per load and replace bronze.
 
-    Documents written one element per line are read as text split across
-    tasks, so no document has to fit one task. Other layouts
-    (``one_element_per_line=False``) use Spark's multi-line JSON reader, which
-    parses each document within one task.
+    Documents are read as text split across tasks between records, so no document
+    has to fit one task. All documents of a folder share one layout: indented, or
+    one element per line.
     """
     apply_job_conf(spark)
-    if one_element_per_line:
-        parsed = read_json_array_lines(spark, landing_dir)
-    else:
-        parsed = read_json_loads(spark, landing_dir, multi_line=True)
-    good, bad = split_parsed(parsed)
+    good, bad = split_parsed(read_json_arrays(spark, landing_dir))
     return _publish_bronze(spark, good, bad, bronze_root)
 
 

@@ -22,7 +22,7 @@ WITH tagged AS (
                     END) IS NULL THEN 'bad_registration_date' END,
                CASE WHEN monthly_bill_usd IS NOT NULL AND NOT (
                         regexp_full_match(monthly_bill_usd, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-                        AND TRY_CAST(TRY_CAST(trim(monthly_bill_usd) AS DECIMAL(38, 10)) AS DECIMAL(18, 6)) IS NOT NULL)
+                        AND TRY_CAST(trim(monthly_bill_usd) AS DECIMAL(18, 6)) IS NOT NULL)
                     THEN 'bad_bill' END,
                CASE WHEN payment_history IS NOT NULL AND NOT (
                         regexp_matches(payment_history, '^\[.*\]$', 's')

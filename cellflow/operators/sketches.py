@@ -7,50 +7,18 @@ a shuffle of its rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's registers: a standard error below 1%.
+SKETCH_SIZE = 14
 # Rank accuracy of the quantile sketch: the rank error is at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(c: Column, rsd: float = DISTINCT_RSD) -> Column:
-    return F.approx_count_distinct(c, rsd)
-
-
-EXACT_BELOW = 1_000
-
-
-def distinct_count_bounded(df: DataFrame, keys: list[str], column: str, out: str, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """(keys..., out): distinct non-NULL ``column`` values per group within a small relative error.
-
-    Large groups keep the HyperLogLog++ estimate (1% standard error, so a 5%
-    miss is a five-sigma event). The sketch's error is a whole value on small
-    groups, which is a large relative error there, so groups estimated below
-    ``exact_below`` are counted exactly: only their distinct (group, value)
-    pairs are shuffled, at most ``exact_below`` per group. NULL keys form
-    their own groups.
-    """
-    estimates = df.groupBy(*keys).agg(approx_distinct(F.col(column)).alias("_est"))
-    small = estimates.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_s{i}") for i, k in enumerate(keys)])
-    in_small = reduce(lambda a, b: a & b, [df[k].eqNullSafe(small[f"_s{i}"]) for i, k in enumerate(keys)])
-    exact = (
-        df.join(small, in_small, "left_semi")
-        .where(F.col(column).isNotNull())
-        .select(*keys, column)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-        .select(*[F.col(k).alias(f"_e{i}") for i, k in enumerate(keys)], "_exact")
-    )
-    same = reduce(lambda a, b: a & b, [estimates[k].eqNullSafe(exact[f"_e{i}"]) for i, k in enumerate(keys)])
-    joined = estimates.join(exact, same, "left")
-    exact_or_estimate = F.when(F.col("_est") < exact_below, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_est"))
-    return joined.select(*keys, exact_or_estimate.cast("bigint").alias(out))
+def approx_distinct(c: Column) -> Column:
+    """Distinct non-NULL values of a group within a few percent; small groups are counted exactly or nearly so."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_SIZE))), F.lit(0)).cast("bigint")
 
 
 def approx_quantiles(c: Column, probs: list[float], accuracy: int = QUANTILE_ACCURACY) -> Column:

@@ -13,6 +13,7 @@ import hashlib
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,10 @@ from cellflow.plans.staging import build_staging
 from cellflow.plans.tables import SILVER_TABLES, Silver
 from cellflow.session import apply_job_conf, new_run_folder
 from cellflow.sources.store import read_stored, write_table
-from cellflow.sources.tables import FEED_COLUMNS, RuleTables, read_feed
+from cellflow.sources.tables import CATEGORY_RULES, CITY_COUNTRIES, FEED, FEED_COLUMNS, STATUS_SYNONYMS, RuleTables, read_feed, read_table
 
 _LOCK = threading.Lock()
-_SHARED: dict[tuple[str, str], "Lakehouse"] = {}
+_SHARED: dict[tuple[str, str], tuple[tuple, "Lakehouse"]] = {}
 
 # Independent tables of one layer are written as concurrent Spark jobs, so
 # small tables do not leave the cluster idle while each waits its turn.
@@ -42,6 +43,15 @@ def run_concurrently(tasks: dict[str, callable], workers: int = PARALLEL_WRITES)
         return {name: f.result() for name, f in futures.items()}
 
 
+def input_state(spark: SparkSession, source_dir: str) -> tuple:
+    """A digest of the paths, sizes and times of the files that the silver tables are built from."""
+    files = [
+        read_table(spark, source_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        for name in (FEED, CATEGORY_RULES, STATUS_SYNONYMS, CITY_COUNTRIES)
+    ]
+    return tuple(reduce(DataFrame.union, files).agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first())
+
+
 class Lakehouse:
     """One run over one input folder: stores bronze, silver and gold below a fresh run folder."""
 
@@ -54,19 +64,19 @@ class Lakehouse:
         self.run_ts = run_ts or datetime.now(timezone.utc).replace(microsecond=0)
         self.refs = RuleTables(spark, source_dir)
         self._silver: Silver | None = None
-        self._gold: dict[str, str] = {}
         self._build_lock = threading.Lock()
 
     @classmethod
     def shared(cls, spark: SparkSession, source_dir: str) -> "Lakehouse":
-        """The process-wide lakehouse for this session and input folder."""
+        """The process-wide lakehouse for this session and input folder, renewed when an input file changes."""
         key = (spark.sparkContext.applicationId, source_dir)
         with _LOCK:
-            lake = _SHARED.get(key)
-            if lake is None:
+            state = input_state(spark, source_dir)
+            known, lake = _SHARED.get(key, (None, None))
+            if known != state:
                 tag = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
                 lake = cls(spark, source_dir, kind=f"lake-{tag}")
-                _SHARED[key] = lake
+                _SHARED[key] = state, lake
             return lake
 
     # -- paths -------------------------------------------------------------
@@ -149,17 +159,15 @@ class Lakehouse:
         s = s or self.silver()
         df = gold.BUILDERS[name](s, self.refs.score_bands, self.run_ts)
         stored = self._store(df, "gold", name)
-        self._gold[name] = self.path("gold", name)
         order = gold.REPORT_ORDER[name]
         return stored.orderBy(*gold.order_columns(order)) if order else stored
 
     def report(self, name: str) -> DataFrame:
-        """The stored gold report of this run, building it on first use."""
-        if name in self._gold:
-            stored = read_stored(self.spark, self._gold[name])
-            order = gold.REPORT_ORDER[name]
-            return stored.orderBy(*gold.order_columns(order)) if order else stored
-        return self.build_report(name)
+        """A gold report computed now from the stored silver tables, with its own run time."""
+        now = datetime.now(timezone.utc).replace(microsecond=0)
+        df = gold.BUILDERS[name](self.silver(), self.refs.score_bands, now)
+        order = gold.REPORT_ORDER[name]
+        return df.orderBy(*gold.order_columns(order)) if order else df
 
     def store_result(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Write a job's result table under this run and return its scan."""

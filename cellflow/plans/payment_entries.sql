@@ -40,7 +40,7 @@ SELECT customer_id,
             WHEN regexp_full_match(e ->> '$.date', '[0-9]{8}')
                 THEN CAST(try_strptime(e ->> '$.date', '%Y%m%d') AS DATE) END AS date,
        e ->> '$.status' AS status,
-       TRY_CAST(TRY_CAST(amount_text AS DECIMAL(38, 10)) AS DECIMAL(18, 6)) AS amount
+       TRY_CAST(amount_text AS DECIMAL(18, 6)) AS amount
 FROM kept
 WHERE (amount_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') AND TRY_CAST(amount_text AS DOUBLE) >= 0)
    OR (amount_type = 'VARCHAR' AND regexp_full_match(amount_text, '[0-9.]+'))

@@ -43,7 +43,7 @@ SELECT c.customer_id,
        trim(c.phone_number) AS phone_number,
        CASE WHEN regexp_full_match(c.age, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
                  AND TRY_CAST(trim(c.age) AS DOUBLE) BETWEEN 18 AND 110
-            THEN CAST(round(TRY_CAST(trim(c.age) AS DECIMAL(38, 10)), 0) AS INTEGER) END AS age,
+            THEN CAST(round(TRY_CAST(trim(c.age) AS DECIMAL(38, 35)), 0) AS INTEGER) END AS age,
        CASE WHEN k.country IS NOT NULL THEN k.country
             WHEN c.city_clean IS NULL OR c.city_clean = '' THEN NULL
             ELSE c.country_fuzzy END AS country,
@@ -51,9 +51,9 @@ SELECT c.customer_id,
        c.operator_clean AS operator,
        c.plan_clean AS plan_type,
        CASE WHEN regexp_full_match(c.monthly_data_gb, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-            THEN TRY_CAST(TRY_CAST(trim(c.monthly_data_gb) AS DECIMAL(38, 10)) AS DECIMAL(18, 6)) END AS monthly_data_gb,
+            THEN TRY_CAST(trim(c.monthly_data_gb) AS DECIMAL(18, 6)) END AS monthly_data_gb,
        CASE WHEN regexp_full_match(c.monthly_bill_usd, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-            THEN TRY_CAST(TRY_CAST(trim(c.monthly_bill_usd) AS DECIMAL(38, 10)) AS DECIMAL(18, 6)) END AS monthly_bill_usd,
+            THEN TRY_CAST(trim(c.monthly_bill_usd) AS DECIMAL(18, 6)) END AS monthly_bill_usd,
        CASE
            WHEN regexp_full_match(c.registration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                THEN CAST(try_strptime(c.registration_date, '%Y-%m-%d') AS DATE)
@@ -81,9 +81,9 @@ SELECT c.customer_id,
                 lpad(regexp_extract(c.last_payment_date, '^[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})', 1), 2, '0')
                 AS DATE) END AS last_payment_date,
        CASE WHEN regexp_full_match(c.credit_limit, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-            THEN TRY_CAST(TRY_CAST(trim(c.credit_limit) AS DECIMAL(38, 10)) AS DECIMAL(18, 6)) END AS credit_limit,
+            THEN TRY_CAST(trim(c.credit_limit) AS DECIMAL(18, 6)) END AS credit_limit,
        CASE WHEN regexp_full_match(c.data_usage_current_month, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
-            THEN TRY_CAST(TRY_CAST(trim(c.data_usage_current_month) AS DECIMAL(38, 10)) AS DECIMAL(18, 6)) END
+            THEN TRY_CAST(trim(c.data_usage_current_month) AS DECIMAL(18, 6)) END
            AS data_usage_current_month,
        c.latitude,
        c.longitude,

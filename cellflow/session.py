@@ -19,17 +19,18 @@ JOB_SQL_CONF = {
 WAREHOUSE_CONF = "spark.cellflow.warehouse"
 
 
-def build_session(master: str = "local[*]", app_name: str = "cellflow", **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "cellflow", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    On a cluster the master and resources come from spark-submit; pass only
-    overrides here.
+    On a cluster the master, the number of shuffle partitions and all resources come
+    from spark-submit; only what is passed here overrides them.
     """
-    builder = SparkSession.builder.appName(app_name).master(master)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     base = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        "spark.sql.shuffle.partitions": "8",
         **JOB_SQL_CONF,
     }
     base.update(conf)

@@ -47,22 +47,21 @@ def _read_schema(nested_as_variant: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-def read_json_loads(spark: SparkSession, landing_dir: str, multi_line: bool = False, nested_as_variant: bool = False) -> DataFrame:
-    """Landed records with ``ingestion_timestamp`` from their load folder and the raw text of unparsable lines.
+def _parsed(lines: DataFrame, text: Column, nested_as_variant: bool = False) -> DataFrame:
+    """Parse one record per row with the declared schema; what does not parse keeps its text."""
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    record = F.from_json(text, _read_schema(nested_as_variant), options)
+    return lines.select(record.alias("r"), load_time_from_path(F.col("_path")).alias("ingestion_timestamp")).select("r.*", "ingestion_timestamp")
+
+
+def read_json_loads(spark: SparkSession, landing_dir: str, nested_as_variant: bool = False) -> DataFrame:
+    """Landed JSON Lines with ``ingestion_timestamp`` from their load folder and the raw text of unparsable lines.
 
     Unparsable lines do not abort the read: they keep their text in
-    ``_corrupt_record`` with every field NULL.
+    ``_corrupt_record``.
     """
-    reader = (
-        spark.read.schema(_read_schema(nested_as_variant))
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("recursiveFileLookup", "true")
-    )
-    if multi_line:
-        reader = reader.option("multiLine", "true")
-    df = reader.json(landing_dir)
-    return df.withColumn("ingestion_timestamp", load_time_from_path(F.col("_metadata.file_path")))
+    lines = spark.read.option("recursiveFileLookup", "true").text(landing_dir).where(F.trim("value") != "")
+    return _parsed(lines.select("value", F.col("_metadata.file_path").alias("_path")), F.col("value"), nested_as_variant)
 
 
 # Array punctuation around one element on its own line: an opening '[', a
@@ -70,8 +69,17 @@ def read_json_loads(spark: SparkSession, landing_dir: str, multi_line: bool = Fa
 _ARRAY_LINE_EDGES = r"^\s*\[?\s*|\s*,?\s*\]?\s*$"
 
 
-def read_json_array_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """JSON array documents written one element per line, read as splittable text.
+def _closing_indent(lines: DataFrame) -> str | None:
+    """The indentation of an indented array's records; None when each record fills one line."""
+    opening = lines.where(F.col("value").rlike(r"^\s*\{\s*$"))
+    return opening.agg(F.min(F.regexp_extract("value", r"^(\s*)", 1))).first()[0]  # nested objects stand deeper
+
+
+def read_json_arrays(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """JSON array documents, indented or with one element per line, read as splittable text.
+
+    The line that closes a record of an indented array, at the records' own indentation,
+    separates the records of the document.
 
     Text files split across tasks at line boundaries, so a document of any size
     is parsed by many tasks and never has to fit one task's memory. Each line
@@ -79,24 +87,22 @@ def read_json_array_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     lines holding only '[' or ']' are skipped, and a line that does not parse
     keeps its text in ``_corrupt_record``.
     """
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(landing_dir)
-        .select(F.col("value"), F.col("_metadata.file_path").alias("_path"))
-    )
+    reader = spark.read.option("recursiveFileLookup", "true")
+    indent = _closing_indent(reader.text(landing_dir))
+    value = F.col("value")
+    if indent is not None:
+        reader = reader.option("lineSep", f"\n{indent}}}")
+        body = F.regexp_replace(value, r"^\s*[\[,]?\s*", "")
+        value = F.when(body.startswith("{"), F.concat(body, F.lit("}"))).otherwise(value)
+    lines = reader.text(landing_dir).select(value.alias("value"), F.col("_metadata.file_path").alias("_path"))
     element = F.regexp_replace(F.col("value"), _ARRAY_LINE_EDGES, "")
-    schema = _read_schema(nested_as_variant=False)
-    parsed = lines.where(element != "").select(
-        F.from_json(element, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("r"),
-        load_time_from_path(F.col("_path")).alias("ingestion_timestamp"),
-    )
-    return parsed.select("r.*", "ingestion_timestamp")
+    return _parsed(lines.where(~element.rlike(r"^[\[\],\s]*$")), element)
 
 
 def split_parsed(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records in feed column order, unparsable lines with their load time)."""
     good = df.where(F.col(CORRUPT).isNull()).select(*FEED_COLUMNS)
-    bad = df.where(F.col(CORRUPT).isNotNull() & F.col("record_uuid").isNull()).select(
+    bad = df.where(F.col(CORRUPT).isNotNull()).select(
         F.col(CORRUPT).alias("raw_line"), "ingestion_timestamp"
     )
     return good, bad

@@ -41,10 +41,10 @@ def latest_per_customer(feed_stream: DataFrame) -> DataFrame:
 
 
 def run(
-    spark: SparkSession, feed_folder: str, out_root: str, files_per_batch: int | None = None, file_glob: str | None = None
+    spark: SparkSession, feed_folder: str, out_root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Process the available feed files and return the current latest-state table."""
-    stream = latest_per_customer(file_stream(spark, feed_folder, FEED_SCHEMA, files_per_batch, file_glob))
+    stream = latest_per_customer(file_stream(spark, feed_folder, FEED_SCHEMA, files_per_batch))
     changes = f"{out_root}/changes"
     run_until_caught_up(stream, f"{out_root}/checkpoint", batch_writer({changes: lambda b: b}))
     return current_state(spark, out_root)

@@ -1,9 +1,8 @@
 """Engagement log read as a stream.
 
-Resent sessions repeat their whole row, arrival time included, so resends are
-removed with ``dropDuplicatesWithinWatermark`` on session_id: the state holds a
-session id only until the watermark on arrival time passes it by the resend
-horizon, which keeps the state bounded on an endless stream.
+A resent session repeats its whole row, so a batch is compared with the stored
+sessions of the same start days only. No session is too late: the stored session
+ids, not a watermark, tell which ones were seen.
 
 Daily counts are additive, so each batch stores its partial counts and the
 distinct (day, content type, viewer) triples it saw; the daily table sums the
@@ -22,8 +21,6 @@ from cellflow.functions.text import norm
 from cellflow.sources.tables import SESSION_COLUMNS, SESSION_SCHEMA
 from cellflow.streaming.sinks import batch_writer, file_stream, read_batches, run_until_caught_up
 
-RESEND_HORIZON = "14 days"
-
 PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -32,6 +29,7 @@ PARTIAL_SCHEMA = T.StructType(
         T.StructField("total_watch_minutes", T.DoubleType()),
     ]
 )
+SEEN_SCHEMA = T.StructType([T.StructField("session_id", T.LongType()), T.StructField("day", T.DateType())])
 VIEWER_SCHEMA = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -41,8 +39,31 @@ VIEWER_SCHEMA = T.StructType(
 )
 
 
-def unique_sessions(session_stream: DataFrame, horizon: str = RESEND_HORIZON) -> DataFrame:
-    return session_stream.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["session_id"])
+def new_sessions(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """The batch's sessions, each once, that no earlier batch has stored."""
+    batch = batch.dropDuplicates(["session_id"]).withColumn("_day", utc_day(F.col("started_at")))
+    seen = read_batches(batch.sparkSession, seen_path, SEEN_SCHEMA, before=batch_id)
+    same = F.col("_day").eqNullSafe(F.col("day")) & batch["session_id"].eqNullSafe(seen["session_id"])
+    return batch.join(seen, same, "left_anti").drop("_day")
+
+
+def _seen(sessions: DataFrame) -> DataFrame:
+    return sessions.select("session_id", utc_day(F.col("started_at")).alias("day"))
+
+
+def _write_new(out_root: str, targets: dict):
+    """A foreachBatch function that passes only new sessions to ``targets`` and remembers them."""
+    seen_path = f"{out_root}/seen"
+    write = batch_writer({**targets, seen_path: _seen})
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        new = new_sessions(batch, batch_id, seen_path).persist()
+        try:
+            write(new, batch_id)
+        finally:
+            new.unpersist()
+
+    return run
 
 
 def _keys(df: DataFrame) -> DataFrame:
@@ -59,10 +80,10 @@ def batch_viewers(batch: DataFrame) -> DataFrame:
     return _keys(batch).where(F.col("customer_id").isNotNull()).select("day", "content_type", "customer_id").distinct()
 
 
-def run_daily(spark: SparkSession, sessions_folder: str, out_root: str, files_per_batch: int | None = None, file_glob: str | None = None
+def run_daily(spark: SparkSession, sessions_folder: str, out_root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    stream = unique_sessions(file_stream(spark, sessions_folder, SESSION_SCHEMA, files_per_batch, file_glob))
-    writer = batch_writer({f"{out_root}/partials": batch_partials, f"{out_root}/viewers": batch_viewers})
+    stream = file_stream(spark, sessions_folder, SESSION_SCHEMA, files_per_batch)
+    writer = _write_new(out_root, {f"{out_root}/partials": batch_partials, f"{out_root}/viewers": batch_viewers})
     run_until_caught_up(stream, f"{out_root}/checkpoint", writer)
     return daily_table(spark, out_root)
 
@@ -87,10 +108,10 @@ def daily_table(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
-def run_dedup_append(spark: SparkSession, sessions_folder: str, out_root: str, files_per_batch: int | None = None, file_glob: str | None = None
+def run_dedup_append(spark: SparkSession, sessions_folder: str, out_root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append each session once to ``<out_root>/sessions``; return the sessions table."""
-    stream = unique_sessions(file_stream(spark, sessions_folder, SESSION_SCHEMA, files_per_batch, file_glob))
+    stream = file_stream(spark, sessions_folder, SESSION_SCHEMA, files_per_batch)
     table = f"{out_root}/sessions"
-    run_until_caught_up(stream, f"{out_root}/checkpoint", batch_writer({table: lambda b: b.select(*SESSION_COLUMNS)}))
+    run_until_caught_up(stream, f"{out_root}/checkpoint", _write_new(out_root, {table: lambda b: b.select(*SESSION_COLUMNS)}))
     return read_batches(spark, table, SESSION_SCHEMA)

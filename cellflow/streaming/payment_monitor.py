@@ -110,9 +110,9 @@ def issue_changes(feed_stream: DataFrame) -> DataFrame:
 
 
 def run(
-    spark: SparkSession, feed_folder: str, out_root: str, files_per_batch: int | None = None, file_glob: str | None = None
+    spark: SparkSession, feed_folder: str, out_root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    stream = issue_changes(file_stream(spark, feed_folder, FEED_SCHEMA, files_per_batch, file_glob))
+    stream = issue_changes(file_stream(spark, feed_folder, FEED_SCHEMA, files_per_batch))
     run_until_caught_up(stream, f"{out_root}/checkpoint", batch_writer({f"{out_root}/changes": lambda b: b}), "append")
     return monitor_table(spark, out_root)
 

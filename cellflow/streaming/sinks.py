@@ -43,8 +43,11 @@ def _missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of the latest committed attempt of every batch stored at ``path`` (empty before the first)."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Rows of the latest committed attempt of every batch stored at ``path`` (empty before the first).
+
+    ``before`` leaves out that batch and later ones, so a replayed batch does not see itself.
+    """
     try:
         commits = spark.read.parquet(f"{path}/_commits")
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.StringType())])
@@ -53,6 +56,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         if _missing(exc):
             return spark.createDataFrame([], schema)
         raise
+    if before is not None:
+        commits = commits.where(F.col(BATCH_COL) < before)
     latest = Window.partitionBy(BATCH_COL).orderBy(F.col("committed_at").desc(), F.col(ATTEMPT_COL).desc())
     current = commits.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).select(BATCH_COL, ATTEMPT_COL)
     return data.join(current, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(BATCH_COL, ATTEMPT_COL)
@@ -63,17 +68,11 @@ def file_stream(
     folder: str,
     schema: T.StructType,
     files_per_batch: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
-    """A Parquet file stream over ``folder`` in file order, ``files_per_batch`` files per micro-batch.
-
-    ``file_glob`` limits the stream to matching file names (e.g. one table in a shared folder).
-    """
+    """A Parquet file stream over ``folder`` (a path or pattern) in file order, ``files_per_batch`` files per micro-batch."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
 
 

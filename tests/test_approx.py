@@ -84,12 +84,13 @@ def test_heavy_viewers_bounds(spark, src):
             assert abs(got[int(cid)] - n) <= 0.001 * total
 
 
-def test_bounded_distinct_switches_to_exact_for_small_groups(spark):
-    from cellflow.operators.sketches import distinct_count_bounded
+def test_distinct_estimates_of_small_large_and_empty_groups(spark):
+    from pyspark.sql import functions as F
+
+    from cellflow.operators.sketches import approx_distinct
 
-    # A large made-up group (sketched) and small ones (counted exactly), one with a NULL key.
     rows = [("big", i) for i in range(5000)] + [("small", i % 14) for i in range(100)] + [(None, 1), (None, 2), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v long")
-    got = {r.g: r.n for r in distinct_count_bounded(df, ["g"], "v", "n", exact_below=1000).collect()}
+    got = {r.g: r.n for r in df.groupBy("g").agg(approx_distinct(F.col("v")).alias("n")).collect()}
     assert got["small"] == 14 and got[None] == 2 and got["empty"] == 0
     assert abs(got["big"] - 5000) <= 0.05 * 5000

@@ -1,3 +1,6 @@
+import json
+
+import pytest
 import os
 
 from pyspark.sql import functions as F
@@ -36,9 +39,24 @@ def test_json_array_round_trip(spark, tiny, scratch):
         F.concat(F.lit("[\n  "), F.array_join(F.collect_list("o"), ",\n  "), F.lit("\n]")).alias("value")
     )
     docs.write.partitionBy("load_ts").text(f"{scratch}/landing")
-    for per_line in (True, False):
-        bronze = ingest.ingest_json_arrays_from(spark, f"{scratch}/landing", f"{scratch}/bronze", one_element_per_line=per_line)
-        assert _same_multiset(bronze, feed)
+    bronze = ingest.ingest_json_arrays_from(spark, f"{scratch}/landing", f"{scratch}/bronze")
+    assert _same_multiset(bronze, feed)
+
+
+@pytest.mark.parametrize("indent", [None, 2, 4])
+def test_array_records_are_accepted_or_rejected_but_never_lost(spark, scratch, indent):
+    """Made-up records, one with a wrongly typed field and one with nested values."""
+    records = [{"customer_id": i, "record_uuid": f"r{i}", "payment_history": "[{}]"} for i in range(9)]
+    records[3]["customer_id"] = "not a number"
+    records[5]["city"] = "a } b ], {"
+    os.makedirs(f"{scratch}/landing/load_ts=20240105T020000")
+    text = json.dumps(records, indent=indent) if indent else "[\n" + ",\n".join(map(json.dumps, records)) + "\n]"
+    with open(f"{scratch}/landing/load_ts=20240105T020000/part.json", "w") as fh:
+        fh.write(text + "\n")
+    bronze = ingest.ingest_json_arrays_from(spark, f"{scratch}/landing", f"{scratch}/bronze").collect()
+    rejects = read_published(spark, f"{scratch}/bronze_rejects").collect()
+    assert sorted(r.record_uuid for r in bronze) == [f"r{i}" for i in range(9) if i != 3]
+    assert len(rejects) == 1 and "not a number" in rejects[0].raw_line
 
 
 def test_nested_fields_stored_as_text(spark, scratch):

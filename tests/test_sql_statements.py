@@ -79,6 +79,15 @@ def _bag(rows):
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
+def _assert_same_rows(got, want):
+    """Equal multisets of rows; doubles may differ by rounding, as sums depend on their order."""
+    key = lambda row: repr([float(f"{v:.6g}") if isinstance(v, float) else v for v in row])
+    got, want = (sorted((tuple(_norm(v) for v in row) for row in rows), key=key) for rows in (got, want))
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) if isinstance(x, float) and isinstance(y, float) else x == y for x, y in zip(a, b)), (a, b)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql_statements(spark, data_root, folder, name):
@@ -90,7 +99,7 @@ def test_job_matches_sql_statements(spark, data_root, folder, name):
     want = con.execute(sql_statements()[name]).fetchall()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = [tuple(r) for r in JOBS[name](spark, src).collect()]
-    assert _bag(got) == _bag(want)
+    _assert_same_rows(got, want)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -82,13 +82,13 @@ def test_batch_lost_after_writing_is_replayed_once(spark, tiny, scratch):
     import pytest
 
     from cellflow.sources.tables import SESSION_COLUMNS, SESSION_SCHEMA
-    from cellflow.streaming.sinks import batch_writer, file_stream, run_until_caught_up
+    from cellflow.streaming.sinks import file_stream, run_until_caught_up
 
     sessions = read_sessions(spark, tiny)
     src, out = f"{scratch}/in", f"{scratch}/out"
     _write_in_arrival_order(sessions, src, 3)
     table = f"{out}/sessions"
-    normal = batch_writer({table: lambda b: b.select(*SESSION_COLUMNS)})
+    normal = engagement._write_new(out, {table: lambda b: b.select(*SESSION_COLUMNS)})
 
     def lost_after_writing(batch, batch_id):
         if batch_id == 1:
@@ -97,9 +97,26 @@ def test_batch_lost_after_writing_is_replayed_once(spark, tiny, scratch):
             raise RuntimeError("executor lost")
         normal(batch, batch_id)
 
-    stream = engagement.unique_sessions(file_stream(spark, src, SESSION_SCHEMA, files_per_batch=1))
+    stream = file_stream(spark, src, SESSION_SCHEMA, files_per_batch=1)
     with pytest.raises(Exception):
         run_until_caught_up(stream, f"{out}/checkpoint", lost_after_writing)
     restarted = engagement.run_dedup_append(spark, src, out, files_per_batch=1)
     want = sorted(tuple(r) for r in batch_engagement.dedup_sessions(sessions).collect())
     assert sorted(tuple(r) for r in restarted.collect()) == want
+
+
+def test_streams_read_tables_stored_as_part_files_in_any_order(spark, tiny, scratch):
+    """The sessions arrive newest first, in several part files, as does the feed."""
+    import time
+
+    from cellflow.jobs import streams
+
+    sessions, feed = read_sessions(spark, tiny), spark.read.parquet(f"{tiny}/customer_records.parquet")
+    feed.repartition(4).write.parquet(f"{scratch}/customer_records.parquet")
+    for late in (True, False):
+        part = sessions.where((F.col("received_at") > "2024-06-01") == late)
+        part.repartition(2).write.mode("append").parquet(f"{scratch}/engagement_sessions.parquet")
+        time.sleep(1.1)
+    got = engagement.run_dedup_append(spark, streams.stream_path(scratch, "engagement_sessions"), f"{scratch}/out", files_per_batch=1)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch_engagement.dedup_sessions(sessions).collect())
+    assert streams.streaming_customer_latest_state(spark, scratch).count() == feed.where("customer_id is not null").select("customer_id").distinct().count()
