@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellflow.functions.dates import utc_day
 from cellflow.functions.text import norm
+from cellflow.operators.checks import check_range
 from cellflow.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from cellflow.plans import engagement
 from cellflow.plans.lake import Lakehouse
@@ -59,3 +60,22 @@ def approx_heavy_viewers(spark: SparkSession, source_dir: str) -> DataFrame:
 def engagement_by_network(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions, viewers and watch minutes per network and content type."""
     return engagement.engagement_by_network(read_sessions(spark, source_dir))
+
+
+def silver_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the clean sessions table; sessions that fail the watch-time test on it are stored beside it."""
+    lake = Lakehouse.shared(spark, source_dir)
+    table = lake.store_result(engagement.clean_sessions(read_sessions(spark, source_dir)), "silver", "silver_engagement")
+    outside = check_range(table, "watch_time_minutes", 0, 240, where=F.col("content_type") == "video")
+    lake.store_result(outside, "quality", "silver_engagement_watch_time_range")
+    return table
+
+
+def viewer_retention_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Viewers who return in the months after their first session, per month of first session."""
+    return engagement.viewer_retention(read_sessions(spark, source_dir)).orderBy("cohort_month", "months_since")
+
+
+def peak_concurrent_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's highest number of simultaneous sessions per network, and when it was reached."""
+    return engagement.peak_concurrency(read_sessions(spark, source_dir)).orderBy("day", "network")

@@ -1,8 +1,8 @@
 """Landing and layer-refresh jobs.
 
 Functions named ``*_from`` take explicit input and output folders; the named
-jobs take (spark, source_dir) and store their results under a fresh run
-folder of the warehouse.
+jobs take (spark, source_dir) and store their results below the warehouse.
+Refreshes publish their tables by name; incremental jobs resume where the last call stopped.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cellflow.plans import incremental
 from cellflow.plans.lake import Lakehouse
 from cellflow.plans.refresh import refresh, stored_silver_at, written_tables
-from cellflow.session import apply_job_conf, new_run_folder
+from cellflow.session import apply_job_conf
+from cellflow.sources.job_state import state_folder
 from cellflow.sources.json_feed import read_json_arrays, read_json_loads, serialize_nested, split_parsed
 from cellflow.sources.store import publish, read_stored
-from cellflow.sources.tables import FEED_COLUMNS, read_feed
+from cellflow.sources.tables import FEED, FEED_COLUMNS, read_feed
 
 
 def _publish_bronze(spark: SparkSession, good: DataFrame, bad: DataFrame, bronze_root: str) -> DataFrame:
@@ -68,6 +69,11 @@ def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return written_tables(spark, refresh(lake, layers=("silver",), bronze=read_feed(spark, source_dir)), with_layer=False)
 
 
+def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild only the 21 gold reports from the silver tables that the last refresh published."""
+    return written_tables(spark, refresh(Lakehouse(spark, source_dir), layers=("gold",)), with_layer=False)
+
+
 def gold_refresh_from(spark: SparkSession, silver_root: str, source_dir: str) -> DataFrame:
     """Rebuild only the 21 gold reports from silver tables stored under ``silver_root``.
 
@@ -81,7 +87,7 @@ def gold_refresh_from(spark: SparkSession, silver_root: str, source_dir: str) ->
 def incremental_bronze_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the feed to bronze one load at a time under a commit log; one row per committed load."""
     apply_job_conf(spark)
-    root = new_run_folder(spark, "incremental")
+    root = state_folder(spark, "bronze-append", source_dir, FEED)
     log = incremental.append_loads(read_feed(spark, source_dir), f"{root}/bronze", f"{root}/_commits")
     return log.select("load_time", "row_count").orderBy("load_time")
 
@@ -89,6 +95,6 @@ def incremental_bronze_append(spark: SparkSession, source_dir: str) -> DataFrame
 def customer_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge each daily load into the customer state table; return the final state."""
     apply_job_conf(spark)
-    root = new_run_folder(spark, "customer_state")
+    root = state_folder(spark, "customer-state", source_dir, FEED)
     feed = read_feed(spark, source_dir).select("customer_id", "record_uuid", "ingestion_timestamp")
     return incremental.upsert_loads(feed, root)

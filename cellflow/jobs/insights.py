@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellflow.operators.sketches import approx_quantiles
 from cellflow.plans import insights
 from cellflow.plans.lake import Lakehouse
-from cellflow.sources.tables import read_sessions
+from cellflow.sources.tables import read_feed, read_sessions
 
 
 def _s(spark: SparkSession, source_dir: str):
@@ -97,3 +97,15 @@ def device_model_popularity_by_plan(spark: SparkSession, source_dir: str) -> Dat
     return insights.device_model_popularity_by_plan(_s(spark, source_dir)).orderBy(
         F.col("plan_type").asc_nulls_last(), F.col("n_customers").desc()
     )
+
+
+def churn_drivers_by_operator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate per carrier and credit band, to see where weak credit and carrier overlap."""
+    lake = Lakehouse.shared(spark, source_dir)
+    return insights.churn_drivers_by_operator(lake.silver(), lake.refs.score_bands).orderBy(F.col("churn_rate").desc())
+
+
+def payment_arrears_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with unsettled payments and the amounts due by age on the day of the latest load."""
+    as_of = read_feed(spark, source_dir).agg(F.to_date(F.max("ingestion_timestamp"))).first()[0]
+    return insights.payment_arrears(_s(spark, source_dir).payments, as_of)

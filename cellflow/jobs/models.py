@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from cellflow.operators.models import train_churn, train_payment_failure
 from cellflow.operators.segments import kmeans_fixed_point, standardize
 from cellflow.plans import insights
 from cellflow.plans.lake import Lakehouse
+from cellflow.sources.store import read_stored
 
 
 def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,6 +44,11 @@ def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_at_risk_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly billing per plan and carrier weighted by each customer's churn probability."""
-    s = Lakehouse.shared(spark, source_dir).silver()
-    _, scored = train_churn(s.customers, s.payments)
-    return insights.revenue_at_risk(s.customers, scored).orderBy(F.col("revenue_at_risk").desc_nulls_last())
+    lake = Lakehouse.shared(spark, source_dir)
+    try:
+        scores = read_stored(spark, lake.path("gold", "churn_risk_scores"))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        scores = churn_risk_model(spark, source_dir)
+    return insights.revenue_at_risk(lake.silver().customers, scores).orderBy(F.col("revenue_at_risk").desc_nulls_last())

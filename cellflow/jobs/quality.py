@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.functions.dates import registration_date
 from cellflow.functions.numbers import age_in_range, to_money
 from cellflow.functions.payments import history_problem
-from cellflow.operators.checks import key_check_report, profile_columns
-from cellflow.plans.lake import Lakehouse
-from cellflow.sources.tables import read_feed
+from cellflow.operators.checks import check_reference, key_check_failures, key_check_report, profile_columns
+from cellflow.plans.lake import Lakehouse, run_concurrently
+from cellflow.sources.store import write_table
+from cellflow.sources.tables import read_feed, read_sessions
 
 QUARANTINE_REASONS = ("bad_age", "bad_bill", "bad_payment_history", "bad_registration_date", "null_customer_id")
 
@@ -59,13 +62,14 @@ def quarantine_reasons(feed: DataFrame) -> DataFrame:
 def quarantine_invalid_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the feed into clean and quarantined records; return the quarantine.
 
-    Both tables are written from one scan of the tagged feed.
+    Both are partitions of one table, written in one pass over the feed.
     """
     lake = Lakehouse.shared(spark, source_dir)
-    tagged = lake.store_result(quarantine_reasons(read_feed(spark, source_dir)), "work", "tagged_feed")
-    lake.store_result(tagged.where(F.size("reasons") == 0).drop("reasons"), "quality", "clean_records")
-    quarantined = tagged.where(F.size("reasons") > 0).select("record_uuid", "customer_id", "ingestion_timestamp", "reasons")
-    return lake.store_result(quarantined, "quality", "quarantined_records")
+    path = lake.path("quality", "screened_records")
+    screened = quarantine_reasons(read_feed(spark, source_dir))
+    write_table(screened.withColumn("outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantined")), path, partition_by=["outcome"])
+    quarantined = spark.read.schema(screened.schema.add("outcome", "string")).parquet(path).where(F.col("outcome") == "quarantined")
+    return quarantined.select("record_uuid", "customer_id", "ingestion_timestamp", "reasons")
 
 
 def payment_history_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,9 +83,13 @@ def payment_history_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Not-null and unique tests on the four silver keys, one row per test."""
-    s = Lakehouse.shared(spark, source_dir).silver()
-    return key_check_report(
+    """Not-null and unique tests on the four silver keys, one row per test.
+
+    Each test's failing rows are stored as the table ``<table>_<column>_<test>`` of the quality layer.
+    """
+    lake = Lakehouse.shared(spark, source_dir)
+    s = lake.silver()
+    failures = key_check_failures(
         {
             "silver_customers": (s.customers, "customer_id"),
             "silver_devices": (s.devices, "device_id"),
@@ -89,3 +97,26 @@ def silver_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
             "silver_services": (s.services, "service_id"),
         }
     )
+    return key_check_report(
+        run_concurrently({test: (lambda t=test, rows=rows: lake.store_result(rows, "quality", "_".join(t))) for test, rows in failures.items()})
+    )
+
+
+def foreign_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the key values that point to no row of the table they refer to, with the rows that hold them."""
+    lake = Lakehouse.shared(spark, source_dir)
+    s = lake.silver()
+    references = [
+        ("silver_customers", s.customers, "location_id", s.locations),
+        ("silver_customers", s.customers, "device_id", s.devices),
+        ("silver_service_groups", s.service_groups, "service_id", s.services),
+        ("silver_map_customer_services", s.customer_map, "service_group_id", s.service_groups),
+        ("silver_map_customer_services", s.customer_map, "customer_id", s.customers),
+        ("silver_payment_history", s.payments, "customer_id", s.customers),
+        ("engagement_sessions", read_sessions(spark, source_dir), "customer_id", s.customers),
+    ]
+    failures = [
+        check_reference(df, column, referenced).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*")
+        for name, df, column, referenced in references
+    ]
+    return lake.store_result(reduce(DataFrame.unionByName, failures), "quality", "foreign_key_failures")

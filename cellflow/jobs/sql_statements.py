@@ -35,6 +35,8 @@ SQL_STATEMENT_FILES = {
     "incremental_bronze_append": "rows_per_load.sql",
     "quarantine_invalid_records": "quarantine_reasons.sql",
     "approx_heavy_viewers": "heavy_viewers.sql",
+    "silver_engagement": "sessions_cleaned.sql",
+    "viewer_retention_by_month": "viewers_returning.sql",
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,24 +40,15 @@ def key_check_failures(tables: dict[str, tuple[DataFrame, str]]) -> dict[tuple[s
     return out
 
 
-def key_check_report(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """(table_name, column_name, test, failures): one row per test, each one aggregation.
-
-    ``not_null`` counts NULL rows; ``unique`` counts distinct non-NULL values
-    occurring more than once.
-    """
-    parts = []
-    for table_name, (df, column) in tables.items():
-        nulls = df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-        parts.append(nulls.select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
-                                  F.lit("not_null").alias("test"), "failures"))
-        dups = check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(dups.select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
-                                 F.lit("unique").alias("test"), "failures"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+def key_check_report(failures: dict[tuple[str, str, str], DataFrame]) -> DataFrame:
+    """(table_name, column_name, test, failures): one row per test, counting its failing rows."""
+    parts = [
+        rows.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(test).alias("test"), "failures"
+        )
+        for (table_name, column, test), rows in failures.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -95,6 +88,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        elif isinstance(f.dataType, T.StringType):
+            c = F.when(F.length(c) > 64, F.sha2(c, 256)).otherwise(c)  # long texts are shuffled as digests
         return c.cast("string")
 
     pairs = df.select(
@@ -104,3 +99,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return stack.join(distinct, "column_name", "left").select(
         "column_name", "n_rows", "n_null", "n_blank", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")
     )
+
+
+def check_reference(df: DataFrame, column: str, referenced: DataFrame) -> DataFrame:
+    """(missing_value, n_rows) for non-NULL values of ``column`` that ``referenced`` lacks in its column of that name."""
+    used = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+    return used.join(referenced.select(column), column, "left_anti").select(F.col(column).cast("long").alias("missing_value"), "n_rows")

@@ -18,6 +18,8 @@ from cellflow.sources.store import read_stored, unique_name
 from cellflow.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 
 LOG_SCHEMA = "load_time timestamp_ntz, row_count bigint, commit_no bigint, folder string"
+STATE_COLUMNS = ["record_uuid", "ingestion_timestamp"]
+COMPACT_EVERY = 16  # commits between full versions of the customer state
 
 
 def committed_loads(spark: SparkSession, log_path: str) -> DataFrame:
@@ -83,6 +85,15 @@ def read_bronze(spark: SparkSession, bronze_root: str, log_path: str) -> DataFra
     return spark.read.parquet(*[f"{bronze_root}/{f}" for f in sorted(folders)]).select(*FEED_COLUMNS)
 
 
+def _state_at(spark: SparkSession, state_root: str, log: DataFrame) -> DataFrame | None:
+    """The customer state after the last commit: the winners over the commits since the last full version."""
+    last = log.agg(F.max("commit_no")).first()[0]
+    if not last:
+        return None
+    since = log.where(F.col("commit_no") >= last - last % COMPACT_EVERY).select("folder").distinct().collect()
+    return keep_latest(spark.read.parquet(*[f"{state_root}/{r['folder']}" for r in since]), columns=STATE_COLUMNS)
+
+
 def upsert_loads(
     feed: DataFrame,
     state_root: str,
@@ -91,35 +102,29 @@ def upsert_loads(
 ) -> DataFrame:
     """Merge pending loads into the customer state table, in ascending load order.
 
-    Each commit writes a new state version -- the previous version merged with
-    a batch of whole loads -- and then logs the loads with that version. The
-    merge keeps, per customer, the latest ingestion time, then the smallest
-    record id: an order-independent choice, so merging a batch of loads at
-    once equals merging them one at a time. Returns the latest committed state.
+    Each commit appends the winners of its loads and then logs the loads; every
+    ``COMPACT_EVERY``-th commit writes the whole state instead, so that readers merge few
+    files. The winner per customer has the latest ingestion time, then the smallest
+    record id: an order-independent choice, so merging a batch of loads at once equals
+    merging them one at a time. Returns the latest committed state.
     """
     spark = feed.sparkSession
     log_path = f"{state_root}/_commits"
     log = committed_loads(spark, log_path)
-    last = log.orderBy(F.col("commit_no").desc()).select("commit_no", "folder").first()
-    version, current = (last["commit_no"], last["folder"]) if last else (0, None)
+    commit_no = log.agg(F.max("commit_no")).first()[0] or 0
     pending = pending_load_times(feed, log)
-    commits = 0
-    cols = ["record_uuid", "ingestion_timestamp"]
-    for start in range(0, len(pending), loads_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        batch_times = pending[start : start + loads_per_commit]
-        loads = feed.where(F.col("ingestion_timestamp").isin(batch_times))
-        incoming = loads.select("customer_id", *cols)
-        if current:
-            incoming = incoming.unionByName(read_stored(spark, f"{state_root}/{current}"))
+    starts = range(0, len(pending), loads_per_commit)[:max_commits]
+    for start in starts:
+        loads = feed.where(F.col("ingestion_timestamp").isin(pending[start : start + loads_per_commit]))
+        incoming = loads.select("customer_id", *STATE_COLUMNS)
+        commit_no += 1
+        if commit_no % COMPACT_EVERY == 0:
+            incoming = incoming.unionByName(_state_at(spark, state_root, committed_loads(spark, log_path)))
         folder = unique_name("v")
-        keep_latest(incoming, columns=cols).write.mode("errorifexists").parquet(f"{state_root}/{folder}")
+        keep_latest(incoming, columns=STATE_COLUMNS).write.mode("errorifexists").parquet(f"{state_root}/{folder}")
         counts = loads.groupBy(F.col("ingestion_timestamp").alias("load_time")).agg(F.count(F.lit(1)).alias("row_count"))
-        version += 1
-        _log_commit(counts, version, folder, log_path)
-        current = folder
-        commits += 1
-    if not current:
+        _log_commit(counts, commit_no, folder, log_path)
+    state = _state_at(spark, state_root, committed_loads(spark, log_path))
+    if state is None:
         return spark.createDataFrame([], "customer_id bigint, record_uuid string, ingestion_timestamp timestamp_ntz")
-    return read_stored(spark, f"{state_root}/{current}")
+    return state

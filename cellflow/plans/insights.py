@@ -3,12 +3,15 @@ holdings, carrier shares, customer growth and a wide per-customer profile."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow.functions.dates import month_start
 from cellflow.functions.numbers import percent
 from cellflow.functions.payments import is_issue_status, is_ok_status
+from cellflow.operators.lookups import band_label
 from cellflow.plans.gold import customer_failure_rates, group_labels
 from cellflow.plans.tables import Silver
 
@@ -300,3 +303,36 @@ def device_model_popularity_by_plan(s: Silver) -> DataFrame:
     counts = with_device.groupBy("plan_type", "device_brand", "device_model").agg(F.count(F.lit(1)).alias("n_customers"))
     plan_total = F.sum("n_customers").over(Window.partitionBy("plan_type"))
     return counts.withColumn("share_pct", percent(F.col("n_customers"), plan_total))
+
+
+def churn_drivers_by_operator(s: Silver, bands: DataFrame) -> DataFrame:
+    """Per (carrier, credit band): customers, churned ones and the churn rate in percent."""
+    counts = s.customers.groupBy("operator", band_label(F.col("credit_score"), bands, "credit_segment").alias("credit_segment")).agg(
+        F.count(F.lit(1)).alias("customer_count"), F.count_if(F.col("status").isin(*CHURNED_STATUSES)).alias("churned_count")
+    )
+    return counts.withColumn("churn_rate", percent(F.col("churned_count"), F.col("customer_count")))
+
+
+def payment_arrears(payments: DataFrame, as_of: date) -> DataFrame:
+    """Customers with unsettled payments: their number, the oldest date and the amounts due by age in days.
+
+    A failed payment is settled by a successful one of the same customer on the same or a later date.
+    """
+    ok, amount = is_ok_status(F.col("status")), F.coalesce("amount", F.lit(0).cast("decimal(18,6)"))
+    last_ok = F.max(F.when(ok, F.col("date"))).over(Window.partitionBy("customer_id"))
+    dated = payments.where("date is not null and status is not null").withColumn("last_ok", last_ok)
+    due = dated.where(~ok & (F.col("last_ok").isNull() | (F.col("last_ok") < F.col("date"))))
+    age = F.datediff(F.lit(as_of), F.col("date"))
+
+    def total(where: Column) -> Column:
+        return F.sum(F.when(where, amount).otherwise(F.lit(0).cast("decimal(18,6)")))
+
+    return due.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_unsettled"),
+        F.min("date").alias("oldest_date"),
+        total(age <= 30).alias("due_30"),
+        total(age.between(31, 60)).alias("due_60"),
+        total(age.between(61, 90)).alias("due_90"),
+        total(age > 90).alias("due_older"),
+        F.sum(amount).alias("due_total"),
+    )

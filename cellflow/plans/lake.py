@@ -9,7 +9,6 @@ share one ``Lakehouse`` (and so one silver build).
 
 from __future__ import annotations
 
-import hashlib
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -22,9 +21,10 @@ from cellflow.operators.categories import category_vocabulary
 from cellflow.plans import gold, silver
 from cellflow.plans.staging import build_staging
 from cellflow.plans.tables import SILVER_TABLES, Silver
-from cellflow.session import apply_job_conf, new_run_folder
-from cellflow.sources.store import read_stored, write_table
-from cellflow.sources.tables import CATEGORY_RULES, CITY_COUNTRIES, FEED, FEED_COLUMNS, STATUS_SYNONYMS, RuleTables, read_feed, read_table
+from cellflow.session import apply_job_conf, new_run_folder, warehouse_root
+from cellflow.sources.job_state import input_files, source_tag
+from cellflow.sources.store import append_rows, read_stored, write_table
+from cellflow.sources.tables import CATEGORY_RULES, CITY_COUNTRIES, FEED, FEED_COLUMNS, STATUS_SYNONYMS, RuleTables, read_feed
 
 _LOCK = threading.Lock()
 _SHARED: dict[tuple[str, str], tuple[tuple, "Lakehouse"]] = {}
@@ -43,12 +43,20 @@ def run_concurrently(tasks: dict[str, callable], workers: int = PARALLEL_WRITES)
         return {name: f.result() for name, f in futures.items()}
 
 
+def _table_log(spark: SparkSession, source_dir: str) -> str:
+    return f"{warehouse_root(spark)}/tables/{source_tag(source_dir)}"
+
+
+def published_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The tables that refreshes of this input folder published last, by name."""
+    log = spark.read.parquet(_table_log(spark, source_dir))
+    last = log.groupBy("table_name").agg(F.max_by("path", "published_at").alias("path")).collect()  # one row per table name
+    return {r["table_name"]: read_stored(spark, r["path"]) for r in last}
+
+
 def input_state(spark: SparkSession, source_dir: str) -> tuple:
     """A digest of the paths, sizes and times of the files that the silver tables are built from."""
-    files = [
-        read_table(spark, source_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        for name in (FEED, CATEGORY_RULES, STATUS_SYNONYMS, CITY_COUNTRIES)
-    ]
+    files = [input_files(spark, source_dir, name) for name in (FEED, CATEGORY_RULES, STATUS_SYNONYMS, CITY_COUNTRIES)]
     return tuple(reduce(DataFrame.union, files).agg(F.count("*"), F.expr("bit_xor(xxhash64(*))")).first())
 
 
@@ -74,8 +82,7 @@ class Lakehouse:
             state = input_state(spark, source_dir)
             known, lake = _SHARED.get(key, (None, None))
             if known != state:
-                tag = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
-                lake = cls(spark, source_dir, kind=f"lake-{tag}")
+                lake = cls(spark, source_dir, kind=f"lake-{source_tag(source_dir)}")
                 _SHARED[key] = state, lake
             return lake
 
@@ -147,9 +154,16 @@ class Lakehouse:
                 self.build_silver(self.feed())
         return self._silver
 
-    def stored_silver(self) -> Silver:
-        """Scan silver tables already stored under this lakehouse's root."""
-        return Silver.from_names({n: read_stored(self.spark, self.path("silver", n)) for n in SILVER_TABLES})
+    def publish(self, layer: str, names: list[str]) -> None:
+        """Let these stored tables replace the ones published before under their names."""
+        now = datetime.now(timezone.utc)
+        rows = [(name, self.path(layer, name), now) for name in names]
+        append_rows(self.spark, rows, "table_name string, path string, published_at timestamp", _table_log(self.spark, self.source_dir))
+
+    def published_silver(self) -> Silver:
+        """The silver tables that the last refresh published."""
+        tables = published_tables(self.spark, self.source_dir)
+        return Silver.from_names({n: tables[n] for n in SILVER_TABLES})
 
     def silver_table(self, name: str) -> DataFrame:
         return self.silver().by_name()[name]

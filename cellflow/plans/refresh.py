@@ -1,6 +1,7 @@
 """Refresh jobs: rebuild layers in dependency order and report what was written.
 
-A failure in any layer raises before a later layer is written, so a refresh
+A layer's tables replace the published ones of the same names once all of them are
+written. A failure in any layer raises before a later layer is written, so a refresh
 never publishes gold built from a half-written silver layer.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellflow.plans import gold
-from cellflow.plans.lake import Lakehouse, count_rows, run_concurrently
+from cellflow.plans.lake import Lakehouse, count_rows, published_tables, run_concurrently
 from cellflow.plans.tables import SILVER_TABLES, Silver
 from cellflow.sources.store import read_stored
 
@@ -19,24 +20,27 @@ LAYERS = ("bronze", "silver", "gold")
 def refresh(lake: Lakehouse, layers=LAYERS, bronze: DataFrame | None = None, silver: Silver | None = None) -> list[tuple[str, str, int]]:
     """Rebuild the chosen layers; return (layer, table_name, row_count) per written table.
 
-    ``bronze`` / ``silver`` let a silver-only or gold-only run start from stored tables.
+    A silver-only or gold-only run starts from ``bronze`` / ``silver``, or else from the published tables.
     """
     written: list[tuple[str, str, int]] = []
     if "bronze" in layers:
         bronze = lake.write_bronze(bronze)
         written.append(("bronze", "bronze_mobile_customers", count_rows(bronze)))
+        lake.publish("bronze", ["bronze_mobile_customers"])
     if "silver" in layers:
         if bronze is None:
-            bronze = read_stored(lake.spark, lake.path("bronze", "bronze_mobile_customers"))
+            bronze = published_tables(lake.spark, lake.source_dir)["bronze_mobile_customers"]
         silver = lake.build_silver(bronze)
         written += [("silver", name, count_rows(df)) for name, df in silver.by_name().items()]
+        lake.publish("silver", list(SILVER_TABLES))
     if "gold" in layers:
         if silver is None:
-            silver = lake.stored_silver()
+            silver = lake.published_silver()
         counts = run_concurrently(
             {name: (lambda n=name: count_rows(lake.build_report(n, silver))) for name in gold.GOLD_REPORTS}
         )
         written += [("gold", name, counts[name]) for name in gold.GOLD_REPORTS]
+        lake.publish("gold", list(gold.GOLD_REPORTS))
     return written
 
 

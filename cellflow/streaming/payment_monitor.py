@@ -1,51 +1,28 @@
 """Share of customers with payment issues, kept current from the feed read as a stream.
 
-Each record's issue flag is computed with Spark expressions (its payment
-history parsed as in the silver payment table). A custom stateful operator,
-keyed by customer, keeps the customer's winning record -- latest load time,
-then smallest record id, then the remaining fields as the staging table
-orders them -- and emits a change only when a newer record wins:
-+1 customer the first time, and the difference between the new and the old
-issue flag, so an old record's payments stop counting when it is replaced.
-The changes are additive; the monitor table sums them.
+A streaming aggregation keeps each customer's winning record: latest load time, then
+smallest record id, then the remaining fields as the staging table orders them. It is
+partial per task before the shuffle, so an account that is re-sent in every load adds one
+row per task. Each batch writes the issue flag of the customers it touched; a customer's
+last flag counts, so an old record's payments stop counting when it is replaced.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cellflow.functions.dates import ntz_micros
 from cellflow.functions.payments import entry_struct, history_elements, is_issue_status
+from cellflow.operators.dedup import latest_first
 from cellflow.sources.tables import FEED_SCHEMA
-from cellflow.streaming.sinks import batch_writer, file_stream, read_batches, run_until_caught_up
+from cellflow.streaming.sinks import BATCH_COL, batch_writer, file_stream, read_batches, run_until_caught_up
 
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("d_customers", T.LongType()),
-        T.StructField("d_issues", T.LongType()),
-    ]
-)
+FLAG_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("has_issue", T.BooleanType())])
 
 # Columns after the load time and record id that break remaining ties, in the
 # same order (NULL first) as the batch staging table uses.
 TIE_COLUMNS = [f.name for f in FEED_SCHEMA.fields if f.name not in ("customer_id", "record_uuid", "ingestion_timestamp")]
-_TIE_TYPES = {f.name: f.dataType.simpleString() for f in FEED_SCHEMA.fields}
-STATE_DDL = ", ".join(
-    ["ts_micros long", "uuid string", "has_issue boolean"] + [f"t_{c} {_TIE_TYPES[c]}" for c in TIE_COLUMNS]
-)
-
-# The state function runs in Python workers; shipping this module with it by
-# value means workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def record_issue_flag(history: F.Column) -> F.Column:
@@ -54,74 +31,31 @@ def record_issue_flag(history: F.Column) -> F.Column:
     return F.coalesce(F.exists(entries, lambda p: is_issue_status(p["status"])), F.lit(False))
 
 
-def flagged_records(feed_stream: DataFrame) -> DataFrame:
-    return feed_stream.where(F.col("customer_id").isNotNull()).select(
-        "customer_id",
-        ntz_micros(F.col("ingestion_timestamp")).alias("ts_micros"),
+def issue_flags(feed_stream: DataFrame) -> DataFrame:
+    """Streaming (customer_id, has_issue) of each customer's current winning record."""
+    order = F.struct(
+        latest_first(F.col("ingestion_timestamp")).alias("_k1"),
+        F.col("record_uuid").isNull().alias("_k2"),
         "record_uuid",
-        record_issue_flag(F.col("payment_history")).alias("has_issue"),
         *TIE_COLUMNS,
     )
-
-
-def _order_key(ts: int, uuid, ties: list) -> tuple:
-    """Ascending key of a record: later load first, smaller record id (NULL last), then ties NULL first."""
-    return (-ts, uuid is None, uuid or "", *[(v is not None, v if v is not None else "") for v in ties])
-
-
-def _clean(v):
-    if v is None or (isinstance(v, float) and v != v):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def _winner(frame: pd.DataFrame) -> pd.Series:
-    """The batch's best record for one customer, by one vectorized sort."""
-    keys, ascending = ["ts_micros", "_uuid_null", "_uuid"], [False, True, True]
-    extra = {"_uuid_null": frame["record_uuid"].isna(), "_uuid": frame["record_uuid"].fillna("")}
-    for c in TIE_COLUMNS:
-        extra[f"_has_{c}"] = frame[c].notna()
-        extra[f"_val_{c}"] = frame[c].fillna("" if frame[c].dtype == object else 0.0)
-        keys += [f"_has_{c}", f"_val_{c}"]
-        ascending += [True, True]
-    return frame.assign(**extra).sort_values(keys, ascending=ascending, kind="mergesort").iloc[0]
-
-
-def follow_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the customer's winning record; emit a change when a newer record wins."""
-    best = _winner(pd.concat(list(batches), ignore_index=True))
-    ts, uuid, new_issue = int(best["ts_micros"]), _clean(best["record_uuid"]), bool(best["has_issue"])
-    ties = [_clean(best[c]) for c in TIE_COLUMNS]
-    if state.exists:
-        old = state.get
-        if not _order_key(ts, uuid, ties) < _order_key(old[0], old[1], list(old[3:])):
-            return
-        d_customers, d_issues = 0, int(new_issue) - int(old[2])
-    else:
-        d_customers, d_issues = 1, int(new_issue)
-    state.update((ts, uuid, new_issue, *ties))
-    yield pd.DataFrame({"customer_id": [key[0]], "d_customers": [d_customers], "d_issues": [d_issues]})
-
-
-def issue_changes(feed_stream: DataFrame) -> DataFrame:
-    return flagged_records(feed_stream).groupBy("customer_id").applyInPandasWithState(
-        follow_latest, DELTA_SCHEMA, STATE_DDL, "append", GroupStateTimeout.NoTimeout
-    )
+    winners = feed_stream.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.min(order).alias("w"))
+    return winners.select("customer_id", record_issue_flag(F.col("w.payment_history")).alias("has_issue"))
 
 
 def run(
     spark: SparkSession, feed_folder: str, out_root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    stream = issue_changes(file_stream(spark, feed_folder, FEED_SCHEMA, files_per_batch))
-    run_until_caught_up(stream, f"{out_root}/checkpoint", batch_writer({f"{out_root}/changes": lambda b: b}), "append")
+    stream = issue_flags(file_stream(spark, feed_folder, FEED_SCHEMA, files_per_batch))
+    run_until_caught_up(stream, f"{out_root}/checkpoint", batch_writer({f"{out_root}/flags": lambda b: b}))
     return monitor_table(spark, out_root)
 
 
 def monitor_table(spark: SparkSession, out_root: str) -> DataFrame:
-    changes = read_batches(spark, f"{out_root}/changes", DELTA_SCHEMA)
-    totals = changes.agg(
-        F.coalesce(F.sum("d_customers"), F.lit(0)).cast("bigint").alias("total_customers"),
-        F.coalesce(F.sum("d_issues"), F.lit(0)).cast("bigint").alias("customers_with_issues"),
+    flags = read_batches(spark, f"{out_root}/flags", FLAG_SCHEMA, with_batch=True)
+    current = flags.groupBy("customer_id").agg(F.max_by("has_issue", BATCH_COL).alias("has_issue"))
+    totals = current.agg(
+        F.count(F.lit(1)).alias("total_customers"), F.count_if(F.col("has_issue")).alias("customers_with_issues")
     )
     return totals.select(
         "total_customers",

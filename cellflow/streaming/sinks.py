@@ -43,24 +43,27 @@ def _missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+def read_batches(
+    spark: SparkSession, path: str, schema: T.StructType, before: int | None = None, with_batch: bool = False
+) -> DataFrame:
     """Rows of the latest committed attempt of every batch stored at ``path`` (empty before the first).
 
     ``before`` leaves out that batch and later ones, so a replayed batch does not see itself.
+    ``with_batch`` adds each row's batch id.
     """
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.StringType())])
     try:
         commits = spark.read.parquet(f"{path}/_commits")
-        full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.StringType())])
         data = spark.read.schema(full).option("basePath", path).parquet(path)
     except Exception as exc:
         if _missing(exc):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], T.StructType(full.fields[:-1]) if with_batch else schema)
         raise
     if before is not None:
         commits = commits.where(F.col(BATCH_COL) < before)
     latest = Window.partitionBy(BATCH_COL).orderBy(F.col("committed_at").desc(), F.col(ATTEMPT_COL).desc())
     current = commits.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).select(BATCH_COL, ATTEMPT_COL)
-    return data.join(current, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(BATCH_COL, ATTEMPT_COL)
+    return data.join(current, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL, *([] if with_batch else [BATCH_COL]))
 
 
 def file_stream(

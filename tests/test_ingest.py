@@ -107,3 +107,33 @@ def test_upsert_equals_dedup(spark, data_root, scratch):
     state = incremental.upsert_loads(feed, scratch, loads_per_commit=50)
     expected = keep_latest(feed, columns=["record_uuid", "ingestion_timestamp"])
     assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
+
+
+def test_named_job_resumes_and_starts_afresh_when_its_input_is_replaced(spark, tiny, scratch):
+    from cellflow.jobs import ingest
+    from cellflow.sources.job_state import state_folder
+
+    feed = read_feed(spark, tiny)
+    table = f"{scratch}/customer_records.parquet"
+    early = F.col("ingestion_timestamp") < "2024-03-01"
+    feed.where(early).write.parquet(table)
+    first = state_folder(spark, "bronze-append", scratch, "customer_records")
+    n_early = ingest.incremental_bronze_append(spark, scratch).count()
+    feed.where(~early).write.mode("append").parquet(table)
+    spark.catalog.refreshByPath(table)
+    log = ingest.incremental_bronze_append(spark, scratch)
+    assert 0 < n_early < log.count() == feed.select("ingestion_timestamp").distinct().count()
+    assert state_folder(spark, "bronze-append", scratch, "customer_records") == first
+    commits = incremental.committed_loads(spark, f"{first}/_commits")
+    assert commits.count() == log.count()
+    feed.where(early).write.mode("overwrite").parquet(table)
+    spark.catalog.refreshByPath(table)
+    assert state_folder(spark, "bronze-append", scratch, "customer_records") != first
+
+
+def test_state_is_compacted_without_changing(spark, tiny, scratch):
+    feed = read_feed(spark, tiny).select("customer_id", "record_uuid", "ingestion_timestamp")
+    expected = keep_latest(feed, columns=["record_uuid", "ingestion_timestamp"])
+    state = incremental.upsert_loads(feed, scratch, loads_per_commit=12)
+    assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
+    assert incremental.committed_loads(spark, f"{scratch}/_commits").agg(F.max("commit_no")).first()[0] > incremental.COMPACT_EVERY

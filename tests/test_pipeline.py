@@ -96,7 +96,7 @@ def test_quarantine_splits_every_row(spark, data_root):
     src = os.path.join(data_root, "odd")
     lake = Lakehouse.shared(spark, src)
     quarantined = quality.quarantine_invalid_records(spark, src).count()
-    clean = spark.read.parquet(lake.path("quality", "clean_records")).count()
+    clean = spark.read.parquet(lake.path("quality", "screened_records") + "/outcome=clean").count()
     assert quarantined + clean == read_feed(spark, src).count()
     assert quarantined > 0
 
@@ -110,12 +110,9 @@ def test_refresh_stops_before_later_layers(spark, tiny):
 
 
 def test_gold_only_refresh_reads_stored_silver(spark, tiny):
-    silver_lake = Lakehouse(spark, tiny)
-    refresh(silver_lake, layers=("silver",), bronze=read_feed(spark, tiny))
-    from cellflow.plans.refresh import stored_silver_at
-
+    refresh(Lakehouse(spark, tiny), layers=("silver",), bronze=read_feed(spark, tiny))
     gold_lake = Lakehouse(spark, tiny)
-    written = refresh(gold_lake, layers=("gold",), silver=stored_silver_at(spark, f"{silver_lake.root}/silver"))
+    written = refresh(gold_lake, layers=("gold",))
     assert [w[0] for w in written] == ["gold"] * 21
     assert not os.path.exists(gold_lake.path("silver", "silver_customers").removeprefix("file:"))
 

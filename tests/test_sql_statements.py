@@ -35,6 +35,8 @@ JOBS = {
     "clean_names": cleaning.clean_names,
     "clean_numeric_types": cleaning.clean_numeric_types,
     "engagement_by_network": engagement.engagement_by_network,
+    "silver_engagement": engagement.silver_engagement,
+    "viewer_retention_by_month": engagement.viewer_retention_by_month,
     "customer_payment_summary": insights.customer_payment_summary,
     "monthly_payment_totals": insights.monthly_payment_totals,
     "operator_share_by_country": insights.operator_share_by_country,
