@@ -89,10 +89,13 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     Rows without doc_id, text or lang are not learned from.
     """
     labelled = docs.where("lang is not null and text is not null and doc_id is not null")
-    ranked = labelled.select("doc_id", "lang").distinct().selectExpr(
-        "doc_id", "lang", "row_number() over (partition by lang order by xxhash64(doc_id), doc_id) as place"
-    )
-    chosen = F.broadcast(ranked.where(F.col("place") <= SAMPLE).drop("place"))  # at most SAMPLE ids per language
+    # First within parts of a language, so that no task ranks all documents of a frequent one.
+    ranked = labelled.select("doc_id", "lang").distinct().selectExpr("doc_id", "lang", "xxhash64(doc_id) as draw")
+    for part in ("lang, pmod(draw, 256)", "lang"):
+        ranked = ranked.selectExpr(
+            "doc_id", "lang", "draw", f"row_number() over (partition by {part} order by draw, doc_id) as place"
+        ).where(F.col("place") <= SAMPLE)
+    chosen = F.broadcast(ranked.select("doc_id", "lang"))  # at most SAMPLE ids per language
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
