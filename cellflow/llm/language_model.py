@@ -16,13 +16,14 @@ frequent words. All other words are joined.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import compress, repeat
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,17 +37,51 @@ WORD_SWEEPS = 3
 FREQUENT = 200_000
 CLASSES, CLASSED, CLASS_SAMPLE = 6, 256, 4_000
 END = b"\n"  # cannot occur in a word
-_FLUSH = 300_000
+PART_BYTES = 16_000_000  # text handled in one go
 
 
 def _words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def _contexts(classes: np.ndarray) -> np.ndarray:
-    """The last class (-1: none) before each word and before the end; ``CLASSES`` at the start."""
-    at = np.maximum.accumulate(np.where(classes >= 0, np.arange(len(classes)), -1)) if len(classes) else classes
-    return np.append(CLASSES, np.where(at >= 0, classes[at], CLASSES)).astype(np.int64)
+@dataclass
+class _Tokens:
+    """The tokens of several texts in order, each text with its end."""
+
+    words: list[bytes]  # distinct
+    word: np.ndarray  # of each token, as its place in ``words``
+    text: np.ndarray  # of each token
+    context: np.ndarray  # of each token: the last class before it in its text; ``CLASSES`` if there is none
+
+
+def _tokenized(texts: pa.Array, classes: dict[bytes, int]) -> _Tokens:
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
+    encoded = split.flatten().dictionary_encode()
+    words = encoded.dictionary.cast(pa.binary()).to_pylist()
+    word, text = encoded.indices.to_numpy().astype(np.int64), pc.list_parent_indices(split).to_numpy()
+    if b"" in words:  # white space at the edges of a text
+        real = word != words.index(b"")
+        word, text = word[real], text[real]
+    every = np.arange(len(texts))
+    ends = np.searchsorted(text, every, "right")
+    word, text = np.insert(word, ends, len(words)), np.insert(text, ends, every)
+    words.append(END)
+
+    own = np.fromiter(map(classes.get, words, repeat(-1)), np.int64, len(words))[word]
+    last = np.maximum.accumulate(np.where(own >= 0, np.arange(len(own)), -1))
+    before = np.append(-1, last[:-1])
+    first = np.flatnonzero(np.diff(text, prepend=-1))[text]
+    return _Tokens(words, word, text, np.where(before >= first, own[before], CLASSES))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts in their second column stay near ``PART_BYTES`` together."""
+    for batch in batches:
+        if batch.num_rows:
+            sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_BYTES)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                yield batch.slice(start, end - start)
 
 
 def _word_classes(docs: DataFrame) -> dict[bytes, int]:
@@ -91,29 +126,17 @@ def _count_words(classes: dict[bytes, int]):
     """Count each word by context; words of held-out texts are listed with a count of 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: list[Counter[bytes]] = [Counter() for _ in range(CLASSES + 1)]
-
-        def rows():
-            words, numbers = [w for c in counts for w in c], [n for c in counts for n in c.values()]
-            contexts = np.repeat(np.arange(CLASSES + 1, dtype=np.int32), [len(c) for c in counts])
-            for c in counts:
-                c.clear()
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(contexts), pa.array(numbers, pa.int64())], names=["word", "context", "count"])
-
-        for batch in batches:
-            for text, held_out in zip(batch.column(1).cast(pa.binary()), batch.column(2)):
-                words = _words(text.as_py())
-                if held_out.as_py():
-                    for word in set(words).difference(counts[CLASSES]):
-                        counts[CLASSES][word] = 0
-                    continue
-                contexts = _contexts(np.fromiter(map(classes.get, words, repeat(-1)), np.int64, len(words)))
-                words.append(END)
-                for k in np.flatnonzero(np.bincount(contexts)).tolist():
-                    counts[k].update(compress(words, (contexts == k).tolist()))
-                if sum(map(len, counts)) > _FLUSH:
-                    yield rows()
-        yield rows()
+        for part in _parts(batches):
+            tokens = _tokenized(part.column(1), classes)
+            held_out = part.column(2).to_numpy(zero_copy_only=False).astype(bool)[tokens.text]
+            cells = tokens.context[~held_out] * len(tokens.words) + tokens.word[~held_out]
+            counts = np.bincount(cells, minlength=(CLASSES + 1) * len(tokens.words)).reshape(CLASSES + 1, -1)
+            contexts, places = np.nonzero(counts)
+            listed = np.setdiff1d(tokens.word[held_out], places)
+            words = pa.array(tokens.words, pa.binary()).take(pa.array(np.append(places, listed)))
+            contexts = np.append(contexts, np.full(len(listed), CLASSES)).astype(np.int32)
+            numbers = np.append(counts[counts > 0], np.zeros(len(listed), np.int64))
+            yield pa.RecordBatch.from_arrays([words, pa.array(contexts), pa.array(numbers)], names=["word", "context", "count"])
 
     return run
 
@@ -287,32 +310,42 @@ def word_scores(docs: DataFrame, classes: dict[bytes, int]) -> tuple[DataFrame,
 
 def _sum_frequent(frequent, classes: dict[bytes, int]):
     """One row per document with the sums over its frequent words, and one per other word and context of it."""
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "word", "context", "times"]
-    kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.int32(), pa.int64())
+    kinds = {
+        "row": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+        "base": pa.float64(), "score": pa.float64(), "word": pa.binary(), "context": pa.int32(), "times": pa.int64(),
+    }
+
+    def rows(n: int, **columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[c], k) if c in columns else pa.nulls(n, k) for c, k in kinds.items()], names=list(kinds)
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, known, base, scores = frequent.value
         index = dict(zip(words, range(len(words))))
-        class_of = np.array([classes.get(w, -1) for w in words] + [-1], np.int64)
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            out: list[list] = [[] for _ in names]
-            for doc_id, text, held_out in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)):
-                tokens = _words(text.as_py()) + [END]
-                at = np.fromiter(map(index.get, tokens, repeat(-1)), np.int64, len(tokens))
-                contexts = _contexts(class_of[at[:-1]])
-                rare = at < 0
-                rest = Counter(zip(compress(tokens, rare.tolist()), contexts[rare].tolist()))
-                at, contexts = at[~rare], contexts[~rare]
-                sums = (len(tokens), int(known[at].sum()), float(base[at].sum()), float(scores[at, contexts].sum()))
-                for column, value in zip(out, (row, doc_id.as_py(), held_out.as_py(), *sums, None, None, 1)):
-                    column.append(value)
-                if rest:
-                    n = len(rest)
-                    for column, values in zip(out, ([row] * n, *[[None] * n] * 6, [w for w, _ in rest], [c for _, c in rest], list(rest.values()))):
-                        column.extend(values)
-                row += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], names=names)
+        for part in _parts(batches):
+            n, tokens = part.num_rows, _tokenized(part.column(1), classes)
+            at = np.fromiter(map(index.get, tokens.words, repeat(-1)), np.int64, len(tokens.words))[tokens.word]
+            usual, rare = at >= 0, at < 0
+            at, text = at[usual], tokens.text[usual]
+            yield rows(
+                n,
+                row=row + np.arange(n),
+                doc_id=part.column(0),
+                held_out=part.column(2),
+                n_tokens=np.bincount(tokens.text, minlength=n),
+                n_known=np.bincount(text, known[at], n).astype(np.int64),
+                base=np.bincount(text, base[at], n),
+                score=np.bincount(text, scores[at, tokens.context[usual]], n),
+            )
+            cells = (tokens.text[rare] * len(tokens.words) + tokens.word[rare]) * (CLASSES + 1) + tokens.context[rare]
+            cells, times = np.unique(cells, return_counts=True)
+            places, contexts = np.divmod(cells, CLASSES + 1)
+            owners, places = np.divmod(places, len(tokens.words))
+            rest = pa.array(tokens.words, pa.binary()).take(pa.array(places))
+            yield rows(len(cells), row=row + owners, word=rest, context=contexts.astype(np.int32), times=times)
+            row += n
 
     return run
 
