@@ -1,17 +1,15 @@
 """Text probabilities under a hierarchical Pitman-Yor model, with a smoothed unigram score beside it.
 
-A word's context is the class of the last frequent word before it; classes gather frequent
-words that tend to follow each other, such as those of one language. Each context is a
-restaurant that seats its words at tables, and each table is a customer of the restaurant
-that all contexts share. A table there draws its word by spelling it byte by byte, again in
-restaurants named by the preceding bytes, whose parents are shared by all contexts with the
-same nearer bytes. Seatings are drawn by Gibbs sampling, and the predictive probabilities are
-averaged over the draws.
-
-Word counts cover all training documents and stay in Spark tables. Only things of fixed size
-reach the driver: the classes of ``CLASSED`` words (from about ``CLASS_SAMPLE`` training
-documents), the spelling model (at most ``32 ** ORDER`` contexts) and the ``FREQUENT`` most
-frequent words. All other words are joined.
+A word's context is the word before it. Each context is a restaurant that seats the words
+following it at tables, and each table is a customer of the restaurant that all contexts
+share. A table there draws its word by spelling it byte by byte, again in restaurants named by
+the preceding bytes, whose parents are shared by all contexts with the same nearer bytes.
+Seatings are drawn by Gibbs sampling, and the predictive probabilities are averaged over the
+draws.
+
+Counts of words and of pairs of words cover all training documents and stay in Spark tables.
+Only things of fixed size reach the driver: the spelling model (at most ``32 ** ORDER``
+contexts) and the ``FREQUENT`` most frequent pairs. All other pairs are joined.
 """
 
 from __future__ import annotations
@@ -33,17 +31,12 @@ from cellflow.llm.store import stored
 ORDER = 3  # bytes of context; each counts by its low five bits, which tell letters apart
 WORD_DISCOUNT, SPELLING_DISCOUNT, STRENGTH = 0.7, 0.5, 1.0
 SWEEPS, BURN_IN = 10, 4
-WORD_SWEEPS = 3
+WORD_DRAWS = 3
 FREQUENT = 200_000
-CLASSES, CLASSED, CLASS_SAMPLE = 6, 256, 4_000
 END = b"\n"  # cannot occur in a word
 PART_BYTES = 16_000_000  # text handled in one go
 
 
-def _words(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
-
-
 @dataclass
 class _Tokens:
     """The tokens of several texts in order, each text with its end."""
@@ -51,10 +44,10 @@ class _Tokens:
     words: list[bytes]  # distinct
     word: np.ndarray  # of each token, as its place in ``words``
     text: np.ndarray  # of each token
-    context: np.ndarray  # of each token: the last class before it in its text; ``CLASSES`` if there is none
+    before: np.ndarray  # the word before each token, as its place in ``words``; the end for the first of a text
 
 
-def _tokenized(texts: pa.Array, classes: dict[bytes, int]) -> _Tokens:
+def _tokenized(texts: pa.Array) -> _Tokens:
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
     encoded = split.flatten().dictionary_encode()
     words = encoded.dictionary.cast(pa.binary()).to_pylist()
@@ -66,12 +59,7 @@ def _tokenized(texts: pa.Array, classes: dict[bytes, int]) -> _Tokens:
     ends = np.searchsorted(text, every, "right")
     word, text = np.insert(word, ends, len(words)), np.insert(text, ends, every)
     words.append(END)
-
-    own = np.fromiter(map(classes.get, words, repeat(-1)), np.int64, len(words))[word]
-    last = np.maximum.accumulate(np.where(own >= 0, np.arange(len(own)), -1))
-    before = np.append(-1, last[:-1])
-    first = np.flatnonzero(np.diff(text, prepend=-1))[text]
-    return _Tokens(words, word, text, np.where(before >= first, own[before], CLASSES))
+    return _Tokens(words, word, text, np.append(len(words) - 1, word[:-1]))
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,61 +72,15 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(start, end - start)
 
 
-def _word_classes(docs: DataFrame) -> dict[bytes, int]:
-    """Group the most frequent words of a sample by which of them follow each other."""
-    training = docs.where("not held_out")
-    share = min(1.0, CLASS_SAMPLE / max(1, training.count()))
-    sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * share)
-    counts = sample.mapInArrow(_count_words({}), COUNTED).where(F.col("word") != F.lit(END)).groupBy("word").agg(F.sum("count").alias("n"))
-    index = {bytes(r["word"]): i for i, r in enumerate(counts.orderBy(F.desc("n"), "word").limit(CLASSED).collect())}
-    if len(index) < CLASSES:
-        return dict.fromkeys(index, 0)
-
-    def followers(batches):
-        pairs = np.zeros(CLASSED * CLASSED, np.int64)
-        for batch in batches:
-            for text in batch.column(1).cast(pa.binary()):
-                at = np.array([index[w] for w in _words(text.as_py()) if w in index], np.int64)
-                np.add.at(pairs, at[:-1] * CLASSED + at[1:], 1)
-        kept = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(pairs[kept])], names=["pair", "n"])
-
-    near = np.zeros(CLASSED * CLASSED)
-    for pair, n in sample.mapInArrow(followers, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
-        near[pair] = n
-    near = near.reshape(CLASSED, CLASSED)[: len(index), : len(index)]
-    near = np.sqrt((near + near.T) / np.maximum(1, (near + near.T).sum(0)))
-    near /= np.maximum(1e-9, np.linalg.norm(near, axis=1, keepdims=True))
-    centres = near[:1]
-    while len(centres) < CLASSES:
-        centres = np.vstack([centres, near[(near @ centres.T).max(1).argmin()]])
-    for _ in range(20):
-        nearest = (near @ centres.T).argmax(1)
-        centres = np.stack([near[nearest == k].sum(0) if (nearest == k).any() else centres[k] for k in range(CLASSES)])
-        centres /= np.maximum(1e-9, np.linalg.norm(centres, axis=1, keepdims=True))
-    return {w: int(nearest[i]) for w, i in index.items()}
-
-
-COUNTED = "word binary, context int, count long"
-
-
-def _count_words(classes: dict[bytes, int]):
-    """Count each word by context; words of held-out texts are listed with a count of 0."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            tokens = _tokenized(part.column(1), classes)
-            held_out = part.column(2).to_numpy(zero_copy_only=False).astype(bool)[tokens.text]
-            cells = tokens.context[~held_out] * len(tokens.words) + tokens.word[~held_out]
-            counts = np.bincount(cells, minlength=(CLASSES + 1) * len(tokens.words)).reshape(CLASSES + 1, -1)
-            contexts, places = np.nonzero(counts)
-            listed = np.setdiff1d(tokens.word[held_out], places)
-            words = pa.array(tokens.words, pa.binary()).take(pa.array(np.append(places, listed)))
-            contexts = np.append(contexts, np.full(len(listed), CLASSES)).astype(np.int32)
-            numbers = np.append(counts[counts > 0], np.zeros(len(listed), np.int64))
-            yield pa.RecordBatch.from_arrays([words, pa.array(contexts), pa.array(numbers)], names=["word", "context", "count"])
-
-    return run
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each word after each other; pairs that only held-out texts have are listed with a count of 0."""
+    for part in _parts(batches):
+        tokens = _tokenized(part.column(1))
+        training = ~part.column(2).to_numpy(zero_copy_only=False).astype(bool)[tokens.text]
+        cells, where = np.unique(tokens.before * len(tokens.words) + tokens.word, return_inverse=True)
+        words = pa.array(tokens.words, pa.binary())
+        before, word = (words.take(pa.array(places)) for places in np.divmod(cells, len(tokens.words)))
+        yield pa.RecordBatch.from_arrays([before, word, pa.array(np.bincount(where, training).astype(np.int64))], names=["before", "word", "count"])
 
 
 class _Spelling:
@@ -248,71 +190,89 @@ def _spelling_model(words: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     return model
 
 
-SEATED = "word binary, count long, tables long, scores array<double>"
+def _seat_pairs(discount: float):
+    """Draw the tables of each word after another, given the word's chance in the shared restaurant."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            count, opened, chance = (batch.column(c).to_numpy() for c in ("count", "opened", "chance_0"))
+            tables = [pa.array(_seat(count, (STRENGTH + discount * opened) * chance, discount, rng)) for _ in range(WORD_DRAWS)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *tables], names=["before", "word", "count", *_draws("tables")])
+
+    return run
 
-def _seat_words(model, totals: list[int], opened: list[int], shared: int):
-    """Seat each word in its contexts and in the shared restaurant, given the chance of spelling it.
 
-    ``totals`` and ``opened`` are the customers and tables of the contexts, ``shared`` the
-    tables of the restaurant they share. ``scores`` holds the averaged log10 probability of
-    the word in every context.
+def _draws(name: str, draws: int = WORD_DRAWS) -> list[str]:
+    return [f"{name}_{k}" for k in range(draws)]
+
+
+def _shared_restaurant(words: DataFrame, spelled_from: DataFrame, draws: int) -> DataFrame:
+    """Seat ``words`` (word, count, served_0 and so on for each draw) in the restaurant that all contexts share.
+
+    ``spelled_from`` (word, tables) has the tables from which spelling is learned. Adds the
+    tables (shared_0, ...) and the chance of the word there (chance_0, ...).
     """
-    weights = STRENGTH + WORD_DISCOUNT * np.array(opened, float)
-    customers = STRENGTH + np.array(totals, float)
-    parents = STRENGTH + float(sum(opened))
+    model = words.sparkSession.sparkContext.broadcast(_spelling_model(spelled_from))
+    opened = spelled_from.agg(F.sum("tables")).first()[0] or 0
+    served, shared = _draws("served", draws), _draws("shared", draws)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
-            counts = np.stack([batch.column(k + 1).to_numpy() for k in range(CLASSES + 1)], 1)
             spelled = 10 ** np.maximum(_Spelling(batch.column(0).to_pylist()).log10(model.value), -300)
-            back = (STRENGTH + WORD_DISCOUNT * shared) * spelled
-            rng = np.random.default_rng(len(counts))
-            parent, scores = back / parents, np.zeros(counts.shape)
-            for sweep in range(WORD_SWEEPS + 1):
-                tables = np.stack([_seat(counts[:, k], weights[k] * parent, WORD_DISCOUNT, rng) for k in range(CLASSES + 1)], 1)
-                served = tables.sum(1)
-                again = _seat(served, back, WORD_DISCOUNT, rng)
-                parent = (served - WORD_DISCOUNT * again + back) / parents
-                if sweep:  # the first seating only starts the chain
-                    scores += (counts - WORD_DISCOUNT * tables + weights * parent[:, None]) / customers / WORD_SWEEPS
-            floor = np.maximum(scores, 1e-300)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts.sum(1)), pa.array(again), pa.array(list(np.log10(floor)), pa.list_(pa.float64()))],
-                names=["word", "count", "tables", "scores"],
-            )
+            weight = (STRENGTH + WORD_DISCOUNT * opened) * spelled
+            tables = [pa.array(_seat(batch.column(c).to_numpy(), weight, WORD_DISCOUNT, rng)) for c in served]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled), *tables], names=["word", "count", *served, "spelled", *shared])
+
+    longs = lambda names: "".join(f", {c} long" for c in names)
+    seated = stored(words.select("word", "count", *served).mapInArrow(seat, f"word binary, count long{longs(served)}, spelled double{longs(shared)}"), "words")
+    sums = seated.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in served + shared)).first()
+    chances = [
+        ((F.col(served[k]) - WORD_DISCOUNT * F.col(shared[k]) + (STRENGTH + WORD_DISCOUNT * sums[draws + k]) * F.col("spelled")) / (STRENGTH + sums[k])).alias(f"chance_{k}")
+        for k in range(draws)
+    ]
+    return seated.select("word", "count", *shared, *chances)
 
-    return run
 
+def pair_scores(docs: DataFrame) -> tuple[DataFrame, int]:
+    """(before, word, count, known, base, score) for every word after another in (doc_id, text, held_out), and the number of training tokens.
 
-def word_scores(docs: DataFrame, classes: dict[bytes, int]) -> tuple[DataFrame, int]:
-    """(word, count, known, base, scores) for every word of (doc_id, text, held_out), and the number of training tokens."""
-    share = docs.sparkSession.sparkContext.broadcast
-    columns = [f"in_{k}" for k in range(CLASSES + 1)]
-    counted = docs.mapInArrow(_count_words(classes), COUNTED).groupBy("word")
-    words = stored(counted.agg(*(F.coalesce(F.sum(F.when(F.col("context") == k, F.col("count"))), F.lit(0)).alias(c) for k, c in enumerate(columns))), "words")
-    known = sum(F.col(c) for c in columns) > 0
-    sums = words.agg(
-        F.count_if(known), *(F.coalesce(F.sum(c), F.lit(0)) for c in columns), *(F.count_if(F.col(c) > 0) for c in columns)
-    ).first()
-    distinct, totals, opened = sums[0], list(sums[1 : CLASSES + 2]), list(sums[CLASSES + 2 :])
-    total = sum(totals)
-    model = share(_spelling_model(words.where(known).select("word", F.lit(1).cast("long").alias("tables"))))
-    seated = stored(words.mapInArrow(_seat_words(model, totals, opened, distinct), SEATED), "seated")
-    return seated.select(
-        "word",
-        "count",
-        (F.col("count") > 0).alias("known"),
-        F.log10((F.col("count") + 0.5) / (total + 0.5 * (distinct + 1))).alias("base"),
-        "scores",
-    ), total
-
-
-def _sum_frequent(frequent, classes: dict[bytes, int]):
-    """One row per document with the sums over its frequent words, and one per other word and context of it."""
+    ``known`` and ``base`` concern the word alone.
+    """
+    pairs = stored(docs.mapInArrow(_count_pairs, "before binary, word binary, count long").groupBy("before", "word").agg(F.sum("count").alias("count")), "pairs")
+    once, twice = pairs.agg(F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
+    discount = min(0.99, max(0.05, once / max(1, once + 2 * twice)))  # the usual estimate from pairs seen once and twice
+
+    words = stored(pairs.groupBy("word").agg(F.sum("count").alias("count"), F.count_if(F.col("count") > 0).alias("served_0")), "words")
+    first = _shared_restaurant(words, words.where("count > 0").select("word", F.lit(1).cast("long").alias("tables")), 1)
+    contexts = pairs.groupBy("before").agg(F.count_if(F.col("count") > 0).alias("opened"))
+    repeated = pairs.where("count > 1").join(contexts, "before").join(first.select("word", "chance_0"), "word")
+    tables = _draws("tables")
+    seated = stored(
+        repeated.select("before", "word", "count", "opened", "chance_0").mapInArrow(_seat_pairs(discount), "before binary, word binary, count long" + "".join(f", {c} long" for c in tables)),
+        "seated",
+    ).unionByName(pairs.where("count <= 1").select("*", *(F.col("count").alias(c) for c in tables)))  # one customer, one table
+
+    served = seated.groupBy("word").agg(F.sum("count").alias("count"), *(F.sum(t).alias(s) for t, s in zip(tables, _draws("served"))))
+    words = _shared_restaurant(served, first.where("count > 0").select("word", F.col("shared_0").alias("tables")), WORD_DRAWS)
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    words = words.select(
+        "word", (F.col("count") > 0).alias("known"), F.log10((F.col("count") + 0.5) / (total + 0.5 * (distinct + 1))).alias("base"), *_draws("chance")
+    )
+    contexts = seated.groupBy("before").agg(F.sum("count").alias("customers"), *(F.sum(t).alias(o) for t, o in zip(tables, _draws("opened"))))
+    chance = sum(
+        F.col("count") - discount * F.col(t) + (STRENGTH + discount * F.col(o)) * F.col(c) for t, o, c in zip(tables, _draws("opened"), _draws("chance"))
+    ) / (WORD_DRAWS * (STRENGTH + F.col("customers")))
+    scored = seated.join(words, "word").join(contexts, "before")
+    return stored(scored.select("before", "word", "count", "known", "base", F.log10(F.greatest(chance, F.lit(1e-300))).alias("score")), "scores"), total
+
+
+def _sum_frequent(frequent):
+    """One row per document with the sums over its frequent pairs, and one per other pair of it."""
     kinds = {
         "row": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
-        "base": pa.float64(), "score": pa.float64(), "word": pa.binary(), "context": pa.int32(), "times": pa.int64(),
+        "base": pa.float64(), "score": pa.float64(), "before": pa.binary(), "word": pa.binary(), "times": pa.int64(),
     }
 
     def rows(n: int, **columns) -> pa.RecordBatch:
@@ -321,14 +281,17 @@ def _sum_frequent(frequent, classes: dict[bytes, int]):
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, known, base, scores = frequent.value
+        words, pairs, known, base, scores = frequent.value
         index = dict(zip(words, range(len(words))))
         row = TaskContext.get().partitionId() << 33
         for part in _parts(batches):
-            n, tokens = part.num_rows, _tokenized(part.column(1), classes)
-            at = np.fromiter(map(index.get, tokens.words, repeat(-1)), np.int64, len(tokens.words))[tokens.word]
-            usual, rare = at >= 0, at < 0
-            at, text = at[usual], tokens.text[usual]
+            n, tokens = part.num_rows, _tokenized(part.column(1))
+            own = np.fromiter(map(index.get, tokens.words, repeat(-1)), np.int64, len(tokens.words))
+            before, word = own[tokens.before], own[tokens.word]
+            pair = np.where((before >= 0) & (word >= 0), before * len(words) + word, -1)
+            at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+            usual = pairs[at] == pair
+            rare, at, text = ~usual, at[usual], tokens.text[usual]
             yield rows(
                 n,
                 row=row + np.arange(n),
@@ -337,14 +300,14 @@ def _sum_frequent(frequent, classes: dict[bytes, int]):
                 n_tokens=np.bincount(tokens.text, minlength=n),
                 n_known=np.bincount(text, known[at], n).astype(np.int64),
                 base=np.bincount(text, base[at], n),
-                score=np.bincount(text, scores[at, tokens.context[usual]], n),
+                score=np.bincount(text, scores[at], n),
             )
-            cells = (tokens.text[rare] * len(tokens.words) + tokens.word[rare]) * (CLASSES + 1) + tokens.context[rare]
+            cells = (tokens.text[rare] * len(tokens.words) + tokens.before[rare]) * len(tokens.words) + tokens.word[rare]
             cells, times = np.unique(cells, return_counts=True)
-            places, contexts = np.divmod(cells, CLASSES + 1)
-            owners, places = np.divmod(places, len(tokens.words))
-            rest = pa.array(tokens.words, pa.binary()).take(pa.array(places))
-            yield rows(len(cells), row=row + owners, word=rest, context=contexts.astype(np.int32), times=times)
+            owners, places = np.divmod(cells, len(tokens.words) ** 2)
+            spelled = pa.array(tokens.words, pa.binary())
+            before, word = (spelled.take(pa.array(p)) for p in np.divmod(places, len(tokens.words)))
+            yield rows(len(cells), row=row + owners, before=before, word=word, times=times)
             row += n
 
     return run
@@ -364,26 +327,23 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     from a uniform distribution. An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
-    classes = _word_classes(docs)
-    words, total = word_scores(docs, classes)
-    top = words.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow()
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        (
-            top.column("word").to_pylist(),
-            *(top.column(c).to_numpy().astype(float) for c in ("known", "base")),
-            top.column("scores").combine_chunks().flatten().to_numpy().reshape(-1, CLASSES + 1),
-        )
-    )
+    pairs, total = pair_scores(docs)
+    top = pairs.orderBy(F.desc("count"), "before", "word").limit(FREQUENT).toArrow()
+    before, word = (top.column(c).to_pylist() for c in ("before", "word"))
+    words = sorted({*before, *word})
+    index = dict(zip(words, range(len(words))))
+    keys = np.array([index[b] * len(words) + index[w] for b, w in zip(before, word)], np.int64)
+    order = np.argsort(keys)
+    frequent = docs.sparkSession.sparkContext.broadcast((words, keys[order], *(top.column(c).to_numpy().astype(float)[order] for c in ("known", "base", "score"))))
     rows = stored(
         docs.mapInArrow(
-            _sum_frequent(frequent, classes),
-            "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, word binary, context int, times long",
+            _sum_frequent(frequent),
+            "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, before binary, word binary, times long",
         ),
         "sums",
     )
-    rest = rows.where("word is not null").select("row", "word", "context", "times").join(words.withColumnRenamed("scores", "by_context"), "word")
-    rest = rest.withColumn("score", F.get("by_context", "context"))
-    sums = rows.where("word is null").drop("word", "context", "times").unionByName(
+    rest = rows.where("word is not null").select("row", "before", "word", "times").join(pairs, ["before", "word"])
+    sums = rows.where("word is null").drop("before", "word", "times").unionByName(
         rest.select("row", (F.col("known").cast("long") * F.col("times")).alias("n_known"), *((F.col(c) * F.col("times")).alias(c) for c in ("base", "score"))),
         allowMissingColumns=True,
     )

@@ -43,6 +43,13 @@ def test_held_out_texts_are_likelier_than_under_word_counts(spark, data_root):
     assert held[0] > held[1]
 
 
+def test_every_word_has_its_own_followers(spark):
+    """Made-up words: each of 600 names is always followed by its own colour."""
+    rows = [(i * 5, f"name{i % 600} colour{i % 600}") for i in range(3000)] + [(-1, "name7 colour7"), (-2, "name7 colour8")]
+    scores = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 0").where("held_out").collect()}
+    assert scores[-1] > scores[-2] + 2
+
+
 def test_spelling_probabilities_sum_to_one(spark):
     words = spark.createDataFrame([(bytearray(b"the"), 3), (bytearray(b"then"), 1), (bytearray(b"\xc3\xa9t\xc3\xa9"), 2)], "word binary, tables long")
     p = None
