@@ -1,19 +1,24 @@
 """URL filtering by mined association rules.
 
 FP-growth finds combinations of URL tokens that come with a label. Rules of enough support
-and confidence are kept unless a shorter rule says the same at least as surely. URLs are
-matched through an inverted index that lists each rule under its rarest token.
+and confidence are kept unless a shorter rule says the same at least as surely. Tokens that
+always occur together are mined as one, and any of them stands for all. URLs are matched
+through an inverted index that lists each rule under its rarest token.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellflow.llm.store import stored
+
 SUPPORT, CONFIDENCE = 0.005, 0.8
-MOST_RULES = 5_000
 ALLOW, BLOCK = "allow", "block"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,37 +57,78 @@ def url_tokens(url: Column) -> Column:
     names = F.regexp_extract_all(F.regexp_extract(F.coalesce(url, F.lit("")), r"\?([^#]*)", 1), F.lit(r"(?:^|&)([^=&]+)"), F.lit(1))
     tagged = lambda tag, items: F.transform(items, lambda x: F.concat(F.lit(tag), x))
     last = F.array(F.concat(F.lit("last:"), F.element_at(labels, -1)))
-    return F.array_distinct(F.slice(F.concat(last, tagged("host:", F.filter(labels, lambda x: x != "")), tagged("folder:", folders), tagged("name:", names)), 1, 24))
+    return F.array_distinct(F.concat(last, tagged("host:", F.filter(labels, lambda x: x != "")), tagged("folder:", folders), tagged("name:", names)))
+
+
+def _alike(rows: DataFrame, least: int) -> dict[str, str]:
+    """Each token that at least ``least`` of ``rows`` (url, tokens) have, with the first of those found in the same rows."""
+    mark = F.xxhash64("url")  # tokens of the same rows have equal counts and sums
+    found = rows.select(F.explode("tokens").alias("token"), mark.bitwiseAND(0x7FFFFFFF).alias("low"), F.shiftrightunsigned(mark, 33).alias("high"))
+    found = found.groupBy("token").agg(F.count("*").alias("n"), F.sum("low"), F.sum("high")).where(F.col("n") >= least)
+    first: dict[tuple, str] = {}
+    return {token: first.setdefault(tuple(same), token) for token, *same in sorted(found.collect())}
+
+
+def _unless_said(kept: dict[str, list[tuple[frozenset, str, float]]]):
+    """Drop rules that a shorter one in ``kept`` (by first token) makes redundant."""
+
+    def said(tokens, verdict: str, confidence: float) -> bool:
+        own = set(tokens)
+        return any(v == verdict and c >= confidence and t <= own for token in own for t, v, c in kept.get(token, ()))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rules in batches:
+            yield rules[[not said(*r) for r in zip(rules["tokens"], rules["verdict"], rules["confidence"])]]
+
+    return run
 
 
 def mine_rules(labelled: DataFrame) -> pd.DataFrame:
-    """Rules (tokens, verdict, confidence, support) from ``labelled`` (url, label), best first.
+    """Rules (tokens, verdict, confidence, support, alike) from ``labelled`` (url, label), best first.
 
-    Labels other than allow and block are ignored; no labelled rows give no rules.
+    ``alike`` lists for each token of a rule those that always occur together with it, itself
+    included. Labels other than allow and block are ignored; no labelled rows give no rules.
     """
     labelled = labelled.where(F.col("url").isNotNull() & F.col("label").isin(ALLOW, BLOCK))
-    items = labelled.select(F.concat(url_tokens(F.col("url")), F.array(F.concat(F.lit("="), F.col("label")))).alias("items"))
+    rows = labelled.select("url", "label", url_tokens(F.col("url")).alias("tokens"))
     columns = ["tokens", "verdict", "confidence", "support"]
-    if items.isEmpty():
-        return pd.DataFrame(columns=columns)
+    count = rows.count()
+    if not count:
+        return pd.DataFrame(columns=[*columns, "alike"])
+    first = _alike(rows, math.ceil(SUPPORT * count))  # rarer tokens are in no rule
+    items = rows.select(F.concat(_merged(F.col("tokens"), first), F.array(F.concat(F.lit("="), F.col("label")))).alias("items"))
     rules = FPGrowth(minSupport=SUPPORT, minConfidence=CONFIDENCE).fit(items).associationRules
     verdict = F.col("consequent")[0]
-    rules = rules.where(verdict.startswith("=") & ~F.exists("antecedent", lambda t: t.startswith("="))).select(
+    rules = stored(rules.where(verdict.startswith("=") & ~F.exists("antecedent", lambda t: t.startswith("="))).select(
         F.array_sort("antecedent").alias("tokens"), F.substring(verdict, 2, 10).alias("verdict"), "confidence", "support"
-    )
-    found = rules.orderBy(F.desc("confidence"), F.desc("support"), "tokens").limit(MOST_RULES).toPandas()
-    kept: list[tuple[frozenset, str, float]] = []
-    for i, r in found.assign(n=found["tokens"].map(len)).sort_values("n", kind="stable").iterrows():
-        tokens = frozenset(r["tokens"])
-        if not any(t <= tokens and v == r["verdict"] and c >= r["confidence"] for t, v, c in kept):
-            kept.append((tokens, r["verdict"], r["confidence"]))
-        else:
-            found = found.drop(index=i)
-    return found[columns]
+    ), "url_rules")
+    found, kept = [], {}
+    for (length,) in sorted(rules.select(F.size("tokens")).distinct().collect()):
+        found.append(rules.where(F.size("tokens") == length).mapInPandas(_unless_said(kept), rules.schema).toPandas())
+        for r in found[-1].itertuples():
+            kept.setdefault(r.tokens[0], []).append((frozenset(r.tokens), r.verdict, r.confidence))
+    if not found:
+        return pd.DataFrame(columns=[*columns, "alike"])
+    members: dict[str, list[str]] = {}
+    for token, merged in first.items():
+        members.setdefault(merged, []).append(token)
+    best = pd.concat(found).assign(tokens=lambda f: f["tokens"].map(tuple))
+    best = best.sort_values(["confidence", "support", "tokens"], ascending=[False, False, True], ignore_index=True)
+    return best.assign(alike=[[members[t] for t in tokens] for tokens in best["tokens"]])
+
+
+def _merged(tokens: Column, first: dict[str, str]) -> Column:
+    """Put the first of tokens that always occur together in place of each; drop tokens not in ``first``."""
+
+    def merge(urls: pd.Series) -> pd.Series:
+        return urls.map(lambda own: sorted({first[t] for t in own if t in first}))
+
+    return F.pandas_udf(merge, "array<string>")(tokens)
 
 
 def mined_verdict(tokens: Column, rules: pd.DataFrame) -> Column:
     """The verdict of the surest rule whose tokens a URL has; allow if none fits."""
+    first = {token: t for row, alike in zip(rules["tokens"], rules["alike"]) for t, same in zip(row, alike) for token in same}
     uses: dict[str, int] = {}
     for row in rules["tokens"]:
         for token in row:
@@ -93,7 +139,7 @@ def mined_verdict(tokens: Column, rules: pd.DataFrame) -> Column:
 
     def judge(urls: pd.Series) -> pd.Series:
         def one(tokens) -> str:
-            own = set(tokens)
+            own = {first[t] for t in tokens if t in first}
             fitting = ((place, verdict) for t in own for place, needed, verdict in index.get(t, ()) if needed <= own)
             return min(fitting, default=(0, ALLOW))[1]
 

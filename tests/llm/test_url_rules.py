@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cellflow.llm.url_rules import host_of, judge_urls, mine_rules, path_of
+from cellflow.llm.url_rules import host_of, judge_urls, mine_rules, mined_verdict, path_of, url_tokens
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
@@ -36,3 +36,14 @@ def test_mined_rules_carry_over_to_unlabelled_urls(spark):
     pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(rows)] + [(1000, "http://b.org/bets/1"), (1001, "http://b.org/news/1")], "page_id long, url string")
     judged = {r.page_id: r.verdict for r in judge_urls(pages, {"com/bets/": "block", "com/news/": "allow"}).collect()}
     assert judged[1000] == "block" and judged[1001] == "allow"
+
+
+def test_late_tokens_and_rare_templates_decide(spark):
+    """Made-up URLs: a parameter after 30 folders, and a small site beside one whose 13 folders always come together."""
+    deep = lambda i: f"https://a.com/{'/'.join(f'x{i}y{k}' for k in range(30))}?{'bets' if i % 2 else 'news'}=1"
+    rows = [(deep(i), "block" if i % 2 else "allow") for i in range(200)]
+    rows += [(f"https://b.com/{'/'.join(f'part{k}' for k in range(13))}/{i}", "block") for i in range(200)] + [(f"https://c.com/odd/{i}", "block") for i in range(20)]
+    rules = mine_rules(spark.createDataFrame(rows, "url string, label string"))
+    urls = spark.createDataFrame([(1, deep(1001)), (2, deep(1000)), (3, "https://d.org/odd/1"), (4, "https://d.org/part7/1")], "n int, url string")
+    judged = urls.select("n", mined_verdict(url_tokens(F.col("url")), rules).alias("verdict"))
+    assert dict(judged.collect()) == {1: "block", 2: "allow", 3: "block", 4: "block"}
