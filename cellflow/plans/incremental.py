@@ -5,7 +5,8 @@ writes whole loads into a new ``commit=<id>`` folder and then appends one row
 per load to the commit log. Readers see only folders named in the log, so a
 stop between the two steps leaves an unrecorded folder that no reader sees,
 and the restart writes those loads again into a fresh folder. No load is lost,
-repeated or half-visible, and nothing is ever deleted.
+repeated or half-visible, and nothing is ever deleted. A load that has gained rows since
+its commit is committed again as a whole; its last commit counts.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ STATE_COLUMNS = ["record_uuid", "ingestion_timestamp"]
 COMPACT_EVERY = 16  # commits between full versions of the customer state
 
 
-def committed_loads(spark: SparkSession, log_path: str) -> DataFrame:
-    """The commit log: (load_time, row_count, commit_no, folder); empty when nothing is committed yet."""
+def _all_commits(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every row ever logged: (load_time, row_count, commit_no, folder); empty when nothing is committed yet."""
     try:
         return read_stored(spark, log_path)
     except Exception as exc:
@@ -32,13 +33,19 @@ def committed_loads(spark: SparkSession, log_path: str) -> DataFrame:
         raise
 
 
+def committed_loads(spark: SparkSession, log_path: str) -> DataFrame:
+    """The last commit of each load: (load_time, row_count, commit_no, folder)."""
+    last = F.max_by(F.struct("row_count", "commit_no", "folder"), "commit_no").alias("last")
+    return _all_commits(spark, log_path).groupBy("load_time").agg(last).select("load_time", "last.*")
+
+
 def pending_load_times(feed: DataFrame, log: DataFrame) -> list:
-    """Load times present in the feed and absent from the log, ascending.
+    """Load times whose rows in the feed are not all in the log, ascending.
 
     Only the distinct load times (one per daily load) reach the driver.
     """
-    loads = feed.select(F.col("ingestion_timestamp").alias("load_time")).distinct()
-    pending = loads.join(log.select("load_time"), "load_time", "left_anti")
+    loads = feed.groupBy(F.col("ingestion_timestamp").alias("load_time")).agg(F.count(F.lit(1)).alias("rows"))
+    pending = loads.join(log.select("load_time", "row_count"), "load_time", "left").where("row_count is null or rows > row_count")
     return [r["load_time"] for r in pending.orderBy("load_time").collect()]
 
 
@@ -78,11 +85,16 @@ def append_loads(
 
 
 def read_bronze(spark: SparkSession, bronze_root: str, log_path: str) -> DataFrame:
-    """The committed bronze rows: only commit folders named in the log are read."""
-    folders = [r["folder"] for r in committed_loads(spark, log_path).select("folder").distinct().collect()]
+    """The committed bronze rows: only commit folders named in the log are read, and of each load its last commit."""
+    current = committed_loads(spark, log_path)
+    folders = [r["folder"] for r in current.select("folder").distinct().collect()]
     if not folders:
         return spark.createDataFrame([], FEED_SCHEMA)
-    return spark.read.parquet(*[f"{bronze_root}/{f}" for f in sorted(folders)]).select(*FEED_COLUMNS)
+    rows = spark.read.parquet(*[f"{bronze_root}/{f}" for f in sorted(folders)])
+    replaced = _all_commits(spark, log_path).join(current, ["load_time", "folder"], "left_anti")
+    replaced = replaced.select(F.col("load_time").alias("ingestion_timestamp"), "folder")
+    rows = rows.select(*FEED_COLUMNS, F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder"))
+    return rows.join(F.broadcast(replaced), ["ingestion_timestamp", "folder"], "left_anti").select(*FEED_COLUMNS)
 
 
 def _state_at(spark: SparkSession, state_root: str, log: DataFrame) -> DataFrame | None:
@@ -119,12 +131,12 @@ def upsert_loads(
         incoming = loads.select("customer_id", *STATE_COLUMNS)
         commit_no += 1
         if commit_no % COMPACT_EVERY == 0:
-            incoming = incoming.unionByName(_state_at(spark, state_root, committed_loads(spark, log_path)))
+            incoming = incoming.unionByName(_state_at(spark, state_root, _all_commits(spark, log_path)))
         folder = unique_name("v")
         keep_latest(incoming, columns=STATE_COLUMNS).write.mode("errorifexists").parquet(f"{state_root}/{folder}")
         counts = loads.groupBy(F.col("ingestion_timestamp").alias("load_time")).agg(F.count(F.lit(1)).alias("row_count"))
         _log_commit(counts, commit_no, folder, log_path)
-    state = _state_at(spark, state_root, committed_loads(spark, log_path))
+    state = _state_at(spark, state_root, _all_commits(spark, log_path))
     if state is None:
         return spark.createDataFrame([], "customer_id bigint, record_uuid string, ingestion_timestamp timestamp_ntz")
     return state

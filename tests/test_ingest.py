@@ -99,6 +99,20 @@ def test_incremental_append_resumes(spark, tiny, scratch):
     assert again.count() == final_log.count()
 
 
+def test_a_load_that_gains_rows_is_committed_again(spark, tiny, scratch):
+    feed = read_feed(spark, tiny)
+    bronze, log = f"{scratch}/bronze", f"{scratch}/_commits"
+    part = feed.where("crc32(record_uuid) % 3 > 0")
+    incremental.append_loads(part, bronze, log, loads_per_commit=20)
+    incremental.upsert_loads(part, f"{scratch}/state", loads_per_commit=20)
+    final = incremental.append_loads(feed, bronze, log, loads_per_commit=7)
+    assert _same_multiset(incremental.read_bronze(spark, bronze, log), feed)
+    assert {r.load_time: r.row_count for r in final.collect()} == {r[0]: r[1] for r in feed.groupBy("ingestion_timestamp").count().collect()}
+    state = incremental.upsert_loads(feed, f"{scratch}/state", loads_per_commit=7)
+    expected = keep_latest(feed.select("customer_id", "record_uuid", "ingestion_timestamp"), columns=["record_uuid", "ingestion_timestamp"])
+    assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
+
+
 def test_upsert_equals_dedup(spark, data_root, scratch):
     feed = read_feed(spark, os.path.join(data_root, "odd")).select("customer_id", "record_uuid", "ingestion_timestamp")
     incremental.upsert_loads(feed, scratch, loads_per_commit=50, max_commits=2)
