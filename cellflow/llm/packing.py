@@ -13,6 +13,7 @@ independent, and a repeated task gives the same sequences.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from bisect import bisect_right, insort
@@ -39,11 +40,11 @@ SCHEMA = (
 )
 
 
-def load_encoding(ranks: str) -> tiktoken.Encoding:
-    """A byte-level BPE encoding from lines of base64 token and rank."""
+def load_encoding(ranks: str, added: dict[str, int]) -> tiktoken.Encoding:
+    """A byte-level BPE encoding from lines of base64 token and rank, and tokens that stand for whole strings."""
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=added
     )
 
 
@@ -116,7 +117,7 @@ class _Packer:
 
 def _pieces(ranks, window: int, smallest: int, step_tokens: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(ranks.value).encode_ordinary
+        encoding = load_encoding(*ranks.value)
         packer = _Packer(TaskContext.get().partitionId(), window, smallest, step_tokens)
         end = np.array([END_ID], "<u4").tobytes()
         doc_ids: list[int | None] = []
@@ -150,7 +151,7 @@ def _pieces(ranks, window: int, smallest: int, step_tokens: int, with_ids: bool)
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 doc_ids.append(doc_id.as_py())
-                ids.append(np.array(encode(text.as_py() or ""), "<u4").tobytes() + end)
+                ids.append(np.array(encoding.encode(text.as_py() or "", allowed_special="all"), "<u4").tobytes() + end)
                 packer.add(len(ids) - 1, len(ids[-1]) // 4)
                 held += len(ids[-1])
                 if len(ids) >= POOL or held > 64_000_000:
@@ -173,7 +174,8 @@ def pack_documents(
     """Tokenize ``doc_id`` and ``text`` and pack all tokens into sequences of at most ``window`` ids.
 
     ``ranks_file`` is a byte-level BPE vocabulary as ranks (by default byte_bpe_50k.tiktoken
-    in the folder TOKENIZER_DIR). A document's ids end with id 1; a null or empty text is
+    in the folder TOKENIZER_DIR). The JSON file of the same name lists added tokens, such as
+    <|endoftext|>, which get their single id wherever a text holds them. A document's ids end with id 1; a null or empty text is
     that id alone. Returns one row per piece: doc_id, start (its document's ids before it),
     length, ids_crc32 (of its ids as little-endian unsigned 32-bit integers), doc_tokens,
     sequence_id, offset (ids before it in its sequence), context_size (the sequence's
@@ -184,8 +186,9 @@ def pack_documents(
     two. Repeated rows are packed as often as they occur; an empty table gives no rows.
     """
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path) as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(path) as file, open(os.path.splitext(path)[0] + ".json") as tokenizer:
+        added = {t["content"]: t["id"] for t in json.load(tokenizer)["added_tokens"]}
+        ranks = docs.sparkSession.sparkContext.broadcast((file.read(), added))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return docs.mapInArrow(
         _pieces(ranks, window, smallest_tier, step_tokens, with_ids), SCHEMA + ", ids array<int>" * with_ids
