@@ -2,12 +2,14 @@
 
 An item with at most ``k`` edits, cut into ``k + 1`` pieces, keeps one piece intact. One pass
 over each text finds all intact pieces of all items at once; only around those is the edit
-distance computed, for all positions of a window in one sweep of bit operations.
+distance computed, for all positions of a window in one sweep of bit operations. Short items
+must occur exactly and as whole words.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -16,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EDITS_PER_CHARACTER = 0.05
-SHORTEST = 24  # characters; shorter items cannot be told from ordinary wording
+SHORTEST_EDITED = 24  # characters; shorter items with edits cannot be told from ordinary wording
 BLOCK_CHARACTERS = 4_000_000  # benchmark text searched for in one pass
 
+_INSIDE_WORD = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]{2}")  # scripts without spaces have no such places
+
 MATCH_SCHEMA = "doc_id long, item_id long, edits int, end long"
 
 
@@ -50,11 +54,15 @@ def best_match(item: str, text: str, most: int) -> tuple[int, int] | None:
     return best
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    return not any(at > 0 and _INSIDE_WORD.fullmatch(text[at - 1 : at + 1]) for at in (start, end))
+
+
 class ItemIndex:
     """Pieces of benchmark items in one automaton."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, t, int(len(t) * EDITS_PER_CHARACTER)) for i, t in items]
+        self.items = [(i, t, int(len(t) * EDITS_PER_CHARACTER) if len(t) >= SHORTEST_EDITED else 0) for i, t in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
@@ -71,7 +79,8 @@ class ItemIndex:
         starts: dict[int, set[int]] = {}
         for last, pieces in self.automaton.iter(text):
             for n, end in pieces:
-                starts.setdefault(n, set()).add(last + 1 - end)
+                if len(self.items[n][1]) >= SHORTEST_EDITED or _whole_words(text, last + 1 - end, last + 1):
+                    starts.setdefault(n, set()).add(last + 1 - end)
         found = []
         for n, places in starts.items():
             item_id, item, edits = self.items[n]
@@ -98,24 +107,23 @@ class ItemIndex:
 
 def _indexes(benchmark: DataFrame):
     """The benchmark in blocks of bounded size, each as a broadcast index."""
-    clean = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where(F.length(clean) >= SHORTEST)
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARACTERS)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        texts = [(r["item_id"], plain(r["text"])) for r in rows]
-        if texts := [t for t in texts if len(t[1]) >= SHORTEST]:
-            yield benchmark.sparkSession.sparkContext.broadcast(texts)
+        if rows:
+            yield benchmark.sparkSession.sparkContext.broadcast([(r["item_id"], plain(r["text"])) for r in rows])
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find the items of ``benchmark`` (item_id, text) in all whole texts of ``docs`` (doc_id, text).
 
     Case and the kind of white space do not matter; up to 5 edits per 100 characters are
-    allowed. Returns one row per document row and item found: doc_id, item_id, edits, end
+    allowed, none in items under ``SHORTEST_EDITED`` characters, which must also be whole words.
+    Returns one row per document row and item found: doc_id, item_id, edits, end
     (where its nearest match ends in the text with single spaces). Null and empty texts hold
-    no items; items shorter than ``SHORTEST`` characters are not searched for. Large
-    benchmarks are searched for block by block.
+    no items, and items without a letter or digit are in no text. Large benchmarks are searched
+    for block by block.
     """
     chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 

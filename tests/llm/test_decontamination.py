@@ -43,6 +43,14 @@ def test_every_item_within_budget_is_found():
         assert (found.get(i) == want) if want <= budget else i not in found
 
 
+def test_short_items_are_found_exactly_and_as_whole_words():
+    """Made-up questions."""
+    index = ItemIndex([(1, "who won?"), (2, "日本の首都はどこですか"), (3, "art")])
+    assert [m[:2] for m in index.search("So: Who  won? Nobody")] == [(1, 0)]
+    assert [m[:2] for m in index.search("質問は日本の首都はどこですかと")] == [(2, 0)]
+    assert index.search("who wan? a party starts, smart") == [] and index.search("modern art")[0][:2] == (3, 0)
+
+
 def test_tables(spark, monkeypatch):
     item = "The quick brown fox jumps over the lazy dog near the river bank"
     rows = [(1, None), (2, ""), (3, "so: " + item.replace(" ", "\n ").upper()), (None, item), (4, "short"), (5, "z " * 100_000 + item.replace("quick", "quack"))]
@@ -51,7 +59,7 @@ def test_tables(spark, monkeypatch):
     for size in (4_000_000, 80):
         monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", size)
         found = sorted((str(r.doc_id), r.item_id, r.edits) for r in find_benchmark_items(docs, benchmark).collect())
-        assert found == [("3", 1, 0), ("5", 1, 1), ("None", 1, 0)]
+        assert found == [("3", 1, 0), ("4", 2, 0), ("5", 1, 1), ("None", 1, 0)]
         kept = without_benchmark_items(docs, benchmark)
-        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0 and find_benchmark_items(docs.limit(0), benchmark).count() == 0
