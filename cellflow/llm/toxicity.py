@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellflow.llm.store import stored
+
 THRESHOLD = 0.7
-LEXICON_SIZE = 20_000  # most terms the lexicon may have
-CLEAN_SAMPLE = 20_000  # clean documents, about, in which ordinary words near the lexicon are looked up
+COMMON = 20_000  # a word in one of so many clean documents is common enough to crowd a term
 MIN_PLACES = 4
-CROWDED = 3  # ordinary words near a term from which on only its exact spelling counts
+CROWDED = 3  # common words near a term from which on only its exact spelling counts
 WINDOW = 6  # words on either side that count as context
 REPORTING = frozenset("said says say called calls word words term quote quoted wrote dit disait mot sagte nannte wort dijo llamó palabra".split())
 ADDRESS = frozenset("you your youre yourself du dein dich ihr tu tes ton vous votre tú tus eres usted".split())
@@ -151,26 +152,30 @@ def _toxic_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], names=["word", "before"])
 
 
-def _word_documents(chosen):
-    """Count the documents that hold a word that ``chosen`` takes."""
+def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the documents that hold each word."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(w for w in set(_WORD.findall((text.as_py() or "").lower())) if chosen(w))
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "documents"])
+    def counted(counts: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "documents"])
 
-    return run
+    counts: Counter[str] = Counter()
+    for batch in batches:
+        for text in batch.column(0):
+            text = (text.as_py() or "").lower()
+            counts.update(set(_WORD.findall(text)))
+            if len(counts) > _cached:
+                yield counted(counts)
+                counts.clear()
+    yield counted(counts)
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learn terms from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     A term occurs after at least ``MIN_PLACES`` different words in toxic texts, too often to
-    be chance at the share of toxic texts, and at most rarely in clean texts. Ordinary words
-    that differ from a term by a few letters are looked up in a sample of about
-    ``CLEAN_SAMPLE`` clean documents.
+    be chance at the share of toxic texts, and at most rarely in clean texts. Words of clean
+    texts that differ from a term by a few letters are ordinary words. All words are counted
+    and compared in Spark; only terms and the ordinary words near them reach the driver.
     """
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = docs.select("doc_id", "text").join(labels, "doc_id")
@@ -179,27 +184,23 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     if not toxic:
         return Lexicon({})
     least = max(MIN_PLACES, math.ceil(math.log(1e-6) / math.log(min(0.5, toxic / (toxic + clean)))))
-    places = (
-        labelled.where("toxic = 1").select("text").mapInArrow(_toxic_places, "word string, before string").distinct()
-        .groupBy("word").count().where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(LEXICON_SIZE).collect()
-    )
-    candidates = {r["word"]: r["count"] for r in places}
-    texts = labelled.where("toxic = 0").select("text")
-
-    def count(frame: DataFrame, chosen) -> dict[str, int]:
-        counted = frame.mapInArrow(_word_documents(chosen), "word string, documents long").groupBy("word").agg(F.sum("documents").alias("n"))
-        return {r["word"]: r["n"] for r in counted.orderBy(F.desc("n"), "word").limit(LEXICON_SIZE).collect()}
-
-    in_clean = count(texts, candidates.__contains__)
-    terms = {}
-    for word, n in candidates.items():
-        share = (n + 0.5) / (n + 0.5 + in_clean.get(word, 0) * toxic / max(1, clean) * 4 + 0.5)
-        if len(word) > 2 and share >= 0.8:
-            terms[word] = min(0.97, share)
+    places = labelled.where("toxic = 1").select("text").mapInArrow(_toxic_places, "word string, before string").distinct().groupBy("word").agg(F.count("*").alias("places"))
+    documents = labelled.where("toxic = 0").select("text").mapInArrow(_word_documents, "word string, documents long").groupBy("word").agg(F.sum("documents").alias("documents"))
+    words = places.join(documents, "word", "full").na.fill(0, ["places", "documents"])
+    n = F.col("places") + 0.5
+    words = stored(words.withColumn("share", n / (n + F.col("documents") * (toxic / max(1, clean) * 4) + 0.5)), "words")
+    chosen = words.where((F.col("places") >= least) & (F.length("word") > 2) & (F.col("share") >= 0.8))
+    terms = {r["word"]: min(0.97, r["share"]) for r in chosen.select("word", "share").collect()}
     lexicon = Lexicon(terms)
-    sample = labelled.where("toxic = 0").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1e6 * min(1.0, CLEAN_SAMPLE / max(1, clean)))
-    ordinary = count(sample.select("text"), lambda w: w not in terms and lexicon.match(w) is not None)
-    neighbours = Counter(t for w in ordinary for _, t in lexicon.near(w, edits_allowed(len(w))))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([w not in terms and lexicon.match(w) is not None for w in batch.column(0).to_pylist()], pa.bool_()))
+
+    rest = words.where("documents > 0 and share < 0.8").select("word", "documents")
+    ordinary = {r["word"]: r["documents"] for r in rest.mapInArrow(near, rest.schema).collect()}
+    common = [w for w, documents in ordinary.items() if documents * COMMON >= clean]
+    neighbours = Counter(t for w in common for _, t in lexicon.near(w, edits_allowed(len(w))))
     return Lexicon(terms, frozenset(ordinary), frozenset(t for t, n in neighbours.items() if n >= CROWDED))
 
 

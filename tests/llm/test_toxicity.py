@@ -36,6 +36,16 @@ def test_misspellings_quotations_and_ordinary_words():
     assert toxicity(None, lexicon) == toxicity("", lexicon) == (0.0, [])
 
 
+def test_rare_terms_are_learned_beside_many_ordinary_words(spark):
+    """Made-up words: 21,000 ordinary ones come up in more places of toxic texts than the one insult."""
+    rng, usual = random.Random(4), [f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}on" for i in range(17_000)]
+    usual += [f"{w}el" for w in usual[:4_000]]
+    mixed = lambda: " ".join(rng.sample(usual, len(usual)))
+    texts = [(i, mixed() + " grobnak" * (i % 2 and i < 46), i % 2) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    assert set(learn_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).terms) == {"grobnak"}
+
+
 def test_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
