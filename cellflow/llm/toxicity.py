@@ -3,7 +3,7 @@
 The lexicon is learned from labelled documents: words that come up in many independent
 places of toxic texts and hardly ever in clean ones. Words of a text are matched with it by
 walking the lexicon's trie together with the word's Levenshtein automaton, so spellings with
-a few errors count as well. Quotation marks and reporting verbs around a match speak for a
+a few errors count as well, also with digits or symbols in place of letters. Quotation marks and reporting verbs around a match speak for a
 quotation, words of address for abuse.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,7 +30,10 @@ REPORTING = frozenset("said says say called calls word words term quote quoted w
 ADDRESS = frozenset("you your youre yourself du dein dich ihr tu tes ton vous votre tú tus eres usted".split())
 QUOTES = "\"“”„«»‚‘"
 
+EDGES = QUOTES + ".,;:!?…()[]{}<>'`´’-–—/\\|"
+
 _WORD = re.compile(r"[^\W\d_]+")
+_CHUNK = re.compile(r"\S+")
 _cached = 300_000
 
 
@@ -37,17 +41,31 @@ def edits_allowed(length: int) -> int:
     return 0 if length < 5 else 1 if length < 9 else 2
 
 
+def _mixed_words(text: str) -> set[str]:
+    """The words of a text that hold digits or symbols besides letters."""
+    inner = {c.strip(EDGES) for c in set(text.split()) if not c.isalpha()}
+    return {w for w in inner if not w.isalpha() and _WORD.search(w)}
+
+
+def _shortened(word: str, errors: int) -> set[str]:
+    """The word with up to ``errors`` letters left out."""
+    found = last = {word}
+    for _ in range(errors):
+        last = {w[:i] + w[i + 1 :] for w in last for i in range(len(w))}
+        found = found | last
+    return found
+
+
 class Lexicon:
     """Terms in a trie, matched through the Levenshtein automaton of a word.
 
-    Two errors are allowed in words of nine letters or more, one from five letters on; the
-    first or the last three letters must be right. Words in ``ordinary`` and misspellings of
-    the terms in ``exact`` do not match.
+    Two errors are allowed in words of nine letters or more, one from five letters on. Words
+    in ``ordinary`` and misspellings of the terms in ``exact`` do not match.
     """
 
     def __init__(self, terms: dict[str, float], ordinary: frozenset[str] = frozenset(), exact: frozenset[str] = frozenset()):
         self.terms, self.ordinary, self.exact = terms, ordinary, exact
-        self.heads, self.tails = {t[:3] for t in terms}, {t[-3:] for t in terms}
+        self._shortened: set[str] | None = None
         self.root: dict = {}
         for term in terms:
             node = self.root
@@ -96,17 +114,20 @@ class Lexicon:
         if word in self.terms:
             return self.terms[word], word, 0
         errors = edits_allowed(len(word))
-        if not errors or len(word) > 40 or (word[:3] not in self.heads and word[-3:] not in self.tails):
+        if not errors or len(word) > 40 or word in self.ordinary:
             return None
         if word not in self._known:
             if len(self._known) > _cached:
                 self._known.clear()
-            near = [] if word in self.ordinary else self.near(word, errors)
+            near = self.within(word, errors) if self._may_be_near(word, errors) else []
             self._known[word] = max(((self.terms[t] * 0.92**d, t, d) for d, t in near if t not in self.exact), default=None)
         return self._known[word]
 
-    def near(self, word: str, errors: int) -> list[tuple[int, str]]:
-        return [(d, t) for d, t in self.within(word, errors) if word[:3] == t[:3] or word[-3:] == t[-3:]]
+    def _may_be_near(self, word: str, errors: int) -> bool:
+        """False only if no term is within ``errors``: near words are alike once as many letters are left out of each."""
+        if self._shortened is None:
+            self._shortened = {s for t in self.terms for s in _shortened(t, edits_allowed(len(t) + 2))}
+        return not self._shortened.isdisjoint(_shortened(word, errors))
 
 
 def _quoted(text: str, start: int, end: int) -> bool:
@@ -118,24 +139,34 @@ def toxicity(text: str | None, lexicon: Lexicon) -> tuple[float, list[str]]:
     """(score from 0 to 1, matched words) of one text."""
     text = (text or "").lower()
     words = _WORD.findall(text)
-    hits = {w: m for w in set(words) if (m := lexicon.match(w))}
+    mixed = {w for w in _mixed_words(text) if lexicon.match(w)}
+    hits = {w: m for w in {*words, *mixed} if (m := lexicon.match(w))}
     if not hits:
         return 0.0, []
     clean = 1.0
-    spans = list(_WORD.finditer(text))
-    for i, word in enumerate(words):
-        if word in hits:
-            weight = hits[word][0]
-            around = words[max(0, i - WINDOW) : i] + words[i + 1 : i + 1 + WINDOW]
-            address = not ADDRESS.isdisjoint(around)
-            if _quoted(text, *spans[i].span()) or (not REPORTING.isdisjoint(around) and not address):
-                weight *= 0.3
-            elif address:
-                weight = 1 - (1 - weight) * 0.5
-            clean *= 1 - weight
-            if clean < 1e-12:
-                break
-    return 1 - clean, sorted(hits)
+    spans = [m.span() for m in _WORD.finditer(text)]
+    found = [(i, i + 1, word, spans[i]) for i, word in enumerate(words) if word in hits]
+    if mixed:
+        alone = {i for i, *_ in found}
+        for chunk in _CHUNK.finditer(text):
+            word = chunk.group().strip(EDGES)
+            if word in mixed:
+                first, after = (bisect_left(spans, (at, 0)) for at in chunk.span())
+                if alone.isdisjoint(range(first, after)):
+                    start = chunk.start() + chunk.group().index(word)
+                    found.append((first, after, word, (start, start + len(word))))
+    for first, after, word, span in found:
+        weight = hits[word][0]
+        around = words[max(0, first - WINDOW) : first] + words[after : after + WINDOW]
+        address = not ADDRESS.isdisjoint(around)
+        if _quoted(text, *span) or (not REPORTING.isdisjoint(around) and not address):
+            weight *= 0.3
+        elif address:
+            weight = 1 - (1 - weight) * 0.5
+        clean *= 1 - weight
+        if clean < 1e-12:
+            break
+    return 1 - clean, sorted({word for _, _, word, _ in found})
 
 
 def _toxic_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +193,7 @@ def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for text in batch.column(0):
             text = (text.as_py() or "").lower()
-            counts.update(set(_WORD.findall(text)))
+            counts.update({*_WORD.findall(text), *_mixed_words(text)})
             if len(counts) > _cached:
                 yield counted(counts)
                 counts.clear()
@@ -200,7 +231,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     rest = words.where("documents > 0 and share < 0.8").select("word", "documents")
     ordinary = {r["word"]: r["documents"] for r in rest.mapInArrow(near, rest.schema).collect()}
     common = [w for w, documents in ordinary.items() if documents * COMMON >= clean]
-    neighbours = Counter(t for w in common for _, t in lexicon.near(w, edits_allowed(len(w))))
+    neighbours = Counter(t for w in common for _, t in lexicon.within(w, edits_allowed(len(w))))
     return Lexicon(terms, frozenset(ordinary), frozenset(t for t, n in neighbours.items() if n >= CROWDED))
 
 

@@ -36,6 +36,18 @@ def test_misspellings_quotations_and_ordinary_words():
     assert toxicity(None, lexicon) == toxicity("", lexicon) == (0.0, [])
 
 
+def test_errors_anywhere_and_other_characters():
+    """Made-up misspellings: every placement of the allowed errors is found."""
+    lexicon = Lexicon({"worthless": 0.95, "idiot": 0.95, "stupid": 0.95})
+    for i in range(9):
+        for j in range(i):
+            word = "".join("q" if k in (i, j) else c for k, c in enumerate("worthless"))
+            assert lexicon.match(word)[1:] == ("worthless", 2)
+    for text in ("an idxot", "an idi0t.", "how st*pid!", "(1diot)"):
+        assert toxicity(text, lexicon)[0] >= 0.7
+    assert toxicity('she said: "idi0t", and left', lexicon)[0] < 0.7
+
+
 def test_rare_terms_are_learned_beside_many_ordinary_words(spark):
     """Made-up words: 21,000 ordinary ones come up in more places of toxic texts than the one insult."""
     rng, usual = random.Random(4), [f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}on" for i in range(17_000)]
