@@ -6,12 +6,17 @@ labels, benchmark, pages, embeddings and conversations as Parquet.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellflow.llm.collocations import collocations
 from cellflow.llm.decontamination import find_benchmark_items
+from cellflow.llm.exact_dedup import exact_duplicates
 from cellflow.llm.language_id import identify_languages, learn_languages
 from cellflow.llm.language_model import score_texts
+from cellflow.llm.lexical_search import rank_documents
 from cellflow.llm.neardup import near_duplicates
 from cellflow.llm.packing import pack_documents
 from cellflow.llm.personal_data import KINDS, find_personal_data
@@ -31,6 +36,11 @@ URL_RULES = {
 }
 
 
+def sql_statement(name: str) -> str:
+    """A DuckDB statement of this package, over the same tables, that states a query's whole result."""
+    return Path(__file__).with_name(f"{name}.sql").read_text()
+
+
 def _in_fold(folds: int, fold: int) -> str:
     """SQL condition for the rows whose doc_id falls into one of ``folds`` hash folds."""
     return f"coalesce(crc32(cast(doc_id as string)) % {folds} = {fold}, false)"
@@ -96,3 +106,18 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability of each document under a language model learned from four fifths of them."""
     return score_texts(table(spark, source_dir, "documents"), _in_fold(5, 1))
+
+
+def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document with the one that stays of all documents with the same text, and a digest of the text."""
+    return exact_duplicates(table(spark, source_dir, "documents"), text_sha256=F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def documents_for_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by weighted terms."""
+    return rank_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), k=20)
+
+
+def frequent_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations(table(spark, source_dir, "documents"), least=100, top=2000)

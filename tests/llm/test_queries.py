@@ -17,6 +17,9 @@ COLUMNS = {
     "vector_neighbours": "query_id bigint, rank int, vec_id bigint, score double",
     "benchmark_leaks": "doc_id bigint, item_id bigint, edits int, end bigint",
     "text_probabilities": "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, perplexity double",
+    "exact_duplicate_groups": "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string",
+    "documents_for_benchmark": "item_id bigint, rank int, doc_id bigint, score bigint",
+    "frequent_collocations": "lang string, rank bigint, phrase string, a bigint, l bigint, r bigint, n bigint, score bigint",
     "dialogue_perspectives": "conv_id bigint, participant string, part bigint, n_turns bigint, text string, loss_spans array<struct<start:bigint,end:bigint>>",
 }
 
