@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,12 @@ def percent(part: Column, whole: Column, scale: int = 2) -> Column:
     """100 * part / whole in exact decimal arithmetic, rounded half away from zero to ``scale`` places."""
     ratio = F.try_divide(part.cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)"), whole.cast("decimal(20,0)"))
     return F.round(ratio, scale).cast(f"decimal(38,{scale})")
+
+
+def rounded_mean(c: Column, scale: int = 2) -> Column:
+    """Aggregate: the mean of a decimal(18,6) column, rounded half away from zero once, from the exact sum and count."""
+    total, n = F.sum(c), F.count(c).cast("decimal(19,0)")
+    units = (F.abs(total) * 1_000_000).cast("decimal(38,0)")
+    step = n * (2 * 10 ** (6 - scale))  # twice the units of one last place, over all values
+    places = F.call_function("div", units * 2 + step / 2, step)
+    return (F.signum(total).cast("decimal(1,0)") * places * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(38,{scale})")

@@ -14,46 +14,34 @@ from cellflow.plans.lake import Lakehouse
 from cellflow.plans.refresh import refresh, stored_silver_at, written_tables
 from cellflow.session import apply_job_conf
 from cellflow.sources.job_state import state_folder
-from cellflow.sources.json_feed import read_json_arrays, read_json_loads, serialize_nested, split_parsed
+from cellflow.sources.json_feed import read_json_feed, serialize_nested, split_parsed
 from cellflow.sources.store import publish, read_stored
 from cellflow.sources.tables import FEED, FEED_COLUMNS, read_feed
 
 
 def _publish_bronze(spark: SparkSession, good: DataFrame, bad: DataFrame, bronze_root: str) -> DataFrame:
-    """Publish the parsed records as the new bronze version and the unparsable lines beside it."""
+    """Publish the parsed records as the new bronze version and the unreadable texts beside it."""
     path = publish(good, bronze_root)
     publish(bad, bronze_root.rstrip("/") + "_rejects")
     return read_stored(spark, path)
 
 
-def ingest_json_lines_from(spark: SparkSession, landing_dir: str, bronze_root: str) -> DataFrame:
-    """Read JSON Lines load folders with the declared feed schema and replace bronze.
+def ingest_json_from(spark: SparkSession, landing_dir: str, bronze_root: str) -> DataFrame:
+    """Read landed JSON documents of any layout with the declared feed schema and replace bronze.
 
-    The new bronze version replaces the previous one for readers
-    (``read_published``); unparsable lines are kept, with their load time,
-    under ``<bronze_root>_rejects``.
+    The new bronze version replaces the previous one for readers (``read_published``). Every
+    record is either in bronze or, if it cannot be read, kept as text with its load time under
+    ``<bronze_root>_rejects``. Large documents are shared by many tasks.
     """
     apply_job_conf(spark)
-    good, bad = split_parsed(read_json_loads(spark, landing_dir))
-    return _publish_bronze(spark, good, bad, bronze_root)
-
-
-def ingest_json_arrays_from(spark: SparkSession, landing_dir: str, bronze_root: str) -> DataFrame:
-    """Read one JSON array document per load and replace bronze.
-
-    Documents are read as text split across tasks between records, so no document
-    has to fit one task. All documents of a folder share one layout: indented, or
-    one element per line.
-    """
-    apply_job_conf(spark)
-    good, bad = split_parsed(read_json_arrays(spark, landing_dir))
+    good, bad = split_parsed(read_json_feed(spark, landing_dir))
     return _publish_bronze(spark, good, bad, bronze_root)
 
 
 def ingest_nested_json_from(spark: SparkSession, landing_dir: str, bronze_root: str) -> DataFrame:
-    """Read JSON Lines whose service lists and payment histories may be nested, store them as text."""
+    """Read JSON documents whose service lists and payment histories may be nested, store them as text."""
     apply_job_conf(spark)
-    good, bad = split_parsed(read_json_loads(spark, landing_dir, nested_as_variant=True))
+    good, bad = split_parsed(read_json_feed(spark, landing_dir, nested_as_variant=True))
     return _publish_bronze(spark, serialize_nested(good).select(*FEED_COLUMNS), bad, bronze_root)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellflow.functions.dates import month_start
-from cellflow.functions.numbers import percent
+from cellflow.functions.numbers import percent, rounded_mean
 from cellflow.functions.payments import is_failed_untrimmed, is_issue_status
 from cellflow.operators.lookups import band_label
 from cellflow.operators.quantiles import exact_median
@@ -282,7 +282,7 @@ def highest_revenue_service_combination(s: Silver, bands: DataFrame, run_ts: dat
     agg = billed.groupBy("service_group_id").agg(
         F.count(F.lit(1)).alias("customer_count"),
         F.round(F.sum("monthly_bill_usd"), 2).cast("decimal(38,2)").alias("total_revenue"),
-        F.round(F.avg("monthly_bill_usd"), 2).cast("decimal(38,2)").alias("avg_revenue_per_user"),
+        rounded_mean(F.col("monthly_bill_usd")).alias("avg_revenue_per_user"),
     )
     return agg.join(group_labels(s), "service_group_id", "left").select(
         "service_group_id", "service_combination", "customer_count", "total_revenue", "avg_revenue_per_user"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellflow.session import warehouse_root
 from cellflow.sources.store import unique_name
-from cellflow.sources.tables import read_table
+from cellflow.sources.tables import table_path
 
 FILE_COLUMNS = ["file_path", "file_size", "file_modification_time"]
 INPUTS_SCHEMA = "folder string, file_path string, file_size bigint, file_modification_time timestamp"
@@ -22,8 +22,9 @@ def source_tag(source_dir: str) -> str:
 
 
 def input_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Path, size and time of every file of an input table."""
-    return read_table(spark, source_dir, name).select(*[f"_metadata.{c}" for c in FILE_COLUMNS]).distinct()
+    """Path, size and time of every file of an input table, from a listing: no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(source_dir, name))
+    return files.select("path", "length", "modificationTime").toDF(*FILE_COLUMNS)
 
 
 def state_folder(spark: SparkSession, kind: str, source_dir: str, name: str) -> str:

@@ -1,10 +1,9 @@
 """Reading the landed customer feed from JSON.
 
-Loads land as folders (JSON Lines) or as one JSON array document per load.
-Both are read with a declared schema -- never inferred -- so a field whose raw
-form mixes numbers and text cannot change type between loads. A load's time
-comes from its folder or file name (``load_ts=YYYYMMDDTHHMMSS``), read from
-each row's source file path.
+Loads land as folders of JSON documents of any layout. They are read with a
+declared schema -- never inferred -- so a field whose raw form mixes numbers and
+text cannot change type between loads. A load's time comes from its folder or
+file name (``load_ts=YYYYMMDDTHHMMSS``), read from each record's source path.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellflow.sources.json_documents import read_records
 from cellflow.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 
 CORRUPT = "_corrupt_record"
@@ -47,60 +47,21 @@ def _read_schema(nested_as_variant: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-def _parsed(lines: DataFrame, text: Column, nested_as_variant: bool = False) -> DataFrame:
-    """Parse one record per row with the declared schema; what does not parse keeps its text."""
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    record = F.from_json(text, _read_schema(nested_as_variant), options)
-    return lines.select(record.alias("r"), load_time_from_path(F.col("_path")).alias("ingestion_timestamp")).select("r.*", "ingestion_timestamp")
-
+def read_json_feed(spark: SparkSession, landing_dir: str, nested_as_variant: bool = False) -> DataFrame:
+    """The records of landed JSON documents, with ``ingestion_timestamp`` from their load folder.
 
-def read_json_loads(spark: SparkSession, landing_dir: str, nested_as_variant: bool = False) -> DataFrame:
-    """Landed JSON Lines with ``ingestion_timestamp`` from their load folder and the raw text of unparsable lines.
-
-    Unparsable lines do not abort the read: they keep their text in
-    ``_corrupt_record``.
+    Documents may have any layout: arrays or plain sequences of objects, on one line, indented
+    or one object per line. What does not parse as a record with the declared schema does not
+    stop the read: it keeps its text in ``_corrupt_record``.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(landing_dir).where(F.trim("value") != "")
-    return _parsed(lines.select("value", F.col("_metadata.file_path").alias("_path")), F.col("value"), nested_as_variant)
-
-
-# Array punctuation around one element on its own line: an opening '[', a
-# trailing ',' or a closing ']', with any indentation.
-_ARRAY_LINE_EDGES = r"^\s*\[?\s*|\s*,?\s*\]?\s*$"
-
-
-def _closing_indent(lines: DataFrame) -> str | None:
-    """The indentation of an indented array's records; None when each record fills one line."""
-    opening = lines.where(F.col("value").rlike(r"^\s*\{\s*$"))
-    return opening.agg(F.min(F.regexp_extract("value", r"^(\s*)", 1))).first()[0]  # nested objects stand deeper
-
-
-def read_json_arrays(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """JSON array documents, indented or with one element per line, read as splittable text.
-
-    The line that closes a record of an indented array, at the records' own indentation,
-    separates the records of the document.
-
-    Text files split across tasks at line boundaries, so a document of any size
-    is parsed by many tasks and never has to fit one task's memory. Each line
-    loses its array punctuation and is parsed with the declared feed schema;
-    lines holding only '[' or ']' are skipped, and a line that does not parse
-    keeps its text in ``_corrupt_record``.
-    """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    indent = _closing_indent(reader.text(landing_dir))
-    value = F.col("value")
-    if indent is not None:
-        reader = reader.option("lineSep", f"\n{indent}}}")
-        body = F.regexp_replace(value, r"^\s*[\[,]?\s*", "")
-        value = F.when(body.startswith("{"), F.concat(body, F.lit("}"))).otherwise(value)
-    lines = reader.text(landing_dir).select(value.alias("value"), F.col("_metadata.file_path").alias("_path"))
-    element = F.regexp_replace(F.col("value"), _ARRAY_LINE_EDGES, "")
-    return _parsed(lines.where(~element.rlike(r"^[\[\],\s]*$")), element)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    record = F.from_json("text", _read_schema(nested_as_variant), options)
+    read = read_records(spark, landing_dir).select("text", record.alias("r"), load_time_from_path(F.col("path")).alias("ingestion_timestamp"))
+    return read.select("r.*", "text", "ingestion_timestamp").withColumn(CORRUPT, F.when(F.col("text").startswith("{"), F.col(CORRUPT)).otherwise(F.col("text"))).drop("text")
 
 
 def split_parsed(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records in feed column order, unparsable lines with their load time)."""
+    """(records in feed column order, other texts with their load time)."""
     good = df.where(F.col(CORRUPT).isNull()).select(*FEED_COLUMNS)
     bad = df.where(F.col(CORRUPT).isNotNull()).select(
         F.col(CORRUPT).alias("raw_line"), "ingestion_timestamp"

@@ -1,13 +1,15 @@
 import json
+import os
+import random
 
 import pytest
-import os
 
 from pyspark.sql import functions as F
 
 from cellflow.jobs import ingest
 from cellflow.operators.dedup import keep_latest
 from cellflow.plans import incremental
+from cellflow.sources.json_documents import read_records
 from cellflow.sources.store import read_published
 from cellflow.sources.tables import FEED_COLUMNS, read_feed
 
@@ -27,7 +29,7 @@ def test_json_lines_round_trip(spark, data_root, scratch):
     _with_load(feed).write.partitionBy("load_ts").option("ignoreNullFields", "false").json(f"{scratch}/landing")
     with open(f"{scratch}/landing/load_ts=20240105T020000/extra.json", "w") as fh:
         fh.write("{not json\n")  # made-up broken line for the test
-    bronze = ingest.ingest_json_lines_from(spark, f"{scratch}/landing", f"{scratch}/bronze")
+    bronze = ingest.ingest_json_from(spark, f"{scratch}/landing", f"{scratch}/bronze")
     assert _same_multiset(bronze, feed)
     rejects = read_published(spark, f"{scratch}/bronze_rejects").collect()
     assert [r.raw_line for r in rejects] == ["{not json"]
@@ -39,7 +41,7 @@ def test_json_array_round_trip(spark, tiny, scratch):
         F.concat(F.lit("[\n  "), F.array_join(F.collect_list("o"), ",\n  "), F.lit("\n]")).alias("value")
     )
     docs.write.partitionBy("load_ts").text(f"{scratch}/landing")
-    bronze = ingest.ingest_json_arrays_from(spark, f"{scratch}/landing", f"{scratch}/bronze")
+    bronze = ingest.ingest_json_from(spark, f"{scratch}/landing", f"{scratch}/bronze")
     assert _same_multiset(bronze, feed)
 
 
@@ -53,12 +55,68 @@ def test_array_records_are_accepted_or_rejected_but_never_lost(spark, scratch, i
     text = json.dumps(records, indent=indent) if indent else "[\n" + ",\n".join(map(json.dumps, records)) + "\n]"
     with open(f"{scratch}/landing/load_ts=20240105T020000/part.json", "w") as fh:
         fh.write(text + "\n")
-    bronze = ingest.ingest_json_arrays_from(spark, f"{scratch}/landing", f"{scratch}/bronze").collect()
+    bronze = ingest.ingest_json_from(spark, f"{scratch}/landing", f"{scratch}/bronze").collect()
     rejects = read_published(spark, f"{scratch}/bronze_rejects").collect()
     assert sorted(r.record_uuid for r in bronze) == [f"r{i}" for i in range(9) if i != 3]
     assert len(rejects) == 1 and "not a number" in rejects[0].raw_line
 
 
+def _random_value(rng, deep=0):
+    """Made-up JSON values full of braces, quotes and backslashes."""
+    text = lambda: "".join(rng.choice('{}[],:"\\ ab\né') for _ in range(rng.randrange(12)))
+    if deep > 2 or rng.random() < 0.6:
+        return rng.choice([text(), rng.randrange(99), None, True])
+    return {text(): _random_value(rng, deep + 1) for _ in range(rng.randrange(4))} if rng.random() < 0.5 else [_random_value(rng, deep + 1) for _ in range(rng.randrange(4))]
+
+
+def _random_document(rng, records):
+    """The records in a random layout: any indentation, an array or not, extra white space and line breaks."""
+    texts = [json.dumps(r, indent=rng.choice([None, None, 0, 1, 4]), ensure_ascii=rng.random() < 0.5) for r in records]
+    space = lambda: "".join(rng.choice(" \n\t") for _ in range(rng.randrange(4)))
+    if rng.random() < 0.3:
+        return rng.choice(["\n", "", " \n"]).join(texts) + space()
+    return space() + "[" + space() + (space() + "," + space()).join(texts) + space() + "]" + space()
+
+
+def test_records_of_random_layouts_in_many_splits(spark, scratch):
+    rng = random.Random(11)
+    expected = []
+    for i in range(20):
+        records = [{"id": f"{i}-{k}", "more": _random_value(rng)} for k in range(rng.choice([0, 1, 5, 40, 200]))]
+        expected += map(json.dumps, records)
+        with open(f"{scratch}/{i}.json", "w") as fh:
+            fh.write(_random_document(rng, records))
+    for size in (200, 3_000, 10_000_000):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            texts = [r.text for r in read_records(spark, scratch).collect()]
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert sorted(json.dumps(json.loads(t)) for t in texts) == sorted(expected)
+
+
+@pytest.mark.parametrize("size", [30, 10_000_000])
+def test_unreadable_texts_leave_their_neighbours_alone(spark, scratch, size):
+    """Made-up broken documents: a bare word, a missing brace, an open string, other values between records."""
+    documents = {
+        "bare": '[{"a": 1}, {"a": unknown}, {"a": 2}]',
+        "brace": '{"a": 3}\n{"b": [1, 2\n{"a": 4}\n{"a": 5}\n{"a": 6}\n',
+        "string": '[\n{"a": 7},\n{"b": "x},\n{"a": 8}\n]',
+        "values": '[null, {"a": 9}, 5, {"a": 10} ,"x"]\n',
+        "end": '{"a": 11}{"a": 12}\n{"b": "',
+    }
+    for name, text in documents.items():
+        with open(f"{scratch}/{name}.json", "w") as fh:
+            fh.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        texts = [r.text for r in read_records(spark, scratch).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {t for t in texts if t.startswith('{"a"')} >= {f'{{"a": {i}}}' for i in range(1, 13) if size > 30 or i not in (4, 5)}
+    assert "".join(sorted("".join(texts).replace("\n", ""))).count("b") == 3 and '{"a": unknown}' in texts and "5" in texts
+
+
 def test_nested_fields_stored_as_text(spark, scratch):
     os.makedirs(f"{scratch}/landing/load_ts=20240105T020000")
     # Made-up landed records for the test.
