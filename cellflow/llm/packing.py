@@ -26,6 +26,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW = 2048
@@ -115,9 +116,24 @@ class _Packer:
             self.close(taken, size)
 
 
+class _Encoder:
+    """Ids of whole texts. Where the fast encoding gives up on a very long run of white space, the plain one takes over."""
+
+    def __init__(self, ranks: str, tokenizer: str):
+        self.fast = load_encoding(ranks, {t["content"]: t["id"] for t in json.loads(tokenizer)["added_tokens"]})
+        self._tokenizer, self._plain = tokenizer, None
+
+    def ids(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            self._plain = self._plain or Tokenizer.from_str(self._tokenizer)
+            return self._plain.encode(text, add_special_tokens=False).ids
+
+
 def _pieces(ranks, window: int, smallest: int, step_tokens: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(*ranks.value)
+        encoder = _Encoder(*ranks.value)
         packer = _Packer(TaskContext.get().partitionId(), window, smallest, step_tokens)
         end = np.array([END_ID], "<u4").tobytes()
         doc_ids: list[int | None] = []
@@ -151,7 +167,7 @@ def _pieces(ranks, window: int, smallest: int, step_tokens: int, with_ids: bool)
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 doc_ids.append(doc_id.as_py())
-                ids.append(np.array(encoding.encode(text.as_py() or "", allowed_special="all"), "<u4").tobytes() + end)
+                ids.append(np.array(encoder.ids(text.as_py() or ""), "<u4").tobytes() + end)
                 packer.add(len(ids) - 1, len(ids[-1]) // 4)
                 held += len(ids[-1])
                 if len(ids) >= POOL or held > 64_000_000:
@@ -187,8 +203,7 @@ def pack_documents(
     """
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path) as file, open(os.path.splitext(path)[0] + ".json") as tokenizer:
-        added = {t["content"]: t["id"] for t in json.load(tokenizer)["added_tokens"]}
-        ranks = docs.sparkSession.sparkContext.broadcast((file.read(), added))
+        ranks = docs.sparkSession.sparkContext.broadcast((file.read(), tokenizer.read()))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return docs.mapInArrow(
         _pieces(ranks, window, smallest_tier, step_tokens, with_ids), SCHEMA + ", ids array<int>" * with_ids

@@ -54,3 +54,9 @@ def test_stored_documents_are_packed_without_padding(spark, tiny):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_very_long_runs_of_one_kind(spark):
+    texts = {1: " " * 3_000_000, 2: "\n" * 3_000_000, 3: "x" * 3_000_000, 4: "\u00a0\u2003" * 600_000 + "end"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    _check(pack_documents(docs, with_ids=True).collect(), texts)
