@@ -22,7 +22,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of an odd number modulo 2**64, and of its inverse."""
     global _powers, _inverse_powers
     if len(_powers) < n:
         size = 1 << int(n - 1).bit_length()
@@ -41,7 +42,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     data = np.frombuffer(text.lower(), np.uint8)  # bytes.lower() changes A-Z only
     edge = np.diff(np.concatenate(([True], _IS_SPACE[data], [True])).astype(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
-    powers, inverse = _power_tables(len(data) + 1)
+    powers, inverse = power_tables(len(data) + 1)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], dtype=np.uint64)))
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 

@@ -12,28 +12,36 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellflow.llm.shingles import mix, power_tables
 from cellflow.llm.store import stored
 
 THRESHOLD = 0.7
 COMMON = 20_000  # a word in one of so many clean documents is common enough to crowd a term
 MIN_PLACES = 4
+SAMPLE = 50_000  # labelled documents of each kind from which terms are learned
 CROWDED = 3  # common words near a term from which on only its exact spelling counts
+LONGEST = 200  # letters of a term up to which misspellings are looked for
 WINDOW = 6  # words on either side that count as context
 REPORTING = frozenset("said says say called calls word words term quote quoted wrote dit disait mot sagte nannte wort dijo llamó palabra".split())
 ADDRESS = frozenset("you your youre yourself du dein dich ihr tu tes ton vous votre tú tus eres usted".split())
 QUOTES = "\"“”„«»‚‘"
 
+POWERS, INVERSE_POWERS = power_tables(LONGEST + 4)
+
 EDGES = QUOTES + ".,;:!?…()[]{}<>'`´’-–—/\\|"
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CHUNK = re.compile(r"\S+")
+_SHORT_WORDS = r"[\x{2E80}-\x{9FFF}\x{AC00}-\x{D7AF}\x{20000}-\x{3FFFF}]"  # scripts that write words in one or two characters
 _cached = 300_000
 
 
@@ -56,6 +64,45 @@ def _shortened(word: str, errors: int) -> set[str]:
     return found
 
 
+class _Screen:
+    """Tells for many words at once which ones could be near a term.
+
+    Near words are alike once a few letters are left out of each. All ways to leave letters
+    out are hashed together, from running sums over the letters. Equal hashes of different
+    letters only let a word through that is then compared in full.
+    """
+
+    def __init__(self, shortened: set[str]):
+        self.seen = np.zeros(1 << 24, bool)
+        for _, sums in self._running(shortened):
+            self.seen[self._place(sums[:, -1])] = True
+
+    @staticmethod
+    def _place(sums: np.ndarray) -> np.ndarray:
+        return mix(sums) >> np.uint64(40)
+
+    @staticmethod
+    def _running(words: Iterable[str]) -> Iterator[tuple[list[str], np.ndarray]]:
+        by_length = defaultdict(list)
+        for word in words:
+            by_length[len(word)].append(word)
+        for n, alike in by_length.items():
+            letters = np.array(alike, f"<U{max(1, n)}").view(np.uint32).reshape(len(alike), -1)[:, :n]
+            values = mix(letters.astype(np.uint64) + np.uint64(1)) * POWERS[:n]
+            yield alike, np.concatenate([np.zeros((len(alike), 1), np.uint64), np.cumsum(values, axis=1, dtype=np.uint64)], axis=1)
+
+    def impossible(self, words: Iterable[str]) -> Iterator[str]:
+        for alike, sums in self._running(words):
+            n, once, twice = sums.shape[1] - 1, INVERSE_POWERS[1], INVERSE_POWERS[2]
+            errors, near = edits_allowed(n), self.seen[self._place(sums[:, n])]
+            for i in range(n if errors else 0):
+                near |= self.seen[self._place(sums[:, i] + (sums[:, n] - sums[:, i + 1]) * once)]
+                for j in range(i + 1, n if errors > 1 else 0):
+                    left = sums[:, i] + (sums[:, j] - sums[:, i + 1]) * once + (sums[:, n] - sums[:, j + 1]) * twice
+                    near |= self.seen[self._place(left)]
+            yield from (word for word, may in zip(alike, near.tolist()) if not may)
+
+
 class Lexicon:
     """Terms in a trie, matched through the Levenshtein automaton of a word.
 
@@ -66,6 +113,9 @@ class Lexicon:
     def __init__(self, terms: dict[str, float], ordinary: frozenset[str] = frozenset(), exact: frozenset[str] = frozenset()):
         self.terms, self.ordinary, self.exact = terms, ordinary, exact
         self._shortened: set[str] | None = None
+        self._screen: _Screen | None = None
+        self._misspelled = [t for t in terms if len(t) <= LONGEST]
+        self._longest = max(map(len, self._misspelled), default=0) + 2  # longer words have more errors than allowed
         self.root: dict = {}
         for term in terms:
             node = self.root
@@ -114,7 +164,7 @@ class Lexicon:
         if word in self.terms:
             return self.terms[word], word, 0
         errors = edits_allowed(len(word))
-        if not errors or len(word) > 40 or word in self.ordinary:
+        if not errors or len(word) > self._longest or word in self.ordinary:
             return None
         if word not in self._known:
             if len(self._known) > _cached:
@@ -123,11 +173,23 @@ class Lexicon:
             self._known[word] = max(((self.terms[t] * 0.92**d, t, d) for d, t in near if t not in self.exact), default=None)
         return self._known[word]
 
+    def prepare(self, words: set[str]) -> None:
+        """Remember which of many words no term is near, so that ``match`` need not compare them."""
+        if len(self._known) > _cached:
+            self._known.clear()
+        new = [w for w in words if w not in self._known and 5 <= len(w) <= self._longest]
+        if new and self.terms:
+            self._screen = self._screen or _Screen(self._all_shortened())
+            self._known.update(dict.fromkeys(self._screen.impossible(new)))
+
+    def _all_shortened(self) -> set[str]:
+        if self._shortened is None:
+            self._shortened = {s for t in self._misspelled for s in _shortened(t, edits_allowed(len(t) + 2))}
+        return self._shortened
+
     def _may_be_near(self, word: str, errors: int) -> bool:
         """False only if no term is within ``errors``: near words are alike once as many letters are left out of each."""
-        if self._shortened is None:
-            self._shortened = {s for t in self.terms for s in _shortened(t, edits_allowed(len(t) + 2))}
-        return not self._shortened.isdisjoint(_shortened(word, errors))
+        return not self._all_shortened().isdisjoint(_shortened(word, errors))
 
 
 def _quoted(text: str, start: int, end: int) -> bool:
@@ -138,8 +200,20 @@ def _quoted(text: str, start: int, end: int) -> bool:
 def toxicity(text: str | None, lexicon: Lexicon) -> tuple[float, list[str]]:
     """(score from 0 to 1, matched words) of one text."""
     text = (text or "").lower()
-    words = _WORD.findall(text)
-    mixed = {w for w in _mixed_words(text) if lexicon.match(w)}
+    return _scored(text, _WORD.findall(text), _mixed_words(text), lexicon)
+
+
+def toxicities(texts: Iterable[str | None], lexicon: Lexicon) -> Iterator[tuple[float, list[str]]]:
+    """``toxicity`` of many texts; their words are compared with the lexicon together."""
+    texts = iter(texts)
+    while some := list(islice(texts, 100)):
+        read = [(t, _WORD.findall(t), _mixed_words(t)) for t in ((t or "").lower() for t in some)]
+        lexicon.prepare({w for _, words, mixed in read for w in (*words, *mixed)})
+        yield from (_scored(*r, lexicon) for r in read)
+
+
+def _scored(text: str, words: list[str], mixed: set[str], lexicon: Lexicon) -> tuple[float, list[str]]:
+    mixed = {w for w in mixed if lexicon.match(w)}
     hits = {w: m for w in {*words, *mixed} if (m := lexicon.match(w))}
     if not hits:
         return 0.0, []
@@ -200,17 +274,23 @@ def _word_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield counted(counts)
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
     """Learn terms from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     A term occurs after at least ``MIN_PLACES`` different words in toxic texts, too often to
     be chance at the share of toxic texts, and at most rarely in clean texts. Words of clean
     texts that differ from a term by a few letters are ordinary words. All words are counted
     and compared in Spark; only terms and the ordinary words near them reach the driver.
+
+    At most ``sample`` toxic and ``sample`` clean documents are learned from, chosen by the
+    hash of their doc_id, so that their labels can be sent to every task at any size.
     """
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    shares = {r["toxic"]: r["count"] for r in docs.select("doc_id").join(labels, "doc_id").groupBy("toxic").count().collect()}
+    labels = stored(labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "labels")
+    chosen = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
+    labels = stored(chosen[0].union(chosen[1]), "labels")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    shares = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     toxic, clean = shares.get(1, 0), shares.get(0, 0)
     if not toxic:
         return Lexicon({})
@@ -220,7 +300,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     words = places.join(documents, "word", "full").na.fill(0, ["places", "documents"])
     n = F.col("places") + 0.5
     words = stored(words.withColumn("share", n / (n + F.col("documents") * (toxic / max(1, clean) * 4) + 0.5)), "words")
-    chosen = words.where((F.col("places") >= least) & (F.length("word") > 2) & (F.col("share") >= 0.8))
+    chosen = words.where((F.col("places") >= least) & ((F.length("word") > 2) | F.col("word").rlike(_SHORT_WORDS)) & (F.col("share") >= 0.8))
     terms = {r["word"]: min(0.97, r["share"]) for r in chosen.select("word", "share").collect()}
     lexicon = Lexicon(terms)
 
@@ -244,7 +324,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = [toxicity(t.as_py(), lexicon) for t in batch.column(1)]
+            scored = list(toxicities((t.as_py() for t in batch.column(1)), lexicon))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s for s, _ in scored], pa.float64()), pa.array([int(s >= THRESHOLD) for s, _ in scored], pa.int32()), pa.array([m for _, m in scored], pa.list_(pa.string()))],
                 names=["doc_id", "score", "predicted", "matches"],
@@ -260,6 +340,6 @@ def without_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([toxicity(t.as_py(), lexicon)[0] < THRESHOLD for t in batch.column(at)], pa.bool_()))
+            yield batch.filter(pa.array([score < THRESHOLD for score, _ in toxicities((t.as_py() for t in batch.column(at)), lexicon)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
