@@ -13,17 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellflow.llm.bitmaps import with_possible
 from cellflow.llm.store import stored
 
 BEGINNING = 256  # characters that are hashed first
-SLOTS = 1 << 27  # bits of the bitmap: 16 MB at most
-PAGE = 1 << 15  # bits per row of the bitmap
-
-
-def _is_set(bits: Column, at: Column) -> Column:
-    """Whether bit ``at`` of a bitmap is set; false without a bitmap."""
-    byte = F.conv(F.hex(F.substring(bits, (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte.cast("long"), (at % 8).cast("int")) == 1, F.lit(False))
 
 
 def exact_duplicates(docs: DataFrame, **more: Column) -> DataFrame:
@@ -42,15 +35,13 @@ def exact_duplicates(docs: DataFrame, **more: Column) -> DataFrame:
     length, beginning = F.octet_length(text), F.xxhash64(F.substring(text, 1, BEGINNING))
     repeated = docs.select(length.alias("length"), beginning.alias("beginning")).groupBy("length", "beginning").count().where("count > 1")
 
-    slot = F.pmod(F.xxhash64("length", "beginning"), F.lit(SLOTS))
-    pages = repeated.select(slot.alias("slot")).groupBy(F.expr(f"slot div {PAGE}").alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % PAGE).alias("bits"))
-
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), length.alias("length"), beginning.alias("beginning"), *(c.alias(n) for n, c in more.items()))
-    rows = rows.withColumn("slot", slot).withColumn("page", F.expr(f"slot div {PAGE}")).join(F.broadcast(pages), "page", "left")
-    digest = F.when(_is_set(F.col("bits"), F.col("slot") % PAGE), F.sha2("text", 256))
+    digest = F.when(F.col("shared"), F.sha2("text", 256))
+    rows = with_possible(rows, repeated, ["length", "beginning"], "shared")
     rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", digest.alias("digest"), *more), "text_marks")
 
     groups = rows.where("digest is not null").groupBy("digest").agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row")).alias("keep"))
+    groups = stored(groups, "text_groups")  # read from a table, so that the join can split a group that holds many rows
     grouped = rows.where("digest is not null").join(groups, "digest").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), *more
     )
