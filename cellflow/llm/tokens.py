@@ -11,12 +11,12 @@ import pyarrow.compute as pc
 PART_BYTES = 16_000_000  # text handled in one go
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of one column stay near ``PART_BYTES`` together; no text is cut."""
+def in_parts(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of one column stay near ``size`` bytes together; no text is cut."""
     for batch in batches:
         if batch.num_rows:
             sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64)
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_BYTES)) + 1
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
             for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
                 yield batch.slice(start, end - start)
 
