@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOT_BITS = 27  # 16 MB at most
+SLOT_BITS = 25  # 4 MB at most
 PAGE = 1 << 15  # bits per row of a bitmap
 
 
 def bitmap_pages(slots: DataFrame) -> DataFrame:
-    """(page, bits) of the numbers below ``2**SLOT_BITS`` in the column ``slot``."""
+    """(page, bits) of the numbers in the column ``slot``."""
     return slots.groupBy(F.expr(f"slot div {PAGE}").alias("page")).agg(F.bitmap_construct_agg((F.col("slot") % PAGE).cast("long")).alias("bits"))
 
 

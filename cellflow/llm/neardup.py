@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellflow.llm.bitmaps import free_name, rows_in, rows_not_in
 from cellflow.llm.components import components
 from cellflow.llm.shingles import mix, shingle_set
 from cellflow.llm.store import stored
@@ -93,8 +94,8 @@ def _sketches(width: int, symbols: int):
                     signs.append(None)
                     keys.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(signs, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_id", "sign", "keys"],
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(signs, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "text_id", "n_shingles", "set_id", "sign", "keys"],
             )
 
     return run
@@ -214,35 +215,53 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     words count as one shingle. Rows without a doc_id stand alone: their component_id is
     null and they are kept. Repeated rows fall into one component. An empty table gives no rows.
     """
+    grouped = _groups(docs, width, similarity)
+    first = F.col("first.doc_id")
+    return grouped.select(
+        "doc_id",
+        "n_shingles",
+        F.when(F.col("doc_id").isNotNull(), F.coalesce(first, "doc_id")).alias("component_id"),
+        F.coalesce(F.col("doc_id") == F.coalesce(first, "doc_id"), F.lit(True)).alias("kept"),
+    )
+
+
+def _groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """(doc_id, text_id, n_shingles, first) of every row, where ``first`` is the row of its group with the smallest doc_id and text_id.
+
+    Equal texts have the same text_id. Rows without shingles have no group and no ``first``.
+    """
     percent, chunks = round(similarity * 100), chunk_count(similarity)
     symbols = chunks * CHUNK
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _text_id())
     marks = stored(
-        docs.mapInArrow(_sketches(width, symbols), "doc_id long, n_shingles long, set_id long, sign binary, keys array<long>"), "marks"
+        docs.mapInArrow(_sketches(width, symbols), "doc_id long, text_id long, n_shingles long, set_id long, sign binary, keys array<long>"), "marks"
     )
     linked = _linked_sets(docs, marks, width, percent, widest_distance(similarity, symbols))
 
-    grouped = marks.select("doc_id", "n_shingles", "set_id").join(linked, F.col("set_id") == F.col("node"), "left")
-    grouped = grouped.withColumn("group", F.coalesce("component", "set_id"))
-    first = grouped.where("group is not null and doc_id is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
-    return grouped.join(first, "group", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("first", "doc_id"), F.lit(True)).alias("kept"),
-    )
+    grouped = marks.select("doc_id", "text_id", "n_shingles", "set_id").join(linked, F.col("set_id") == F.col("node"), "left")
+    grouped = stored(grouped.select("doc_id", "text_id", "n_shingles", F.coalesce("component", "set_id").alias("group")), "grouped")
+    first = grouped.where("group is not null and doc_id is not null").groupBy("group").agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
+    return grouped.join(stored(first, "first"), "group", "left")  # both sides are tables, so that the join can split large groups
+
+
+def _text_id():
+    return F.xxhash64(F.col("text").cast("string")).alias("text_id")
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest doc_id.
+    """Keep one row of each group of near duplicates: one with the smallest doc_id.
 
-    All columns are kept. Of rows that repeat a kept doc_id one stays; rows without a doc_id all stay.
+    All columns are kept. Different texts that share a doc_id are judged separately. Of rows
+    that repeat both, one stays if any does. Texts without words and rows without a doc_id all stay.
     """
-    kept = near_duplicates(docs, width, similarity).where("kept and doc_id is not null")
-    ids = stored(kept.groupBy("doc_id").count(), "kept")
-    once = docs.join(ids.where("count = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = docs.join(ids.where("count > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.union(repeated).union(docs.where("doc_id is null")).select(docs.columns)
+    grouped = stored(_groups(docs, width, similarity).where("doc_id is not null and first is not null"), "judged")
+    keys = ["doc_id", free_name(docs.columns, "text_id")]
+    stays = F.struct("doc_id", "text_id") == F.col("first")
+    repeated = grouped.where(stays).groupBy("doc_id", "text_id").count().where("count > 1").select("doc_id", "text_id").toDF(*keys)
+    leaving = grouped.where(~stays).select("doc_id", "text_id").distinct().toDF(*keys)
+    rows = docs.withColumn(keys[1], _text_id())
+    once = rows_in(rows, repeated, keys).dropDuplicates(keys)
+    return rows_not_in(rows, leaving.union(repeated), keys).union(once).select(docs.columns)
 
 
 def _linked_sets(docs: DataFrame, marks: DataFrame, width: int, percent: int, farthest: int) -> DataFrame:
@@ -294,7 +313,7 @@ def _unsettled(buckets: DataFrame, linked: DataFrame, farthest: int) -> DataFram
 def _shingles_of(ids: DataFrame, docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """(set_id, shingles) of the given sets, from one of the documents that has each."""
     wanted = ids.join(sets.select("set_id", "wanted"), "set_id")
-    texts = docs.join(wanted.select("wanted").distinct(), F.col("doc_id") == F.col("wanted"), "left_semi")
+    texts = rows_in(docs.select("doc_id", "text"), wanted.select(F.col("wanted").alias("doc_id")).distinct(), ["doc_id"])
     full = texts.mapInArrow(_full_sets(width), "wanted long, set_id long, shingles array<long>")
     return stored(full.join(wanted, ["wanted", "set_id"], "left_semi").dropDuplicates(["set_id"]).select("set_id", "shingles"), "shingles")
 

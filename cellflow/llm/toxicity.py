@@ -206,7 +206,7 @@ def toxicity(text: str | None, lexicon: Lexicon) -> tuple[float, list[str]]:
 def toxicities(texts: Iterable[str | None], lexicon: Lexicon) -> Iterator[tuple[float, list[str]]]:
     """``toxicity`` of many texts; their words are compared with the lexicon together."""
     texts = iter(texts)
-    while some := list(islice(texts, 100)):
+    while some := list(islice(texts, 50)):
         read = [(t, _WORD.findall(t), _mixed_words(t)) for t in ((t or "").lower() for t in some)]
         lexicon.prepare({w for _, words, mixed in read for w in (*words, *mixed)})
         yield from (_scored(*r, lexicon) for r in read)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cellflow.llm.neardup import near_duplicates
+from cellflow.llm.neardup import near_duplicates, without_near_duplicates
 
 
 def _shingles(text, width):
@@ -84,3 +84,15 @@ def test_missing_ids_and_empty_tables(spark):
     got = sorted((str(r.doc_id), str(r.component_id), r.kept) for r in near_duplicates(docs, 3).collect())
     assert got == [("3", "3", True), ("None", "None", True), ("None", "None", True)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_are_judged_separately(spark):
+    """Made-up texts: copies, near copies and unrelated texts under repeated ids."""
+    texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcd"}
+    rows = [(9, "a"), (9, "b"), (3, "c"), (5, "c"), (5, "d"), (5, "d"), (7, "a"), (None, "a"), (11, "c+"), (2, ""), (2, "")]
+    text = lambda name: texts[name[0]] + " more" * (len(name) > 1) if name else ""
+    docs = spark.createDataFrame([(i, text(name), name, "x") for i, name in rows], "doc_id int, text string, text_id string, possible string")
+    kept = without_near_duplicates(docs.repartition(3))
+    assert kept.columns == docs.columns
+    expected = [(9, "b"), (3, "c"), (5, "d"), (7, "a"), (None, "a"), (2, ""), (2, "")]
+    assert sorted(((r.doc_id, r.text_id) for r in kept.collect()), key=repr) == sorted(expected, key=repr)
