@@ -1,7 +1,8 @@
 """Engagement log read as a stream.
 
 A resent session repeats its whole row, so a batch is compared with the stored
-sessions of the same start days only. No session is too late: the stored session
+sessions of the same start days only. Their ids are stored in order of the day, so
+that files of other days are skipped. No session is too late: the stored session
 ids, not a watermark, tell which ones were seen.
 
 Daily counts are additive, so each batch stores its partial counts and the
@@ -42,13 +43,16 @@ VIEWER_SCHEMA = T.StructType(
 def new_sessions(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
     """The batch's sessions, each once, that no earlier batch has stored."""
     batch = batch.dropDuplicates(["session_id"]).withColumn("_day", utc_day(F.col("started_at")))
-    seen = read_batches(batch.sparkSession, seen_path, SEEN_SCHEMA, before=batch_id)
+    days = [r[0] for r in batch.select("_day").distinct().collect()]  # at most one per calendar day
+    touched = F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() if None in days else F.lit(False))
+    seen = read_batches(batch.sparkSession, seen_path, SEEN_SCHEMA, before=batch_id).where(touched)
     same = F.col("_day").eqNullSafe(F.col("day")) & batch["session_id"].eqNullSafe(seen["session_id"])
     return batch.join(seen, same, "left_anti").drop("_day")
 
 
 def _seen(sessions: DataFrame) -> DataFrame:
-    return sessions.select("session_id", utc_day(F.col("started_at")).alias("day"))
+    """Session ids with their start days; each file holds few days, and a busy day takes several files."""
+    return sessions.select("session_id", utc_day(F.col("started_at")).alias("day")).repartitionByRange("day", "session_id")
 
 
 def _write_new(out_root: str, targets: dict):

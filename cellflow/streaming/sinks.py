@@ -22,6 +22,8 @@ from cellflow.sources.store import append_rows
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
 COMMIT_SCHEMA = "batch_id long, attempt string, committed_at timestamp"
+BATCH_BYTES_CONF = "spark.cellflow.stream.batchBytes"
+BATCH_BYTES = 32 << 30
 
 
 def batch_writer(targets: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
@@ -72,10 +74,16 @@ def file_stream(
     schema: T.StructType,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A Parquet file stream over ``folder`` (a path or pattern) in file order, ``files_per_batch`` files per micro-batch."""
+    """A Parquet file stream over ``folder`` (a path or pattern) in file order.
+
+    A micro-batch takes ``files_per_batch`` files or, by default, files of up to
+    ``spark.cellflow.stream.batchBytes`` bytes together (at least one file).
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_CONF, str(BATCH_BYTES)))
     return reader.parquet(folder)
 
 

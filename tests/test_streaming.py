@@ -1,4 +1,5 @@
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from cellflow.plans import engagement as batch_engagement
 from cellflow.plans.lake import Lakehouse
 from cellflow.sources.tables import read_feed, read_sessions
 from cellflow.streaming import customer_state, engagement, payment_monitor
+from cellflow.streaming.sinks import BATCH_BYTES_CONF
 
 
 def _write_chunks(df, folder, chunks, key):
@@ -120,3 +122,31 @@ def test_streams_read_tables_stored_as_part_files_in_any_order(spark, tiny, scra
     got = engagement.run_dedup_append(spark, streams.stream_path(scratch, "engagement_sessions"), f"{scratch}/out", files_per_batch=1)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in batch_engagement.dedup_sessions(sessions).collect())
     assert streams.streaming_customer_latest_state(spark, scratch).count() == feed.where("customer_id is not null").select("customer_id").distinct().count()
+
+
+def test_backlog_is_read_in_batches_of_bounded_size(spark, tiny, scratch):
+    sessions = read_sessions(spark, tiny)
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    _write_in_arrival_order(sessions, src, 4)
+    spark.conf.set(BATCH_BYTES_CONF, "1000")  # less than any file
+    try:
+        table = engagement.run_dedup_append(spark, src, out)
+    finally:
+        spark.conf.unset(BATCH_BYTES_CONF)
+    assert spark.read.parquet(f"{out}/seen/_commits").count() == 4
+    assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in batch_engagement.dedup_sessions(sessions).collect())
+
+
+def test_only_stored_sessions_of_the_same_days_are_read(spark, tiny, scratch):
+    sessions = read_sessions(spark, tiny)
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    _write_in_arrival_order(sessions, src, 2)
+    engagement.run_dedup_append(spark, src, out)
+    day = sessions.select(F.min("started_at")).first()[0].date()
+    again = sessions.where(F.to_date("started_at") == day)
+    new = engagement.new_sessions(again, 99, f"{out}/seen")
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*day[^\]]*" + str(day), plan)
+    assert again.count() > 0 and new.count() == 0
+    undated = again.limit(1).withColumn("started_at", F.lit(None).cast(again.schema["started_at"].dataType))
+    assert engagement.new_sessions(undated, 99, f"{out}/seen").count() == 1
