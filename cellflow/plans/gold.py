@@ -4,6 +4,10 @@ Each report is a function ``(silver, score_bands, run_ts) -> DataFrame`` that
 returns the report's rows unsorted; ``REPORT_ORDER`` holds the order a reader
 of the report expects, applied when the stored report is read back.
 
+Most reports count customers or their bills per some columns. They take these
+figures from ``tally``, which groups the customers or, where many reports are built
+together, adds up one stored summary that a single scan of the customers gave.
+
 Plan notes: dimension tables (locations, devices, services, service groups)
 are vocabularies far smaller than the customer fact, so adaptive execution
 turns their joins into broadcast joins from runtime sizes. Reports over the
@@ -97,80 +101,134 @@ def _stamp(df: DataFrame, run_ts: datetime) -> DataFrame:
     return df.withColumn("report_generated_at", F.lit(run_ts))
 
 
-def _with_location(s: Silver) -> DataFrame:
-    return s.customers.join(s.locations.select("location_id", "city", "country"), "location_id")
+# The columns by which the stored summary counts customers. A report can use a set that has more columns.
+SUMMARY_SETS = (
+    ("status",),
+    ("credit_score",),
+    ("country", "city"),
+    ("age", "plan_type"),
+    ("month", "operator"),
+    ("device_brand", "plan_type"),
+    ("age", "country", "operator"),
+    ("device_brand", "country", "operator"),
+)
+PLACE, DEVICE = {"country", "city"}, {"device_brand"}
+FIGURES = ("customers", "billed", "revenue")
+
+
+def _described(s: Silver, keys: set[str], how: str = "inner") -> DataFrame:
+    """Customers with the columns that ``keys`` name; an inner join leaves out those without a known place or device."""
+    rows = s.customers.withColumns({"status": F.lower("status"), "month": month_start(F.col("registration_date"))})
+    if keys & PLACE:
+        rows = rows.join(s.locations.select("location_id", "city", "country", F.lit(True).alias("has_place")), "location_id", how)
+    if keys & DEVICE:
+        rows = rows.join(s.devices.select("device_id", "device_brand", F.lit(True).alias("has_device")), "device_id", how)
+    return rows
+
+
+def _known(keys: set[str]) -> list[str]:
+    """The marks that customers counted by ``keys`` must have."""
+    return ["has_place"] * bool(keys & PLACE) + ["has_device"] * bool(keys & DEVICE)
+
+
+def _figures() -> list[Column]:
+    bill = F.col("monthly_bill_usd")
+    return [c.alias(n) for c, n in zip((F.count(F.lit(1)), F.count(bill), F.sum(bill)), FIGURES)]
+
+
+def customer_summary(s: Silver) -> DataFrame:
+    """Customers, customers with a bill and exact revenue for each of ``SUMMARY_SETS``, from one scan.
+
+    ``keys`` names the set of a row, such as ``age,plan_type``; columns of other sets are NULL.
+    Its size depends on how many places, brands and ages there are, not on the customers.
+    """
+    columns = list(dict.fromkeys(c for keys in SUMMARY_SETS for c in keys)) + ["has_place", "has_device"]
+    sets = {",".join(keys): [*keys, *_known(set(keys))] for keys in SUMMARY_SETS}
+    left_out = {name: int("".join("01"[c not in used] for c in columns), 2) for name, used in sets.items()}
+    grouped = _described(s, PLACE | DEVICE, "left").groupingSets([[F.col(c) for c in used] for used in sets.values()], *columns)
+    name = F.coalesce(*(F.when(F.col("_set") == number, F.lit(name)) for name, number in left_out.items()))
+    return grouped.agg(F.grouping_id().alias("_set"), *_figures()).withColumn("keys", name).drop("_set")
+
+
+def tally(s: Silver, *keys: str) -> DataFrame:
+    """Customers, customers with a bill and exact revenue (NULL without bills) per ``keys``.
+
+    Customers without a known place or device are left out where ``keys`` ask for one.
+    """
+    if s.summary is None:
+        return _described(s, set(keys)).groupBy(*keys).agg(*_figures())
+    used = next(own for own in SUMMARY_SETS if set(keys) <= set(own) and _known(set(own)) == _known(set(keys)))
+    rows = s.summary.where(F.col("keys") == ",".join(used))
+    for mark in _known(set(keys)):
+        rows = rows.where(mark)
+    return rows.groupBy(*keys).agg(*(F.sum(c).cast(s.summary.schema[c].dataType).alias(c) for c in FIGURES))
+
 
+def _mean_bill(revenue: Column, billed: Column) -> Column:
+    """The exact sum divided by the count, in double precision."""
+    return revenue.cast("double") / billed
 
-def _with_device(s: Silver) -> DataFrame:
-    return s.customers.join(s.devices.select("device_id", "device_brand", "device_model"), "device_id")
+
+def _counted(s: Silver, name: str, *keys: str) -> DataFrame:
+    return tally(s, *keys).select(*keys, F.col("customers").alias(name))
 
 
 def arpu_by_plan_type(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
     """Mean monthly bill per plan type over customers with a bill."""
-    billed = s.customers.where(F.col("monthly_bill_usd").isNotNull())
-    return _stamp(billed.groupBy("plan_type").agg(exact_mean("monthly_bill_usd").alias("arpu")), run_ts)
+    billed = tally(s, "plan_type").where("billed > 0")
+    return _stamp(billed.select("plan_type", _mean_bill(F.col("revenue"), F.col("billed")).alias("arpu")), run_ts)
 
 
 def revenue_by_location(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
     """Exact sum of bills per (country, city)."""
-    billed = _with_location(s).where(F.col("monthly_bill_usd").isNotNull())
-    out = billed.groupBy("country", "city").agg(F.sum("monthly_bill_usd").alias("total_revenue"))
-    return _stamp(out, run_ts)
+    billed = tally(s, "country", "city").where("billed > 0")
+    return _stamp(billed.select("country", "city", F.col("revenue").alias("total_revenue")), run_ts)
 
 
 def highest_revenue_segment(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
     """Count, exact total and mean bill per age band, for customers with age and bill."""
-    rows = s.customers.where(F.col("age").isNotNull() & F.col("monthly_bill_usd").isNotNull())
-    banded = rows.withColumn("age_segment", band_label(F.col("age"), bands, "age_segment"))
+    ages = tally(s, "age").where("age is not null and billed > 0")
+    banded = ages.withColumn("age_segment", band_label(F.col("age"), bands, "age_segment"))
     out = banded.groupBy("age_segment").agg(
-        F.count(F.lit(1)).alias("customer_count"),
-        F.sum("monthly_bill_usd").alias("total_revenue"),
-        exact_mean("monthly_bill_usd").alias("avg_revenue_per_user"),
+        F.sum("billed").alias("customer_count"),
+        F.sum("revenue").cast(ages.schema["revenue"].dataType).alias("total_revenue"),
+        _mean_bill(F.sum("revenue"), F.sum("billed")).alias("avg_revenue_per_user"),
     )
     return _stamp(out, run_ts)
 
 
 def customer_distribution_by_location(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
-    out = _with_location(s).groupBy("country", "city").agg(F.count(F.lit(1)).alias("customer_count"))
-    return _stamp(out, run_ts)
+    return _stamp(_counted(s, "customer_count", "country", "city"), run_ts)
 
 
 def age_distribution_by_plan(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
-    out = s.customers.groupBy("age", "plan_type").agg(F.count(F.lit(1)).alias("customer_count"))
-    return _stamp(out, run_ts)
+    return _stamp(_counted(s, "customer_count", "age", "plan_type"), run_ts)
 
 
 def age_distribution_by_country_operator(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
-    out = _with_location(s).groupBy("age", "country", "operator").agg(F.count(F.lit(1)).alias("customer_count"))
-    return _stamp(out, run_ts)
+    return _stamp(_counted(s, "customer_count", "age", "country", "operator"), run_ts)
 
 
 def distribution_by_operator(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
-    out = s.customers.groupBy("operator").agg(F.count(F.lit(1)).alias("customer_count"))
-    return _stamp(out, run_ts)
+    return _stamp(_counted(s, "customer_count", "operator"), run_ts)
 
 
 def credit_score_segmentation(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
     """Customers per credit band; scores of 850 or more and unknown scores share the last band."""
-    banded = s.customers.withColumn("credit_segment", band_label(F.col("credit_score"), bands, "credit_segment"))
-    out = banded.groupBy("credit_segment").agg(F.count(F.lit(1)).alias("customer_count"))
-    return _stamp(out, run_ts)
+    banded = tally(s, "credit_score").withColumn("credit_segment", band_label(F.col("credit_score"), bands, "credit_segment"))
+    return _stamp(banded.groupBy("credit_segment").agg(F.sum("customers").alias("customer_count")), run_ts)
 
 
 def popular_device_brands(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
-    out = _with_device(s).groupBy("device_brand").agg(F.count(F.lit(1)).alias("device_count"))
-    return _stamp(out, run_ts)
+    return _stamp(_counted(s, "device_count", "device_brand"), run_ts)
 
 
 def device_brand_preference_by_country_operator(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
-    joined = _with_device(s).join(s.locations.select("location_id", "country"), "location_id")
-    out = joined.groupBy("device_brand", "country", "operator").agg(F.count(F.lit(1)).alias("device_count"))
-    return _stamp(out, run_ts)
+    return _stamp(_counted(s, "device_count", "device_brand", "country", "operator"), run_ts)
 
 
 def device_brand_preference_by_plan_type(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
-    out = _with_device(s).groupBy("device_brand", "plan_type").agg(F.count(F.lit(1)).alias("device_count"))
-    return _stamp(out, run_ts)
+    return _stamp(_counted(s, "device_count", "device_brand", "plan_type"), run_ts)
 
 
 def customers_per_group(s: Silver) -> DataFrame:
@@ -250,27 +308,17 @@ def credit_score_payments_correlation(s: Silver, bands: DataFrame, run_ts: datet
 
 
 def new_customers_over_time(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
-    registered = s.customers.where(F.col("registration_date").isNotNull())
-    out = registered.groupBy(month_start(F.col("registration_date")).alias("month")).agg(
-        F.count(F.lit(1)).alias("new_customers")
-    )
-    return _stamp(out, run_ts)
+    return _stamp(_counted(s, "new_customers", "month").where("month is not null"), run_ts)
 
 
 def customer_acquisition_by_operator(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
-    registered = s.customers.where(F.col("registration_date").isNotNull())
-    out = registered.groupBy(month_start(F.col("registration_date")).alias("month"), "operator").agg(
-        F.count(F.lit(1)).alias("new_customers")
-    )
-    return _stamp(out, run_ts)
+    return _stamp(_counted(s, "new_customers", "month", "operator").where("month is not null"), run_ts)
 
 
 def customer_status_distribution(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:
     """Count and share (2 places, from the exact quotient) of customers per lower-cased status."""
-    total = s.customers.select(F.count(F.lit(1))).scalar()
-    counted = s.customers.groupBy(F.lower("status").alias("status")).agg(F.count(F.lit(1)).alias("count"))
-    out = counted.withColumn("percentage", percent(F.col("count"), total))
-    return _stamp(out, run_ts)
+    counted = _counted(s, "count", "status")
+    return _stamp(counted.withColumn("percentage", percent(F.col("count"), counted.select(F.sum("count")).scalar())), run_ts)
 
 
 def highest_revenue_service_combination(s: Silver, bands: DataFrame, run_ts: datetime) -> DataFrame:

@@ -7,6 +7,8 @@ never publishes gold built from a half-written silver layer.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellflow.plans import gold
@@ -36,6 +38,7 @@ def refresh(lake: Lakehouse, layers=LAYERS, bronze: DataFrame | None = None, sil
     if "gold" in layers:
         if silver is None:
             silver = lake.published_silver()
+        silver = replace(silver, summary=lake.store_result(gold.customer_summary(silver), "work", "customer_summary"))
         counts = run_concurrently(
             {name: (lambda n=name: count_rows(lake.build_report(n, silver))) for name in gold.GOLD_REPORTS}
         )

@@ -28,6 +28,7 @@ class Silver:
     service_groups: DataFrame
     customer_map: DataFrame
     payments: DataFrame
+    summary: DataFrame | None = None  # ``gold.customer_summary`` of these customers, where it is stored
 
     def by_name(self) -> dict[str, DataFrame]:
         return dict(

@@ -1,11 +1,13 @@
 """Whole-pipeline invariants over the smallest stored tables and the odd-rows copy."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cellflow.jobs import cleaning, quality
+from cellflow.plans import gold
 from cellflow.plans.lake import Lakehouse
 from cellflow.plans.refresh import refresh
 from cellflow.sources.tables import read_feed
@@ -49,6 +51,29 @@ def test_staging_dedup_matches_pandas(lake):
     assert (merged.ingestion_timestamp == merged.ingestion_timestamp_got).all()
 
 
+def test_reports_from_the_shared_summary_equal_separate_ones(lake):
+    """Also with customers whose place or device is unknown, and with few bills."""
+    s = lake.silver()
+    unknown = F.col("customer_id") % 5 == 0
+    customers = s.customers.withColumns(
+        {
+            "location_id": F.when(~unknown, F.col("location_id")),
+            "device_id": F.when(F.col("customer_id") % 7 == 0, -1).otherwise(F.col("device_id")),
+            "monthly_bill_usd": F.when(F.col("customer_id") % 3 == 0, F.col("monthly_bill_usd")),
+        }
+    )
+    alone = replace(s, customers=lake.store_result(customers, "work", "some_unknown"))
+    together = replace(alone, summary=lake.store_result(gold.customer_summary(alone), "work", "summary"))
+    from_summary = 0
+    for name in gold.GOLD_REPORTS:
+        got, want = (gold.BUILDERS[name](x, lake.refs.score_bands, lake.run_ts) for x in (together, alone))
+        if "some_unknown" not in str(got.inputFiles()):
+            from_summary += 1
+            assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in want.schema]
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), name
+    assert from_summary >= 14
+
+
 def test_refresh_counts(lake):
     written = refresh(lake)
     assert len(written) == 30
