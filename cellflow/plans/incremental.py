@@ -5,7 +5,9 @@ writes whole loads into a new ``commit=<id>`` folder and then appends one row
 per load to the commit log. Readers see only folders named in the log, so a
 stop between the two steps leaves an unrecorded folder that no reader sees,
 and the restart writes those loads again into a fresh folder. No load is lost,
-repeated or half-visible, and nothing is ever deleted. A load that has gained rows since
+repeated or half-visible, and nothing is ever deleted. Small loads share a commit, so that a
+backlog needs few scans of the feed; a load of ``ROWS_PER_COMMIT`` rows or more has its own, so
+that a restart repeats little. A load that has gained rows since
 its commit is committed again as a whole; its last commit counts.
 """
 
@@ -20,6 +22,7 @@ from cellflow.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 
 LOG_SCHEMA = "load_time timestamp_ntz, row_count bigint, commit_no bigint, folder string"
 STATE_COLUMNS = ["record_uuid", "ingestion_timestamp"]
+ROWS_PER_COMMIT = 50_000_000
 COMPACT_EVERY = 16  # commits between full versions of the customer state
 
 
@@ -39,14 +42,22 @@ def committed_loads(spark: SparkSession, log_path: str) -> DataFrame:
     return _all_commits(spark, log_path).groupBy("load_time").agg(last).select("load_time", "last.*")
 
 
-def pending_load_times(feed: DataFrame, log: DataFrame) -> list:
-    """Load times whose rows in the feed are not all in the log, ascending.
+def pending_loads(feed: DataFrame, log: DataFrame, rows_per_commit: int) -> list[list]:
+    """Load times whose rows in the feed are not all in the log, ascending, in one list per commit.
 
-    Only the distinct load times (one per daily load) reach the driver.
+    Loads share a commit while they have at most ``rows_per_commit`` rows together. Only the
+    distinct load times (one per daily load) reach the driver.
     """
     loads = feed.groupBy(F.col("ingestion_timestamp").alias("load_time")).agg(F.count(F.lit(1)).alias("rows"))
     pending = loads.join(log.select("load_time", "row_count"), "load_time", "left").where("row_count is null or rows > row_count")
-    return [r["load_time"] for r in pending.orderBy("load_time").collect()]
+    commits, size = [], rows_per_commit
+    for load in pending.select("load_time", "rows").orderBy("load_time").collect():
+        size += load["rows"]
+        if size > rows_per_commit:
+            commits.append([])
+            size = load["rows"]
+        commits[-1].append(load["load_time"])
+    return commits
 
 
 def _log_commit(counts: DataFrame, commit_no: int, folder: str, log_path: str) -> None:
@@ -59,28 +70,21 @@ def append_loads(
     feed: DataFrame,
     bronze_root: str,
     log_path: str,
-    loads_per_commit: int = 32,
+    rows_per_commit: int = ROWS_PER_COMMIT,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Append pending loads to the bronze table, whole loads per commit; return the commit log."""
     spark = feed.sparkSession
     log = committed_loads(spark, log_path)
     next_commit = (log.select(F.max("commit_no")).first()[0] or 0) + 1
-    pending = pending_load_times(feed, log)
-    commits = 0
-    for start in range(0, len(pending), loads_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        batch_times = pending[start : start + loads_per_commit]
+    for commit_no, load_times in enumerate(pending_loads(feed, log, rows_per_commit)[:max_commits], next_commit):
         folder = unique_name("commit")
         path = f"{bronze_root}/{folder}"
-        feed.where(F.col("ingestion_timestamp").isin(batch_times)).select(*FEED_COLUMNS).write.mode("errorifexists").parquet(path)
+        feed.where(F.col("ingestion_timestamp").isin(load_times)).select(*FEED_COLUMNS).write.mode("errorifexists").parquet(path)
         counts = read_stored(spark, path).groupBy(F.col("ingestion_timestamp").alias("load_time")).agg(
             F.count(F.lit(1)).alias("row_count")
         )
-        _log_commit(counts, next_commit, folder, log_path)
-        next_commit += 1
-        commits += 1
+        _log_commit(counts, commit_no, folder, log_path)
     return committed_loads(spark, log_path)
 
 
@@ -109,7 +113,7 @@ def _state_at(spark: SparkSession, state_root: str, log: DataFrame) -> DataFrame
 def upsert_loads(
     feed: DataFrame,
     state_root: str,
-    loads_per_commit: int = 32,
+    rows_per_commit: int = ROWS_PER_COMMIT,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Merge pending loads into the customer state table, in ascending load order.
@@ -123,13 +127,10 @@ def upsert_loads(
     spark = feed.sparkSession
     log_path = f"{state_root}/_commits"
     log = committed_loads(spark, log_path)
-    commit_no = log.agg(F.max("commit_no")).first()[0] or 0
-    pending = pending_load_times(feed, log)
-    starts = range(0, len(pending), loads_per_commit)[:max_commits]
-    for start in starts:
-        loads = feed.where(F.col("ingestion_timestamp").isin(pending[start : start + loads_per_commit]))
+    last = log.agg(F.max("commit_no")).first()[0] or 0
+    for commit_no, load_times in enumerate(pending_loads(feed, log, rows_per_commit)[:max_commits], last + 1):
+        loads = feed.where(F.col("ingestion_timestamp").isin(load_times))
         incoming = loads.select("customer_id", *STATE_COLUMNS)
-        commit_no += 1
         if commit_no % COMPACT_EVERY == 0:
             incoming = incoming.unionByName(_state_at(spark, state_root, _all_commits(spark, log_path)))
         folder = unique_name("v")

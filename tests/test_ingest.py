@@ -1,6 +1,7 @@
 import json
 import os
 import random
+from datetime import datetime
 
 import pytest
 
@@ -140,7 +141,7 @@ def test_nested_fields_stored_as_text(spark, scratch):
 def test_incremental_append_resumes(spark, tiny, scratch):
     feed = read_feed(spark, tiny)
     bronze, log = f"{scratch}/bronze", f"{scratch}/_commits"
-    incremental.append_loads(feed, bronze, log, loads_per_commit=20, max_commits=2)
+    incremental.append_loads(feed, bronze, log, rows_per_commit=feed.count() // 4, max_commits=2)
     partial = incremental.read_bronze(spark, bronze, log)
     assert 0 < partial.count() < feed.count()
     # A stop after writing data but before logging it: the folder stays invisible and the load is redone once.
@@ -149,7 +150,7 @@ def test_incremental_append_resumes(spark, tiny, scratch):
     first = pending.select(F.min("ingestion_timestamp")).first()[0]
     pending.where(F.col("ingestion_timestamp") == first).select(*FEED_COLUMNS).write.parquet(f"{bronze}/commit=unlogged")
     assert incremental.read_bronze(spark, bronze, log).count() == partial.count()
-    final_log = incremental.append_loads(feed, bronze, log, loads_per_commit=20)
+    final_log = incremental.append_loads(feed, bronze, log, rows_per_commit=feed.count() // 4)
     assert _same_multiset(incremental.read_bronze(spark, bronze, log), feed)
     expected = {r[0]: r[1] for r in feed.groupBy("ingestion_timestamp").count().collect()}
     assert {r.load_time: r.row_count for r in final_log.collect()} == expected
@@ -157,26 +158,36 @@ def test_incremental_append_resumes(spark, tiny, scratch):
     assert again.count() == final_log.count()
 
 
+def test_small_loads_share_a_commit_and_large_ones_have_their_own(spark):
+    """Made-up loads of 1, 2, 9, 1, 1 and 3 rows; the fourth is committed already."""
+    sizes = {day: n for day, n in enumerate([1, 2, 9, 1, 1, 3], 1)}
+    feed = spark.createDataFrame([(datetime(2024, 1, day),) for day, n in sizes.items() for _ in range(n)], "ingestion_timestamp timestamp_ntz")
+    log = spark.createDataFrame([(datetime(2024, 1, 4), 1, 1, "commit")], incremental.LOG_SCHEMA)
+    commits = incremental.pending_loads(feed, log, 4)
+    assert [[t.day for t in loads] for loads in commits] == [[1, 2], [3], [5, 6]]
+    assert incremental.pending_loads(feed.limit(0), log, 4) == []
+
+
 def test_a_load_that_gains_rows_is_committed_again(spark, tiny, scratch):
     feed = read_feed(spark, tiny)
     bronze, log = f"{scratch}/bronze", f"{scratch}/_commits"
     part = feed.where("crc32(record_uuid) % 3 > 0")
-    incremental.append_loads(part, bronze, log, loads_per_commit=20)
-    incremental.upsert_loads(part, f"{scratch}/state", loads_per_commit=20)
-    final = incremental.append_loads(feed, bronze, log, loads_per_commit=7)
+    incremental.append_loads(part, bronze, log, rows_per_commit=part.count() // 3)
+    incremental.upsert_loads(part, f"{scratch}/state", rows_per_commit=part.count() // 3)
+    final = incremental.append_loads(feed, bronze, log, rows_per_commit=feed.count() // 8)
     assert _same_multiset(incremental.read_bronze(spark, bronze, log), feed)
     assert {r.load_time: r.row_count for r in final.collect()} == {r[0]: r[1] for r in feed.groupBy("ingestion_timestamp").count().collect()}
-    state = incremental.upsert_loads(feed, f"{scratch}/state", loads_per_commit=7)
+    state = incremental.upsert_loads(feed, f"{scratch}/state", rows_per_commit=feed.count() // 8)
     expected = keep_latest(feed.select("customer_id", "record_uuid", "ingestion_timestamp"), columns=["record_uuid", "ingestion_timestamp"])
     assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
 
 
 def test_upsert_equals_dedup(spark, data_root, scratch):
     feed = read_feed(spark, os.path.join(data_root, "odd")).select("customer_id", "record_uuid", "ingestion_timestamp")
-    incremental.upsert_loads(feed, scratch, loads_per_commit=50, max_commits=2)
+    incremental.upsert_loads(feed, scratch, rows_per_commit=feed.count() // 4, max_commits=2)
     # A version written but never logged must not be picked up on restart.
     feed.limit(3).write.parquet(f"{scratch}/v=unlogged")
-    state = incremental.upsert_loads(feed, scratch, loads_per_commit=50)
+    state = incremental.upsert_loads(feed, scratch, rows_per_commit=feed.count() // 4)
     expected = keep_latest(feed, columns=["record_uuid", "ingestion_timestamp"])
     assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
 
@@ -206,6 +217,6 @@ def test_named_job_resumes_and_starts_afresh_when_its_input_is_replaced(spark, t
 def test_state_is_compacted_without_changing(spark, tiny, scratch):
     feed = read_feed(spark, tiny).select("customer_id", "record_uuid", "ingestion_timestamp")
     expected = keep_latest(feed, columns=["record_uuid", "ingestion_timestamp"])
-    state = incremental.upsert_loads(feed, scratch, loads_per_commit=12)
+    state = incremental.upsert_loads(feed, scratch, rows_per_commit=feed.count() // 20)
     assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
     assert incremental.committed_loads(spark, f"{scratch}/_commits").agg(F.max("commit_no")).first()[0] > incremental.COMPACT_EVERY
