@@ -2,7 +2,9 @@
 
 FP-growth finds combinations of URL tokens that come with a label. Rules of enough support
 and confidence are kept unless a shorter rule says the same at least as surely. Tokens that
-always occur together are mined as one, and any of them stands for all. URLs are matched
+always occur together are mined as one, and any of them stands for all. A token that always
+comes with the same label is a rule by itself and is left out of the mining, since no
+combination with it can say more. URLs are matched
 through an inverted index that lists each rule under its rarest token.
 """
 
@@ -60,13 +62,18 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(last, tagged("host:", F.filter(labels, lambda x: x != "")), tagged("folder:", folders), tagged("name:", names)))
 
 
-def _alike(rows: DataFrame, least: int) -> dict[str, str]:
-    """Each token that at least ``least`` of ``rows`` (url, tokens) have, with the first of those found in the same rows."""
+def _frequent(rows: DataFrame, least: int) -> tuple[dict[str, str], dict[str, tuple[str, int]]]:
+    """Tokens that at least ``least`` of ``rows`` (url, label, tokens) have.
+
+    Returns each with the first of those found in the same rows, and the label and number of
+    rows of those (first) tokens whose rows all have the same label.
+    """
     mark = F.xxhash64("url")  # tokens of the same rows have equal counts and sums
-    found = rows.select(F.explode("tokens").alias("token"), mark.bitwiseAND(0x7FFFFFFF).alias("low"), F.shiftrightunsigned(mark, 33).alias("high"))
-    found = found.groupBy("token").agg(F.count("*").alias("n"), F.sum("low"), F.sum("high")).where(F.col("n") >= least)
+    found = rows.select(F.explode("tokens").alias("token"), mark.bitwiseAND(0x7FFFFFFF).alias("low"), F.shiftrightunsigned(mark, 33).alias("high"), "label")
+    found = found.groupBy("token").agg(F.count("*").alias("n"), F.sum("low"), F.sum("high"), F.min("label"), F.max("label")).where(F.col("n") >= least)
     first: dict[tuple, str] = {}
-    return {token: first.setdefault(tuple(same), token) for token, *same in sorted(found.collect())}
+    alike = {token: first.setdefault(tuple(same), token) for token, *same in sorted(found.collect())}
+    return alike, {token: (low, n) for (n, _, _, low, high), token in first.items() if low == high}
 
 
 def _unless_said(kept: dict[str, list[tuple[frozenset, str, float]]]):
@@ -95,18 +102,20 @@ def mine_rules(labelled: DataFrame) -> pd.DataFrame:
     count = rows.count()
     if not count:
         return pd.DataFrame(columns=[*columns, "alike"])
-    first = _alike(rows, math.ceil(SUPPORT * count))  # rarer tokens are in no rule
-    items = rows.select(F.concat(_merged(F.col("tokens"), first), F.array(F.concat(F.lit("="), F.col("label")))).alias("items"))
+    first, sure = _frequent(rows, math.ceil(SUPPORT * count))  # rarer tokens are in no rule
+    unsure = {token: merged for token, merged in first.items() if merged not in sure}
+    items = rows.select(F.concat(_merged(F.col("tokens"), unsure), F.array(F.concat(F.lit("="), F.col("label")))).alias("items"))
     rules = FPGrowth(minSupport=SUPPORT, minConfidence=CONFIDENCE).fit(items).associationRules
     verdict = F.col("consequent")[0]
     rules = stored(rules.where(verdict.startswith("=") & ~F.exists("antecedent", lambda t: t.startswith("="))).select(
         F.array_sort("antecedent").alias("tokens"), F.substring(verdict, 2, 10).alias("verdict"), "confidence", "support"
     ), "url_rules")
-    found, kept = [], {}
+    found, kept = [pd.DataFrame([([token], label, 1.0, n / count) for token, (label, n) in sure.items()], columns=columns)], {}
     for (length,) in sorted(rules.select(F.size("tokens")).distinct().collect()):
         found.append(rules.where(F.size("tokens") == length).mapInPandas(_unless_said(kept), rules.schema).toPandas())
         for r in found[-1].itertuples():
             kept.setdefault(r.tokens[0], []).append((frozenset(r.tokens), r.verdict, r.confidence))
+    found = [f for f in found if len(f)]
     if not found:
         return pd.DataFrame(columns=[*columns, "alike"])
     members: dict[str, list[str]] = {}

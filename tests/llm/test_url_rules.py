@@ -1,8 +1,11 @@
 """URL parts, listed rules and mined rules."""
 
+import random
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
-from cellflow.llm.url_rules import host_of, judge_urls, mine_rules, mined_verdict, path_of, url_tokens
+from cellflow.llm.url_rules import CONFIDENCE, SUPPORT, host_of, judge_urls, mine_rules, mined_verdict, path_of, url_tokens
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
@@ -47,3 +50,40 @@ def test_late_tokens_and_rare_templates_decide(spark):
     urls = spark.createDataFrame([(1, deep(1001)), (2, deep(1000)), (3, "https://d.org/odd/1"), (4, "https://d.org/part7/1")], "n int, url string")
     judged = urls.select("n", mined_verdict(url_tokens(F.col("url")), rules).alias("verdict"))
     assert dict(judged.collect()) == {1: "block", 2: "allow", 3: "block", 4: "block"}
+
+
+def test_verdicts_equal_those_of_all_combinations(spark):
+    """Made-up URLs with six parameters and noisy labels, against every combination of tokens."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):
+        names = [n for n in "abcdef" if rng.random() < 0.5]
+        bad = "a" in names or {"b", "c"} <= set(names)
+        rows.append((f"x://h{i % 2}?{'&'.join(f'{n}=1' for n in names)}", "block" if bad != (rng.random() < 0.1 and "a" not in names) else "allow"))
+    data = spark.createDataFrame(rows, "url string, label string")
+    rules = mine_rules(data)
+    judged = data.select("url", url_tokens(F.col("url")).alias("tokens")).distinct()
+    judged = judged.select("url", "tokens", mined_verdict(F.col("tokens"), rules).alias("verdict")).collect()
+    tokens = {r.url: frozenset(r.tokens) for r in judged}
+    every = sorted(set().union(*tokens.values()))
+    best = {}
+    for size in range(1, len(every) + 1):
+        for combination in map(frozenset, combinations(every, size)):
+            labels = [label for url, label in rows if combination <= tokens[url]]
+            for verdict in ("allow", "block"):
+                n = labels.count(verdict)
+                if n >= SUPPORT * len(rows) and n >= CONFIDENCE * len(labels):
+                    best[combination, verdict] = n / len(labels), n
+    for r in judged:
+        fitting = {key: rank for key, rank in best.items() if key[0] <= tokens[r.url]}
+        top = max(fitting.values(), default=None)
+        assert r.verdict in ({verdict for (_, verdict), rank in fitting.items() if rank == top} or {"allow"})
+
+
+def test_many_independent_parameters(spark):
+    """Made-up URLs: 25 parameters in any combination, which all belong to blocked pages."""
+    rng = random.Random(4)
+    rows = [(f"https://shop.com/?{'&'.join(f'p{k}=1' for k in range(25) if rng.random() < 0.7)}", "block") for _ in range(500)]
+    rows += [(f"https://news.org/story/{i}", "allow") for i in range(500)]
+    rules = mine_rules(spark.createDataFrame(rows, "url string, label string"))
+    assert len(rules) < 40 and {"name:p24"} in [set(t) for t in rules["tokens"]]
