@@ -4,19 +4,20 @@ A word's context is the word before it. Each context is a restaurant that seats
 following it at tables, and each table is a customer of the restaurant that all contexts
 share. A table there draws its word by spelling it byte by byte, again in restaurants named by
 the preceding bytes, whose parents are shared by all contexts with the same nearer bytes.
-Seatings are drawn by Gibbs sampling, and the predictive probabilities are averaged over the
-draws.
-
-Counts of words and of pairs of words cover all training documents and stay in Spark tables.
-Only things of fixed size reach the driver: the spelling model (at most ``32 ** ORDER``
-contexts) and the ``FREQUENT`` most frequent pairs. All other pairs are joined.
+Seatings are drawn by Gibbs sampling, level by level, and the predictive probabilities are
+averaged over the draws.
+
+Texts are read in parts of bounded size, whose words are numbered once. Parts and the counts
+of the whole corpus meet in buckets of hashes: a part asks for all its distinct words or pairs
+of words, packed into one row per bucket, and gets its answers in the same order. However
+frequent a word is, each part asks for it once. Pairs and words are told apart by 64-bit
+hashes. Only the spelling model, of fixed size, and a few sums reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -26,15 +27,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellflow.llm.shingles import mix, word_hashes
 from cellflow.llm.store import stored
+from cellflow.llm.tokens import in_parts
 
 ORDER = 3  # bytes of context; each counts by its low five bits, which tell letters apart
 WORD_DISCOUNT, SPELLING_DISCOUNT, STRENGTH = 0.7, 0.5, 1.0
 SWEEPS, BURN_IN = 10, 4
 WORD_DRAWS = 3
-FREQUENT = 200_000
 END = b"\n"  # cannot occur in a word
-PART_BYTES = 16_000_000  # text handled in one go
+PART_BYTES = 16_000_000  # text of a part; a longer text is a part of its own
+BUCKET = 2_000_000  # words or pairs that meet in one go
 
 
 @dataclass
@@ -43,8 +46,6 @@ class _Tokens:
 
     words: list[bytes]  # distinct
     word: np.ndarray  # of each token, as its place in ``words``
-    text: np.ndarray  # of each token
-    before: np.ndarray  # the word before each token, as its place in ``words``; the end for the first of a text
 
 
 def _tokenized(texts: pa.Array) -> _Tokens:
@@ -53,34 +54,125 @@ def _tokenized(texts: pa.Array) -> _Tokens:
     words = encoded.dictionary.cast(pa.binary()).to_pylist()
     word, text = encoded.indices.to_numpy().astype(np.int64), pc.list_parent_indices(split).to_numpy()
     if b"" in words:  # white space at the edges of a text
-        real = word != words.index(b"")
-        word, text = word[real], text[real]
+        blank = words.index(b"")
+        word, text = word[word != blank], text[word != blank]
+        word -= word > blank
+        del words[blank]
     every = np.arange(len(texts))
     ends = np.searchsorted(text, every, "right")
     word, text = np.insert(word, ends, len(words)), np.insert(text, ends, every)
     words.append(END)
-    return _Tokens(words, word, text, np.append(len(words) - 1, word[:-1]))
+    return _Tokens(words, word)
+
+
+def _pack(**columns) -> bytes:
+    """Columns of equal length in one compressed value."""
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(values: Iterable[bytes]) -> pa.Table:
+    """The columns of one or more packed values, one below the other."""
+    return pa.concat_tables(pa.ipc.open_stream(v).read_all() for v in values)
+
+
+def _columns(table: pa.Table, names: Iterable[str]) -> list[np.ndarray]:
+    return [table.column(n).to_numpy() for n in names]
+
+
+def _read_parts(batches: Iterator[pa.RecordBatch], size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Number the distinct words of each part of the texts by rising hash."""
+    part = TaskContext.get().partitionId() << 33
+    for texts in in_parts(batches, size=size):
+        tokens = _tokenized(texts.column(1))
+        hashes = np.append(word_hashes(b" ".join(tokens.words[:-1])), np.uint64(0))  # the end has 0
+        order = np.argsort(hashes)
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        row = {
+            "part": part,
+            "n_words": len(order),
+            "n_tokens": len(tokens.word),
+            "docs": _pack(doc_id=texts.column(0), held_out=texts.column(2)),
+            "tokens": _pack(word=place[tokens.word]),
+            "words": _pack(hash=hashes[order], word=pa.array(tokens.words, pa.binary()).take(pa.array(order))),
+        }
+        yield pa.RecordBatch.from_pylist([row])
+        part += 1
+
+
+class _Part:
+    """A part of the texts: its tokens, its distinct pairs of words in the order of their hashes, and what it was told."""
+
+    def __init__(self, row: dict):
+        self.id, n = row["part"], row["n_words"]
+        words, docs = _unpack([row["words"]]), _unpack([row["docs"]])
+        self.hashes, self.words, self.doc_id = words.column("hash").to_numpy(), words.column("word"), docs.column("doc_id")
+        self.held_out = docs.column("held_out").to_numpy().astype(bool)
+        self.word = _unpack([row["tokens"]]).column("word").to_numpy().astype(np.int64)
+        ends = self.word == self.word[-1]
+        self.text = np.cumsum(ends) - ends
+        cells, self.pair = np.unique(np.append(self.word[-1], self.word[:-1]) * n + self.word, return_inverse=True)
+        before, word = np.divmod(cells, n)
+        keys = mix(self.hashes[before] * np.uint64(3) + self.hashes[word])
+        order = np.argsort(keys)
+        self.keys, self.before, self.after = keys[order], before[order], word[order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.pair = place[self.pair]  # of each token
+        for told in ("pairs_told", "words_told"):
+            if told in row:
+                setattr(self, told, _unpack(r["told"] for r in row[told]))
+
+    def per_word(self, places: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(places, amounts, len(self.words)).astype(float)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield _Part(batch.slice(i, 1).to_pylist()[0])
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts in their second column stay near ``PART_BYTES`` together."""
-    for batch in batches:
-        if batch.num_rows:
-            sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64)
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_BYTES)) + 1
-            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
-                yield batch.slice(start, end - start)
+def _dealt(part: int, buckets: int, hashes: np.ndarray, **columns) -> pa.RecordBatch:
+    """One row for each bucket of sorted hashes, with the packed columns."""
+    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    columns = {"hash": pa.array(hashes)} | {k: c if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c) for k, c in columns.items()}
+    columns = {k: c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for k, c in columns.items()}
+    asked = [_pack(**{k: c[a:b] for k, c in columns.items()}) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(hashes)])]
+    return pa.RecordBatch.from_arrays([pa.array([part] * len(starts), pa.int64()), pa.array(bucket[starts]), pa.array(asked, pa.binary())], names=["part", "bucket", "asked"])
+
+
+ASKED, TOLD = "part long, bucket long, asked binary", "part long, bucket long, told binary"
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each word after each other; pairs that only held-out texts have are listed with a count of 0."""
-    for part in _parts(batches):
-        tokens = _tokenized(part.column(1))
-        training = ~part.column(2).to_numpy(zero_copy_only=False).astype(bool)[tokens.text]
-        cells, where = np.unique(tokens.before * len(tokens.words) + tokens.word, return_inverse=True)
-        words = pa.array(tokens.words, pa.binary())
-        before, word = (words.take(pa.array(places)) for places in np.divmod(cells, len(tokens.words)))
-        yield pa.RecordBatch.from_arrays([before, word, pa.array(np.bincount(where, training).astype(np.int64))], names=["before", "word", "count"])
+def _answers(asked: pa.Table, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """Cut columns for all that was asked in a bucket into one packed answer for each part."""
+    ends = np.cumsum([len(_unpack([a.as_py()])) for a in asked.column("asked")]).tolist()
+    told = [_pack(**{k: c[a:b] for k, c in columns.items()}) for a, b in zip([0, *ends], ends)]
+    return {"part": asked.column("part"), "bucket": asked.column("bucket"), "told": pa.array(told, pa.binary())}
+
+
+def _told(parts: DataFrame, answers: DataFrame, name: str) -> DataFrame:
+    """Add all answers to each part, in the order of the buckets."""
+    return parts.join(answers.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("bucket", "told"))).alias(name)), "part")
+
+
+def _count_pairs(asked: pa.Table) -> pa.Table:
+    """Tell each part how often its pairs occur in all training texts, and name one part for each pair that speaks for it."""
+    hashes, counts = _columns(_unpack(a.as_py() for a in asked.column("asked")), ("hash", "count"))
+    _, first, where = np.unique(hashes, return_index=True, return_inverse=True)
+    totals = np.bincount(where, counts).astype(np.int64)
+    own = np.zeros(len(hashes), bool)
+    own[first] = True
+    answers = _answers(asked, total=totals[where], own=own)
+    n = len(asked)
+    once, twice = ([int((totals == k).sum())] + [0] * (n - 1) for k in (1, 2))
+    return pa.table(answers | {"once": pa.array(once, pa.int64()), "twice": pa.array(twice, pa.int64())})
 
 
 class _Spelling:
@@ -105,20 +197,20 @@ class _Spelling:
         return np.add.reduceat(np.log10(p), self.starts)
 
 
-def _seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Draw the number of tables that serve one dish, for many dishes at once.
+def _seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator | None) -> np.ndarray:
+    """Draw the number of tables that serve one dish, for many dishes at once; without ``rng``, the number to expect.
 
     ``weight`` is the chance weight of opening a table. Customers sit down one by one at
     first, later in blocks that double in size and share one chance.
     """
-    tables = np.minimum(customers, 1)
+    tables = np.minimum(customers, 1 if rng else 1.0)
     seated, block = 1, 1
     while (left := np.flatnonzero(customers > seated)).size:
         arrivals = np.minimum(customers[left] - seated, block)
         middle = seated + (arrivals - 1) / 2
         w = weight[left]
         chance = w / (w + np.maximum(middle - discount * tables[left], 1e-9))
-        tables[left] += rng.binomial(arrivals, chance)
+        tables[left] += rng.binomial(arrivals, chance) if rng else arrivals * chance
         seated += block
         if seated >= 32:
             block = seated
@@ -190,28 +282,16 @@ def _spelling_model(words: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     return model
 
 
-def _seat_pairs(discount: float):
-    """Draw the tables of each word after another, given the word's chance in the shared restaurant."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(TaskContext.get().partitionId())
-        for batch in batches:
-            count, opened, chance = (batch.column(c).to_numpy() for c in ("count", "opened", "chance_0"))
-            tables = [pa.array(_seat(count, (STRENGTH + discount * opened) * chance, discount, rng)) for _ in range(WORD_DRAWS)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *tables], names=["before", "word", "count", *_draws("tables")])
-
-    return run
-
-
 def _draws(name: str, draws: int = WORD_DRAWS) -> list[str]:
     return [f"{name}_{k}" for k in range(draws)]
 
 
 def _shared_restaurant(words: DataFrame, spelled_from: DataFrame, draws: int) -> DataFrame:
-    """Seat ``words`` (word, count, served_0 and so on for each draw) in the restaurant that all contexts share.
+    """Seat ``words`` in the restaurant that all contexts share.
 
+    ``words`` has word, served_0 and so on (its customers in each draw) and any other columns;
     ``spelled_from`` (word, tables) has the tables from which spelling is learned. Adds the
-    tables (shared_0, ...) and the chance of the word there (chance_0, ...).
+    tables of the first draw (shared_0) and the mean chance of the word there (chance).
     """
     model = words.sparkSession.sparkContext.broadcast(_spelling_model(spelled_from))
     opened = spelled_from.agg(F.sum("tables")).first()[0] or 0
@@ -220,97 +300,53 @@ def _shared_restaurant(words: DataFrame, spelled_from: DataFrame, draws: int) ->
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
-            spelled = 10 ** np.maximum(_Spelling(batch.column(0).to_pylist()).log10(model.value), -300)
+            spelled = 10 ** np.maximum(_Spelling(batch.column("word").to_pylist()).log10(model.value), -300)
             weight = (STRENGTH + WORD_DISCOUNT * opened) * spelled
             tables = [pa.array(_seat(batch.column(c).to_numpy(), weight, WORD_DISCOUNT, rng)) for c in served]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled), *tables], names=["word", "count", *served, "spelled", *shared])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled), *tables], names=[*batch.schema.names, "spelled", *shared])
 
-    longs = lambda names: "".join(f", {c} long" for c in names)
-    seated = stored(words.select("word", "count", *served).mapInArrow(seat, f"word binary, count long{longs(served)}, spelled double{longs(shared)}"), "words")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in words.schema)
+    seated = stored(words.mapInArrow(seat, f"{schema}, spelled double" + "".join(f", {c} long" for c in shared)), "words")
     sums = seated.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in served + shared)).first()
     chances = [
-        ((F.col(served[k]) - WORD_DISCOUNT * F.col(shared[k]) + (STRENGTH + WORD_DISCOUNT * sums[draws + k]) * F.col("spelled")) / (STRENGTH + sums[k])).alias(f"chance_{k}")
+        (F.col(served[k]) - WORD_DISCOUNT * F.col(shared[k]) + (STRENGTH + WORD_DISCOUNT * sums[draws + k]) * F.col("spelled")) / (STRENGTH + sums[k])
         for k in range(draws)
     ]
-    return seated.select("word", "count", *shared, *chances)
+    return seated.select(*(c for c in words.columns if c not in served), "shared_0", (sum(chances) / draws).alias("chance"))
 
 
-def pair_scores(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(before, word, count, known, base, score) for every word after another in (doc_id, text, held_out), and the number of training tokens.
+def _gathered_words(asked: DataFrame, summed: dict[str, str], kept: dict[str, str]) -> DataFrame:
+    """One row for each word from what all parts say of it: sums over the parts, and values on which they agree."""
+    kinds = {"long": np.int64, "double": np.float64}
 
-    ``known`` and ``base`` concern the word alone.
-    """
-    pairs = stored(docs.mapInArrow(_count_pairs, "before binary, word binary, count long").groupBy("before", "word").agg(F.sum("count").alias("count")), "pairs")
-    once, twice = pairs.agg(F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    discount = min(0.99, max(0.05, once / max(1, once + 2 * twice)))  # the usual estimate from pairs seen once and twice
+    def gather(rows: pa.Table) -> pa.Table:
+        said = _unpack(a.as_py() for a in rows.column("asked"))
+        hashes, first, where = np.unique(said.column("hash").to_numpy(), return_index=True, return_inverse=True)
+        columns = {"bucket": np.full(len(first), rows.column("bucket")[0].as_py()), "hash": hashes.view(np.int64), "word": said.column("word").take(pa.array(first))}
+        columns |= {c: np.bincount(where, said.column(c).to_numpy()).astype(kinds[k]) for c, k in summed.items()}
+        return pa.table(columns | {c: said.column(c).to_numpy()[first] for c in kept})
 
-    words = stored(pairs.groupBy("word").agg(F.sum("count").alias("count"), F.count_if(F.col("count") > 0).alias("served_0")), "words")
-    first = _shared_restaurant(words, words.where("count > 0").select("word", F.lit(1).cast("long").alias("tables")), 1)
-    contexts = pairs.groupBy("before").agg(F.count_if(F.col("count") > 0).alias("opened"))
-    repeated = pairs.where("count > 1").join(contexts, "before").join(first.select("word", "chance_0"), "word")
-    tables = _draws("tables")
-    seated = stored(
-        repeated.select("before", "word", "count", "opened", "chance_0").mapInArrow(_seat_pairs(discount), "before binary, word binary, count long" + "".join(f", {c} long" for c in tables)),
-        "seated",
-    ).unionByName(pairs.where("count <= 1").select("*", *(F.col("count").alias(c) for c in tables)))  # one customer, one table
-
-    served = seated.groupBy("word").agg(F.sum("count").alias("count"), *(F.sum(t).alias(s) for t, s in zip(tables, _draws("served"))))
-    words = _shared_restaurant(served, first.where("count > 0").select("word", F.col("shared_0").alias("tables")), WORD_DRAWS)
-    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    words = words.select(
-        "word", (F.col("count") > 0).alias("known"), F.log10((F.col("count") + 0.5) / (total + 0.5 * (distinct + 1))).alias("base"), *_draws("chance")
-    )
-    contexts = seated.groupBy("before").agg(F.sum("count").alias("customers"), *(F.sum(t).alias(o) for t, o in zip(tables, _draws("opened"))))
-    chance = sum(
-        F.col("count") - discount * F.col(t) + (STRENGTH + discount * F.col(o)) * F.col(c) for t, o, c in zip(tables, _draws("opened"), _draws("chance"))
-    ) / (WORD_DRAWS * (STRENGTH + F.col("customers")))
-    scored = seated.join(words, "word").join(contexts, "before")
-    return stored(scored.select("before", "word", "count", "known", "base", F.log10(F.greatest(chance, F.lit(1e-300))).alias("score")), "scores"), total
-
-
-def _sum_frequent(frequent):
-    """One row per document with the sums over its frequent pairs, and one per other pair of it."""
-    kinds = {
-        "row": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
-        "base": pa.float64(), "score": pa.float64(), "before": pa.binary(), "word": pa.binary(), "times": pa.int64(),
-    }
-
-    def rows(n: int, **columns) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[c], k) if c in columns else pa.nulls(n, k) for c, k in kinds.items()], names=list(kinds)
-        )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs, known, base, scores = frequent.value
-        index = dict(zip(words, range(len(words))))
-        row = TaskContext.get().partitionId() << 33
-        for part in _parts(batches):
-            n, tokens = part.num_rows, _tokenized(part.column(1))
-            own = np.fromiter(map(index.get, tokens.words, repeat(-1)), np.int64, len(tokens.words))
-            before, word = own[tokens.before], own[tokens.word]
-            pair = np.where((before >= 0) & (word >= 0), before * len(words) + word, -1)
-            at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-            usual = pairs[at] == pair
-            rare, at, text = ~usual, at[usual], tokens.text[usual]
-            yield rows(
-                n,
-                row=row + np.arange(n),
-                doc_id=part.column(0),
-                held_out=part.column(2),
-                n_tokens=np.bincount(tokens.text, minlength=n),
-                n_known=np.bincount(text, known[at], n).astype(np.int64),
-                base=np.bincount(text, base[at], n),
-                score=np.bincount(text, scores[at], n),
-            )
-            cells = (tokens.text[rare] * len(tokens.words) + tokens.before[rare]) * len(tokens.words) + tokens.word[rare]
-            cells, times = np.unique(cells, return_counts=True)
-            owners, places = np.divmod(cells, len(tokens.words) ** 2)
-            spelled = pa.array(tokens.words, pa.binary())
-            before, word = (spelled.take(pa.array(p)) for p in np.divmod(places, len(tokens.words)))
-            yield rows(len(cells), row=row + owners, before=before, word=word, times=times)
-            row += n
-
-    return run
+    schema = "bucket long, hash long, word binary" + "".join(f", {c} {k}" for c, k in (summed | kept).items())
+    return stored(asked.groupBy("bucket").applyInArrow(gather, schema), "gathered")
+
+
+def _tell_words(parts: DataFrame, buckets: int, words: DataFrame, names: list[str]) -> DataFrame:
+    """Add the columns ``names`` of ``words`` to each part, for its words."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                yield _dealt(part, buckets, _unpack([packed]).column("hash").to_numpy())
+
+    def tell(asked: pa.Table, known: pa.Table) -> pa.Table:
+        hashes = known.column("hash").to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        at = order[np.searchsorted(hashes, _unpack(a.as_py() for a in asked.column("asked")).column("hash").to_numpy(), sorter=order)]
+        return pa.table(_answers(asked, **{c: known.column(c).to_numpy()[at] for c in names}))
+
+    asked = parts.select("part", "words").mapInArrow(ask, ASKED)
+    answers = asked.groupBy("bucket").cogroup(words.select("bucket", "hash", *names).groupBy("bucket")).applyInArrow(tell, TOLD)
+    return _told(parts, answers, "words_told")
 
 
 def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
@@ -327,31 +363,60 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     from a uniform distribution. An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
-    pairs, total = pair_scores(docs)
-    top = pairs.orderBy(F.desc("count"), "before", "word").limit(FREQUENT).toArrow()
-    before, word = (top.column(c).to_pylist() for c in ("before", "word"))
-    words = sorted({*before, *word})
-    index = dict(zip(words, range(len(words))))
-    keys = np.array([index[b] * len(words) + index[w] for b, w in zip(before, word)], np.int64)
-    order = np.argsort(keys)
-    frequent = docs.sparkSession.sparkContext.broadcast((words, keys[order], *(top.column(c).to_numpy().astype(float)[order] for c in ("known", "base", "score"))))
-    rows = stored(
-        docs.mapInArrow(
-            _sum_frequent(frequent),
-            "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, before binary, word binary, times long",
-        ),
-        "sums",
-    )
-    rest = rows.where("word is not null").select("row", "before", "word", "times").join(pairs, ["before", "word"])
-    sums = rows.where("word is null").drop("before", "word", "times").unionByName(
-        rest.select("row", (F.col("known").cast("long") * F.col("times")).alias("n_known"), *((F.col(c) * F.col("times")).alias(c) for c in ("base", "score"))),
-        allowMissingColumns=True,
+    parts = stored(docs.mapInArrow(_read_parts, "part long, n_words long, n_tokens long, docs binary, tokens binary, words binary"), "parts")
+    word_buckets, pair_buckets = (1 + (n or 0) // BUCKET for n in parts.agg(F.sum("n_words"), F.sum("n_tokens")).first())
+
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            yield _dealt(part.id, pair_buckets, part.keys, count=np.bincount(part.pair, ~part.held_out[part.text]).astype(np.int32))
+
+    pairs = stored(parts.mapInArrow(ask_pairs, ASKED).groupBy("bucket").applyInArrow(_count_pairs, f"{TOLD}, once long, twice long"), "pairs")
+    once, twice = (n or 0 for n in pairs.agg(F.sum("once"), F.sum("twice")).first())
+    discount = min(0.99, max(0.05, once / max(1, once + 2 * twice)))  # the usual estimate from pairs seen once and twice
+    parts = _told(parts, pairs, "pairs_told")
+
+    def one_table_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            total, own = _columns(part.pairs_told, ("total", "own"))
+            tables = own & (total > 0)
+            count = part.per_word(part.word, ~part.held_out[part.text])
+            served, opened = (part.per_word(places, tables) for places in (part.after, part.before))
+            yield _dealt(part.id, word_buckets, part.hashes, word=part.words, count=count, served_0=served, opened=opened)
+
+    words = _gathered_words(parts.mapInArrow(one_table_each, ASKED), {"count": "long", "served_0": "long", "opened": "double"}, {})
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    first = _shared_restaurant(words, words.where("count > 0").select("word", F.lit(1).cast("long").alias("tables")), 1)
+
+    def seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            total, own = _columns(part.pairs_told, ("total", "own"))
+            count, opened, chance = _columns(part.words_told, ("count", "opened", "chance"))
+            rng, before, after = np.random.default_rng(part.id), part.before[own], part.after[own]
+            weight = (STRENGTH + discount * opened[before]) * chance[after]
+            served = {c: part.per_word(after, _seat(total[own], weight, discount, rng)) for c in _draws("served")}
+            tables = part.per_word(before, _seat(total[own], weight, discount, None))
+            yield _dealt(part.id, word_buckets, part.hashes, word=part.words, **served, tables=tables, count=count, opened=opened, weight=chance)
+
+    seated = _tell_words(parts, word_buckets, first, ["count", "opened", "chance"]).mapInArrow(seat_pairs, ASKED)
+    words = _gathered_words(seated, dict.fromkeys(_draws("served"), "long") | {"tables": "double"}, {"count": "long", "opened": "double", "weight": "double"})
+    last = _shared_restaurant(words, first.where("count > 0").select("word", F.col("shared_0").alias("tables")), WORD_DRAWS)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            pair_total = part.pairs_told.column("total").to_numpy()
+            count, opened, weight, tables, chance = _columns(part.words_told, ("count", "opened", "weight", "tables", "chance"))
+            before, after, n = part.before, part.after, len(part.held_out)
+            own_tables = _seat(pair_total, (STRENGTH + discount * opened[before]) * weight[after], discount, None)
+            p = (pair_total - discount * own_tables + (STRENGTH + discount * tables[before]) * chance[after]) / (STRENGTH + count[before])
+            base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
+            sums = [np.bincount(part.text, x, n) for x in ((count > 0)[part.word], base[part.word], np.log10(np.maximum(p, 1e-300))[part.pair])]
+            columns = [part.doc_id.combine_chunks(), part.held_out, np.bincount(part.text, minlength=n), sums[0].astype(np.int64), *sums[1:]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = _tell_words(parts, word_buckets, last, ["count", "opened", "weight", "tables", "chance"]).mapInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
-    return (
-        sums.groupBy("row")
-        .agg(*(F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens")), *(F.sum(c).alias(c) for c in ("n_known", "base", "score")))
-        .select(
-            "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-            F.col("base").alias("base_score"), "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
-        )
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        "base_score", "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )

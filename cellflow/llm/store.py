@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellflow.session import new_run_folder
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -15,9 +17,15 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     Later steps then scan files that every executor sees, so a lost executor never
-    forces the work before this point to run again.
+    forces the work before this point to run again. Nothing reads the shuffle files of the
+    write afterwards, so Spark is told to free them at once.
     """
     spark = df.sparkSession
     path = new_run_folder(spark, f"llm/{kind}")
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

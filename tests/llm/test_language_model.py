@@ -13,9 +13,11 @@ from cellflow.llm.language_model import _seat, score_texts
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 1"
 
 
-@pytest.mark.parametrize("frequent", [50, 200_000])
-def test_base_scores_equal_direct_counts(spark, tiny, monkeypatch, frequent):
-    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+@pytest.mark.parametrize("size, bucket", [(100_000, 5_000), (16_000_000, 2_000_000)])
+def test_base_scores_equal_direct_counts(spark, tiny, monkeypatch, size, bucket):
+    """However the texts are cut into parts, and however many buckets their words meet in."""
+    monkeypatch.setattr(language_model, "BUCKET", bucket)
+    monkeypatch.setattr(language_model._read_parts, "__defaults__", (size,))
     docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text").union(
         spark.createDataFrame([(None, "The the\tTHE"), (-1, None), (-2, ""), (-2, ""), (-3, "q" * 100_000)], "doc_id long, text string")
     )
