@@ -79,6 +79,20 @@ def _unpack(values: Iterable[bytes]) -> pa.Table:
     return pa.concat_tables(pa.ipc.open_stream(v).read_all() for v in values)
 
 
+def _unpack_asked(rows: pa.Table) -> tuple[pa.Table, list[int]]:
+    """All that parts ask or say in a bucket, and where each part's share ends."""
+    shares = [_unpack([a.as_py()]) for a in rows.column("asked")]
+    return pa.concat_tables(shares), np.cumsum([len(s) for s in shares]).tolist()
+
+
+def _hashes(words: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """One 64-bit hash per word; that of the end is 0."""
+    real = pc.not_equal(words, pa.scalar(END, pa.binary()))
+    hashes = np.zeros(len(words), np.uint64)
+    hashes[real.to_numpy(zero_copy_only=False) if isinstance(real, pa.Array) else real.to_numpy()] = word_hashes(b" ".join(words.filter(real).to_pylist()))
+    return hashes
+
+
 def _columns(table: pa.Table, names: Iterable[str]) -> list[np.ndarray]:
     return [table.column(n).to_numpy() for n in names]
 
@@ -88,7 +102,8 @@ def _read_parts(batches: Iterator[pa.RecordBatch], size: int = PART_BYTES) -> It
     part = TaskContext.get().partitionId() << 33
     for texts in in_parts(batches, size=size):
         tokens = _tokenized(texts.column(1))
-        hashes = np.append(word_hashes(b" ".join(tokens.words[:-1])), np.uint64(0))  # the end has 0
+        words = pa.array(tokens.words, pa.binary())
+        hashes = _hashes(words)
         order = np.argsort(hashes)
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
@@ -98,7 +113,7 @@ def _read_parts(batches: Iterator[pa.RecordBatch], size: int = PART_BYTES) -> It
             "n_tokens": len(tokens.word),
             "docs": _pack(doc_id=texts.column(0), held_out=texts.column(2)),
             "tokens": _pack(word=place[tokens.word]),
-            "words": _pack(hash=hashes[order], word=pa.array(tokens.words, pa.binary()).take(pa.array(order))),
+            "words": _pack(word=words.take(pa.array(order))),
         }
         yield pa.RecordBatch.from_pylist([row])
         part += 1
@@ -109,8 +124,8 @@ class _Part:
 
     def __init__(self, row: dict):
         self.id, n = row["part"], row["n_words"]
-        words, docs = _unpack([row["words"]]), _unpack([row["docs"]])
-        self.hashes, self.words, self.doc_id = words.column("hash").to_numpy(), words.column("word"), docs.column("doc_id")
+        docs, self.words = _unpack([row["docs"]]), _unpack([row["words"]]).column("word").combine_chunks()
+        self.hashes, self.doc_id = _hashes(self.words), docs.column("doc_id")
         self.held_out = docs.column("held_out").to_numpy().astype(bool)
         self.word = _unpack([row["tokens"]]).column("word").to_numpy().astype(np.int64)
         ends = self.word == self.word[-1]
@@ -141,8 +156,6 @@ def _dealt(part: int, buckets: int, hashes: np.ndarray, **columns) -> pa.RecordB
     """One row for each bucket of sorted hashes, with the packed columns."""
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    columns = {"hash": pa.array(hashes)} | {k: c if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c) for k, c in columns.items()}
-    columns = {k: c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for k, c in columns.items()}
     asked = [_pack(**{k: c[a:b] for k, c in columns.items()}) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(hashes)])]
     return pa.RecordBatch.from_arrays([pa.array([part] * len(starts), pa.int64()), pa.array(bucket[starts]), pa.array(asked, pa.binary())], names=["part", "bucket", "asked"])
 
@@ -150,9 +163,8 @@ def _dealt(part: int, buckets: int, hashes: np.ndarray, **columns) -> pa.RecordB
 ASKED, TOLD = "part long, bucket long, asked binary", "part long, bucket long, told binary"
 
 
-def _answers(asked: pa.Table, **columns: np.ndarray) -> dict[str, pa.Array]:
+def _answers(asked: pa.Table, ends: list[int], **columns: np.ndarray) -> dict[str, pa.Array]:
     """Cut columns for all that was asked in a bucket into one packed answer for each part."""
-    ends = np.cumsum([len(_unpack([a.as_py()])) for a in asked.column("asked")]).tolist()
     told = [_pack(**{k: c[a:b] for k, c in columns.items()}) for a, b in zip([0, *ends], ends)]
     return {"part": asked.column("part"), "bucket": asked.column("bucket"), "told": pa.array(told, pa.binary())}
 
@@ -164,12 +176,13 @@ def _told(parts: DataFrame, answers: DataFrame, name: str) -> DataFrame:
 
 def _count_pairs(asked: pa.Table) -> pa.Table:
     """Tell each part how often its pairs occur in all training texts, and name one part for each pair that speaks for it."""
-    hashes, counts = _columns(_unpack(a.as_py() for a in asked.column("asked")), ("hash", "count"))
+    pairs, ends = _unpack_asked(asked)
+    hashes, counts = _columns(pairs, ("hash", "count"))
     _, first, where = np.unique(hashes, return_index=True, return_inverse=True)
     totals = np.bincount(where, counts).astype(np.int64)
     own = np.zeros(len(hashes), bool)
     own[first] = True
-    answers = _answers(asked, total=totals[where], own=own)
+    answers = _answers(asked, ends, total=totals[where], own=own)
     n = len(asked)
     once, twice = ([int((totals == k).sum())] + [0] * (n - 1) for k in (1, 2))
     return pa.table(answers | {"once": pa.array(once, pa.int64()), "twice": pa.array(twice, pa.int64())})
@@ -286,12 +299,12 @@ def _draws(name: str, draws: int = WORD_DRAWS) -> list[str]:
     return [f"{name}_{k}" for k in range(draws)]
 
 
-def _shared_restaurant(words: DataFrame, spelled_from: DataFrame, draws: int) -> DataFrame:
+def _shared_restaurant(words: DataFrame, spelled_from: DataFrame, draws: int, keep: list[str]) -> DataFrame:
     """Seat ``words`` in the restaurant that all contexts share.
 
-    ``words`` has word, served_0 and so on (its customers in each draw) and any other columns;
-    ``spelled_from`` (word, tables) has the tables from which spelling is learned. Adds the
-    tables of the first draw (shared_0) and the mean chance of the word there (chance).
+    ``words`` has word, served_0 and so on (its customers in each draw) and the columns to
+    ``keep``; ``spelled_from`` (word, tables) has the tables from which spelling is learned.
+    Adds the tables of the first draw (shared_0) and the log10 of the word's mean chance there.
     """
     model = words.sparkSession.sparkContext.broadcast(_spelling_model(spelled_from))
     opened = spelled_from.agg(F.sum("tables")).first()[0] or 0
@@ -303,50 +316,51 @@ def _shared_restaurant(words: DataFrame, spelled_from: DataFrame, draws: int) ->
             spelled = 10 ** np.maximum(_Spelling(batch.column("word").to_pylist()).log10(model.value), -300)
             weight = (STRENGTH + WORD_DISCOUNT * opened) * spelled
             tables = [pa.array(_seat(batch.column(c).to_numpy(), weight, WORD_DISCOUNT, rng)) for c in served]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled), *tables], names=[*batch.schema.names, "spelled", *shared])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled), *tables], names=[*batch.schema.names, "spelled", *shared]).select([*keep, *served, "spelled", *shared])
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in words.schema)
+    schema = ", ".join(f"{c} {words.schema[c].dataType.simpleString()}" for c in [*keep, *served])
     seated = stored(words.mapInArrow(seat, f"{schema}, spelled double" + "".join(f", {c} long" for c in shared)), "words")
     sums = seated.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in served + shared)).first()
     chances = [
         (F.col(served[k]) - WORD_DISCOUNT * F.col(shared[k]) + (STRENGTH + WORD_DISCOUNT * sums[draws + k]) * F.col("spelled")) / (STRENGTH + sums[k])
         for k in range(draws)
     ]
-    return seated.select(*(c for c in words.columns if c not in served), "shared_0", (sum(chances) / draws).alias("chance"))
+    return seated.select(*keep, "shared_0", F.log10(sum(chances) / draws).cast("float").alias("chance"))
 
 
 def _gathered_words(asked: DataFrame, summed: dict[str, str], kept: dict[str, str]) -> DataFrame:
     """One row for each word from what all parts say of it: sums over the parts, and values on which they agree."""
-    kinds = {"long": np.int64, "double": np.float64}
+    kinds = {"long": np.int64, "float": np.float32}
 
     def gather(rows: pa.Table) -> pa.Table:
-        said = _unpack(a.as_py() for a in rows.column("asked"))
-        hashes, first, where = np.unique(said.column("hash").to_numpy(), return_index=True, return_inverse=True)
+        said, _ = _unpack_asked(rows)
+        hashes, first, where = np.unique(_hashes(said.column("word")), return_index=True, return_inverse=True)
         columns = {"bucket": np.full(len(first), rows.column("bucket")[0].as_py()), "hash": hashes.view(np.int64), "word": said.column("word").take(pa.array(first))}
         columns |= {c: np.bincount(where, said.column(c).to_numpy()).astype(kinds[k]) for c, k in summed.items()}
         return pa.table(columns | {c: said.column(c).to_numpy()[first] for c in kept})
 
     schema = "bucket long, hash long, word binary" + "".join(f", {c} {k}" for c, k in (summed | kept).items())
-    return stored(asked.groupBy("bucket").applyInArrow(gather, schema), "gathered")
+    return asked.groupBy("bucket").applyInArrow(gather, schema)
 
 
-def _tell_words(parts: DataFrame, buckets: int, words: DataFrame, names: list[str]) -> DataFrame:
-    """Add the columns ``names`` of ``words`` to each part, for its words."""
+def _word_answers(parts: DataFrame, buckets: int, words: DataFrame, names: list[str]) -> DataFrame:
+    """Tell each part the columns ``names`` of ``words`` for its words."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                yield _dealt(part, buckets, _unpack([packed]).column("hash").to_numpy())
+                hashes = _hashes(_unpack([packed]).column("word"))
+                yield _dealt(part, buckets, hashes, hash=hashes)
 
     def tell(asked: pa.Table, known: pa.Table) -> pa.Table:
         hashes = known.column("hash").to_numpy().view(np.uint64)
         order = np.argsort(hashes)
-        at = order[np.searchsorted(hashes, _unpack(a.as_py() for a in asked.column("asked")).column("hash").to_numpy(), sorter=order)]
-        return pa.table(_answers(asked, **{c: known.column(c).to_numpy()[at] for c in names}))
+        wanted, ends = _unpack_asked(asked)
+        at = order[np.searchsorted(hashes, wanted.column("hash").to_numpy(), sorter=order)]
+        return pa.table(_answers(asked, ends, **{c: known.column(c).to_numpy()[at] for c in names}))
 
     asked = parts.select("part", "words").mapInArrow(ask, ASKED)
-    answers = asked.groupBy("bucket").cogroup(words.select("bucket", "hash", *names).groupBy("bucket")).applyInArrow(tell, TOLD)
-    return _told(parts, answers, "words_told")
+    return asked.groupBy("bucket").cogroup(words.select("bucket", "hash", *names).groupBy("bucket")).applyInArrow(tell, TOLD)
 
 
 def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
@@ -368,12 +382,12 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
 
     def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
-            yield _dealt(part.id, pair_buckets, part.keys, count=np.bincount(part.pair, ~part.held_out[part.text]).astype(np.int32))
+            yield _dealt(part.id, pair_buckets, part.keys, hash=part.keys, count=np.bincount(part.pair, ~part.held_out[part.text]).astype(np.int32))
 
     pairs = stored(parts.mapInArrow(ask_pairs, ASKED).groupBy("bucket").applyInArrow(_count_pairs, f"{TOLD}, once long, twice long"), "pairs")
     once, twice = (n or 0 for n in pairs.agg(F.sum("once"), F.sum("twice")).first())
     discount = min(0.99, max(0.05, once / max(1, once + 2 * twice)))  # the usual estimate from pairs seen once and twice
-    parts = _told(parts, pairs, "pairs_told")
+    counted = _told(parts, pairs, "pairs_told")
 
     def one_table_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
@@ -383,28 +397,30 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
             served, opened = (part.per_word(places, tables) for places in (part.after, part.before))
             yield _dealt(part.id, word_buckets, part.hashes, word=part.words, count=count, served_0=served, opened=opened)
 
-    words = _gathered_words(parts.mapInArrow(one_table_each, ASKED), {"count": "long", "served_0": "long", "opened": "double"}, {})
+    words = stored(_gathered_words(counted.mapInArrow(one_table_each, ASKED), {"count": "long", "served_0": "long", "opened": "float"}, {}), "words")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    first = _shared_restaurant(words, words.where("count > 0").select("word", F.lit(1).cast("long").alias("tables")), 1)
+    first = _shared_restaurant(words, words.where("count > 0").select("word", F.lit(1).cast("long").alias("tables")), 1, ["bucket", "hash", "word", "count", "opened"])
 
     def seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             total, own = _columns(part.pairs_told, ("total", "own"))
             count, opened, chance = _columns(part.words_told, ("count", "opened", "chance"))
             rng, before, after = np.random.default_rng(part.id), part.before[own], part.after[own]
-            weight = (STRENGTH + discount * opened[before]) * chance[after]
+            weight = (STRENGTH + discount * opened[before]) * (10.0 ** chance.astype(float))[after]
             served = {c: part.per_word(after, _seat(total[own], weight, discount, rng)) for c in _draws("served")}
             tables = part.per_word(before, _seat(total[own], weight, discount, None))
             yield _dealt(part.id, word_buckets, part.hashes, word=part.words, **served, tables=tables, count=count, opened=opened, weight=chance)
 
-    seated = _tell_words(parts, word_buckets, first, ["count", "opened", "chance"]).mapInArrow(seat_pairs, ASKED)
-    words = _gathered_words(seated, dict.fromkeys(_draws("served"), "long") | {"tables": "double"}, {"count": "long", "opened": "double", "weight": "double"})
-    last = _shared_restaurant(words, first.where("count > 0").select("word", F.col("shared_0").alias("tables")), WORD_DRAWS)
+    seated = _told(counted, _word_answers(parts, word_buckets, first, ["count", "opened", "chance"]), "words_told").mapInArrow(seat_pairs, ASKED)
+    kept = {"count": "long", "opened": "float", "weight": "float"}
+    words = _gathered_words(seated, dict.fromkeys(_draws("served"), "long") | {"tables": "float"}, kept)
+    last = _shared_restaurant(words, first.where("count > 0").select("word", F.col("shared_0").alias("tables")), WORD_DRAWS, ["bucket", "hash", "tables", *kept])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             pair_total = part.pairs_told.column("total").to_numpy()
             count, opened, weight, tables, chance = _columns(part.words_told, ("count", "opened", "weight", "tables", "chance"))
+            weight, chance = 10.0 ** weight.astype(float), 10.0 ** chance.astype(float)
             before, after, n = part.before, part.after, len(part.held_out)
             own_tables = _seat(pair_total, (STRENGTH + discount * opened[before]) * weight[after], discount, None)
             p = (pair_total - discount * own_tables + (STRENGTH + discount * tables[before]) * chance[after]) / (STRENGTH + count[before])
@@ -413,7 +429,7 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
             columns = [part.doc_id.combine_chunks(), part.held_out, np.bincount(part.text, minlength=n), sums[0].astype(np.int64), *sums[1:]]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    scored = _tell_words(parts, word_buckets, last, ["count", "opened", "weight", "tables", "chance"]).mapInArrow(
+    scored = _told(counted, _word_answers(parts, word_buckets, last, [*kept, "tables", "chance"]), "words_told").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select(
