@@ -52,10 +52,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _number_of(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data found in each document: counts and a digest of the fixed patterns, and all spans."""
     found = find_personal_data(table(spark, source_dir, "documents"))
-    counts = (F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS))
+    counts = (_number_of("fixed", k).alias(f"n_{kind}") for k, kind in enumerate(KINDS))
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("fixed")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 

@@ -31,6 +31,14 @@ def test_query_on_odd_tables(spark, data_root, name):
     assert df.count() > 0
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    """Made-up addresses and numbers, a different number of each kind."""
+    texts = ["a@x.org b@x.org c@x.org 10.0.0.1", "4111 1111 1111 1111 and +1 (212) 555-0100, +1 (212) 555-0101", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in rows] == [(3, 1, 0, 0), (0, 0, 1, 2), (0, 0, 0, 0)]
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, tmp_path):
     """Made-up texts: one of each kind that a stage acts on, and many plain ones."""
     plain = [(i, " ".join(f"w{i}x{j}" for j in range(40)), "en", "s", 0) for i in range(60)]
