@@ -66,8 +66,8 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_edges(frequent):
     """Count the word sequences that start at each place, up to the first rare pair or triple.
 
-    Words that no frequent pair follows are edges of one word. An edge without words has the
-    number of all words.
+    Where no frequent pair starts, the edge is the word alone, so every occurrence of every word
+    counts. An edge without words has the number of all words.
     """
 
     def rows(totals: dict[str, Counter[bytes]]) -> Iterator[pa.RecordBatch]:
@@ -80,9 +80,7 @@ def _count_edges(frequent):
         for part in in_parts(batches, size=PART_BYTES):
             for lang, numbers, words, cells in _pieces(part):
                 joined, tripled = (np.append((c >= 0) & (bits[c >> 3] >> (c & 7) & 1).astype(bool), [False] * (len(numbers) - len(c))) for c in cells)
-                usual = np.zeros(len(words) + 1, bool)
-                usual[numbers[joined | np.append(False, joined[:-1])]] = True  # words of frequent pairs
-                places = np.flatnonzero((numbers >= 0) & usual[numbers])
+                places = np.flatnonzero(numbers >= 0)
                 edges, goes_on = numbers[places], np.ones(len(places), bool)
                 spelled = words
                 for step in range(1, LONGEST):
@@ -92,7 +90,7 @@ def _count_edges(frequent):
                     start, added = np.divmod(longer, len(words) + 1)
                     spelled = [spelled[s] + b" " + words[a - 1] if a else spelled[s] for s, a in zip(start.tolist(), added.tolist())]
                 total = totals[lang]
-                total[b""] += int((numbers >= 0).sum())
+                total[b""] += len(places)
                 if len(places):
                     for phrase, count in zip(spelled, np.bincount(edges).tolist()):
                         total[phrase] += count

@@ -36,6 +36,13 @@ def test_equals_plain_counting(spark):
     assert {tuple(r) for r in collocations(docs, least=20, top=5).collect() if r.lang == "en"} == {tuple(r) for r in best}
 
 
+def test_words_count_where_their_phrase_is_missing(spark):
+    """Made-up texts: one task reads the phrase, another only its words apart."""
+    together, apart = (spark.createDataFrame([(t, "en")] * 30, "text string, lang string").coalesce(1) for t in ("new york", "york x. new"))
+    rows = collocations(together.union(apart), least=20).where("phrase = 'new york'").collect()
+    assert [(r.a, r.l, r.r, r.n) for r in rows] == [(30, 60, 60, 150)]
+
+
 def test_no_phrases(spark):
     docs = spark.createDataFrame([("a b", "en")], "text string, lang string")
     assert collocations(docs).collect() == collocations(docs.limit(0)).collect() == []
