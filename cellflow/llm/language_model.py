@@ -36,7 +36,7 @@ WORD_DISCOUNT, SPELLING_DISCOUNT, STRENGTH = 0.7, 0.5, 1.0
 SWEEPS, BURN_IN = 10, 4
 WORD_DRAWS = 3
 END = b"\n"  # cannot occur in a word
-PART_BYTES = 16_000_000  # text of a part; a longer text is a part of its own
+PART_BYTES = 4_000_000  # text of a part; a longer text is a part of its own
 BUCKET = 2_000_000  # words or pairs that meet in one go
 
 
