@@ -17,7 +17,7 @@ def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the churn model on non-holdout customers, store it, and write every customer's score."""
     lake = Lakehouse.shared(spark, source_dir)
     s = lake.silver()
-    model, scored = train_churn(s.customers, s.payments)
+    model, scored = train_churn(s.customers, s.payments, keep=lambda df: lake.store_result(df, "work", "churn_examples"))
     model.write().overwrite().save(lake.path("models", "churn_risk"))
     return lake.store_result(scored.select("customer_id", "churn_probability"), "gold", "churn_risk_scores")
 

@@ -9,6 +9,8 @@ every customer, so the score is defined (never NULL) for each of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -23,12 +25,13 @@ NUMERIC_PROFILE = ["credit_score", "monthly_bill_usd", "monthly_data_gb", "age",
 CATEGORICAL_PROFILE = ["plan_type", "operator"]
 
 
-def customer_profile_features(customers: DataFrame) -> DataFrame:
-    """Per-customer profile columns as doubles (NULL where unknown) plus categorical text."""
+def customer_profile_features(customers: DataFrame, *more: Column) -> DataFrame:
+    """Per-customer profile columns as doubles (NULL where unknown) plus categorical text and ``more`` columns."""
     return customers.select(
         "customer_id",
         *[F.col(c).cast("double").alias(c) for c in NUMERIC_PROFILE],
         *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in CATEGORICAL_PROFILE],
+        *more,
     )
 
 
@@ -84,19 +87,20 @@ def roc_auc(df: DataFrame, score: str, label: str) -> float | None:
 def churn_examples(customers: DataFrame, payments: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
     """Every customer with features and a churn label (1 inactive/suspended, 0 active, NULL otherwise)."""
     pay = payment_behaviour_features(payments)
-    base = customer_profile_features(customers).join(pay, "customer_id", "left")
     numeric = NUMERIC_PROFILE + ["n_payments", "n_issue_payments", "n_pending_payments", "issue_rate"]
-    status = F.lower(customers["status"])
-    labels = customers.select(
-        "customer_id",
-        F.when(status.isin("inactive", "suspended"), 1.0).when(status == "active", 0.0).alias("label"),
-    )
-    return with_missing_flags(base.join(labels, "customer_id"), numeric), numeric, CATEGORICAL_PROFILE
+    status = F.lower(F.col("status"))
+    label = F.when(status.isin("inactive", "suspended"), 1.0).when(status == "active", 0.0)
+    base = customer_profile_features(customers, label.alias("label")).join(pay, "customer_id", "left")
+    return with_missing_flags(base, numeric), numeric, CATEGORICAL_PROFILE
+
 
+def train_churn(customers: DataFrame, payments: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[PipelineModel, DataFrame]:
+    """Fit on labelled non-holdout customers; return the model and all customers scored.
 
-def train_churn(customers: DataFrame, payments: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit on labelled non-holdout customers; return the model and all customers scored."""
+    Fitting reads the examples several times; ``keep`` may store them and return the stored table.
+    """
     examples, numeric, categorical = churn_examples(customers, payments)
+    examples = keep(examples)
     train = examples.where(F.col("label").isNotNull() & ~holdout(F.col("customer_id")))
     model = build_pipeline(numeric, categorical).fit(train)
     scored = positive_probability(model, examples, "churn_probability")

@@ -23,3 +23,14 @@ def feed_rows(spark, rows: list[dict]):
 
 def column_values(df, col: str) -> list:
     return [r[col] for r in df.orderBy("record_uuid").collect()]
+
+
+def counted(df, reads):
+    """``df``, adding the number of rows to the accumulator ``reads`` whenever they are computed."""
+
+    def run(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(run, df.schema)

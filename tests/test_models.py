@@ -2,9 +2,11 @@ import math
 
 from pyspark.sql import functions as F
 
+from cellflow.jobs.models import churn_risk_model
 from cellflow.operators.models import train_churn, train_payment_failure
 from cellflow.operators.segments import kmeans_fixed_point, standardize
 from cellflow.plans.lake import Lakehouse
+from tests.helpers import counted
 
 
 def test_kmeans_fixed_point(spark):
@@ -32,6 +34,14 @@ def test_models_score_every_customer(spark, tiny):
         assert stats.n == n and 0.0 <= stats.lo and stats.hi <= 1.0
 
 
+def test_churn_examples_are_joined_once(spark, tiny, monkeypatch):
+    silver, reads = Lakehouse.shared(spark, tiny).silver(), spark.sparkContext.accumulator(0)
+    n = silver.payments.count()
+    monkeypatch.setattr(silver, "payments", counted(silver.payments, reads))
+    churn_risk_model(spark, tiny).count()
+    assert reads.value == n
+
+
 def test_models_reach_holdout_auc(spark, data_root):
     from cellflow.operators.models import holdout, roc_auc
 
