@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cellflow.plans import incremental
 from cellflow.plans.lake import Lakehouse
 from cellflow.plans.refresh import refresh, stored_silver_at, written_tables
-from cellflow.session import apply_job_conf
+from cellflow.session import apply_job_conf, new_run_folder
 from cellflow.sources.job_state import state_folder
 from cellflow.sources.json_feed import read_json_feed, serialize_nested, split_parsed
-from cellflow.sources.store import publish, read_stored
-from cellflow.sources.tables import FEED, FEED_COLUMNS, read_feed
+from cellflow.sources.store import publish, read_stored, write_and_read
+from cellflow.sources.tables import FEED, read_feed
 
 
-def _publish_bronze(spark: SparkSession, good: DataFrame, bad: DataFrame, bronze_root: str) -> DataFrame:
-    """Publish the parsed records as the new bronze version and the unreadable texts beside it."""
+def _publish_bronze(spark: SparkSession, parsed: DataFrame, bronze_root: str) -> DataFrame:
+    """Publish the parsed records as the new bronze version and the unreadable texts beside it.
+
+    The parsed feed is stored first, so that the documents are scanned once for both.
+    """
+    good, bad = split_parsed(write_and_read(parsed, new_run_folder(spark, "parsed")))
     path = publish(good, bronze_root)
     publish(bad, bronze_root.rstrip("/") + "_rejects")
     return read_stored(spark, path)
@@ -34,15 +38,13 @@ def ingest_json_from(spark: SparkSession, landing_dir: str, bronze_root: str) ->
     ``<bronze_root>_rejects``. Large documents are shared by many tasks.
     """
     apply_job_conf(spark)
-    good, bad = split_parsed(read_json_feed(spark, landing_dir))
-    return _publish_bronze(spark, good, bad, bronze_root)
+    return _publish_bronze(spark, read_json_feed(spark, landing_dir), bronze_root)
 
 
 def ingest_nested_json_from(spark: SparkSession, landing_dir: str, bronze_root: str) -> DataFrame:
     """Read JSON documents whose service lists and payment histories may be nested, store them as text."""
     apply_job_conf(spark)
-    good, bad = split_parsed(read_json_feed(spark, landing_dir, nested_as_variant=True))
-    return _publish_bronze(spark, serialize_nested(good).select(*FEED_COLUMNS), bad, bronze_root)
+    return _publish_bronze(spark, serialize_nested(read_json_feed(spark, landing_dir, nested_as_variant=True)), bronze_root)
 
 
 def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

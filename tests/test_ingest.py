@@ -13,6 +13,7 @@ from cellflow.plans import incremental
 from cellflow.sources.json_documents import read_records
 from cellflow.sources.store import read_published
 from cellflow.sources.tables import FEED_COLUMNS, read_feed
+from tests.helpers import counted
 
 
 def _same_multiset(a, b):
@@ -25,6 +26,14 @@ def _with_load(feed):
     return feed.withColumn("load_ts", F.date_format("ingestion_timestamp", "yyyyMMdd'T'HHmmss"))
 
 
+def test_documents_are_parsed_once(spark, tiny, scratch, monkeypatch):
+    feed, reads = read_feed(spark, tiny), spark.sparkContext.accumulator(0)
+    _with_load(feed).coalesce(1).write.partitionBy("load_ts").json(f"{scratch}/landing")
+    read = ingest.read_json_feed
+    monkeypatch.setattr(ingest, "read_json_feed", lambda *args: counted(read(*args), reads))
+    assert ingest.ingest_json_from(spark, f"{scratch}/landing", f"{scratch}/bronze").count() == feed.count() == reads.value
+
+
 def test_json_lines_round_trip(spark, data_root, scratch):
     feed = read_feed(spark, os.path.join(data_root, "odd"))
     _with_load(feed).write.partitionBy("load_ts").option("ignoreNullFields", "false").json(f"{scratch}/landing")
