@@ -14,6 +14,7 @@ import sys
 from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -27,30 +28,42 @@ SPACE = " \t\r\n"
 BETWEEN = SPACE + ",[]\ufeff"  # what may stand between records
 _NEVER = -(1 << 40)
 _LINE = re.compile(r"\n(?=\{)")
+_END = re.compile(r"[ \t\n\x0b\f\r,\]]+\Z")
+_SIGNS = np.isin(np.arange(256), list(b'{}"\n'))
 _TOKEN = re.compile(r'"(?:[^"\\\n]|\\.)*"?|\}')
 
 
-def _traits(rows: pa.Array) -> Iterator[tuple[bool, int, int, int]]:
+def _traits(rows: list[str]) -> Iterator[tuple[bool, int, int, int]]:
     """Of each row: whether it has a line break, its quotes since then, and its closing braces if it starts outside or inside a string.
 
     Strings end at line breaks at the latest, as JSON allows none inside them.
     """
-    plain = pc.replace_substring_regex(rows, r"\\.", "")
-    broken = pc.match_substring(plain, "\n")
-    quotes = pc.count_substring(pc.replace_substring_regex(plain, r"(?s)^.*\n", ""), '"')
-    within = pc.binary_join_element_wise('"', plain, "")
-    closing = (pc.count_substring(pc.replace_substring_regex(p, r'"[^"\n]*"?', ""), "}") for p in (plain, within))
-    return zip(*(c.to_pylist() for c in (broken, quotes, *closing)))
-
-
-def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Iterator[pa.Array]]]:
+    text = np.frombuffer(bytearray(("{" + "{".join(rows)).encode()), np.uint8)  # rows hold no opening brace
+    slashes = np.flatnonzero(text[:-1] == ord("\\"))
+    run = np.maximum.accumulate(np.where(np.diff(slashes, prepend=-2) != 1, slashes, 0))
+    escaped = slashes[(slashes - run) % 2 == 0] + 1
+    text[escaped[~np.isin(text[escaped], (ord("\n"), ord("{")))]] = 0
+
+    signs = text[_SIGNS[text]]
+    opens = np.flatnonzero(signs == ord("{"))
+    row = np.cumsum(signs == ord("{")) - 1
+    quotes, lines = np.cumsum(signs == ord('"')), np.cumsum(signs == ord("\n"))
+    unbroken = lines == lines[opens][row]
+    quotes -= np.maximum.accumulate(np.where((signs == ord("\n")) | (signs == ord("{")), quotes, 0))
+    closing = ((signs == ord("}")) & (quotes % 2 == within) for within in (0, unbroken))
+    last = np.append(opens[1:], len(signs)) - 1
+    return zip((~unbroken[last]).tolist(), quotes[last].tolist(), *(np.bincount(row[c], minlength=len(rows)).tolist() for c in closing))
+
+
+def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Iterator[list[str]]]]:
     """(path, start, rows in parts) of each split that a task reads."""
 
     def parts():
         for batch in batches:
-            path, start = (batch.column(c).to_pylist() for c in (1, 2))
-            cuts = [0, *(i for i in range(1, batch.num_rows) if start[i] != start[i - 1] or path[i] != path[i - 1]), batch.num_rows]
-            yield from ((path[a], start[a], batch.column(0).slice(a, b - a)) for a, b in zip(cuts, cuts[1:]) if b > a)
+            path, start = batch.column(1), batch.column(2)
+            other = pc.or_(*(pc.not_equal(c[1:], c[:-1]) for c in (path, start)))
+            cuts = [0, *(np.flatnonzero(other) + 1).tolist(), batch.num_rows]
+            yield from ((path[a].as_py(), start[a].as_py(), batch.column(0)[a:b].to_pylist()) for a, b in zip(cuts, cuts[1:]) if b > a)
 
     for (path, start), found in groupby(parts(), key=lambda p: p[:2]):
         yield path, start, (rows for *_, rows in found)
@@ -97,14 +110,17 @@ def _cut(row: str, inside: bool, depth: int) -> int:
     return len(row)
 
 
-def _records(states):
-    """Texts of whole records and of anything else between them.
+def _records(states, across: bool):
+    """Texts of whole records and of anything else between them, or the parts of records that lie ``across`` splits.
 
-    A record that lies across splits comes in parts, each with the split it is from and
-    whether the record opens or closes there.
+    Each part comes with the split it is from and whether the record opens or closes there.
     """
 
+    def batch(path: str, found: list[tuple[str, int | None, bool, bool]]) -> pa.RecordBatch:
+        return _batch(path, [f for f in found if (f[1] is not None) == across])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        several = {path for path, _ in states.value}
         for path, start, parts in _splits(batches):
             inside, depth = states.value[path, start] if start else (False, 0)
             continued = bool(inside or depth)
@@ -112,7 +128,7 @@ def _records(states):
             first, before = start == 0, ""
             for rows in parts:
                 found: list[tuple[str, int | None, bool, bool]] = []
-                for row, (broken, quotes, *closing) in zip(rows.to_pylist(), _traits(rows)):
+                for row, (broken, quotes, *closing) in zip(rows, _traits(rows)):
                     rest = row
                     if not first:
                         if depth and not inside and not continued and before.rstrip(SPACE).endswith("}"):
@@ -131,9 +147,11 @@ def _records(states):
                         found.append((rest, None, True, True))
                     inside = bool(quotes % 2) if broken else inside ^ bool(quotes % 2)
                     first, before = False, row
-                yield _batch(path, found)
-            if record:
-                yield _batch(path, [("".join(record), start, not continued, False)])
+                yield batch(path, found)
+            if record and path in several:
+                yield batch(path, [("".join(record), start, not continued, False)])
+            elif record:  # the document ends within it
+                yield batch(path, [(_END.sub("", line), None, True, True) for line in _LINE.split("".join(record))])
 
     return run
 
@@ -163,14 +181,18 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "{").text(folder)
     chunks = text.select("value", *(F.col(f"_metadata.{c}").alias(n) for n, c in meta.items()))
     states = spark.sparkContext.broadcast(_states_at_splits(chunks))
-    found = chunks.select("value", "path", "start").mapInArrow(_records(states), "path string, text string, start long, opens boolean, closes boolean")
+    columns = "path string, text string, start long, opens boolean, closes boolean"
+    whole = chunks.select("value", "path", "start").mapInArrow(_records(states, across=False), columns).select("text", "path")
+    if not states.value:
+        return whole
 
+    found = chunks.where("size > length").select("value", "path", "start").mapInArrow(_records(states, across=True), columns)
     at = Window.partitionBy("path").orderBy("start", "opens")  # one or two parts per split
-    parts = found.where("start is not null").withColumn("record", F.sum(F.col("opens").cast("int")).over(at))
+    parts = found.withColumn("record", F.sum(F.col("opens").cast("int")).over(at))
     parts = parts.groupBy("path", "record").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("start", "opens", "text")))["text"], "").alias("text"), F.bool_or("closes").alias("closed")
     )
     lines = F.when(F.col("closed"), F.array("text")).otherwise(F.split("text", _LINE.pattern))
     joined = parts.select(F.explode(lines).alias("text"), "path", "closed")
-    joined = joined.select(F.when(F.col("closed"), F.col("text")).otherwise(F.regexp_replace("text", r"[\s,\]]+$", "")).alias("text"), "path")
-    return found.where("start is null").select("text", "path").union(joined)
+    joined = joined.select(F.when(F.col("closed"), F.col("text")).otherwise(F.regexp_replace("text", _END.pattern.replace("Z", "z"), "")).alias("text"), "path")
+    return whole.union(joined)

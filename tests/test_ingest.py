@@ -34,6 +34,15 @@ def test_documents_are_parsed_once(spark, tiny, scratch, monkeypatch):
     assert ingest.ingest_json_from(spark, f"{scratch}/landing", f"{scratch}/bronze").count() == feed.count() == reads.value
 
 
+def test_texts_are_searched_for_records_once(spark, scratch, capsys):
+    with open(f"{scratch}/part.json", "w") as fh:
+        fh.write('[{"a": 1}, {"a": 2}]')
+    records = read_records(spark, scratch)
+    records.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert sorted(r.text for r in records.collect()) == ['{"a": 1}', '{"a": 2}']
+
+
 def test_json_lines_round_trip(spark, data_root, scratch):
     feed = read_feed(spark, os.path.join(data_root, "odd"))
     _with_load(feed).write.partitionBy("load_ts").option("ignoreNullFields", "false").json(f"{scratch}/landing")
