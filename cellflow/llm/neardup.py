@@ -60,17 +60,26 @@ def signature(shingles: np.ndarray, symbols: int) -> np.ndarray:
     return (mix(least) & np.uint64(255)).astype(np.uint8)
 
 
-def bucket_keys(sign: np.ndarray) -> np.ndarray:
-    """One key per chunk and left-out symbol: the chunk's other symbols and the key's slot."""
-    chunks = sign.reshape(-1, CHUNK).astype(np.int64)
-    keys = np.empty((len(chunks), CHUNK), np.int64)
+def bucket_keys(signs: np.ndarray) -> np.ndarray:
+    """For each signature one key per chunk and left-out symbol: the chunk's other symbols and the key's slot."""
+    chunks = signs.reshape(len(signs), -1, CHUNK).astype(np.int64)
+    keys = np.empty_like(chunks)
     for out in range(CHUNK):
-        value = np.arange(len(chunks), dtype=np.int64) * CHUNK + out
+        value = np.arange(chunks.shape[1]) * CHUNK + out
         for i in range(CHUNK):
             if i != out:
-                value = value * 256 + chunks[:, i]
-        keys[:, out] = value
-    return keys.ravel()
+                value = value * 256 + chunks[:, :, i]
+        keys[:, :, out] = value
+    return keys.reshape(len(signs), -1)
+
+
+def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put each set into its buckets."""
+    for batch in batches:
+        if batch.num_rows:
+            keys = bucket_keys(_signs(batch))
+            ids = np.repeat(batch.column("set_id").to_numpy(), keys.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel())], names=["set_id", "key"])
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -80,22 +89,19 @@ def _set_id(shingles: np.ndarray) -> int:
 def _sketches(width: int, symbols: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, signs, keys = [], [], [], []
+            sizes, ids, signs = [], [], []
             for text in batch.column(1).cast(pa.binary()):
                 shingles = shingle_set(text.as_py(), width)
                 sizes.append(len(shingles))
                 if len(shingles):
-                    sign = signature(shingles, symbols)
                     ids.append(_set_id(shingles))
-                    signs.append(sign.tobytes())
-                    keys.append(bucket_keys(sign))
+                    signs.append(signature(shingles, symbols).tobytes())
                 else:
                     ids.append(None)
                     signs.append(None)
-                    keys.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(signs, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "text_id", "n_shingles", "set_id", "sign", "keys"],
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(signs, pa.binary())],
+                names=["doc_id", "text_id", "n_shingles", "set_id", "sign"],
             )
 
     return run
@@ -115,11 +121,11 @@ def _full_sets(width: int):
     return run
 
 
-def _by_bucket(compare, names: list[str]):
-    """Apply ``compare`` to each bucket block of two sets or more; rows arrive sorted by key and block."""
+def _by_group(compare, names: list[str], by: tuple[str, ...] = ("key", "block")):
+    """Apply ``compare`` to each group of two sets or more; rows arrive sorted by the columns ``by``."""
 
     def bounds(table: pa.Table) -> np.ndarray:
-        keys = np.stack([table.column(c).to_numpy() for c in ("key", "block")])
+        keys = np.stack([table.column(c).to_numpy() for c in by])
         return np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
 
     def whole_groups(batches):
@@ -142,9 +148,12 @@ def _by_bucket(compare, names: list[str]):
     return run
 
 
+def _signs(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.column("sign").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+
+
 def _columns(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    signs = np.frombuffer(b"".join(group.column("sign").to_pylist()), np.uint8)
-    return group.column("set_id").to_numpy(), group.column("component").to_numpy(), signs.reshape(group.num_rows, -1)
+    return group.column("set_id").to_numpy(), group.column("component").to_numpy(), _signs(group)
 
 
 def _near_centre(farthest: int):
@@ -160,7 +169,7 @@ def _near_centre(farthest: int):
 
 
 def _near_others(farthest: int):
-    """The sets of a bucket whose signature is near that of a set of another component."""
+    """The sets of a bucket whose signature is near that of a set of another component, with a digest of them all."""
 
     def compare(group: pa.Table):
         ids, parts, signs = _columns(group)
@@ -171,7 +180,8 @@ def _near_others(farthest: int):
             for k in range(signs.shape[1]):
                 far += signs[rows, k, None] != signs[None, :, k]
             near[rows] = ((far <= farthest) & (parts[rows, None] != parts[None, :])).any(axis=1)
-        return tuple(group.column(c).to_numpy()[near] for c in ("key", "block", "set_id", "component"))
+        digest = mix(ids[near].view(np.uint64)).sum(dtype=np.uint64).view(np.int64)
+        return np.full(near.sum(), digest), ids[near], parts[near]
 
     return compare
 
@@ -234,7 +244,7 @@ def _groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     symbols = chunks * CHUNK
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _text_id())
     marks = stored(
-        docs.mapInArrow(_sketches(width, symbols), "doc_id long, text_id long, n_shingles long, set_id long, sign binary, keys array<long>"), "marks"
+        docs.mapInArrow(_sketches(width, symbols), "doc_id long, text_id long, n_shingles long, set_id long, sign binary"), "marks"
     )
     linked = _linked_sets(docs, marks, width, percent, widest_distance(similarity, symbols))
 
@@ -267,28 +277,29 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, similarity: float =
 def _linked_sets(docs: DataFrame, marks: DataFrame, width: int, percent: int, farthest: int) -> DataFrame:
     """(node, component) of all shingle sets that are linked to another one."""
     sets = marks.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("wanted"), F.min("sign").alias("sign"), F.any_value("keys").alias("keys")
+        F.min("doc_id").alias("wanted"), F.min("sign").alias("sign")
     )
     sets = stored(sets, "sets")
-    members = sets.select("set_id", F.explode("keys").alias("key"))
+    members = sets.select("set_id", "sign").mapInArrow(_bucketed, "set_id long, key long")
     full = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(members.join(full, "key").join(sets.select("set_id", "sign"), "set_id"), "buckets")
 
     alone = F.col("set_id").alias("component")
     centred = _grouped(buckets.withColumn("block", _own_block()).select("key", "block", "set_id", alone, "sign"))
-    pairs = centred.mapInArrow(_by_bucket(_near_centre(farthest), ["a", "b", "distance"]), "a long, b long, distance long")
+    pairs = centred.mapInArrow(_by_group(_near_centre(farthest), ["a", "b", "distance"]), "a long, b long, distance long")
     linked = components(_confirmed(pairs.groupBy("a").agg(F.min_by("b", "distance").alias("b")), docs, sets, width, percent))
 
     found = stored(_unsettled(buckets, linked, farthest), "unsettled")
     full = _shingles_of(found.select("set_id").distinct(), docs, sets, width)
-    joined = _grouped(found.join(full, "set_id").withColumn("shingles", F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int"))))
-    links = joined.mapInArrow(_by_bucket(_joining_links(percent), ["a", "b"]), "a long, b long").distinct()
+    joined = _grouped(found.join(full, "set_id").withColumn("shingles", F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int"))), "members")
+    links = joined.mapInArrow(_by_group(_joining_links(percent), ["a", "b"], ("members",)), "a long, b long").distinct()
     links = _confirmed(links, docs, sets, width, percent)
     return components(links.union(linked.select("component", "node")))
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
-    return rows.repartition("key", "block").sortWithinPartitions("key", "block", "set_id")
+def _grouped(rows: DataFrame, *by: str) -> DataFrame:
+    by = by or ("key", "block")
+    return rows.repartition(*by).sortWithinPartitions(*by, "set_id")
 
 
 def _own_block():
@@ -296,7 +307,11 @@ def _own_block():
 
 
 def _unsettled(buckets: DataFrame, linked: DataFrame, farthest: int) -> DataFrame:
-    """Sets that share a bucket with a similar one of another component; every pair of a bucket's blocks meets."""
+    """Sets that share a bucket with a similar one of another component; every pair of a bucket's blocks meets.
+
+    Similar sets meet in many buckets. Buckets in which the same sets are found have the same
+    ``members`` and give one group, so that these sets are compared once.
+    """
     rows = buckets.join(linked, F.col("set_id") == F.col("node"), "left").select(
         "key", "set_id", "sign", "n", F.coalesce("component", "set_id").alias("component")
     )
@@ -305,9 +320,10 @@ def _unsettled(buckets: DataFrame, linked: DataFrame, farthest: int) -> DataFram
     blocks = F.ceil(F.col("n") / BLOCK)
     rows = rows.withColumn("own", _own_block()).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     rows = rows.withColumn("block", F.least("own", "other") * blocks + F.greatest("own", "other"))
-    return _grouped(rows.select("key", "block", "set_id", "component", "sign")).mapInArrow(
-        _by_bucket(_near_others(farthest), ["key", "block", "set_id", "component"]), "key long, block long, set_id long, component long"
+    found = _grouped(rows.select("key", "block", "set_id", "component", "sign")).mapInArrow(
+        _by_group(_near_others(farthest), ["members", "set_id", "component"]), "members long, set_id long, component long"
     )
+    return found.distinct()
 
 
 def _shingles_of(ids: DataFrame, docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cellflow.llm.neardup import near_duplicates, without_near_duplicates
+from cellflow.llm.neardup import _unsettled, near_duplicates, without_near_duplicates
 
 
 def _shingles(text, width):
@@ -79,6 +79,14 @@ def test_large_group_of_different_copies_is_one_component(spark):
     assert got == brute_force(rows, 3, 85)
 
 
+def test_sets_that_meet_in_many_buckets_are_compared_once(spark):
+    """Their shingles are then moved once, not once for each bucket."""
+    rows = [(key, set_id, bytearray(30), 2) for key in range(6) for set_id in (1, 2)]
+    buckets = spark.createDataFrame(rows, "key long, set_id long, sign binary, n long")
+    linked = spark.createDataFrame([], "node long, component long")
+    assert sorted(r.set_id for r in _unsettled(buckets, linked, 12).collect()) == [1, 2]
+
+
 def test_missing_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (3, "a b c d")], "doc_id long, text string")
     got = sorted((str(r.doc_id), str(r.component_id), r.kept) for r in near_duplicates(docs, 3).collect())
