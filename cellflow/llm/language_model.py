@@ -11,12 +11,14 @@ Texts are read in parts of bounded size, whose words are numbered once. Parts an
 of the whole corpus meet in buckets of hashes: a part asks for all its distinct words or pairs
 of words, packed into one row per bucket, and gets its answers in the same order. However
 frequent a word is, each part asks for it once. Pairs and words are told apart by 64-bit
-hashes. Only the spelling model, of fixed size, and a few sums reach the driver.
+hashes. Once a bucket has numbered its words, parts name them by the steps from one number to
+the next, which take about a byte each. The parts stay where they are stored; only questions
+and answers move. Only the spelling model, of fixed size, and a few sums reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellflow.llm.shingles import mix, word_hashes
-from cellflow.llm.store import stored
+from cellflow.llm.store import stored, stored_by
 from cellflow.llm.tokens import in_parts
 
 ORDER = 3  # bytes of context; each counts by its low five bits, which tell letters apart
@@ -44,25 +46,24 @@ BUCKET = 2_000_000  # words or pairs that meet in one go
 class _Tokens:
     """The tokens of several texts in order, each text with its end."""
 
-    words: list[bytes]  # distinct
+    words: pa.Array  # distinct, as bytes
     word: np.ndarray  # of each token, as its place in ``words``
 
 
 def _tokenized(texts: pa.Array) -> _Tokens:
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
     encoded = split.flatten().dictionary_encode()
-    words = encoded.dictionary.cast(pa.binary()).to_pylist()
+    words = encoded.dictionary.cast(pa.binary())
     word, text = encoded.indices.to_numpy().astype(np.int64), pc.list_parent_indices(split).to_numpy()
-    if b"" in words:  # white space at the edges of a text
-        blank = words.index(b"")
+    blank = pc.index(words, pa.scalar(b"", pa.binary())).as_py()
+    if blank >= 0:  # white space at the edges of a text
         word, text = word[word != blank], text[word != blank]
         word -= word > blank
-        del words[blank]
+        words = pa.concat_arrays([words[:blank], words[blank + 1 :]])
     every = np.arange(len(texts))
     ends = np.searchsorted(text, every, "right")
     word, text = np.insert(word, ends, len(words)), np.insert(text, ends, every)
-    words.append(END)
-    return _Tokens(words, word)
+    return _Tokens(pa.concat_arrays([words, pa.array([END], pa.binary())]), word)
 
 
 def _pack(**columns) -> bytes:
@@ -89,7 +90,11 @@ def _hashes(words: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """One 64-bit hash per word; that of the end is 0."""
     real = pc.not_equal(words, pa.scalar(END, pa.binary()))
     hashes = np.zeros(len(words), np.uint64)
-    hashes[real.to_numpy(zero_copy_only=False) if isinstance(real, pa.Array) else real.to_numpy()] = word_hashes(b" ".join(words.filter(real).to_pylist()))
+    found = words.filter(real).cast(pa.large_binary())
+    chunks = found.chunks if isinstance(found, pa.ChunkedArray) else [found]
+    space = pa.scalar(b" ", pa.large_binary())
+    joined = [pc.binary_join(pa.LargeListArray.from_arrays(pa.array([0, len(c)], pa.int64()), c), space)[0].as_py() for c in chunks]
+    hashes[np.asarray(real)] = np.concatenate([np.empty(0, np.uint64), *map(word_hashes, joined)])
     return hashes
 
 
@@ -102,8 +107,7 @@ def _read_parts(batches: Iterator[pa.RecordBatch], size: int = PART_BYTES) -> It
     part = TaskContext.get().partitionId() << 33
     for texts in in_parts(batches, size=size):
         tokens = _tokenized(texts.column(1))
-        words = pa.array(tokens.words, pa.binary())
-        hashes = _hashes(words)
+        hashes = _hashes(tokens.words)
         order = np.argsort(hashes)
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
@@ -113,7 +117,7 @@ def _read_parts(batches: Iterator[pa.RecordBatch], size: int = PART_BYTES) -> It
             "n_tokens": len(tokens.word),
             "docs": _pack(doc_id=texts.column(0), held_out=texts.column(2)),
             "tokens": _pack(word=place[tokens.word]),
-            "words": _pack(word=words.take(pa.array(order))),
+            "words": _pack(word=tokens.words.take(pa.array(order))),
         }
         yield pa.RecordBatch.from_pylist([row])
         part += 1
@@ -152,6 +156,11 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
             yield _Part(batch.slice(i, 1).to_pylist()[0])
 
 
+def _each_part(work: Callable[[_Part], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``work`` to one part after the other; each is let go before the next is unpacked."""
+    return lambda batches: map(work, _parts(batches))
+
+
 def _dealt(part: int, buckets: int, hashes: np.ndarray, **columns) -> pa.RecordBatch:
     """One row for each bucket of sorted hashes, with the packed columns."""
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
@@ -328,23 +337,30 @@ def _shared_restaurant(words: DataFrame, spelled_from: DataFrame, draws: int, ke
     return seated.select(*keep, "shared_0", F.log10(sum(chances) / draws).cast("float").alias("chance"))
 
 
-def _gathered_words(asked: DataFrame, summed: dict[str, str], kept: dict[str, str]) -> DataFrame:
-    """One row for each word from what all parts say of it: sums over the parts, and values on which they agree."""
-    kinds = {"long": np.int64, "float": np.float32}
+def _shares(asked: pa.Table) -> Iterator[tuple[np.ndarray, pa.Table]]:
+    """One part's share of a bucket at a time: the places of its words, and all that it says of them."""
+    for packed in asked.column("asked"):
+        share = _unpack([packed.as_py()])
+        yield np.cumsum(share.column("step").to_numpy(), dtype=np.int64), share
+
+
+def _gathered_words(asked: DataFrame) -> DataFrame:
+    """One row for each word, numbered in its bucket, with the sums of what all parts say of it."""
 
     def gather(rows: pa.Table) -> pa.Table:
         said, _ = _unpack_asked(rows)
         hashes, first, where = np.unique(_hashes(said.column("word")), return_index=True, return_inverse=True)
-        columns = {"bucket": np.full(len(first), rows.column("bucket")[0].as_py()), "hash": hashes.view(np.int64), "word": said.column("word").take(pa.array(first))}
-        columns |= {c: np.bincount(where, said.column(c).to_numpy()).astype(kinds[k]) for c, k in summed.items()}
-        return pa.table(columns | {c: said.column(c).to_numpy()[first] for c in kept})
+        count, served, opened = (np.bincount(where, c) for c in _columns(said, ("count", "served_0", "opened")))
+        return pa.table({
+            "bucket": np.full(len(first), rows.column("bucket")[0].as_py()), "place": np.arange(len(first)), "hash": hashes.view(np.int64),
+            "word": said.column("word").take(pa.array(first)), "count": count.astype(np.int64), "served_0": served.astype(np.int64), "opened": opened.astype(np.float32),
+        })
 
-    schema = "bucket long, hash long, word binary" + "".join(f", {c} {k}" for c, k in (summed | kept).items())
-    return asked.groupBy("bucket").applyInArrow(gather, schema)
+    return asked.groupBy("bucket").applyInArrow(gather, "bucket long, place long, hash long, word binary, count long, served_0 long, opened float")
 
 
-def _word_answers(parts: DataFrame, buckets: int, words: DataFrame, names: list[str]) -> DataFrame:
-    """Tell each part the columns ``names`` of ``words`` for its words."""
+def _places_of_words(parts: DataFrame, buckets: int, words: DataFrame) -> DataFrame:
+    """For each part and bucket, the steps between the places of the part's words."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -352,15 +368,43 @@ def _word_answers(parts: DataFrame, buckets: int, words: DataFrame, names: list[
                 hashes = _hashes(_unpack([packed]).column("word"))
                 yield _dealt(part, buckets, hashes, hash=hashes)
 
-    def tell(asked: pa.Table, known: pa.Table) -> pa.Table:
-        hashes = known.column("hash").to_numpy().view(np.uint64)
-        order = np.argsort(hashes)
-        wanted, ends = _unpack_asked(asked)
-        at = order[np.searchsorted(hashes, wanted.column("hash").to_numpy(), sorter=order)]
-        return pa.table(_answers(asked, ends, **{c: known.column(c).to_numpy()[at] for c in names}))
+    def find(asked: pa.Table, known: pa.Table) -> pa.Table:
+        hashes = np.sort(known.column("hash").to_numpy().view(np.uint64))  # words are numbered by rising hash
+        shares = [np.searchsorted(hashes, _unpack([a.as_py()]).column("hash").to_numpy()) for a in asked.column("asked")]
+        steps = [_pack(step=np.diff(places, prepend=0).astype(np.int32)) for places in shares]
+        return pa.table({"part": asked.column("part"), "bucket": asked.column("bucket"), "asked": pa.array(steps, pa.binary())})
 
     asked = parts.select("part", "words").mapInArrow(ask, ASKED)
-    return asked.groupBy("bucket").cogroup(words.select("bucket", "hash", *names).groupBy("bucket")).applyInArrow(tell, TOLD)
+    return asked.groupBy("bucket").cogroup(words.select("bucket", "hash").groupBy("bucket")).applyInArrow(find, ASKED)
+
+
+def _word_answers(places: DataFrame, words: DataFrame, names: list[str]) -> DataFrame:
+    """Tell each part the steps between its words, and the columns ``names`` of ``words`` for them."""
+
+    def tell(asked: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("place")
+        columns = dict(zip(names, _columns(known, names)))
+        told = [_pack(step=share.column("step").to_numpy(), **{c: v[places] for c, v in columns.items()}) for places, share in _shares(asked)]
+        return pa.table({"part": asked.column("part"), "bucket": asked.column("bucket"), "told": pa.array(told, pa.binary())})
+
+    return places.groupBy("bucket").cogroup(words.select("bucket", "place", *names).groupBy("bucket")).applyInArrow(tell, TOLD)
+
+
+def _with_sums(words: DataFrame, asked: DataFrame, summed: dict[str, str]) -> DataFrame:
+    """Add to ``words`` the sums of what all parts say of them."""
+    kinds = {"long": np.int64, "float": np.float32}
+
+    def add(known: pa.Table, rows: pa.Table) -> pa.Table:
+        known, sums = known.sort_by("place"), {c: np.zeros(len(known)) for c in summed}
+        for places, said in _shares(rows):
+            for c, total in sums.items():
+                total[places] += said.column(c).to_numpy()  # a part names each word once
+        for c, total in sums.items():
+            known = known.append_column(c, pa.array(total.astype(kinds[summed[c]])))
+        return known
+
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in words.schema] + [f"{c} {kind}" for c, kind in summed.items()])
+    return words.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(add, schema)
 
 
 def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
@@ -377,60 +421,58 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     from a uniform distribution. An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
-    parts = stored(docs.mapInArrow(_read_parts, "part long, n_words long, n_tokens long, docs binary, tokens binary, words binary"), "parts")
+    parts = stored_by(docs.mapInArrow(_read_parts, "part long, n_words long, n_tokens long, docs binary, tokens binary, words binary"), "parts", "part")
     word_buckets, pair_buckets = (1 + (n or 0) // BUCKET for n in parts.agg(F.sum("n_words"), F.sum("n_tokens")).first())
 
-    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            yield _dealt(part.id, pair_buckets, part.keys, hash=part.keys, count=np.bincount(part.pair, ~part.held_out[part.text]).astype(np.int32))
+    def ask_pairs(part: _Part) -> pa.RecordBatch:
+        return _dealt(part.id, pair_buckets, part.keys, hash=part.keys, count=np.bincount(part.pair, ~part.held_out[part.text]).astype(np.int32))
 
-    pairs = stored(parts.mapInArrow(ask_pairs, ASKED).groupBy("bucket").applyInArrow(_count_pairs, f"{TOLD}, once long, twice long"), "pairs")
+    pairs = stored(parts.mapInArrow(_each_part(ask_pairs), ASKED).groupBy("bucket").applyInArrow(_count_pairs, f"{TOLD}, once long, twice long"), "pairs")
     once, twice = (n or 0 for n in pairs.agg(F.sum("once"), F.sum("twice")).first())
     discount = min(0.99, max(0.05, once / max(1, once + 2 * twice)))  # the usual estimate from pairs seen once and twice
     counted = _told(parts, pairs, "pairs_told")
 
-    def one_table_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            total, own = _columns(part.pairs_told, ("total", "own"))
-            tables = own & (total > 0)
-            count = part.per_word(part.word, ~part.held_out[part.text])
-            served, opened = (part.per_word(places, tables) for places in (part.after, part.before))
-            yield _dealt(part.id, word_buckets, part.hashes, word=part.words, count=count, served_0=served, opened=opened)
+    def one_table_each(part: _Part) -> pa.RecordBatch:
+        total, own = _columns(part.pairs_told, ("total", "own"))
+        tables = own & (total > 0)
+        count = part.per_word(part.word, ~part.held_out[part.text])
+        served, opened = (part.per_word(places, tables) for places in (part.after, part.before))
+        return _dealt(part.id, word_buckets, part.hashes, word=part.words, count=count, served_0=served, opened=opened)
 
-    words = stored(_gathered_words(counted.mapInArrow(one_table_each, ASKED), {"count": "long", "served_0": "long", "opened": "float"}, {}), "words")
+    words = stored(_gathered_words(counted.mapInArrow(_each_part(one_table_each), ASKED)), "words")
+    places = stored(_places_of_words(parts, word_buckets, words), "places")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    first = _shared_restaurant(words, words.where("count > 0").select("word", F.lit(1).cast("long").alias("tables")), 1, ["bucket", "hash", "word", "count", "opened"])
-
-    def seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            total, own = _columns(part.pairs_told, ("total", "own"))
-            count, opened, chance = _columns(part.words_told, ("count", "opened", "chance"))
-            rng, before, after = np.random.default_rng(part.id), part.before[own], part.after[own]
-            weight = (STRENGTH + discount * opened[before]) * (10.0 ** chance.astype(float))[after]
-            served = {c: part.per_word(after, _seat(total[own], weight, discount, rng)) for c in _draws("served")}
-            tables = part.per_word(before, _seat(total[own], weight, discount, None))
-            yield _dealt(part.id, word_buckets, part.hashes, word=part.words, **served, tables=tables, count=count, opened=opened, weight=chance)
-
-    seated = _told(counted, _word_answers(parts, word_buckets, first, ["count", "opened", "chance"]), "words_told").mapInArrow(seat_pairs, ASKED)
-    kept = {"count": "long", "opened": "float", "weight": "float"}
-    words = _gathered_words(seated, dict.fromkeys(_draws("served"), "long") | {"tables": "float"}, kept)
-    last = _shared_restaurant(words, first.where("count > 0").select("word", F.col("shared_0").alias("tables")), WORD_DRAWS, ["bucket", "hash", "tables", *kept])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            pair_total = part.pairs_told.column("total").to_numpy()
-            count, opened, weight, tables, chance = _columns(part.words_told, ("count", "opened", "weight", "tables", "chance"))
-            weight, chance = 10.0 ** weight.astype(float), 10.0 ** chance.astype(float)
-            before, after, n = part.before, part.after, len(part.held_out)
-            own_tables = _seat(pair_total, (STRENGTH + discount * opened[before]) * weight[after], discount, None)
-            p = (pair_total - discount * own_tables + (STRENGTH + discount * tables[before]) * chance[after]) / (STRENGTH + count[before])
-            base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
-            sums = [np.bincount(part.text, x, n) for x in ((count > 0)[part.word], base[part.word], np.log10(np.maximum(p, 1e-300))[part.pair])]
-            columns = [part.doc_id.combine_chunks(), part.held_out, np.bincount(part.text, minlength=n), sums[0].astype(np.int64), *sums[1:]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-
-    scored = _told(counted, _word_answers(parts, word_buckets, last, [*kept, "tables", "chance"]), "words_told").mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    first = _shared_restaurant(words, words.where("count > 0").select("word", F.lit(1).cast("long").alias("tables")), 1, ["bucket", "place", "word", "count", "opened"])
+
+    def seat_pairs(part: _Part) -> pa.RecordBatch:
+        total, own = _columns(part.pairs_told, ("total", "own"))
+        steps, opened, chance = _columns(part.words_told, ("step", "opened", "chance"))
+        rng, before, after = np.random.default_rng(part.id), part.before[own], part.after[own]
+        weight = (STRENGTH + discount * opened[before]) * (10.0 ** chance.astype(float))[after]
+        served = {c: part.per_word(after, _seat(total[own], weight, discount, rng)) for c in _draws("served")}
+        tables = part.per_word(before, _seat(total[own], weight, discount, None))
+        return _dealt(part.id, word_buckets, part.hashes, step=steps, **served, tables=tables)
+
+    seated = _told(counted, _word_answers(places, first, ["opened", "chance"]), "words_told").mapInArrow(_each_part(seat_pairs), ASKED)
+    known = first.select("bucket", "place", "word", "count", "opened", F.col("chance").alias("weight"))
+    words = stored(_with_sums(known, seated, dict.fromkeys(_draws("served"), "long") | {"tables": "float"}), "words")
+    kept = ["count", "opened", "weight", "tables"]
+    last = _shared_restaurant(words, first.where("count > 0").select("word", F.col("shared_0").alias("tables")), WORD_DRAWS, ["bucket", "place", *kept])
+
+    def score(part: _Part) -> pa.RecordBatch:
+        pair_total = part.pairs_told.column("total").to_numpy()
+        count, opened, weight, tables, chance = _columns(part.words_told, ("count", "opened", "weight", "tables", "chance"))
+        weight, chance = 10.0 ** weight.astype(float), 10.0 ** chance.astype(float)
+        before, after, n = part.before, part.after, len(part.held_out)
+        own_tables = _seat(pair_total, (STRENGTH + discount * opened[before]) * weight[after], discount, None)
+        p = (pair_total - discount * own_tables + (STRENGTH + discount * tables[before]) * chance[after]) / (STRENGTH + count[before])
+        base = np.log10((count + 0.5) / (total + 0.5 * (distinct + 1)))
+        sums = [np.bincount(part.text, x, n) for x in ((count > 0)[part.word], base[part.word], np.log10(np.maximum(p, 1e-300))[part.pair])]
+        columns = [part.doc_id.combine_chunks(), part.held_out, np.bincount(part.text, minlength=n), sums[0].astype(np.int64), *sums[1:]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = _told(counted, _word_answers(places, last, [*kept, "chance"]), "words_told").mapInArrow(
+        _each_part(score), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),

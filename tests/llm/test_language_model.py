@@ -78,3 +78,26 @@ def test_no_training_rows_and_empty_table(spark):
     row = score_texts(docs, "true").first()
     assert (row.n_known, row.train_tokens) == (0, 0) and math.isfinite(row.score)
     assert score_texts(docs.limit(0), HELD_OUT).count() == 0
+
+
+def test_texts_stay_in_place_when_they_get_their_answers(spark):
+    """Only the answers are exchanged, not the stored texts."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # small answers would otherwise be broadcast
+    try:
+        scored = score_texts(spark.createDataFrame([(i, f"a b{i}") for i in range(20)], "doc_id long, text string"), HELD_OUT)
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert scored.count() == 20
+    finally:
+        spark.conf.set(limit, before)
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "tokens#" in line)
+    depth, above = len(lines[scan]), []
+    for line in reversed(lines[: scan + 1]):  # the steps that the stored texts pass through
+        at = len(line) - len(line.lstrip(" :+-"))
+        if at < depth:
+            depth = at
+            above.append(line.strip(" :+-").split(" ")[0])
+    assert "SortMergeJoin" in above and "Exchange" not in above
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("parts_")]
